@@ -4,12 +4,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.functions.limits import SEASONAL_RANGES, SeasonalRanges
 from meteospark.plans.validation import seasonal_outliers
 from meteospark.sinks.csv_files import write_csv
+from meteospark.sinks.stores import empty_table
+from meteospark.sources.csv_files import read_summary
 
 log = logging.getLogger(__name__)
 
@@ -33,3 +35,10 @@ def export_outliers(
     write_csv(outliers.withColumn("Month", F.month("formatted_date")), path, [*by, "formatted_date"])
     log.warning("Seasonal outliers were copied to %s", path)
     return path
+
+
+def read_outliers(spark: SparkSession, path: str | None, daily_schema: str) -> DataFrame:
+    """The rows of the file that ``export_outliers`` returned; none if it wrote no file."""
+    schema = f"{daily_schema}, Month INT"
+    outliers = read_summary(spark, path, schema) if path else empty_table(spark, schema)
+    return outliers.withColumnRenamed("Month", "month")

@@ -4,7 +4,6 @@ Those that write do so into a fresh target under the shared folder, and return w
 """
 
 import uuid
-from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -15,9 +14,10 @@ from meteospark.operators.fill import fill_with_means
 from meteospark.operators.readings import missing_as_null, with_parsed_time
 from meteospark.plans import station_refresh, summaries, validation
 from meteospark.plans.numbered_load import load_numbered
-from meteospark.plans.outlier_file import export_outliers
+from meteospark.plans.outcomes import by_period, published_rows, try_refresh
+from meteospark.plans.outlier_file import export_outliers, read_outliers
 from meteospark.plans.profiles import STANDARD, STRICT, Profile
-from meteospark.plans.refresh import DAILY_TABLE, MONTHLY_TABLE, TABLE_SCHEMAS, Refresh, refresh
+from meteospark.plans.refresh import DAILY_TABLE, MONTHLY_TABLE, Refresh
 from meteospark.plans.station_refresh import StationRefresh
 from meteospark.plans.validation import ValidationError
 from meteospark.schema import (
@@ -31,7 +31,7 @@ from meteospark.schema import (
     STATION_MONTHLY_SCHEMA,
 )
 from meteospark.sinks.csv_files import write_csv
-from meteospark.sinks.stores import CatalogStore, FolderStore, JdbcStore, TableStore, empty_table
+from meteospark.sinks.stores import FolderStore, JdbcStore, empty_table, scratch_catalog
 from meteospark.sources.csv_files import read_summary
 from meteospark.sources.tables import read_table
 from meteospark.workspace import materialize, new_folder
@@ -63,7 +63,7 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's mean conditions and wind strength over all stations, written as CSV."""
     path = f"{new_folder(spark, 'summary')}/{DAILY_TABLE}.csv"
-    write_csv(network_days(spark, data_dir), path, ["formatted_date"])
+    write_csv(_network_days(spark, data_dir), path, ["formatted_date"])
     return read_summary(spark, path, DAILY_SCHEMA)
 
 
@@ -95,10 +95,8 @@ def validation_report(spark: SparkSession, data_dir: str, profile: Profile = STA
 
 def seasonal_outlier_export(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The days that are too warm or too cold for their month, as copied to the dated side file."""
-    path = export_outliers(materialize(network_days(spark, data_dir)), new_folder(spark, "outliers"), run_date)
-    schema = f"{DAILY_SCHEMA}, Month INT"
-    outliers = read_summary(spark, path, schema) if path else empty_table(spark, schema)
-    return outliers.withColumnRenamed("Month", "month")
+    path = export_outliers(materialize(_network_days(spark, data_dir)), new_folder(spark, "outliers"), run_date)
+    return read_outliers(spark, path, DAILY_SCHEMA)
 
 
 def refresh_weather_tables(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -166,7 +164,7 @@ def load_with_ids(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFra
         load_numbered(store, station_refresh.DAILY_TABLE, STATION_DAILY_SCHEMA, daily, STATION_DAY)
         load_numbered(store, station_refresh.MONTHLY_TABLE, STATION_MONTHLY_SCHEMA, monthly, STATION_MONTH)
     names = (station_refresh.DAILY_TABLE, station_refresh.MONTHLY_TABLE)
-    stored = _by_period(*(store.read(name) for name in names), *names)
+    stored = by_period(*(store.read(name) for name in names), *names)
     return stored.select("table_name", "id", "station_id", "period", "avg_temperature_c")
 
 
@@ -188,61 +186,12 @@ def load_into_database(spark: SparkSession, data_dir: str, url: str | None = Non
 def stored_daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest days of the stored daily table, asked for by name in SQL."""
     store = scratch_catalog(spark)
-    store.replace(DAILY_TABLE, network_days(spark, data_dir))
+    store.replace(DAILY_TABLE, _network_days(spark, data_dir))
     return spark.sql(f"SELECT * FROM {store.qualified(DAILY_TABLE)} ORDER BY formatted_date LIMIT 10")
 
 
-def successive_refreshes(spark: SparkSession, sources: Sequence[DataFrame], run_date: date = RUN_DATE) -> DataFrame:
-    """Refresh one target from each source in turn; one row per run on what is published after it."""
-    target = new_folder(spark, "refresh")
-    runs = []
-    for run_no, source in enumerate(sources, 1):
-        failed_rule = try_refresh(source, target, run_date)
-        stored = published_rows(spark, target).selectExpr(
-            *(f"count_if(table_name = '{name}')" for name in TABLE_SCHEMAS),
-            *(f"max(avg_humidity) FILTER (WHERE table_name = '{name}')" for name in TABLE_SCHEMAS),
-        )
-        runs.append((run_no, failed_rule, failed_rule is None, *stored.first()))
-    return spark.createDataFrame(
-        runs,
-        "run_no INT, failed_rule INT, loaded BOOLEAN, daily_rows BIGINT, monthly_rows BIGINT, "
-        "max_daily_humidity DOUBLE, max_monthly_humidity DOUBLE",
-    )
-
-
-def network_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary of the observations, all stations pooled."""
-    return summaries.daily_summary(summaries.clean(read_table(spark, data_dir, "observations")))
-
-
-def try_refresh(
-    source: DataFrame, target: str, run_date: date, profile: Profile = STANDARD, store: TableStore | None = None
-) -> int | None:
-    """Run a refresh and return the number of the rule that stopped it, if any."""
-    try:
-        refresh(source, target, run_date, profile, store)
-    except ValidationError as refusal:
-        return refusal.rule_no
-    return None
-
-
-def published_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of both tables in a target folder, by ``table_name`` and ``period``."""
-    store = FolderStore(spark, target)
-    return _by_period(*(store.read_or_empty(name, schema) for name, schema in TABLE_SCHEMAS.items()), *TABLE_SCHEMAS)
-
-
-def scratch_catalog(spark: SparkSession) -> CatalogStore:
-    """A new catalog database in the shared folder, so that no existing table is replaced."""
-    store = CatalogStore(spark, f"weather_{uuid.uuid4().hex}")
-    store.create_database(new_folder(spark, "catalog"))
-    return store
-
-
-def _by_period(daily: DataFrame, monthly: DataFrame, daily_name: str, monthly_name: str) -> DataFrame:
-    days = daily.selectExpr(f"'{daily_name}' AS table_name", "string(formatted_date) AS period", "*")
-    months = monthly.selectExpr(f"'{monthly_name}' AS table_name", "lpad(string(month), 2, '0') AS period", "*")
-    return days.unionByName(months, allowMissingColumns=True).drop("formatted_date", "month")
+def _network_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.network_days(read_table(spark, data_dir, "observations"))
 
 
 def _embedded_database(spark: SparkSession) -> str:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from meteospark.plans import validation
 from meteospark.plans.outlier_file import export_outliers
 from meteospark.plans.profiles import STANDARD, Profile
+from meteospark.plans.refresh import screen
 from meteospark.plans.summaries import summarise
-from meteospark.schema import REQUIRED_COLUMNS, STATION, STATION_DAILY_SCHEMA, STATION_MONTHLY_SCHEMA, require_columns
+from meteospark.schema import STATION, STATION_DAILY_SCHEMA, STATION_MONTHLY_SCHEMA, require_columns
 from meteospark.sinks.mutable_table import MutableTable
 
 DAILY_TABLE = "station_daily_weather"
@@ -28,12 +29,13 @@ class StationRefresh:
             spark, f"{target}/station_verdicts", "station_id BIGINT, failed_rule INT, violations BIGINT"
         )
 
-    def run(self, readings: DataFrame, run_date: date) -> None:
+    def run(self, source: DataFrame, run_date: date) -> None:
         """Replace the stored rows of the stations that pass validation.
 
-        Refused stations, and stations that the readings don't mention, keep the rows they had.
+        Refused stations, and stations that the source doesn't mention, keep the rows they had.
         """
-        require_columns(readings, STATION + REQUIRED_COLUMNS, "The source")
+        require_columns(source, STATION, "The source")
+        readings = screen(source, f"{self.target}/quarantine", self.profile)
         summaries = summarise(readings, self.profile, STATION)
         failures = validation.report(summaries, self.profile, STATION).where("stops_run")
         self.verdicts.overwrite(

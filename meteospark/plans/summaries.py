@@ -71,6 +71,11 @@ def summarise(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str
     return Summaries(_with_wind_strength(daily), _monthly(month_totals, by))
 
 
+def network_days(observations: DataFrame) -> DataFrame:
+    """The daily summary of all stations pooled."""
+    return daily_summary(clean(observations))
+
+
 def station_days(observations: DataFrame) -> DataFrame:
     """The daily summary of every station.
 

@@ -25,13 +25,21 @@ def read_exports(
     raw = spark.read.csv(
         path, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False, mode="FAILFAST"
     )
-    require_columns(raw, REQUIRED_HEADERS, path)
-    typed = [_typed(header).alias(CSV_HEADERS.get(header, header)) for header in raw.columns]
-    if not numbered:
-        return raw.select(*typed)
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    positioned = raw.select(*typed, F.expr(position).alias("_position"))
-    return with_row_number(positioned, ["_position"], "row_seq").drop("_position")
+    if numbered:
+        position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+        raw = with_row_number(raw.withColumn("_position", F.expr(position)), ["_position"], "row_seq").drop("_position")
+    return bind_headers(raw)
+
+
+def bind_headers(cells: DataFrame) -> DataFrame:
+    """Rename and type the text columns of a table that has an export's headers."""
+    require_columns(cells, REQUIRED_HEADERS, "The export")
+    return cells.select(
+        *(
+            _typed(header).alias(CSV_HEADERS.get(header, header)) if kind == "string" else quoted(header)
+            for header, kind in cells.dtypes
+        )
+    )
 
 
 def _typed(header: str) -> Column:
