@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.limits import is_plausible
 from meteospark.models.regression import TRAINING_END, fit_linear_trimmed
 from meteospark.operators.readings import dated
-from meteospark.workspace import materialize_measured
+from meteospark.workspace import materialize
 
 # Wind has no upper limit of plausibility; beyond any measured gust it adds no more chill.
 _WIND = "least(wind_speed_kmh, 500)"
@@ -20,7 +20,7 @@ _LABEL = "greatest(-150, least(apparent_temperature_c, 150))"
 
 def predict_apparent_temperature(observations: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
     """``predicted_c`` for each plausible row that lacks the value or is dated from ``training_end`` on."""
-    usable = (
+    usable = materialize(
         dated(observations, "formatted_date")
         .where(is_plausible("temperature_c") & is_plausible("humidity") & is_plausible("wind_speed_kmh"))
         .selectExpr(
@@ -33,11 +33,8 @@ def predict_apparent_temperature(observations: DataFrame, training_end: date = T
             f"apparent_temperature_c IS NOT NULL AND formatted_date < DATE '{training_end}' AS trains",
         )
     )
-    usable, examples = materialize_measured(usable, F.count_if("trains"))
-    if examples:
-        predicted = fit_linear_trimmed(usable.where("trains"), _FEATURES, _LABEL).prediction()
-    else:
-        usable, predicted = usable.limit(0), F.lit(None).cast("double")
-    return usable.where("NOT trains").select(
+    model = fit_linear_trimmed(usable.where("trains"), _FEATURES, _LABEL)
+    predicted = model.prediction() if model else F.lit(None).cast("double")
+    return usable.where("NOT trains" if model else "false").select(
         "row_seq", "station_id", "apparent_temperature_c", predicted.alias("predicted_c")
     )

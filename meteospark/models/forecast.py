@@ -9,7 +9,7 @@ from meteospark.functions.limits import is_plausible
 from meteospark.models.regression import TRAINING_END, fit_linear
 from meteospark.operators.readings import latest_readings
 from meteospark.schema import STATION_DAY
-from meteospark.workspace import materialize_measured
+from meteospark.workspace import materialize
 
 # Weather drifts back to its recent level. A departure of more than ten degrees is more likely a
 # fault, which ends at another rate, so the part beyond that is a feature of its own.
@@ -26,13 +26,11 @@ def forecast_next_day(observations: DataFrame, training_end: date = TRAINING_END
     One model for all stations learns the change from yesterday, given how yesterday stood against
     the medians of the past week and month.
     """
-    cases = _cases(observations).withColumn("trains", F.expr(f"formatted_date < DATE '{training_end}'"))
-    cases, examples = materialize_measured(cases, F.count_if("trains"))
-    if examples:
-        change = fit_linear(cases.where("trains"), _FEATURES, "actual_c - previous_c").prediction()
-    else:
-        cases, change = cases.limit(0), F.lit(0.0)
-    return cases.where("NOT trains").select(
+    cases = materialize(_cases(observations))
+    trains = F.expr(f"formatted_date < DATE '{training_end}'")
+    model = fit_linear(cases.where(trains), _FEATURES, "actual_c - previous_c")
+    change = model.prediction() if model else F.lit(0.0)
+    return cases.where(~trains if model else "false").select(
         *STATION_DAY, "actual_c", "previous_c", (F.col("previous_c") + change).alias("predicted_c")
     )
 

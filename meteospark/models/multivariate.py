@@ -25,21 +25,28 @@ def multivariate_outliers(observations: DataFrame, max_score: float = 40) -> Dat
     readings are scored by a column expression. No task ever holds a station's readings.
     """
     readings = materialize(latest_readings(observations, ["row_seq", *MEASURES]).dropna(subset=list(MEASURES)))
-    covariances = ", ".join(f"covar_pop({MEASURES[i]}, {MEASURES[j]})" for i, j in _UPPER_TRIANGLE)
+    # Sums and var_pop need fewer buffer fields than avg and covar_pop: just few enough for generated code.
+    covariances = ", ".join(
+        f"var_pop({MEASURES[i]})" if i == j else f"covar_pop({MEASURES[i]}, {MEASURES[j]})" for i, j in _UPPER_TRIANGLE
+    )
     moments = readings.groupBy("station_id").agg(
         F.count("*").alias("readings"),
         F.expr(" AND ".join(f"min({name}) < max({name})" for name in MEASURES)).alias("all_vary"),
-        F.array(*(F.avg(name) for name in MEASURES)).alias("means"),
         F.expr(f"array({covariances})").alias("covariances"),
+        *(F.expr(f"sum({name}) / count(*) AS mean_{name}") for name in MEASURES),
     )
     invert = F.pandas_udf(_invert_covariances, "ARRAY<DOUBLE>")
-    models = moments.where(f"all_vary AND readings >= {MIN_READINGS}").select(
-        "station_id", "means", invert("covariances").alias("inverse")
-    )
-    score = " + ".join(
-        f"{1 if i == j else 2} * inverse[{cell}] * ({MEASURES[i]} - means[{i}]) * ({MEASURES[j]} - means[{j}])"
-        for cell, (i, j) in enumerate(_UPPER_TRIANGLE)
+    models = (
+        moments.where(f"all_vary AND readings >= {MIN_READINGS}")
+        .withColumn("inverse", invert("covariances"))
+        .selectExpr(
+            "station_id",
+            *(f"mean_{name}" for name in MEASURES),
+            *(f"inverse[{cell}] * {1 if i == j else 2} AS weight_{cell}" for cell, (i, j) in enumerate(_UPPER_TRIANGLE)),
+        )
     )
+    centred = [f"({name} - mean_{name})" for name in MEASURES]
+    score = " + ".join(f"weight_{cell} * {centred[i]} * {centred[j]}" for cell, (i, j) in enumerate(_UPPER_TRIANGLE))
     scored = lookup(readings, models, STATION, "inner").selectExpr("row_seq", *READING_KEY, f"{score} AS score")
     return scored.where(f"score > {max_score}")
 

@@ -26,8 +26,7 @@ def predict_snow(observations: DataFrame, training_end: date = TRAINING_END) ->
     )
     trains = F.expr(f"is_snow IS NOT NULL AND formatted_date < DATE '{training_end}'")
     model = fit_logistic(usable.where(trains), _FEATURES, "is_snow")
-    if model:
-        probability = model.probability()
-    else:
-        usable, probability = usable.limit(0), F.lit(None).cast("double")
-    return usable.where(~trains).select("row_seq", "station_id", "is_snow", probability.alias("snow_probability"))
+    probability = model.probability() if model else F.lit(None).cast("double")
+    return usable.where(~trains if model else "false").select(
+        "row_seq", "station_id", "is_snow", probability.alias("snow_probability")
+    )

@@ -1,5 +1,8 @@
 """Kinds of weather, found by clustering the station days."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,31 +10,63 @@ from pyspark.sql import functions as F
 from meteospark.functions.limits import is_plausible
 from meteospark.models.regression import feature_vector
 from meteospark.schema import STATION_DAY
-from meteospark.workspace import materialize_measured
+from meteospark.workspace import materialize
 
 _MEANS = ("avg_temperature_c", "avg_humidity", "avg_wind_speed_kmh")
+_AXES = ("warmth", "dampness", "windiness")
+
+
+class _Clustering(NamedTuple):
+    centres: list[list[float]]
+    squared_error: float
 
 
 def weather_regimes(days: DataFrame, regimes: int = 6, seed: int = 0) -> DataFrame:
     """The plausible station days with their ``regime``, numbered from the coldest to the warmest.
 
-    k-means runs on temperature, humidity and wind, each scaled to unit deviation.
+    k-means runs on temperature, humidity and wind, each scaled to unit deviation. Its start is random,
+    so if plain temperature bands turn out tighter, the clusters are grown from those instead.
     """
     for name in _MEANS:
         days = days.where(is_plausible(name))
+    days = materialize(days.select(*STATION_DAY, *_MEANS))
+    if days.isEmpty():
+        return days.withColumn("regime", F.lit(0))
+    points, band = _scaled_and_banded(days, regimes)
+
+    learner = KMeans(k=regimes, seed=seed, initSteps=regimes - 1, maxIter=100, tol=0.01)
+    model = learner.fit(points.select(feature_vector(_AXES)))
+    best = _Clustering(sorted(centre.tolist() for centre in model.clusterCenters()), model.summary.trainingCost)
+    rival = _clustering(points, band)
+    while len(rival.centres) >= len(best.centres) and rival.squared_error < best.squared_error * (1 - 1e-9):
+        best, rival = rival, _clustering(points, _nearest(rival.centres))
+    return points.selectExpr(*days.columns, f"{_nearest(best.centres)} AS regime")
+
+
+def _scaled_and_banded(days: DataFrame, bands: int) -> tuple[DataFrame, str]:
+    """The days with their scaled coordinates, and an expression for equally filled temperature bands."""
     # An infinite wind is still at least zero. This keeps its square finite.
     values = [f"least({name}, 1e100)" for name in _MEANS]
-    moments = ", ".join(f"struct(avg({v}), if(min({v}) < max({v}), stddev_pop({v}), 0))" for v in values)
-    points, scales = materialize_measured(days.select(*STATION_DAY, *_MEANS), F.expr(f"array({moments})"))
-    if scales[0][0] is None:
-        return points.withColumn("regime", F.lit(0))
-    scaled = [f"({v} - {mean}D) / {deviation}D" if deviation else "0D" for v, (mean, deviation) in zip(values, scales)]
-
-    model = KMeans(k=regimes, seed=seed, initSteps=regimes - 1, maxIter=100, tol=0.01).fit(
-        points.select(feature_vector(scaled))
-    )
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    distances = ", ".join(" + ".join(f"pow({x} - {c}D, 2)" for x, c in zip(scaled, centre)) for centre in centres)
-    return points.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        *points.columns, "int(array_position(distances, array_min(distances)) - 1) AS regime"
+    shares = ", ".join(f"{number / bands}D" for number in range(1, bands))
+    edges, *scales = days.selectExpr(
+        f"percentile_approx(avg_temperature_c, array({shares}))",
+        *(f"array(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0))" for value in values),
+    ).first()
+    axes = (
+        f"({value} - {mean}D) / {deviation}D AS {axis}" if deviation else f"0D AS {axis}"
+        for axis, value, (mean, deviation) in zip(_AXES, values, scales)
     )
+    return days.selectExpr("*", *axes), " + ".join(f"int(avg_temperature_c > {edge}D)" for edge in edges)
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> str:
+    squares = (" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
+    distances = f"array({', '.join(squares)})"
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
+
+
+def _clustering(points: DataFrame, label: str) -> _Clustering:
+    centre = F.array(*(F.avg(axis) for axis in _AXES)).alias("centre")
+    error = (F.count("*") * sum(F.var_pop(axis) for axis in _AXES)).alias("error")
+    clusters = points.groupBy(F.expr(label).alias("label")).agg(centre, error).collect()
+    return _Clustering(sorted(cluster.centre for cluster in clusters), sum(cluster.error for cluster in clusters))

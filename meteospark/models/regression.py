@@ -1,19 +1,20 @@
-"""Linear and logistic models, fitted by MLlib and applied as plain column expressions."""
+"""Linear and logistic models, fitted on Spark and applied as plain column expressions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Models learn from the dates before this one, and are judged on the rest.
 TRAINING_END = date(2024, 7, 1)
 
-# Enough to keep coefficients finite when features are collinear or classes separable.
+# Enough to keep coefficients finite when the classes are separable.
 _PENALTY = 1e-6
 
 
@@ -24,6 +25,7 @@ class LinearModel:
     features: Sequence[str]
     coefficients: Sequence[float]
     intercept: float
+    rms_error: float | None = None
 
     def prediction(self) -> Column:
         terms = (f"double('{weight}') * ({feature})" for weight, feature in zip(self.coefficients, self.features))
@@ -37,18 +39,34 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
 
 
-def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Least squares in one pass over the rows, of which there must be some."""
-    examples = training.select(feature_vector(features), F.expr(label).alias("label"))
-    fitted = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
-    return LinearModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept)
-
+def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
+    """Ordinary least squares; None without rows.
 
-def fit_linear_trimmed(training: DataFrame, features: Sequence[str], label: str, deviations: float = 3) -> LinearModel:
+    The normal equations are one aggregation in generated code, several times faster than converting
+    each row to an MLlib vector. Collinear features get the solution with the least norm.
+    """
+    terms = ["1D", *features, label]
+    pairs = np.transpose(np.triu_indices(len(terms)))
+    columns = training.selectExpr(*(f"double({term}) AS x{number}" for number, term in enumerate(terms)))
+    sums = columns.selectExpr(*(f"sum(x{i} * x{j})" for i, j in pairs)).first()
+    if sums[0] is None:
+        return None
+    moments = np.empty((len(terms), len(terms)))
+    moments[pairs[:, 0], pairs[:, 1]] = moments[pairs[:, 1], pairs[:, 0]] = np.divide(sums, sums[0])
+    solution = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-12)[0]
+    rms_error = math.sqrt(max(moments[-1, -1] - solution @ moments[:-1, -1], 0))
+    return LinearModel(features, solution[1:].tolist(), float(solution[0]), rms_error)
+
+
+def fit_linear_trimmed(
+    training: DataFrame, features: Sequence[str], label: str, deviations: float = 3
+) -> LinearModel | None:
     """Fit, then fit again without the rows that the first fit misses by far, such as sensor faults."""
-    miss = F.abs(fit_linear(training, features, label).prediction() - F.expr(label))
-    (typical,) = training.agg(F.sqrt(F.avg(miss * miss))).first()
-    return fit_linear(training.where(miss <= deviations * typical), features, label)
+    first = fit_linear(training, features, label)
+    if first is None:
+        return None
+    close = F.abs(first.prediction() - F.expr(label)) <= deviations * first.rms_error
+    return fit_linear(training.where(close), features, label) or first
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:

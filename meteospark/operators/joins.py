@@ -11,17 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+from meteospark.operators.hot_keys import GROUP_ROWS, group_sizes, heaviest_keys
 from meteospark.workspace import materialize_measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is left to the shuffle if it has fewer rows than HOT_KEY_ROWS, or if HOT_KEYS others have
-# more, in which case it holds less than 1 / HOT_KEYS of the table.
-HOT_KEY_ROWS = 250_000
-HOT_KEYS = 20_000
-
-_GROUP_ROWS = "_group_rows"
-
 
 class Lookup:
     """A table with at most one row per key, measured once and ready for any number of joins."""
@@ -30,7 +24,7 @@ class Lookup:
         self.keys = list(keys)
         row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema)])
         self._written, size = materialize_measured(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
-        self.table = self._written.drop(_GROUP_ROWS)
+        self.table = self._written.drop(GROUP_ROWS)
         self.is_small = size <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -38,7 +32,8 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         shuffled = self.table.hint("merge")
-        hot_keys, found = materialize_measured(self._heaviest_keys(rows), F.count("*"))
+        sizes = self._written if GROUP_ROWS in self._written.columns else group_sizes(rows, self.keys)
+        hot_keys, found = materialize_measured(heaviest_keys(sizes, self.keys), F.count("*"))
         if not found:
             return rows.join(shuffled, self.keys, how)
         hot_keys = F.broadcast(hot_keys)
@@ -46,12 +41,6 @@ class Lookup:
         hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_entries, self.keys, how)
         return hot.union(rows.join(hot_keys, self.keys, "left_anti").join(shuffled, self.keys, how))
 
-    def _heaviest_keys(self, rows: DataFrame) -> DataFrame:
-        counted = _GROUP_ROWS in self._written.columns
-        sizes = self._written if counted else rows.groupBy(*self.keys).agg(F.count("*").alias(_GROUP_ROWS))
-        heavy = sizes.where(f"{_GROUP_ROWS} >= {HOT_KEY_ROWS}")
-        return heavy.orderBy(F.desc(_GROUP_ROWS)).limit(HOT_KEYS).select(*self.keys)
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key."""
@@ -71,7 +60,7 @@ def with_group_aggregates(
         overall = source.agg(*aggregates)
         values = overall.first()
         return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in overall.schema})
-    return lookup(rows, source.groupBy(*keys).agg(F.expr(f"count(*) AS {_GROUP_ROWS}"), *aggregates), keys)
+    return lookup(rows, source.groupBy(*keys).agg(F.expr(f"count(*) AS {GROUP_ROWS}"), *aggregates), keys)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -12,11 +12,12 @@ from meteospark.functions.geo import great_circle_km, position_km
 from meteospark.operators.joins import Lookup, lookup
 from meteospark.workspace import materialize
 
+POINTS_PER_SLICE = 2_000
+
 _SPOT = ("latitude", "longitude")
 _AXES = ("x", "y", "z")
 _CELL = ("level", "cell_x", "cell_y", "cell_z")
 _FINEST_LEVEL = 32
-_POINTS_PER_SLICE = 2_000
 _MARGIN_KM = 1e-8
 
 
@@ -75,7 +76,7 @@ def _candidate_pairs(points: DataFrame, wanted: int, max_km: float) -> DataFrame
         probes = probes.selectExpr("*", f"explode({within_reach}) AS cell_{axis}")
 
     # A remote point may have to search a cell that holds a whole dense cluster, so cells are sliced.
-    slices = f"ceil(points / {_POINTS_PER_SLICE})"
+    slices = f"ceil(points / {POINTS_PER_SLICE})"
     searches = probes.join(cells.table, list(_CELL)).selectExpr(
         *_SPOT, *_AXES, "reach", *_CELL, f"explode(sequence(0L, {slices} - 1)) AS slice"
     )

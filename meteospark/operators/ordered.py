@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_DAY, period_index
+from meteospark.operators.hot_keys import group_sizes, heaviest_keys
 from meteospark.workspace import materialize
 
 BLOCK = "_block"
@@ -26,12 +27,15 @@ _COMBINE = {
 }
 
 
-def time_blocks(df: DataFrame, timestamp: str, millis: int = MILLIS_PER_DAY) -> DataFrame:
-    """Cut series into blocks of equal duration.
+def time_blocks(series: DataFrame, keys: Sequence[str], timestamp: str, counted: DataFrame) -> DataFrame:
+    """Cut the series of the heaviest keys into UTC days, and leave each other series as one block.
 
-    This costs nothing, and bounds a block as long as the timestamps of a series are distinct.
+    The timestamps of a series must be distinct, which bounds a day. Keys are weighed by their rows in
+    ``counted``; pass the raw table, of which only the key columns are then read.
     """
-    return df.withColumn(BLOCK, period_index(timestamp, millis))
+    heavy = heaviest_keys(group_sizes(counted, keys), keys).withColumn(BLOCK, F.lit(True))
+    block = F.when(F.col(BLOCK), period_index(timestamp, MILLIS_PER_DAY)).otherwise(0)
+    return series.join(F.broadcast(heavy), list(keys), "left").withColumn(BLOCK, block)
 
 
 def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -86,54 +90,80 @@ def with_running(
     carries = blocks.groupBy(*keys, BLOCK).agg(*totals).withColumns(from_other_blocks)
     return (
         blocks.withColumns(from_own_block)
-        .join(carries.hint("merge"), [*keys, BLOCK], "left")
+        .join(carries.hint("merge"), [*keys, BLOCK])
         .withColumns(combined)
         .drop(BLOCK, _SERIAL, *from_other_blocks)
     )
 
 
-def equal_value_runs(blocks: DataFrame, keys: Sequence[str], order: str, value: str, min_length: int) -> DataFrame:
-    """The longest runs of consecutive equal values with at least ``min_length`` rows.
+def where_adjacent(blocks: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], condition: str) -> DataFrame:
+    """The rows that meet a condition on themselves and on the rows just before and after them.
 
-    Values must not be null. Returns the keys, the value, ``run_start``, ``run_end`` and
+    Those are added as ``previous_<column>`` and ``next_<column>``, for ``order`` and the ``columns``,
+    none of which may be null. Rows inside a block are judged there. Only the first and last of each
+    block are lined up along the whole series, to meet their other neighbour.
+    """
+    series = ", ".join(keys)
+    in_block = f"OVER (PARTITION BY {series}, {BLOCK} ORDER BY {order})"
+    at_edge = f"previous_{order} IS NULL OR next_{order} IS NULL"
+    in_lane = f"OVER (PARTITION BY {series}, _inner_block ORDER BY {order})"
+    shifts = {
+        f"{side}_{name}": f"{shift}({name})"
+        for side, shift in (("previous", "lag"), ("next", "lead"))
+        for name in (order, *columns)
+    }
+    return (
+        blocks.withColumns({name: F.expr(f"{shift} {in_block}") for name, shift in shifts.items()})
+        .where(f"{at_edge} OR ({condition})")
+        .withColumn("_inner_block", F.expr(f"if({at_edge}, NULL, {BLOCK})"))
+        .withColumns({name: F.expr(f"coalesce({name}, {shift} {in_lane})") for name, shift in shifts.items()})
+        .where(condition)
+        .drop(BLOCK, "_inner_block")
+    )
+
+
+def equal_value_runs(
+    blocks: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], min_length: int
+) -> DataFrame:
+    """For each column, the longest runs of consecutive equal values; nulls are skipped.
+
+    Returns the keys, ``measure`` (the column's name), ``value``, ``run_start``, ``run_end`` and
     ``run_length``. Runs inside a block are final. Only the two at its ends can go on, so only those
     are lined up along the whole series.
     """
+    if min_length < 2:
+        raise ValueError("A run has at least two rows")
     series = ", ".join(keys)
-    in_block = f"OVER (PARTITION BY {series}, {BLOCK} ORDER BY {order})"
+    in_block = f"IGNORE NULLS OVER (PARTITION BY {series}, {BLOCK} ORDER BY {order})"
+    adjacent = (f"{shift}({name}) {in_block} AS {shift}_{name}" for name in columns for shift in ("lag", "lead"))
+    cells = ", ".join(f"'{name}', {name}, lag_{name}, lead_{name}" for name in columns)
+    changes_so_far = f"count_if(previous != value) OVER (PARTITION BY {series}, {BLOCK}, measure ORDER BY {order})"
     pieces = (
-        blocks.selectExpr(
-            *keys,
-            BLOCK,
-            order,
-            value,
-            f"lag({value}) {in_block} AS _previous",
-            f"lead({value}) {in_block} AS _next",
-        )
-        .selectExpr("*", "_previous IS NULL OR _next IS NULL AS _at_edge")
-        .where(f"_at_edge OR {value} IN (_previous, _next) OR {min_length} <= 1")
-        .selectExpr("*", f"count_if(_previous != {value}) {in_block} AS _piece")
-        .groupBy(*keys, BLOCK, "_piece")
+        blocks.selectExpr("*", *adjacent)
+        .selectExpr(*keys, BLOCK, order, f"stack({len(columns)}, {cells}) AS (measure, value, previous, next)")
+        .selectExpr("*", "previous IS NULL OR next IS NULL AS at_edge")
+        .where("value IS NOT NULL AND (at_edge OR value = previous OR value = next)")
+        .selectExpr("*", f"{changes_so_far} AS piece")
+        .groupBy(*keys, BLOCK, "measure", "piece")
         .agg(
-            F.min(value).alias(value),
+            F.min("value").alias("value"),
             F.min(order).alias("run_start"),
             F.max(order).alias("run_end"),
             F.count("*").alias("run_length"),
-            F.expr(f"if(bool_or(_at_edge), NULL, {BLOCK}) AS _inner_block"),
+            F.expr(f"if(bool_or(at_edge), NULL, {BLOCK}) AS inner_block"),
         )
     )
-    in_lane = f"OVER (PARTITION BY {series}, _inner_block ORDER BY run_start)"
-    goes_on = f"lag({value}) {in_lane} = {value} AND lag({BLOCK}) {in_lane} != {BLOCK}"
+    in_lane = f"OVER (PARTITION BY {series}, measure, inner_block ORDER BY run_start)"
     return (
-        pieces.selectExpr("*", f"coalesce({goes_on}, false) AS _goes_on")
-        .selectExpr("*", f"count_if(NOT _goes_on) {in_lane} AS _run")
-        .groupBy(*keys, "_inner_block", "_run")
+        pieces.selectExpr("*", f"lag(value) {in_lane} != value OR lag({BLOCK}) {in_lane} = {BLOCK} AS starts")
+        .selectExpr("*", f"count_if(starts) {in_lane} AS run")
+        .groupBy(*keys, "measure", "inner_block", "run")
         .agg(
-            F.min(value).alias(value),
+            F.min("value").alias("value"),
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("run_length").alias("run_length"),
         )
         .where(f"run_length >= {min_length}")
-        .drop("_inner_block", "_run")
+        .drop("inner_block", "run")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from meteospark.plans.profiles import STANDARD, Profile
 from meteospark.plans.refresh import TABLE_SCHEMAS, refresh
 from meteospark.plans.validation import ValidationError
 from meteospark.sinks.stores import FolderStore, TableStore
-from meteospark.workspace import new_folder
+from meteospark.workspace import materialize, new_folder
 
 
 def try_refresh(
@@ -42,13 +43,16 @@ def successive_refreshes(spark: SparkSession, sources: Sequence[DataFrame], run_
     runs = []
     for run_no, source in enumerate(sources, 1):
         failed_rule = try_refresh(source, target, run_date)
-        stored = published_rows(spark, target).selectExpr(
-            *(f"count_if(table_name = '{name}')" for name in TABLE_SCHEMAS),
-            *(f"max(avg_humidity) FILTER (WHERE table_name = '{name}')" for name in TABLE_SCHEMAS),
+        daily, monthly = (f"FILTER (WHERE table_name = '{name}')" for name in TABLE_SCHEMAS)
+        outcome = published_rows(spark, target).selectExpr(
+            f"{run_no} AS run_no",
+            f"int({failed_rule or 'NULL'}) AS failed_rule",
+            f"{failed_rule is None} AS loaded",
+            f"count(*) {daily} AS daily_rows",
+            f"count(*) {monthly} AS monthly_rows",
+            f"max(avg_humidity) {daily} AS max_daily_humidity",
+            f"max(avg_humidity) {monthly} AS max_monthly_humidity",
         )
-        runs.append((run_no, failed_rule, failed_rule is None, *stored.first()))
-    return spark.createDataFrame(
-        runs,
-        "run_no INT, failed_rule INT, loaded BOOLEAN, daily_rows BIGINT, monthly_rows BIGINT, "
-        "max_daily_humidity DOUBLE, max_monthly_humidity DOUBLE",
-    )
+        # The next run may replace the tables, so the figures are taken now.
+        runs.append(materialize(outcome))
+    return reduce(DataFrame.union, runs)

@@ -3,7 +3,6 @@
 Those that write do so into a fresh target under the shared folder, and return what they stored.
 """
 
-import uuid
 from contextlib import suppress
 from datetime import date
 
@@ -31,7 +30,7 @@ from meteospark.schema import (
     STATION_MONTHLY_SCHEMA,
 )
 from meteospark.sinks.csv_files import write_csv
-from meteospark.sinks.stores import FolderStore, JdbcStore, empty_table, scratch_catalog
+from meteospark.sinks.stores import FolderStore, JdbcStore, embedded_database, empty_table, scratch_catalog
 from meteospark.sources.csv_files import read_summary
 from meteospark.sources.tables import read_table
 from meteospark.workspace import materialize, new_folder
@@ -174,7 +173,7 @@ def load_into_database(spark: SparkSession, data_dir: str, url: str | None = Non
     The load is repeated to show that it replaces the tables. Without a JDBC ``url`` the database
     lives in the memory of Spark's own process, where only a local session's tasks can see it.
     """
-    store = JdbcStore(spark, url or _embedded_database(spark))
+    store = JdbcStore(spark, url) if url else embedded_database(spark)
     target = new_folder(spark, "refresh")
     if try_refresh(read_table(spark, data_dir, "observations"), target, RUN_DATE, store=store):
         return empty_table(spark, f"{MONTHLY_SCHEMA}, stored_days BIGINT")
@@ -192,9 +191,3 @@ def stored_daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _network_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.network_days(read_table(spark, data_dir, "observations"))
-
-
-def _embedded_database(spark: SparkSession) -> str:
-    # Derby, which ships with Spark, would otherwise leave a log file in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.field", "java.lang.System.err")
-    return f"jdbc:derby:memory:weather_{uuid.uuid4().hex};create=true"

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from meteospark.functions.timestamps import MILLIS_PER_HOUR
 from meteospark.operators.aggregate import totals_by
 from meteospark.operators.joins import lookup
+from meteospark.operators.ordered import time_blocks, with_running
 from meteospark.operators.readings import dated, latest_readings
 from meteospark.plans.profiles import STANDARD
-from meteospark.quality.series import with_adjacent_temperatures
-from meteospark.schema import READING_KEY, STATION_MONTH
+from meteospark.schema import READING_KEY, STATION, STATION_MONTH
 
 _METHODS = ("station_month", "station_overall")
 
@@ -44,7 +44,9 @@ def fill_method_errors(observations: DataFrame) -> DataFrame:
 
 def interpolate_temperatures(observations: DataFrame, max_span_hours: float = 24) -> DataFrame:
     """For each reading without a temperature, the line between the nearest ones that have one."""
-    readings = with_adjacent_temperatures(latest_readings(observations, ["temperature_c"]))
+    blocks = time_blocks(latest_readings(observations, ["temperature_c"]), STATION, "instant", observations)
+    known = "if(temperature_c IS NULL, NULL, struct(instant, temperature_c))"
+    readings = with_running(blocks, STATION, ["instant"], {"previous": ("max", known)}, {"next": ("min", known)})
     span = "(unix_millis(next.instant) - unix_millis(previous.instant))"
     share = f"(unix_millis(instant) - unix_millis(previous.instant)) / {span}"
     line = f"previous.temperature_c + (next.temperature_c - previous.temperature_c) * ({share})"

@@ -24,12 +24,11 @@ def missing_value_profile(observations: DataFrame) -> DataFrame:
 def duplicate_report(observations: DataFrame) -> DataFrame:
     """Per station: resent rows, equal rows at other hours of a day, and instants with rival contents."""
     rows = dated(observations, "formatted_date", "instant")
-    # The most copies are removed here, once, so the two counts below shuffle only distinct rows.
-    variants = rows.groupBy(*READING_KEY, *CONTENT).agg(
-        F.count("*").alias("copies"), F.collect_set("formatted_date").alias("dates")
-    )
+    # An instant falls on at most three consecutive dates, so three bits count them without a set.
+    dates = "bit_count(bit_or(shiftleft(1, pmod(unix_date(formatted_date), 3)))) AS dates"
+    variants = rows.groupBy(*READING_KEY, *CONTENT).agg(F.count("*").alias("copies"), F.expr(dates))
     instants = variants.groupBy(*READING_KEY).agg(
-        F.sum("copies").alias("copies"), F.expr("sum(size(dates)) AS distinct_rows"), F.count("*").alias("contents")
+        F.sum("copies").alias("copies"), F.sum("dates").alias("distinct_rows"), F.count("*").alias("contents")
     )
     per_station = instants.groupBy("station_id").agg(
         F.sum("copies").alias("dated_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
-from meteospark.operators.ordered import equal_value_runs, time_blocks, with_running
+from meteospark.operators.ordered import equal_value_runs, time_blocks, where_adjacent
 from meteospark.operators.readings import dated, latest_readings
 from meteospark.schema import READING_KEY, STATION
 
@@ -17,13 +17,6 @@ STICKY_MEASURES = ("temperature_c", "wind_speed_kmh", "pressure_millibars")
 _GAPLESS_MILLIS = 2 * 60_000
 
 
-def with_adjacent_temperatures(readings: DataFrame) -> DataFrame:
-    """Add ``previous`` and ``next``: the instant and temperature of the nearest readings that have one."""
-    known = "if(temperature_c IS NULL, NULL, struct(instant, temperature_c))"
-    blocks = time_blocks(readings, "instant")
-    return with_running(blocks, STATION, ["instant"], before={"previous": ("max", known)}, after={"next": ("min", known)})
-
-
 def reporting_gaps(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """The times when a station was silent for more than twice its planned interval.
 
@@ -49,32 +42,22 @@ def stuck_sensor_runs(
     observations: DataFrame, measures: Sequence[str] = STICKY_MEASURES, min_readings: int = 4
 ) -> DataFrame:
     """The stretches in which a sensor kept reporting the very same value. Missing values are skipped."""
-    values = (
-        latest_readings(observations, measures)
-        .unpivot(list(READING_KEY), list(measures), "measure", "stuck_value")
-        .where("stuck_value IS NOT NULL")
-    )
-    series = ["station_id", "measure"]
-    runs = equal_value_runs(time_blocks(values, "instant"), series, "instant", "stuck_value", min_readings)
-    return runs.selectExpr(*series, "run_start", "run_end", "run_length AS readings", "stuck_value")
+    blocks = time_blocks(latest_readings(observations, measures), STATION, "instant", observations)
+    runs = equal_value_runs(blocks, STATION, "instant", measures, min_readings)
+    return runs.selectExpr(*STATION, "measure", "run_start", "run_end", "run_length AS readings", "value AS stuck_value")
 
 
 def temperature_spikes(observations: DataFrame, min_jump_c: float = 10, max_hours: float = 12) -> DataFrame:
     """The readings that lie far above, or far below, both their close neighbours in time."""
     readings = latest_readings(observations, ["row_seq", "temperature_c"]).where("temperature_c IS NOT NULL")
-    return (
-        with_adjacent_temperatures(readings)
-        .where(f"unix_millis(instant) - unix_millis(previous.instant) <= {max_hours * MILLIS_PER_HOUR}")
-        .where(f"unix_millis(next.instant) - unix_millis(instant) <= {max_hours * MILLIS_PER_HOUR}")
-        .selectExpr(
-            "row_seq",
-            *READING_KEY,
-            "temperature_c",
-            "previous.temperature_c AS previous_c",
-            "next.temperature_c AS next_c",
-        )
-        .where(
-            f"nanvl(temperature_c - greatest(previous_c, next_c), 0) > {min_jump_c}"
-            f" OR nanvl(least(previous_c, next_c) - temperature_c, 0) > {min_jump_c}"
-        )
+    near = max_hours * MILLIS_PER_HOUR
+    is_spike = f"""
+        unix_millis(instant) - unix_millis(previous_instant) <= {near}
+        AND unix_millis(next_instant) - unix_millis(instant) <= {near}
+        AND (nanvl(temperature_c - greatest(previous_temperature_c, next_temperature_c), 0) > {min_jump_c}
+             OR nanvl(least(previous_temperature_c, next_temperature_c) - temperature_c, 0) > {min_jump_c})
+    """
+    blocks = time_blocks(readings, STATION, "instant", observations)
+    return where_adjacent(blocks, STATION, "instant", ["temperature_c"], is_spike).selectExpr(
+        "row_seq", *READING_KEY, "temperature_c", "previous_temperature_c AS previous_c", "next_temperature_c AS next_c"
     )

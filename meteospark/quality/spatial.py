@@ -20,24 +20,37 @@ _FORWARD_STEPS = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0
 def neighbour_check(
     days: DataFrame, stations: DataFrame, count: int = 5, max_km: float = 1000, tolerance_c: float = 8
 ) -> DataFrame:
-    """The station days that are far from the median of at least two of the nearest stations."""
-    temperatures = materialize(days.where("avg_temperature_c IS NOT NULL").select(*STATION_DAY, "avg_temperature_c"))
-    theirs = temperatures.toDF("neighbour_id", "formatted_date", "neighbour_c")
-    # Joining on the date as well spreads a station that is the neighbour of very many.
+    """The station days that are far from the median of at least two of the nearest stations.
+
+    Temperatures travel as one map per station and calendar month. That keeps the joins narrow, and
+    spreads a station that is the neighbour of very many over its months.
+    """
+    months = materialize(
+        days.where("avg_temperature_c IS NOT NULL")
+        .groupBy("station_id", F.trunc("formatted_date", "month").alias("month_start"))
+        .agg(F.expr("map_from_entries(collect_list(struct(formatted_date, avg_temperature_c))) AS by_date"))
+    )
+    # Each row unfolds into many, so these joins are spread over tasks even when a side is small.
+    shuffled = months.hint("merge")
     around = (
-        temperatures.join(neighbours(stations, count, max_km), "station_id")
-        .withColumn("neighbour_id", F.explode("neighbour_ids"))
-        .join(theirs, ["neighbour_id", "formatted_date"])
-        .groupBy(*STATION_DAY, "avg_temperature_c")
-        .agg(F.expr("sort_array(collect_list(neighbour_c)) AS around"))
-        .where("size(around) >= 2")
+        months.select("station_id", "month_start")
+        .join(neighbours(stations, count, max_km), "station_id")
+        .select("station_id", "month_start", F.explode("neighbour_ids").alias("neighbour_id"))
+        .join(shuffled.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id", "month_start"])
+        .groupBy("station_id", "month_start")
+        .agg(F.collect_list("by_date").alias("theirs"))
+        .join(shuffled, ["station_id", "month_start"])
+        .selectExpr("station_id", "theirs", "explode(by_date) AS (formatted_date, avg_temperature_c)")
+        .selectExpr("*", "sort_array(array_compact(transform(theirs, other -> other[formatted_date]))) AS around")
+    )
+    # Unfolding the figures keeps the filter above them, where it doesn't compute the list again.
+    figures = (
+        "size(around) AS neighbours,"
+        " (get(around, (size(around) - 1) DIV 2) + get(around, size(around) DIV 2)) / 2 AS neighbour_median_c"
+    )
+    return around.selectExpr(*STATION_DAY, "avg_temperature_c", f"inline(array(struct({figures})))").where(
+        f"neighbours >= 2 AND round(abs(nanvl(avg_temperature_c - neighbour_median_c, 0)), 6) > {tolerance_c}"
     )
-    return around.selectExpr(
-        *STATION_DAY,
-        "avg_temperature_c",
-        "size(around) AS neighbours",
-        "(around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2 AS neighbour_median_c",
-    ).where(f"round(abs(nanvl(avg_temperature_c - neighbour_median_c, 0)), 6) > {tolerance_c}")
 
 
 def outlier_events(outliers: DataFrame, stations: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Spark may deliver a batch again after a stop. Every write here is therefore idem
 recomputed values, inserts absent keys or overwrites the batch's own folder.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -52,7 +54,7 @@ class StreamJob(ABC):
         """Run on any stream that has the source table's columns, with the arguments of ``trigger``."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with _starting, _default_settings(self.spark, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def read_inbox(self, inbox: str, max_bytes_per_batch: int = 64 * 1024**3) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.schema import CSV_HEADERS, INPUT_SCHEMAS
+from meteospark.schema import CSV_HEADERS, INPUT_SCHEMAS, column_names
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -70,6 +70,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(input_rows(name, rows))
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    names = column_names(schema)
+    return spark.createDataFrame(arrow_table((dict(zip(names, row, strict=True)) for row in rows), schema))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all input tables, empty unless given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -96,3 +101,8 @@ def zipped(members: dict[str, bytes]) -> bytes:
 
 def download(content: bytes | None, **values) -> dict:
     return {"station_id": 1, "file_name": "export.csv", "fetched_at": utc("2025-01-01"), "file_bytes": content} | values
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet and CSV files under a folder. Spark gives every file it writes a new name."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
