@@ -1,4 +1,4 @@
-"""All queries by name, for the command line and for notebooks."""
+"""All queries and streaming jobs by name, for the command line and for notebooks."""
 
 import inspect
 from collections.abc import Callable
@@ -6,8 +6,27 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteospark.streaming.conditions import LatestConditions, SeasonalAlerts
+from meteospark.streaming.corrections import CorrectedDaily
+from meteospark.streaming.landing import DownloadIngest, ReadingLanding
+from meteospark.streaming.summaries import LiveDailyWeather, LivePrecipMode, OnTimeHourly
+from meteospark.streaming.wind import GaleEpisodes, SlidingWind
+
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAM_JOBS = {
+    "downloads": DownloadIngest,
+    "readings": ReadingLanding,
+    "daily": LiveDailyWeather,
+    "precip-mode": LivePrecipMode,
+    "hourly": OnTimeHourly,
+    "conditions": LatestConditions,
+    "alerts": SeasonalAlerts,
+    "sliding-wind": SlidingWind,
+    "gales": GaleEpisodes,
+    "corrected-daily": CorrectedDaily,
+}
+
 _PACKAGES = ("sources", "plans", "history", "quality", "climate", "models", "streaming", "steps")
 
 

@@ -4,20 +4,25 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.catalog import all_queries
-from meteospark.plans.profiles import STANDARD, STRICT
+from meteospark.catalog import STREAM_JOBS, all_queries
+from meteospark.history.archive import Archive
+from meteospark.history.corrections import History
+from meteospark.plans.profiles import STANDARD, STRICT, Profile
 from meteospark.plans.refresh import NothingToLoadError, Refresh, UnreadableTimestampError, refresh
 from meteospark.plans.station_refresh import StationRefresh
 from meteospark.plans.validation import ValidationError
 from meteospark.schema import MissingColumnError
 from meteospark.session import build_session
-from meteospark.sinks.stores import CatalogStore, JdbcStore, TableStore
+from meteospark.sinks.sqlite import SqliteStore
+from meteospark.sinks.stores import CatalogStore, FolderStore, JdbcStore, TableStore
 from meteospark.sources.csv_files import read_exports
 from meteospark.sources.downloads import files_as_downloads
 
@@ -28,18 +33,24 @@ _READERS = {
     "csv": read_exports,
     "parquet": lambda spark, path: spark.read.parquet(path),
 }
+_REFUSALS = (MissingColumnError, NothingToLoadError, UnreadableTimestampError, ValidationError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The result is 1 if the input was refused, and 0 otherwise."""
+    """Run one command. The result is 1 if the input is absent or was refused, and 0 otherwise."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except (MissingColumnError, NothingToLoadError, UnreadableTimestampError, ValidationError) as refusal:
+    except _REFUSALS as refusal:
         log.error("%s", refusal)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("%s", error.getMessage())
+        return 1
     return 0
 
 
@@ -47,69 +58,173 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meteospark", description="Weather readings to validated summaries.")
     commands = parser.add_subparsers(required=True)
 
-    full = commands.add_parser("refresh", help="recompute, validate and publish the daily and monthly tables")
-    full.set_defaults(run=_refresh)
-    full.add_argument("source", help="a file, folder or glob")
-    _add_destination(full).add_argument("--per-station", action="store_true", help="treat each station by itself")
-    full.add_argument(
-        "--format",
-        choices=_READERS,
-        default="files",
-        help="files: any mix of plain and zipped exports (default); csv: plain exports with one header, of any size;"
-        " parquet: a table of readings or downloads",
-    )
-    full.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="names the outlier file")
-    full.add_argument("--strict", action="store_true", help="fill with overall means and refuse seasonal outliers")
-    full.add_argument("--fail-on-unreadable-time", action="store_true", help="fail instead of quarantining such rows")
-
-    load = commands.add_parser("load", help="finish a stopped refresh from its validated, staged summaries")
-    load.set_defaults(run=_load)
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    whole_job = command("refresh", _refresh)
+    stage, validate, load = command("stage", _stage), command("validate", _validate), command("load", _load)
+    for step in (whole_job, stage):
+        _add_source(step)
+    for step in (whole_job, stage, validate, load):
+        step.add_argument("target", help="the folder for staged summaries, quarantine, outliers and tables")
+    for step in (whole_job, stage, validate):
+        _add_rules(step)
     _add_destination(load)
-
-    query = commands.add_parser("query", help="run a query over a folder of input tables")
-    query.set_defaults(run=_query)
+    _add_destination(whole_job).add_argument("--per-station", action="store_true", help="treat each station by itself")
+
+    archive = command("archive", _archive)
+    archive.add_argument("target", help="the folder of the archive")
+    archive.add_argument("--observations", help="a Parquet table of landed readings to add")
+    archive.add_argument("--feed", help="a Parquet table of live messages to add")
+
+    merge = command("merge", _merge)
+    merge.add_argument("corrections", help="a Parquet table of corrections")
+    merge.add_argument("target", help="the folder of the stored history")
+    merge.add_argument("--observations", help="first replace the history with this Parquet table")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream.add_argument("target", help="the folder for the job's tables and checkpoint")
+    stream.add_argument("--data-dir", default=".", help="the static tables for 'alerts' and 'corrected-daily'")
+    stream.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
+
+    query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
 
-    commands.add_parser("list", help="name and describe all queries").set_defaults(run=_list)
+    command("list", _list)
     return parser
 
 
+def _add_source(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="a file, folder or glob")
+    command.add_argument(
+        "--format",
+        choices=_READERS,
+        default="files",
+        help="files: any mix of plain and zipped exports (default); csv: plain exports with one header, of any size;"
+        " parquet: a table of readings or downloads",
+    )
+    command.add_argument("--fail-on-unreadable-time", action="store_true", help="fail instead of quarantining")
+
+
+def _add_rules(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="names the outlier file")
+    command.add_argument("--strict", action="store_true", help="fill with overall means and refuse seasonal outliers")
+    command.add_argument(
+        "--seasonal-range",
+        nargs=3,
+        type=float,
+        action="append",
+        default=[],
+        metavar=("MONTH", "LOW", "HIGH"),
+        help="other limits in °C for a month's daily means; may be repeated",
+    )
+
+
 def _add_destination(command: argparse.ArgumentParser):
-    command.add_argument("target", help="the folder for staged summaries, quarantine, outliers and tables")
     destination = command.add_mutually_exclusive_group()
     destination.add_argument("--database", help="publish to this existing catalog database instead")
     destination.add_argument("--jdbc-url", help="publish to this relational database instead")
+    destination.add_argument("--sqlite", help="publish to this SQLite file instead, on the machine that runs the job")
     return destination
 
 
-def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore | None:
-    if options.jdbc_url:
-        return JdbcStore(spark, options.jdbc_url)
-    return CatalogStore(spark, options.database) if options.database else None
+def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return _READERS[options.format](spark, options.source)
 
 
-def _refresh(options: argparse.Namespace) -> None:
-    spark = build_session()
-    source = _READERS[options.format](spark, options.source)
-    profile = replace(
-        STRICT if options.strict else STANDARD,
+def _rules(options: argparse.Namespace) -> Profile:
+    profile = STRICT if options.strict else STANDARD
+    ranges = {int(month): (low, high) for month, low, high in options.seasonal_range}
+    return replace(profile, seasonal_ranges={**profile.seasonal_ranges, **ranges})
+
+
+def _profile(options: argparse.Namespace) -> Profile:
+    return replace(
+        _rules(options),
         unreadable_times_fatal=options.fail_on_unreadable_time,
         compare_unknown_columns=options.format == "files",
     )
-    if options.per_station:
-        StationRefresh(spark, options.target, profile).run(source, options.run_date)
+
+
+@contextmanager
+def _store(spark: SparkSession, options: argparse.Namespace) -> Iterator[TableStore]:
+    if options.sqlite:
+        with closing(SqliteStore(spark, options.sqlite)) as store:
+            yield store
+    elif options.jdbc_url:
+        yield JdbcStore(spark, options.jdbc_url)
+    elif options.database:
+        yield CatalogStore(spark, options.database)
     else:
-        refresh(source, options.target, options.run_date, profile, _store(spark, options))
+        yield FolderStore(spark, options.target)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Recompute, validate and publish the daily and monthly tables."""
+    spark = build_session()
+    source = _source(spark, options)
+    if options.per_station:
+        StationRefresh(spark, options.target, _profile(options)).run(source, options.run_date)
+        return
+    with _store(spark, options) as store:
+        refresh(source, options.target, options.run_date, _profile(options), store)
+
+
+def _stage(options: argparse.Namespace) -> None:
+    """Step 1 of a refresh: clean the source and stage both summaries."""
+    spark = build_session()
+    Refresh(spark, options.target, _profile(options)).stage(_source(spark, options))
+
+
+def _validate(options: argparse.Namespace) -> None:
+    """Step 2 of a refresh: check the staged summaries and report seasonal outliers."""
+    Refresh(build_session(), options.target, _rules(options)).validate(options.run_date)
 
 
 def _load(options: argparse.Namespace) -> None:
+    """Step 3 of a refresh: publish the validated summaries. This also finishes a stopped run."""
+    spark = build_session()
+    with _store(spark, options) as store:
+        Refresh(spark, options.target, store=store).load()
+
+
+def _archive(options: argparse.Namespace) -> None:
+    """Add the readings that the archive lacks."""
     spark = build_session()
-    Refresh(spark, options.target, store=_store(spark, options)).load()
+    archive = Archive(spark, options.target)
+    if options.observations:
+        archive.add_observations(spark.read.parquet(options.observations))
+    if options.feed:
+        archive.add_feed(spark.read.parquet(options.feed))
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge corrections into the stored history."""
+    spark = build_session()
+    corrections = spark.read.parquet(options.corrections)
+    history = History(spark, options.target)
+    if options.observations:
+        history.load(spark.read.parquet(options.observations))
+    history.merge(corrections)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job over the files that arrived since its last run."""
+    job = STREAM_JOBS[options.job].open(build_session(), options.target, options.data_dir)
+    if options.every:
+        job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(options.inbox)
 
 
 def _query(options: argparse.Namespace) -> None:
+    """Run a query over a folder of input tables."""
     result = all_queries()[options.name](build_session(), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -118,6 +233,7 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
+    """Name and describe all queries."""
     for name, query in all_queries().items():
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 

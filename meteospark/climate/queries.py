@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.climate import anomalies, distributions, rollups, time_weighted, zone_comparison
+from meteospark.climate import anomalies, distributions, gridding, indices, rollups, time_weighted, zone_comparison
 from meteospark.operators.readings import dated
 from meteospark.operators.sampling import stratified_sample
 from meteospark.plans.queries import station_daily_weather
@@ -53,6 +53,21 @@ def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.extreme_days(station_daily_weather(spark, data_dir))
 
 
+def station_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's frost, ice and summer days, tropical nights and temperature records per year."""
+    return indices.climate_indices(read_table(spark, data_dir, "observations"))
+
+
+def grid_box_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's mean temperature anomaly in every box of five by five degrees that has stations."""
+    return gridding.grid_box_anomalies(station_daily_weather(spark, data_dir), read_table(spark, data_dir, "stations"))
+
+
+def area_weighted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's daily temperature anomaly, weighted by area so that dense regions don't dominate."""
+    return gridding.area_weighted_anomalies(grid_box_anomalies(spark, data_dir))
+
+
 def time_weighted_utc_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean temperature per UTC date, weighted by how long each reading held."""
     return time_weighted.time_weighted_utc_daily(read_table(spark, data_dir, "observations"))
@@ -77,7 +92,7 @@ def approx_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_reading_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """A repeatable, weighted sample of readings from every station and month of year."""
-    rows = dated(read_table(spark, data_dir, "observations"), "month").select(*STATION_MONTH, "row_seq", "temperature_c")
+    rows = dated(read_table(spark, data_dir, "observations"), "month")
     sample = stratified_sample(rows, STATION_MONTH, "row_seq", size)
     return sample.select(*STATION_MONTH, "draw_no", "row_seq", "temperature_c", "weight")
 

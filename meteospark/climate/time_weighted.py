@@ -1,50 +1,59 @@
 """Daily mean temperatures that don't depend on a station's UTC offset or reporting rate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteospark.functions.timestamps import MILLIS_PER_DAY, MILLIS_PER_HOUR, period_index
+from meteospark.functions.timestamps import MILLIS_PER_DAY, MILLIS_PER_HOUR, utc_date
+from meteospark.operators.ordered import BLOCK, time_blocks
 from meteospark.operators.readings import latest_readings
+from meteospark.schema import STATION
 
 
 def time_weighted_utc_daily(observations: DataFrame, hold_hours: int = 12) -> DataFrame:
     """Per station and UTC date: the mean temperature over time, and the hours it covers.
 
-    A temperature holds until the next one, for ``hold_hours`` at most. Each date is summed up by
-    itself; only what its last reading holds past midnight is then passed along the station's days.
+    A temperature holds until the next one, for ``hold_hours`` at most. Each stretch of readings is summed
+    up by itself. Only its last reading, which holds until the next stretch and perhaps past midnight,
+    is then lined up along the station's whole record.
     """
     if not 0 < hold_hours <= 24:
         raise ValueError("A temperature can hold for more than 0 and at most 24 hours")
     hold = hold_hours * MILLIS_PER_HOUR
-    readings = (
-        latest_readings(observations, ["temperature_c"])
-        .where("temperature_c IS NOT NULL")
-        .withColumn("day", period_index("instant", MILLIS_PER_DAY))
-        .withColumn("clock", F.expr(f"pmod(unix_millis(instant), {MILLIS_PER_DAY})"))
-    )
-    until = f"lead(clock, 1, {MILLIS_PER_DAY}) OVER (PARTITION BY station_id, day ORDER BY clock)"
-    days = (
-        readings.selectExpr("*", f"least({until} - clock, {hold}) AS held")
-        .groupBy("station_id", "day")
-        .agg(
-            F.sum("held").alias("held"),
-            F.expr("sum(held * temperature_c) AS weighted"),
-            F.min("clock").alias("first_clock"),
-            F.max("clock").alias("last_clock"),
-            F.max_by("temperature_c", "clock").alias("last_c"),
-        )
-    )
-    next_reading = f"lead(day * {MILLIS_PER_DAY} + first_clock) OVER (PARTITION BY station_id ORDER BY day)"
-    overhang = f"least(last_clock + {hold}, {next_reading} - day * {MILLIS_PER_DAY}) - {MILLIS_PER_DAY}"
+    next_start = F.lead("first_millis").over(Window.partitionBy("station_id").orderBy("first_millis"))
+    until_midnight = f"{MILLIS_PER_DAY} - pmod(last_millis, {MILLIS_PER_DAY})"
+    own_and_next_date = """stack(2,
+        utc_date, held + before_midnight, weighted + before_midnight * last_c,
+        utc_date + 1, last_held - before_midnight, (last_held - before_midnight) * last_c
+    ) AS (utc_date, held, weighted)"""
     return (
-        days.selectExpr("*", f"{overhang} AS overhang")
-        .selectExpr(
-            "station_id", "stack(2, day, held, weighted, day + 1, overhang, overhang * last_c) AS (day, held, weighted)"
-        )
+        _stretches(observations, hold)
+        .withColumn("last_held", F.least(next_start - F.col("last_millis"), F.lit(hold)))
+        .withColumn("before_midnight", F.expr(f"least(last_held, {until_midnight})"))
+        .selectExpr("station_id", own_and_next_date)
         .where("held > 0")
-        .groupBy("station_id", F.expr("date_from_unix_date(int(day))").alias("utc_date"))
+        .groupBy("station_id", "utc_date")
         .agg(
             F.expr(f"sum(held) / {MILLIS_PER_HOUR} AS covered_hours"),
             F.expr("sum(weighted) / sum(held) AS weighted_temperature_c"),
         )
     )
+
+
+def _stretches(observations: DataFrame, hold: int) -> DataFrame:
+    """One row per station and UTC date, or per hour at a very busy station, without its last reading's time."""
+    readings = latest_readings(observations, ["temperature_c"]).where("temperature_c IS NOT NULL")
+    stretch = ["station_id", "utc_date", BLOCK]
+    return (
+        time_blocks(readings, STATION, "instant", observations)
+        .withColumns({"utc_date": utc_date("instant"), "millis": F.unix_millis("instant")})
+        .withColumn("next_millis", F.lead("millis").over(Window.partitionBy(*stretch).orderBy("millis")))
+        .withColumn("held", F.expr(f"CASE WHEN next_millis IS NOT NULL THEN least(next_millis - millis, {hold}) END"))
+        .groupBy(*stretch)
+        .agg(
+            F.expr("coalesce(sum(held), 0) AS held"),
+            F.expr("coalesce(sum(held * temperature_c), 0) AS weighted"),
+            F.min("millis").alias("first_millis"),
+            F.max("millis").alias("last_millis"),
+            F.max_by("temperature_c", "millis").alias("last_c"),
+        )
+    )

@@ -45,9 +45,10 @@ class History:
         latest = materialize(latest_corrections(corrections, _STORED))
         months = self.readings.partitions_of(latest)
         stored = self.readings.read(months)
+        replaced = stored.select(*READING_KEY, "origin").join(latest, list(READING_KEY), "left_semi")
         supplied = (
             latest.where("NOT withdrawn")
-            .join(stored.select(*READING_KEY, "origin"), list(READING_KEY), "left")
+            .join(replaced, list(READING_KEY), "left")
             .withColumn("origin", F.expr("if(origin IN ('original', 'updated'), 'updated', 'inserted')"))
         )
         untouched = stored.join(latest, list(READING_KEY), "left_anti")

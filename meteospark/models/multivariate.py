@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.operators.hot_keys import GROUP_ROWS
 from meteospark.operators.joins import lookup
 from meteospark.operators.readings import latest_readings
 from meteospark.schema import MEASURES, READING_KEY, STATION
@@ -25,30 +26,41 @@ def multivariate_outliers(observations: DataFrame, max_score: float = 40) -> Dat
     readings are scored by a column expression. No task ever holds a station's readings.
     """
     readings = materialize(latest_readings(observations, ["row_seq", *MEASURES]).dropna(subset=list(MEASURES)))
+    centred = [f"({name} - mean_{name})" for name in MEASURES]
+    # The inverse is symmetric, so each cell above the diagonal stands for two.
+    score = " + ".join(
+        f"{1 if i == j else 2} * inverse_{i}_{j} * {centred[i]} * {centred[j]}" for i, j in _UPPER_TRIANGLE
+    )
+    return (
+        lookup(readings, _station_models(readings), STATION, "inner")
+        .selectExpr("row_seq", *READING_KEY, f"{score} AS score")
+        .where(f"score > {max_score}")
+    )
+
+
+def _station_models(readings: DataFrame) -> DataFrame:
+    """The means of each station that can be modelled, and the cells of its inverse covariance matrix."""
     # Sums and var_pop need fewer buffer fields than avg and covar_pop: just few enough for generated code.
     covariances = ", ".join(
         f"var_pop({MEASURES[i]})" if i == j else f"covar_pop({MEASURES[i]}, {MEASURES[j]})" for i, j in _UPPER_TRIANGLE
     )
     moments = readings.groupBy("station_id").agg(
-        F.count("*").alias("readings"),
+        F.count("*").alias(GROUP_ROWS),
         F.expr(" AND ".join(f"min({name}) < max({name})" for name in MEASURES)).alias("all_vary"),
         F.expr(f"array({covariances})").alias("covariances"),
         *(F.expr(f"sum({name}) / count(*) AS mean_{name}") for name in MEASURES),
     )
     invert = F.pandas_udf(_invert_covariances, "ARRAY<DOUBLE>")
-    models = (
-        moments.where(f"all_vary AND readings >= {MIN_READINGS}")
+    return (
+        moments.where(f"all_vary AND {GROUP_ROWS} >= {MIN_READINGS}")
         .withColumn("inverse", invert("covariances"))
         .selectExpr(
             "station_id",
+            GROUP_ROWS,
             *(f"mean_{name}" for name in MEASURES),
-            *(f"inverse[{cell}] * {1 if i == j else 2} AS weight_{cell}" for cell, (i, j) in enumerate(_UPPER_TRIANGLE)),
+            *(f"inverse[{cell}] AS inverse_{i}_{j}" for cell, (i, j) in enumerate(_UPPER_TRIANGLE)),
         )
     )
-    centred = [f"({name} - mean_{name})" for name in MEASURES]
-    score = " + ".join(f"weight_{cell} * {centred[i]} * {centred[j]}" for cell, (i, j) in enumerate(_UPPER_TRIANGLE))
-    scored = lookup(readings, models, STATION, "inner").selectExpr("row_seq", *READING_KEY, f"{score} AS score")
-    return scored.where(f"score > {max_score}")
 
 
 def _invert_covariances(triangles: pd.Series) -> pd.Series:

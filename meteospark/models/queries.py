@@ -40,9 +40,11 @@ def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def homogenised_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily temperatures with the artificial shifts taken out."""
-    return homogenise.homogenised_series(station_daily_weather(spark, data_dir), read_table(spark, data_dir, "stations"))
+    days = station_daily_weather(spark, data_dir)
+    return homogenise.homogenised_series(days, read_table(spark, data_dir, "stations"))
 
 
 def station_shift_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and size of every artificial shift found, to check against the stations' logbooks."""
-    return homogenise.artificial_shifts(station_daily_weather(spark, data_dir), read_table(spark, data_dir, "stations"))
+    days = station_daily_weather(spark, data_dir)
+    return homogenise.artificial_shifts(days, read_table(spark, data_dir, "stations"))

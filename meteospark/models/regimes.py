@@ -1,4 +1,8 @@
-"""Kinds of weather, found by clustering the station days."""
+"""Kinds of weather, found by clustering the station days.
+
+k-means needs dozens of passes. They run on a fine grid whose cells are weighted by their days, a table
+that hardly grows with the input. The days themselves are read only a few times, to settle the result.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,15 +14,24 @@ from pyspark.sql import functions as F
 from meteospark.functions.limits import is_plausible
 from meteospark.models.regression import feature_vector
 from meteospark.schema import STATION_DAY
-from meteospark.workspace import materialize
+from meteospark.workspace import materialize, materialize_measured
+
+CELLS_PER_DEVIATION = 8
+
+# Clusters have settled once no more than this share of the days lies nearer to another's mean.
+SETTLED_SHARE = 0.02
 
 _MEANS = ("avg_temperature_c", "avg_humidity", "avg_wind_speed_kmh")
 _AXES = ("warmth", "dampness", "windiness")
 
 
 class _Clustering(NamedTuple):
+    """An SQL expression that labels the days, and what its clusters are like."""
+
+    label: str
     centres: list[list[float]]
     squared_error: float
+    relabelled_share: float
 
 
 def weather_regimes(days: DataFrame, regimes: int = 6, seed: int = 0) -> DataFrame:
@@ -29,18 +42,15 @@ def weather_regimes(days: DataFrame, regimes: int = 6, seed: int = 0) -> DataFra
     """
     for name in _MEANS:
         days = days.where(is_plausible(name))
-    days = materialize(days.select(*STATION_DAY, *_MEANS))
-    if days.isEmpty():
+    days, day_count = materialize_measured(days.select(*STATION_DAY, *_MEANS), F.count("*"))
+    if not day_count:
         return days.withColumn("regime", F.lit(0))
     points, band = _scaled_and_banded(days, regimes)
-
-    learner = KMeans(k=regimes, seed=seed, initSteps=regimes - 1, maxIter=100, tol=0.01)
-    model = learner.fit(points.select(feature_vector(_AXES)))
-    best = _Clustering(sorted(centre.tolist() for centre in model.clusterCenters()), model.summary.trainingCost)
-    rival = _clustering(points, band)
-    while len(rival.centres) >= len(best.centres) and rival.squared_error < best.squared_error * (1 - 1e-9):
-        best, rival = rival, _clustering(points, _nearest(rival.centres))
-    return points.selectExpr(*days.columns, f"{_nearest(best.centres)} AS regime")
+    best = _settled(points, _grid_centres(points, regimes, seed))
+    bands = _measured(points, band, band)
+    if len(bands.centres) >= len(best.centres) and bands.squared_error < best.squared_error:
+        best = _settled(points, bands.centres, tolerated_share=0)
+    return points.selectExpr(*days.columns, f"{best.label} AS regime")
 
 
 def _scaled_and_banded(days: DataFrame, bands: int) -> tuple[DataFrame, str]:
@@ -59,14 +69,52 @@ def _scaled_and_banded(days: DataFrame, bands: int) -> tuple[DataFrame, str]:
     return days.selectExpr("*", *axes), " + ".join(f"int(avg_temperature_c > {edge}D)" for edge in edges)
 
 
+def _grid_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """The centres that k-means finds among the grid cells, or among the distinct points if cells are too few."""
+    weight = F.count("*").alias("weight")
+    grid = points.groupBy(*(F.expr(f"floor({axis} * {CELLS_PER_DEVIATION}) AS cell_{axis}") for axis in _AXES))
+    cells, cell_count = materialize_measured(grid.agg(weight, *(F.avg(a).alias(a) for a in _AXES)), F.count("*"))
+    if cell_count < count:
+        cells = materialize(points.groupBy(*_AXES).agg(weight))
+    learner = KMeans(k=count, seed=seed, initSteps=count - 1, maxIter=100, tol=0.01, weightCol="weight")
+    model = learner.fit(cells.select(feature_vector(_AXES), "weight"))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def _settled(
+    points: DataFrame, centres: Sequence[Sequence[float]], tolerated_share: float = SETTLED_SHARE
+) -> _Clustering:
+    """Give each day to its nearest centre and move the centres to the means, until few days would change."""
+    current = _measured(points, _nearest(centres), _nearest(centres))
+    while True:
+        following = _measured(points, _nearest(current.centres), current.label)
+        improves = following.squared_error < current.squared_error and len(following.centres) == len(current.centres)
+        if following.relabelled_share <= tolerated_share or not improves:
+            return current
+        current = following
+
+
 def _nearest(centres: Sequence[Sequence[float]]) -> str:
     squares = (" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
     distances = f"array({', '.join(squares)})"
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _clustering(points: DataFrame, label: str) -> _Clustering:
-    centre = F.array(*(F.avg(axis) for axis in _AXES)).alias("centre")
-    error = (F.count("*") * sum(F.var_pop(axis) for axis in _AXES)).alias("error")
-    clusters = points.groupBy(F.expr(label).alias("label")).agg(centre, error).collect()
-    return _Clustering(sorted(cluster.centre for cluster in clusters), sum(cluster.error for cluster in clusters))
+def _measured(points: DataFrame, label: str, former_label: str) -> _Clustering:
+    clusters = sorted(
+        points.selectExpr(*_AXES, f"{label} AS label", f"{former_label} AS former_label")
+        .groupBy("label")
+        .agg(
+            F.array(*(F.avg(axis) for axis in _AXES)).alias("centre"),
+            sum(F.var_pop(axis) for axis in _AXES).alias("variance"),
+            F.count("*").alias("days"),
+            F.expr("count_if(label != former_label) AS relabelled"),
+        )
+        .collect()
+    )
+    return _Clustering(
+        label,
+        centres=[cluster.centre for cluster in clusters],
+        squared_error=sum(cluster.days * cluster.variance for cluster in clusters),
+        relabelled_share=sum(cluster.relabelled for cluster in clusters) / sum(cluster.days for cluster in clusters),
+    )

@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.workspace import materialize_measured
+
 # Models learn from the dates before this one, and are judged on the rest.
 TRAINING_END = date(2024, 7, 1)
 
@@ -77,12 +79,9 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Li
     """
     names = [f"x{number}" for number in range(len(features))]
     merged = training.selectExpr(*features, f"double({label})").toDF(*names, "label").groupBy(*names, "label").count()
-    examples = merged.select(feature_vector(names), "label", "count").persist()
-    try:
-        if not examples.count():
-            return None
-        learner = LogisticRegression(family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-5)
-        fitted = learner.fit(examples)
-    finally:
-        examples.unpersist()
+    examples, example_count = materialize_measured(merged, F.count("*"))
+    if not example_count:
+        return None
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-5)
+    fitted = learner.fit(examples.select(feature_vector(names), "label", "count"))
     return LinearModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.limits import is_plausible
+from meteospark.schema import STATION_DAY
 
 ANGLE_ORIGIN = date(2023, 1, 1)
 
@@ -17,9 +18,10 @@ def fit_seasonal_curves(days: DataFrame, min_months: int = 9) -> DataFrame:
     by one aggregation. Stations that cover too few months of the year are left out.
     """
     angle = f"2 * pi() * datediff(formatted_date, DATE '{ANGLE_ORIGIN}') / 365.25"
+    # t, c and s are the temperature, cosine and sine, and then their means; two letters are a covariance.
     moments = (
         days.where(is_plausible("avg_temperature_c"))
-        .selectExpr("station_id", "formatted_date", "avg_temperature_c AS t", f"cos({angle}) AS c", f"sin({angle}) AS s")
+        .selectExpr(*STATION_DAY, "avg_temperature_c AS t", f"cos({angle}) AS c", f"sin({angle}) AS s")
         .groupBy("station_id")
         .agg(
             F.count("*").alias("day_count"),

@@ -18,10 +18,9 @@ def totals_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
     return df.groupBy(*keys).agg(F.expr("count(*) AS row_count"), *totals)
 
 
-def merge_totals(totals: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The result of ``totals_by`` added up to coarser keys."""
-    names = ["row_count", *(f"{kind}_{name}" for name in columns for kind in ("sum", "count"))]
-    return totals.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+def means_in_totals(columns: Sequence[str]) -> list[Column]:
+    """The ``avg_<column>`` of the rows behind one row of totals."""
+    return [F.expr(f"nanvl(try_divide(sum_{name}, count_{name}), NULL) AS avg_{name}") for name in columns]
 
 
 def means_of_totals(columns: Sequence[str]) -> list[Column]:

@@ -100,6 +100,7 @@ def _clip_in_passes(tallies: DataFrame, keys: Sequence[str], deviations: float)
             .selectExpr("*", "least < most AND NOT isnan(deviation) AND (least < lo OR most > hi) AS discards")
         )
         moments, unsettled = materialize_measured(moments, F.count_if("discards"))
-        yield moments.where("NOT discards").selectExpr(*keys, f"{passes} AS passes", "kept", "total", "mean", "deviation")
+        settled = moments.where("NOT discards")
+        yield settled.selectExpr(*keys, f"{passes} AS passes", "kept", "total", "mean", "deviation")
         ranges = moments.where("discards").select(*keys, "total", "origin", "lo", "hi")
         passes += 1

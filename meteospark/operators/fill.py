@@ -1,47 +1,60 @@
-"""Filling missing values with means."""
+"""Filling missing values with means.
+
+Present values never change, and where a group has no value at all its nulls stay. The number of values
+filled in each row is added as ``filled_values``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.operators.joins import with_group_aggregates
+from meteospark.operators.hot_keys import Split, split_hot_keys
+from meteospark.operators.joins import with_overall_aggregates
 
 
-def fill_means(columns: Sequence[str]) -> list[Column]:
-    """Aggregates ``mean_<column>``: the values that ``fill_with_means`` fills in.
+def fill_means(columns: Sequence[str], window: str = "") -> list[Column]:
+    """``mean_<column>``, the values that are filled in, as aggregates or over an SQL ``window`` clause.
 
     The mean of equal values is that very value, free of rounding, so that a frozen logger's filled
     rows still equal its other rows however Spark happens to add them up.
     """
-    return [
-        F.expr(f"if(min({name}) = max({name}), min({name}), nanvl(avg({name}), NULL)) AS mean_{name}")
-        for name in columns
-    ]
 
+    def mean(name: str) -> Column:
+        least, most, average = (f"{kind}({name}) {window}" for kind in ("min", "max", "avg"))
+        return F.expr(f"if({least} = {most}, {least}, nanvl({average}, NULL)) AS mean_{name}")
 
-def with_fill_means(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), over: DataFrame | None = None
-) -> DataFrame:
-    """Attach to each row the means of its group, taken over ``over`` or else over the rows."""
-    if tuple(by) != ("month",):
-        return with_group_aggregates(rows, by, fill_means(columns), over)
-    # There are twelve months, so this side needs no measuring.
-    means = (rows if over is None else over).groupBy("month").agg(*fill_means(columns))
-    return rows.join(F.broadcast(means), "month", "left")
+    return [mean(name) for name in columns]
 
 
-def fill_with_means(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), over: DataFrame | None = None
-) -> DataFrame:
-    """Replace nulls by their group's mean and count the replacements in ``filled_values``.
+def with_fill_means(groups: Split, columns: Sequence[str], by_month: bool = False) -> Split:
+    """Attach to each row the means of its key, or of its key and ``month`` of year.
 
-    Present values never change. Where a group has no value at all, the nulls stay.
+    Ordinary keys get them from a window, which leaves their rows partitioned by key for the next steps.
+    The rows of hot keys stay where they are, and their means, twelve per key at most, are broadcast.
     """
-    filled = {name: F.expr(f"coalesce({name}, mean_{name})") for name in columns}
+    group = [*groups.keys, "month"] if by_month else list(groups.keys)
+
+    def from_window(rows: DataFrame) -> DataFrame:
+        means = fill_means(columns, f"OVER (PARTITION BY {', '.join(group)})")
+        return rows.repartition(*groups.keys).select("*", *means)
+
+    def from_broadcast(rows: DataFrame) -> DataFrame:
+        if not group:
+            return with_overall_aggregates(rows, fill_means(columns))
+        return rows.join(F.broadcast(rows.groupBy(*group).agg(*fill_means(columns))), group, "left")
+
+    return groups.map(from_window, from_broadcast)
+
+
+def fill_groups(groups: Split, columns: Sequence[str], by_month: bool = False) -> Split:
+    """Replace nulls by the mean of the row's key, or of its key and ``month`` of year."""
     count = " + ".join(f"int({name} IS NULL AND mean_{name} IS NOT NULL)" for name in columns)
-    return (
-        with_fill_means(rows, columns, by, over)
-        .withColumns(filled | {"filled_values": F.expr(count)})
-        .drop(*(f"mean_{name}" for name in columns))
-    )
+    filled = {name: F.expr(f"coalesce({name}, mean_{name})") for name in columns} | {"filled_values": F.expr(count)}
+    means = [f"mean_{name}" for name in columns]
+    return with_fill_means(groups, columns, by_month).map(lambda rows: rows.withColumns(filled).drop(*means))
+
+
+def fill_with_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Replace nulls by the mean of their group; without ``by``, that of the whole table."""
+    return fill_groups(split_hot_keys(rows, by), columns).union()

@@ -1,14 +1,26 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, so that their rows can take another way.
 
-from collections.abc import Sequence
+A key is safe to shuffle if it has fewer than ``MIN_ROWS`` rows, or fills less than a quarter of an
+average shuffle partition. There can be at most four other keys per partition, whatever the size of the
+table. That is the bound on everything that is collected or broadcast about hot keys.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP_ROWS = "_group_rows"
 
 MIN_ROWS = 20_000
-MAX_KEYS = 20_000
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def max_hot_keys(spark: SparkSession) -> int:
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,9 +28,48 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def heaviest_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``MAX_KEYS`` keys, so always few enough to broadcast.
+    """At most ``max_hot_keys`` of the keys in ``group_sizes``, such that all others are safe to shuffle."""
+    ranked = sizes.where(f"{GROUP_ROWS} >= {MIN_ROWS}").orderBy(F.desc(GROUP_ROWS), *keys)
+    return ranked.limit(max_hot_keys(sizes.sparkSession)).select(*keys)
+
+
+@dataclass(frozen=True)
+class Split:
+    """A table in two parts, each key wholly in one of them. A part without keys is None.
+
+    The ``ordinary`` rows may be partitioned by key, after which any windows and aggregations within a key
+    share that one shuffle. The ``hot`` rows must not be, but their keys are few enough to broadcast.
+    """
+
+    keys: tuple[str, ...]
+    ordinary: DataFrame | None
+    hot: DataFrame | None
+
+    def map(self, step: Step, hot_step: Step | None = None) -> "Split":
+        """Apply a step that works within keys to both parts, or ``hot_step`` to the hot one."""
+        return Split(
+            self.keys,
+            None if self.ordinary is None else step(self.ordinary),
+            None if self.hot is None else (hot_step or step)(self.hot),
+        )
+
+    def union(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part for part in (self.ordinary, self.hot) if part is not None))
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Split:
+    """Divide the rows by the weight of their key. Without keys, the whole table is one hot group.
 
-    Any other key is safe to shuffle: it has fewer than ``MIN_ROWS`` rows, or else ``MAX_KEYS`` keys
-    have as many, and then it holds less than one part in ``MAX_KEYS`` of the table.
+    Weighing reads only the key columns. The parts are plain filters, which reach the Parquet scan.
     """
-    return sizes.where(f"{GROUP_ROWS} >= {MIN_ROWS}").orderBy(F.desc(GROUP_ROWS), *keys).limit(MAX_KEYS).select(*keys)
+    if not keys:
+        return Split((), None, rows)
+    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    limit = max_hot_keys(rows.sparkSession)
+    # The rollup adds the size of the whole table, under a null key.
+    sizes = rows.select(key.alias("key")).rollup("key").count().orderBy(F.desc("count")).take(limit + 1)
+    total = max((size for _, size in sizes), default=0)
+    hot = [value for value, size in sizes if value is not None and size >= max(MIN_ROWS, total / limit)]
+    if not hot:
+        return Split(tuple(keys), rows, None)
+    return Split(tuple(keys), rows.where(key.isNull() | ~key.isin(hot)), rows.where(key.isin(hot)))

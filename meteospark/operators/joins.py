@@ -18,7 +18,10 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 class Lookup:
-    """A table with at most one row per key, measured once and ready for any number of joins."""
+    """A table with at most one row per key, measured once and ready for any number of joins.
+
+    A table of group aggregates can bring the groups' sizes along as ``GROUP_ROWS``, which spares counting them.
+    """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
@@ -47,20 +50,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).join(rows, how)
 
 
-def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], over: DataFrame | None = None
-) -> DataFrame:
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """Attach aggregates of each row's group, as a window would, without one task per group.
 
-    The aggregates are taken over ``over`` if it is given, which must include the rows. Without keys
-    they cover the whole table. Rows with a null key get nulls.
+    Without keys they cover the whole table. Rows with a null key get nulls.
     """
-    source = rows if over is None else over
     if not keys:
-        overall = source.agg(*aggregates)
-        values = overall.first()
-        return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in overall.schema})
-    return lookup(rows, source.groupBy(*keys).agg(F.expr(f"count(*) AS {GROUP_ROWS}"), *aggregates), keys)
+        return with_overall_aggregates(rows, aggregates)
+    return lookup(rows, rows.groupBy(*keys).agg(F.expr(f"count(*) AS {GROUP_ROWS}"), *aggregates), keys)
+
+
+def with_overall_aggregates(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """Attach aggregates of the whole table to each row, as constants."""
+    overall = rows.agg(*aggregates)
+    values = overall.first()
+    return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in overall.schema})
 
 
 def _field_bytes(field: StructField) -> str:

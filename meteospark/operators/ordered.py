@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteospark.functions.timestamps import MILLIS_PER_DAY, period_index
+from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
 from meteospark.operators.hot_keys import group_sizes, heaviest_keys
 from meteospark.workspace import materialize
 
@@ -28,20 +28,21 @@ _COMBINE = {
 
 
 def time_blocks(series: DataFrame, keys: Sequence[str], timestamp: str, counted: DataFrame) -> DataFrame:
-    """Cut the series of the heaviest keys into UTC days, and leave each other series as one block.
+    """Cut the series of the heaviest keys into hours, and leave each other series as one block.
 
-    The timestamps of a series must be distinct, which bounds a day. Keys are weighed by their rows in
+    The timestamps of a series must be distinct, which bounds an hour. Keys are weighed by their rows in
     ``counted``; pass the raw table, of which only the key columns are then read.
     """
     heavy = heaviest_keys(group_sizes(counted, keys), keys).withColumn(BLOCK, F.lit(True))
-    block = F.when(F.col(BLOCK), period_index(timestamp, MILLIS_PER_DAY)).otherwise(0)
+    block = F.when(F.col(BLOCK), period_index(timestamp, MILLIS_PER_HOUR)).otherwise(0)
     return series.join(F.broadcast(heavy), list(keys), "left").withColumn(BLOCK, block)
 
 
 def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the table, sorted by ``order``, into blocks of about equal size however it is skewed.
 
-    Range boundaries come from a sample, so the result is written out to make them final.
+    Range boundaries come from a sample, for which ``df`` is read once more, so it should be cheap to read.
+    The result is written out to make them final.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(ranged.withColumns({BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
@@ -96,7 +97,9 @@ def with_running(
     )
 
 
-def where_adjacent(blocks: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], condition: str) -> DataFrame:
+def where_adjacent(
+    blocks: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], condition: str
+) -> DataFrame:
     """The rows that meet a condition on themselves and on the rows just before and after them.
 
     Those are added as ``previous_<column>`` and ``next_<column>``, for ``order`` and the ``columns``,

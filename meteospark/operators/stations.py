@@ -7,9 +7,8 @@ from meteospark.functions.geo import is_located
 from meteospark.functions.limits import SEASONAL_RANGES, SeasonalRanges, seasonal_limits
 from meteospark.functions.missing import present_number
 from meteospark.operators.dedup import latest_by
-from meteospark.operators.joins import Lookup, lookup
+from meteospark.operators.joins import Lookup
 from meteospark.operators.nearest import nearest_neighbours
-from meteospark.schema import STATION
 
 UNKNOWN_ZONE = "unknown"
 
@@ -43,27 +42,19 @@ def in_known_zone(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 class ZoneLimits:
-    """Every station's seasonal temperature limits: its zone's newest entries, else the defaults."""
+    """The seasonal temperature limits of every climate zone: its newest entries, else the defaults."""
 
-    def __init__(self, stations: DataFrame, zone_bounds: DataFrame, defaults: SeasonalRanges = SEASONAL_RANGES):
+    def __init__(self, zone_bounds: DataFrame, defaults: SeasonalRanges = SEASONAL_RANGES):
         self._defaults = defaults
-        newest = latest_by(zone_bounds, ["climate_zone", "month_of_year"], ["bound_id"], ["lo_c", "hi_c"])
-        newest = newest.withColumns({limit: present_number(limit) for limit in ("lo_c", "hi_c")})
-
-        def by_month(limit: str) -> str:
-            return ", ".join(f"max({limit}) FILTER (WHERE month_of_year = {month})" for month in range(1, 13))
-
-        zones = newest.groupBy("climate_zone").agg(
-            F.expr(f"array({by_month('lo_c')}) AS _lows"), F.expr(f"array({by_month('hi_c')}) AS _highs")
-        )
-        zoned = stations.select("station_id", "climate_zone").where("climate_zone IS NOT NULL")
-        self._by_station = Lookup(lookup(zoned, zones, ["climate_zone"]), STATION)
+        key = ["climate_zone", "month"]
+        entries = zone_bounds.withColumnRenamed("month_of_year", "month")
+        self._newest = Lookup(latest_by(entries, key, ["bound_id"], ["lo_c", "hi_c"]), key)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``climate_zone``, ``lo_c`` and ``hi_c`` to rows that have a station and a ``month``."""
+        """Add ``lo_c`` and ``hi_c`` to rows that have a ``month`` and a ``climate_zone``, which may be null."""
         default_lo, default_hi = seasonal_limits("month", self._defaults)
         limits = {
-            "lo_c": F.coalesce(F.expr("element_at(_lows, month)"), default_lo),
-            "hi_c": F.coalesce(F.expr("element_at(_highs, month)"), default_hi),
+            "lo_c": F.coalesce(present_number("lo_c"), default_lo),
+            "hi_c": F.coalesce(present_number("hi_c"), default_hi),
         }
-        return self._by_station.join(rows).withColumns(limits).drop("_lows", "_highs")
+        return self._newest.join(rows).withColumns(limits)

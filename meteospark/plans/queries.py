@@ -3,7 +3,7 @@
 Those that write do so into a fresh target under the shared folder, and return what they stored.
 """
 
-from contextlib import suppress
+from contextlib import closing, suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ from meteospark.schema import (
     STATION_MONTHLY_SCHEMA,
 )
 from meteospark.sinks.csv_files import write_csv
-from meteospark.sinks.stores import FolderStore, JdbcStore, embedded_database, empty_table, scratch_catalog
+from meteospark.sinks.sqlite import SqliteStore
+from meteospark.sinks.stores import FolderStore, empty_table, scratch_catalog
 from meteospark.sources.csv_files import read_summary
 from meteospark.sources.tables import read_table
 from meteospark.workspace import materialize, new_folder
@@ -68,7 +69,7 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of year's mean conditions and usual precipitation over all stations, written as CSV."""
-    monthly = summaries.monthly_summary(summaries.clean(read_table(spark, data_dir, "observations")))
+    monthly = summaries.monthly_summary(read_table(spark, data_dir, "observations"))
     path = f"{new_folder(spark, 'summary')}/{MONTHLY_TABLE}.csv"
     write_csv(monthly, path, ["month"])
     return read_summary(spark, path, MONTHLY_SCHEMA)
@@ -81,8 +82,7 @@ def station_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean conditions and usual precipitation by month of year."""
-    cleaned = summaries.clean(read_table(spark, data_dir, "observations"), by=STATION)
-    return summaries.monthly_summary(cleaned, STATION)
+    return summaries.monthly_summary(read_table(spark, data_dir, "observations"), by=STATION)
 
 
 def validation_report(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
@@ -167,19 +167,20 @@ def load_with_ids(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFra
     return stored.select("table_name", "id", "station_id", "period", "avg_temperature_c")
 
 
-def load_into_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """The monthly table, with its number of stored days, read back from a relational database.
+def load_into_database(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """The monthly table, with its number of stored days, read back from an embedded database.
 
-    The load is repeated to show that it replaces the tables. Without a JDBC ``url`` the database
-    lives in the memory of Spark's own process, where only a local session's tasks can see it.
+    Each load replaces both tables, so their number makes no difference.
     """
-    store = JdbcStore(spark, url) if url else embedded_database(spark)
     target = new_folder(spark, "refresh")
-    if try_refresh(read_table(spark, data_dir, "observations"), target, RUN_DATE, store=store):
-        return empty_table(spark, f"{MONTHLY_SCHEMA}, stored_days BIGINT")
-    Refresh(spark, target, store=store).load()
-    days = summaries.with_month(store.read(DAILY_TABLE)).groupBy("month").agg(F.count("*").alias("stored_days"))
-    return store.read(MONTHLY_TABLE).join(days, "month", "left").fillna(0, ["stored_days"])
+    with closing(SqliteStore(spark)) as store:
+        if try_refresh(read_table(spark, data_dir, "observations"), target, RUN_DATE, store=store):
+            return empty_table(spark, f"{MONTHLY_SCHEMA}, stored_days BIGINT")
+        for _ in range(loads - 1):
+            Refresh(spark, target, store=store).load()
+        daily, monthly = store.read(DAILY_TABLE), store.read(MONTHLY_TABLE)
+    days = summaries.with_month(daily).groupBy("month").agg(F.count("*").alias("stored_days"))
+    return monthly.join(days, "month", "left").fillna(0, ["stored_days"])
 
 
 def stored_daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,4 +191,4 @@ def stored_daily_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _network_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.network_days(read_table(spark, data_dir, "observations"))
+    return summaries.daily_summary(read_table(spark, data_dir, "observations"))

@@ -25,6 +25,8 @@ DAILY_TABLE = "daily_weather"
 MONTHLY_TABLE = "monthly_weather"
 TABLE_SCHEMAS = {DAILY_TABLE: DAILY_SCHEMA, MONTHLY_TABLE: MONTHLY_SCHEMA}
 
+_PASSED = "passed"
+
 
 class UnreadableTimestampError(ValueError):
     """The input holds timestamp text that cannot be read, and the profile forbids skipping it."""
@@ -69,8 +71,8 @@ class Refresh:
         self.target = target
         self.profile = profile
         self.store = store or FolderStore(spark, target)
-        # Staging replaces this folder first, so the marker never vouches for newer summaries.
-        self._validated_marker = f"{self._staged_path(DAILY_TABLE)}/_VALIDATED"
+        # Staging replaces this folder first, so a verdict never vouches for newer summaries.
+        self._verdict = f"{self._staged_path(DAILY_TABLE)}/_VERDICT"
 
     def stage(self, source: DataFrame) -> None:
         """Clean and summarise the source, and write both summaries as CSV."""
@@ -85,9 +87,10 @@ class Refresh:
     def validate(self, run_date: date) -> Outliers:
         """Check the staged summaries, report seasonal outliers and clear the summaries for loading."""
         staged = self.staged()
+        files.write_text(self.spark, self._verdict, "open")
         days = validation.enforce(staged, self.profile)[validation.SEASONAL_RULE]
         path = export_outliers(staged.daily, self.target, run_date, self.profile.seasonal_ranges) if days else None
-        files.write_text(self.spark, self._validated_marker, run_date.isoformat())
+        files.write_text(self.spark, self._verdict, _PASSED)
         return Outliers(days, path)
 
     def load(self) -> None:
@@ -96,7 +99,7 @@ class Refresh:
             self.load_table(name)
 
     def load_table(self, name: str) -> None:
-        if not files.exists(self.spark, self._validated_marker):
+        if not files.exists(self.spark, self._verdict) or files.read_text(self.spark, self._verdict) != _PASSED:
             raise NothingToLoadError(f"No validated summaries are staged in {self.target}")
         self.store.replace(name, self._read_staged(name))
 

@@ -2,6 +2,10 @@
 
 ``by`` names the columns that split the input into independent data sets. Without it, all stations
 are pooled; with ``STATION``, no station affects another.
+
+Either way the readings are shuffled once. An ordinary station's rows meet in one partition and are filled,
+deduplicated and summarised there. Those of a very busy station, or of the pooled network, are filled where
+they lie, and the shuffle that removes their repeats spreads them by their whole content.
 """
 
 from collections.abc import Sequence
@@ -11,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.wind import wind_strength
-from meteospark.operators.aggregate import mean_by, means_of_totals, merge_totals, totals_by, unique_mode
+from meteospark.operators.aggregate import mean_by, means_in_totals, means_of_totals, totals_by, unique_mode
 from meteospark.operators.dedup import drop_repeats
-from meteospark.operators.fill import fill_with_means
+from meteospark.operators.fill import fill_groups
+from meteospark.operators.hot_keys import Split, split_hot_keys
 from meteospark.operators.readings import dated, missing_as_null, undate_other_offsets
 from meteospark.plans.profiles import STANDARD, Profile
 from meteospark.schema import MEASURES, MONTHLY_MEASURES, STATION
@@ -30,12 +35,7 @@ def fill(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = (
 
     Repeated rows are still there, and they weigh on the means.
     """
-    if profile.first_offset_only:
-        readings = undate_other_offsets(readings, by)
-    rows = dated(readings, "formatted_date", "month").drop("ts_text")
-    if profile.fill_by_month:
-        return fill_with_means(rows, profile.filled, [*by, "month"])
-    return fill_with_means(rows, profile.filled, by, over=missing_as_null(readings))
+    return _filled(readings, profile, by).union()
 
 
 def clean(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> DataFrame:
@@ -44,36 +44,38 @@ def clean(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] =
     Rows repeat each other if they agree in their date and in every column but ``row_seq``, whether
     or not a summary uses that column. The time of day doesn't count.
     """
-    return fill(readings, profile, by).drop("row_seq", "filled_values", "month").distinct()
+    return _cleaned(readings, profile, by).union()
 
 
 def clean_keeping_last(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> DataFrame:
     """Like ``clean``, with the ``row_seq`` and ``filled_values`` of the last of each set of repeats."""
-    return drop_repeats(fill(readings, profile, by), "row_seq", carried=["filled_values"])
+    return _filled(readings, profile, by).map(lambda rows: drop_repeats(rows, "row_seq", ["filled_values"])).union()
 
 
-def daily_summary(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each date's six means and the strength of its mean wind."""
-    return _with_wind_strength(mean_by(cleaned, [*by, "formatted_date"], MEASURES))
+def daily_summary(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> DataFrame:
+    """Each date's six means over the cleaned readings, and the strength of its mean wind."""
+    days = _cleaned(readings, profile, by).map(lambda rows: mean_by(rows, [*by, "formatted_date"], MEASURES))
+    return _with_wind_strength(days.union())
 
 
-def monthly_summary(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each month of year's means over the readings of all years, and its usual precipitation."""
-    return _monthly(totals_by(with_month(cleaned), [*by, "month", "precip_type"], MONTHLY_MEASURES), by)
+def monthly_summary(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> DataFrame:
+    """Each month of year's means over the cleaned readings of all years, and its usual precipitation."""
+    cleaned = with_month(clean(readings, profile, by))
+    return _monthly(totals_by(cleaned, [*by, "month", "precip_type"], MONTHLY_MEASURES), by)
 
 
 def summarise(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> Summaries:
-    """Both summaries from one cleaning pass, whose totals per date and precipitation type they share."""
-    day = [*by, "formatted_date"]
-    totals = materialize(totals_by(clean(readings, profile, by), [*day, "precip_type"], MEASURES))
-    month_totals = merge_totals(with_month(totals), [*by, "month", "precip_type"], MONTHLY_MEASURES)
-    daily = totals.groupBy(*day).agg(*means_of_totals(MEASURES))
-    return Summaries(_with_wind_strength(daily), _monthly(month_totals, by))
+    """Both summaries from one cleaning pass. Their totals are stored, so reading them again is cheap."""
+    # Each reading counts twice: towards its date, and towards its month and precipitation type.
+    grains = "stack(2, formatted_date, NULL, NULL, NULL, month(formatted_date), precip_type)"
+    keys = ["formatted_date", "month", "precip_type"]
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return totals_by(rows.selectExpr(*by, *MEASURES, f"{grains} AS ({', '.join(keys)})"), [*by, *keys], MEASURES)
 
-def network_days(observations: DataFrame) -> DataFrame:
-    """The daily summary of all stations pooled."""
-    return daily_summary(clean(observations))
+    totals = materialize(_cleaned(readings, profile, by).map(add_up).union())
+    daily = totals.where("formatted_date IS NOT NULL").select(*by, "formatted_date", *means_in_totals(MEASURES))
+    return Summaries(_with_wind_strength(daily), _monthly(totals.where("month IS NOT NULL"), by))
 
 
 def station_days(observations: DataFrame) -> DataFrame:
@@ -82,13 +84,30 @@ def station_days(observations: DataFrame) -> DataFrame:
     The calendar bounds a station's rows here, however often it reports. That is why jobs on top of
     this may use windows partitioned by station, while jobs on readings may not.
     """
-    return daily_summary(clean(observations, by=STATION), STATION)
+    return daily_summary(observations, by=STATION)
 
 
 def with_month(days: DataFrame) -> DataFrame:
     return days.withColumn("month", F.month("formatted_date"))
 
 
+def _filled(readings: DataFrame, profile: Profile, by: Sequence[str]) -> Split:
+    if profile.first_offset_only:
+        readings = undate_other_offsets(readings, by)
+    data_sets = split_hot_keys(readings, by)
+    if profile.fill_by_month:
+        return fill_groups(data_sets.map(_by_date), profile.filled, by_month=True)
+    return fill_groups(data_sets.map(missing_as_null), profile.filled).map(_by_date)
+
+
+def _cleaned(readings: DataFrame, profile: Profile, by: Sequence[str]) -> Split:
+    return _filled(readings, profile, by).map(lambda rows: rows.drop("row_seq", "filled_values", "month").distinct())
+
+
+def _by_date(readings: DataFrame) -> DataFrame:
+    return dated(readings, "formatted_date", "month").drop("ts_text")
+
+
 def _with_wind_strength(daily: DataFrame) -> DataFrame:
     return daily.withColumn("wind_strength", wind_strength("avg_wind_speed_kmh"))
 

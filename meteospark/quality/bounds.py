@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame
 from meteospark.operators.clipping import sigma_clip
 from meteospark.operators.quantiles import exact_quantiles
 from meteospark.operators.readings import latest_readings
-from meteospark.operators.stations import ZoneLimits, in_known_zone
+from meteospark.operators.stations import ZoneLimits, in_known_zone, with_zone
 from meteospark.plans.summaries import with_month
 from meteospark.schema import STATION_DAY, STATION_MONTH
+from meteospark.workspace import materialize
 
 
-def zone_bound_outliers(days: DataFrame, limits: ZoneLimits) -> DataFrame:
+def zone_bound_outliers(days: DataFrame, stations: DataFrame, limits: ZoneLimits) -> DataFrame:
     """The station days whose mean temperature is 'missing', or too 'low' or 'high' for zone and month."""
     reason = (
         "CASE WHEN avg_temperature_c IS NULL THEN 'missing' WHEN avg_temperature_c < lo_c THEN 'low'"
         " WHEN avg_temperature_c > hi_c THEN 'high' END AS reason"
     )
-    judged = limits.attach(with_month(days))
+    judged = limits.attach(with_zone(with_month(days), stations))
     return judged.selectExpr(*STATION_DAY, "climate_zone", "avg_temperature_c", "lo_c", "hi_c", reason).where(
         "reason IS NOT NULL"
     )
@@ -26,7 +27,7 @@ def percentile_bounds(days: DataFrame, stations: DataFrame, tail: float = 0.01)
     """Per zone and month of year: the median daily temperature and the limits that cut off each ``tail``."""
     group = ["climate_zone", "month"]
     quantiles = {"lo_c": tail, "median_c": 0.5, "hi_c": 1 - tail}
-    zoned = in_known_zone(with_month(days), stations)
+    zoned = materialize(in_known_zone(with_month(days), stations).select(*group, "station_id", "avg_temperature_c"))
     bounds = exact_quantiles(zoned, group, "avg_temperature_c", ["station_id"], quantiles)
     return bounds.withColumnRenamed("value_count", "station_days")
 

@@ -1,15 +1,19 @@
-"""Judging the fill methods, and a finer one for temperatures."""
+"""Judging the fill methods, and two finer ones for temperatures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteospark.functions.limits import is_plausible
 from meteospark.functions.timestamps import MILLIS_PER_HOUR
 from meteospark.operators.aggregate import totals_by
+from meteospark.operators.hot_keys import GROUP_ROWS
 from meteospark.operators.joins import lookup
 from meteospark.operators.ordered import time_blocks, with_running
 from meteospark.operators.readings import dated, latest_readings
+from meteospark.operators.stations import neighbours
 from meteospark.plans.profiles import STANDARD
-from meteospark.schema import READING_KEY, STATION, STATION_MONTH
+from meteospark.schema import READING_KEY, STATION, STATION_DAY, STATION_MONTH
+from meteospark.workspace import materialize
 
 _METHODS = ("station_month", "station_overall")
 
@@ -21,7 +25,7 @@ def fill_method_errors(observations: DataFrame) -> DataFrame:
     takes one pass. Only values with another in their station and month are scored.
     """
     rows = dated(observations, "month").select(*STATION_MONTH, *STANDARD.filled)
-    columns = []
+    columns = [f"row_count AS {GROUP_ROWS}"]
     for name in STANDARD.filled:
         for total in (f"sum_{name}", f"count_{name}"):
             columns.append(f"{total} AS station_month_{total}")
@@ -56,3 +60,35 @@ def interpolate_temperatures(observations: DataFrame, max_span_hours: float = 24
         "next.instant AS after_instant",
         f"CASE WHEN {span} <= {max_span_hours * MILLIS_PER_HOUR} THEN {line} END AS temperature_c",
     )
+
+
+def estimate_missing_days(
+    days: DataFrame, stations: DataFrame, count: int = 5, max_km: float = 1000, min_shared_days: int = 20
+) -> DataFrame:
+    """``estimated_c`` for the dates within a station's record that lack a plausible mean temperature.
+
+    Outages last too long to interpolate, but the nearest stations saw the same weather. Each of them that
+    reported offers its own temperature plus its mean difference from the station, and the median is taken.
+    """
+    known = materialize(days.where(is_plausible("avg_temperature_c")).select(*STATION_DAY, "avg_temperature_c"))
+    day = F.unix_date("formatted_date")
+    calendars_with_gaps = (
+        known.groupBy("station_id")
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count("*").alias("known_days"))
+        .where("known_days <= last_day - first_day")
+        .join(neighbours(stations, count, max_km), "station_id")
+        .selectExpr("station_id", "neighbour_ids", "explode(sequence(first_day, last_day)) AS day")
+        .selectExpr("station_id", "neighbour_ids", "date_from_unix_date(day) AS formatted_date")
+    )
+    theirs = known.selectExpr("station_id AS neighbour_id", "formatted_date", "avg_temperature_c AS their_c")
+    pair = Window.partitionBy("station_id", "neighbour_id")
+    difference = F.col("avg_temperature_c") - F.col("their_c")
+    return (
+        calendars_with_gaps.join(known.hint("merge"), list(STATION_DAY), "left")
+        .withColumn("neighbour_id", F.explode("neighbour_ids"))
+        .join(theirs.hint("merge"), ["neighbour_id", "formatted_date"])
+        .withColumns({"difference": F.avg(difference).over(pair), "shared_days": F.count(difference).over(pair)})
+        .where(f"avg_temperature_c IS NULL AND shared_days >= {min_shared_days}")
+        .groupBy(*STATION_DAY)
+        .agg(F.expr("int(count(*)) AS neighbours"), F.expr("median(their_c + difference) AS estimated_c"))
+    )

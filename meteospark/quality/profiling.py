@@ -18,7 +18,8 @@ def missing_value_profile(observations: DataFrame) -> DataFrame:
         )
 
     profiles = F.expr(f"array({', '.join(map(profile, MEASURES))}) AS profiles")
-    return missing_as_null(observations).groupBy("station_id").agg(profiles).selectExpr("station_id", "inline(profiles)")
+    per_station = missing_as_null(observations).groupBy("station_id").agg(profiles)
+    return per_station.selectExpr("station_id", "inline(profiles)")
 
 
 def duplicate_report(observations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.operators.stations import ZoneLimits
 from meteospark.plans.queries import station_daily_weather
-from meteospark.quality import bounds, feed, filling, profiling, quarantine, series, spatial
+from meteospark.quality import bounds, feed, filling, profiling, quarantine, series, spatial, units
 from meteospark.sinks.stores import FolderStore
 from meteospark.sources.tables import read_table
 from meteospark.workspace import new_folder
@@ -48,6 +48,12 @@ def fill_by_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return filling.interpolate_temperatures(read_table(spark, data_dir, "observations"))
 
 
+def fill_days_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperatures for the days that a station's record lacks, estimated from nearby stations."""
+    days = station_daily_weather(spark, data_dir)
+    return filling.estimate_missing_days(days, read_table(spark, data_dir, "stations"))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in each station's record."""
     return series.reporting_gaps(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "stations"))
@@ -63,6 +69,11 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.temperature_spikes(read_table(spark, data_dir, "observations"))
 
 
+def fahrenheit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station days that were probably reported in Fahrenheit, with their mean converted to Celsius."""
+    return units.fahrenheit_days(station_daily_weather(spark, data_dir))
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, repeated and out of order each station's live messages are."""
     return feed.feed_lateness(read_table(spark, data_dir, "live_readings"))
@@ -70,8 +81,9 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_bound_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days outside the seasonal limits of their climate zone."""
-    limits = ZoneLimits(read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "zone_bounds"))
-    return bounds.zone_bound_outliers(station_daily_weather(spark, data_dir), limits)
+    limits = ZoneLimits(read_table(spark, data_dir, "zone_bounds"))
+    days = station_daily_weather(spark, data_dir)
+    return bounds.zone_bound_outliers(days, read_table(spark, data_dir, "stations"), limits)
 
 
 def percentile_seasonal_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
@@ -28,13 +28,14 @@ def reporting_gaps(observations: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("station_id", period_index("instant", _GAPLESS_MILLIS))
         .agg(F.min("instant").alias("gap_end"), F.max("instant").alias("last"))
     )
+    gap_hours = f"millis / {MILLIS_PER_HOUR} AS gap_hours"
     return (
-        slots.selectExpr("station_id", "lag(last) OVER (PARTITION BY station_id ORDER BY gap_end) AS gap_start", "gap_end")
+        slots.withColumn("gap_start", F.lag("last").over(Window.partitionBy("station_id").orderBy("gap_end")))
         .join(stations.select("station_id", "interval_minutes").where("interval_minutes > 0"), "station_id", "left")
         .fillna(DEFAULT_INTERVAL_MINUTES, ["interval_minutes"])
         .withColumn("millis", F.expr("unix_millis(gap_end) - unix_millis(gap_start)"))
         .where("millis > 2 * 60000L * interval_minutes")
-        .selectExpr("station_id", "gap_start", "gap_end", f"millis / {MILLIS_PER_HOUR} AS gap_hours", "interval_minutes")
+        .selectExpr("station_id", "gap_start", "gap_end", gap_hours, "interval_minutes")
     )
 
 
@@ -44,7 +45,9 @@ def stuck_sensor_runs(
     """The stretches in which a sensor kept reporting the very same value. Missing values are skipped."""
     blocks = time_blocks(latest_readings(observations, measures), STATION, "instant", observations)
     runs = equal_value_runs(blocks, STATION, "instant", measures, min_readings)
-    return runs.selectExpr(*STATION, "measure", "run_start", "run_end", "run_length AS readings", "value AS stuck_value")
+    return runs.selectExpr(
+        *STATION, "measure", "run_start", "run_end", "run_length AS readings", "value AS stuck_value"
+    )
 
 
 def temperature_spikes(observations: DataFrame, min_jump_c: float = 10, max_hours: float = 12) -> DataFrame:

@@ -1,15 +1,6 @@
--- The station days more than eight degrees from the median of the five nearest stations within 1000 km.
-WITH nearest AS (
-  SELECT a.station_id, b.station_id AS neighbour_id,
-         round(2 * 6371 * asin(least(1, sqrt(
-           sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude)) * cos(radians(b.latitude))
-           * sin(radians(b.longitude - a.longitude) / 2) ** 2))), 9) AS km
-  FROM located_stations a JOIN located_stations b ON a.station_id != b.station_id
-  WHERE km <= 1000
-  QUALIFY row_number() OVER (PARTITION BY a.station_id ORDER BY km, b.station_id) <= 5
-)
+-- The station days more than eight degrees from the median of their nearest stations.
 SELECT own.station_id, own.formatted_date, own.avg_temperature_c,
        count(other.avg_temperature_c)::INTEGER AS neighbours, median(other.avg_temperature_c) AS neighbour_median_c
-FROM station_daily_weather own JOIN nearest USING (station_id)
+FROM station_daily_weather own JOIN nearest_stations USING (station_id)
 JOIN station_daily_weather other ON other.station_id = neighbour_id AND other.formatted_date = own.formatted_date
 GROUP BY ALL HAVING neighbours >= 2 AND round(abs(own.avg_temperature_c - neighbour_median_c), 6) > 8

@@ -105,6 +105,9 @@ class MutableTable:
 
         The new rows must lie within the scope.
         """
+        if not self.exists():
+            self.overwrite(rows)
+            return
         partitions = self.partitions_of(scope)
         kept = self._with_folder(self.read(partitions)).join(scope, scope.columns, "left_anti")
         self.rewrite(partitions, kept.selectExpr(*self.columns).union(rows.selectExpr(*self.columns)))
@@ -113,7 +116,9 @@ class MutableTable:
         """Make ``rows``, which may derive from the table, the whole content of these partitions."""
         if partitions is not None and not partitions:
             return
-        self._publish_pending()
+        if not self.exists():
+            self.overwrite(rows)
+            return
         self._write(self._clustered(rows), self._pending, "static")
         files.write_text(self.spark, f"{self._pending}/_PARTITIONS", json.dumps(partitions))
         self._publish_pending()
@@ -145,7 +150,8 @@ class MutableTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one among tasks."""
-        return self._with_folder(rows.selectExpr(*self.columns)).hint("rebalance", *self._folder_columns)
+        rows = self._with_folder(rows.selectExpr(*self.columns))
+        return rows.hint("rebalance", *self._folder_columns) if self._folder_columns else rows
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(path)

@@ -99,10 +99,3 @@ def scratch_catalog(spark: SparkSession) -> CatalogStore:
     store = CatalogStore(spark, f"weather_{uuid.uuid4().hex}")
     store.create_database(new_folder(spark, "catalog"))
     return store
-
-
-def embedded_database(spark: SparkSession) -> JdbcStore:
-    """A new in-memory database inside Spark's own process, so only a local session's tasks can see it."""
-    # Derby, which ships with Spark, would otherwise leave a log file in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.field", "java.lang.System.err")
-    return JdbcStore(spark, f"jdbc:derby:memory:weather_{uuid.uuid4().hex};create=true")

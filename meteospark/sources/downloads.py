@@ -91,7 +91,7 @@ def audit(downloads: DataFrame) -> DataFrame:
 
 
 def _typed_rows(downloads: DataFrame, keep_other_cells: bool) -> DataFrame:
-    rows = downloads.select(*_DOWNLOAD_COLUMNS, "file_bytes").mapInArrow(
+    rows = _spread(downloads.select(*_DOWNLOAD_COLUMNS, "file_bytes")).mapInArrow(
         partial(unpack_batches, keep_other_cells=keep_other_cells), f"{_DOWNLOAD_SCHEMA}, {RECORD_SCHEMA}"
     )
     present = " + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)
@@ -104,6 +104,12 @@ def _typed_rows(downloads: DataFrame, keep_other_cells: bool) -> DataFrame:
     )
 
 
+def _spread(downloads: DataFrame) -> DataFrame:
+    """Stored bytes unpack to many times their size, so a table in few files is shared out among all cores."""
+    cores = downloads.sparkSession.sparkContext.defaultParallelism
+    return downloads.repartition(cores, "download_id") if len(downloads.inputFiles()) < cores else downloads
+
+
 def _verdicts(rows: DataFrame) -> DataFrame:
     names = ", ".join(f"'{status}'" for status in STATUSES)
     return rows.groupBy(*_DOWNLOAD_COLUMNS).agg(

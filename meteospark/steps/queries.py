@@ -6,7 +6,7 @@ Each takes a session and the folder of input tables.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.functions import timestamps, wind
@@ -14,6 +14,7 @@ from meteospark.functions.limits import PLAUSIBLE_RANGES, is_plausible, seasonal
 from meteospark.functions.missing import is_missing_text
 from meteospark.operators.aggregate import mean_by, mode_by
 from meteospark.operators.fill import fill_means, with_fill_means
+from meteospark.operators.hot_keys import split_hot_keys
 from meteospark.operators.readings import dated, missing_as_null, undate_other_offsets
 from meteospark.plans import summaries, validation
 from meteospark.plans.numbered_load import load_numbered
@@ -90,7 +91,8 @@ def global_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated observation's temperature beside the mean of its month of year."""
     rows = dated(_observations(spark, data_dir), "month").select("row_seq", "month", "temperature_c")
-    return with_fill_means(rows, ["temperature_c"], ["month"]).select(*rows.columns, "mean_temperature_c")
+    with_means = with_fill_means(split_hot_keys(rows, ()), ["temperature_c"], by_month=True).union()
+    return with_means.select(*rows.columns, "mean_temperature_c")
 
 
 def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,13 +146,13 @@ def wind_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days in the order in which they are exported."""
-    return _station_days(spark, data_dir).orderBy(*STATION_DAY)
+    return materialize(_station_days(spark, data_dir)).orderBy(*STATION_DAY)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days exported as CSV, and read back from those files."""
     path = f"{new_folder(spark, 'summary')}/station_daily_weather.csv"
-    write_csv(_station_days(spark, data_dir), path, STATION_DAY)
+    write_csv(materialize(_station_days(spark, data_dir)), path, STATION_DAY)
     return read_summary(spark, path, STATION_DAILY_SCHEMA)
 
 
@@ -163,15 +165,16 @@ def summary_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure, whether any observed value is missing and whether any is implausible."""
-    findings = [
-        F.struct(
+
+    def finding(name: str) -> Column:
+        implausible = ~is_plausible(name) if name in PLAUSIBLE_RANGES else F.lit(False)
+        return F.struct(
             F.lit(name).alias("measure"),
-            F.expr(f"count({name}) < count(*) AS any_missing"),
-            (F.count_if(~is_plausible(name)) > 0 if name in PLAUSIBLE_RANGES else F.lit(False)).alias("any_implausible"),
+            (F.count(name) < F.count("*")).alias("any_missing"),
+            (F.count_if(implausible) > 0).alias("any_implausible"),
         )
-        for name in MEASURES
-    ]
-    return missing_as_null(_observations(spark, data_dir)).select(F.inline(F.array(*findings)))
+
+    return missing_as_null(_observations(spark, data_dir)).select(F.inline(F.array(*map(finding, MEASURES))))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +202,7 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's mean temperature beside the seasonal limits that it is held to."""
     lo, hi = seasonal_limits("month(formatted_date)")
-    days = summaries.network_days(_observations(spark, data_dir))
+    days = summaries.daily_summary(_observations(spark, data_dir))
     return days.select("formatted_date", "avg_temperature_c", lo.alias("lo_c"), hi.alias("hi_c"))
 
 
@@ -217,7 +220,7 @@ def outlier_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_warn(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dates, which go on to be loaded, and whether each was ``reported`` in the outlier file."""
-    days = materialize(summaries.network_days(_observations(spark, data_dir)))
+    days = materialize(summaries.daily_summary(_observations(spark, data_dir)))
     outliers = read_outliers(spark, export_outliers(days, new_folder(spark, "outliers"), RUN_DATE), DAILY_SCHEMA)
     reported = outliers.selectExpr("formatted_date", "true AS reported")
     return days.join(reported, "formatted_date", "left").fillna(False, ["reported"])
@@ -243,7 +246,7 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after a plain load, which replaces the schema too and so drops a declared id."""
     store = scratch_catalog(spark)
     store.declare(DAILY_TABLE, f"id BIGINT, {DAILY_SCHEMA}")
-    store.replace(DAILY_TABLE, summaries.network_days(_observations(spark, data_dir)))
+    store.replace(DAILY_TABLE, summaries.daily_summary(_observations(spark, data_dir)))
     return store.read(DAILY_TABLE)
 
 
@@ -257,7 +260,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first days of the daily summary, without storing anything."""
-    return summaries.network_days(_observations(spark, data_dir)).orderBy("formatted_date").limit(rows)
+    return summaries.daily_summary(_observations(spark, data_dir)).orderBy("formatted_date").limit(rows)
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Watching the live feed: each station's latest conditions, and alerts for implausible temperatures."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_HOUR
-from meteospark.operators.joins import with_group_aggregates
+from meteospark.operators.joins import Lookup, with_overall_aggregates
 from meteospark.operators.readings import dated
 from meteospark.operators.stations import ZoneLimits
 from meteospark.schema import MEASURES, STATION, doubles
 from meteospark.sinks.mutable_table import by_utc_month
+from meteospark.sources.tables import read_table
 from meteospark.streaming.job import StreamJob
 
 
@@ -45,7 +48,7 @@ class LatestConditions(StreamJob):
         """The conditions, and whether the station has fallen ``silent`` compared with the newest one."""
         lag = "newest - unix_millis(last_instant)"
         return (
-            with_group_aggregates(self.conditions.read(), (), [F.expr("unix_millis(max(last_instant)) AS newest")])
+            with_overall_aggregates(self.conditions.read(), [F.expr("unix_millis(max(last_instant)) AS newest")])
             .withColumn("silent", F.expr(f"{lag} > {self.silent_after_hours * MILLIS_PER_HOUR}"))
             .drop("newest")
         )
@@ -57,18 +60,25 @@ class SeasonalAlerts(StreamJob):
     Alerts are rare, so the stored ones are checked for repeats instead of remembering every message.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, limits: ZoneLimits):
+    def __init__(self, spark: SparkSession, folder: str, stations: DataFrame, limits: ZoneLimits):
         super().__init__(spark, folder)
+        self.zones = Lookup(stations.select("station_id", "climate_zone"), STATION)
         self.limits = limits
-        schema = f"message_id BIGINT, station_id BIGINT, instant TIMESTAMP, {doubles(['temperature_c', 'lo_c', 'hi_c'])}"
+        figures = doubles(["temperature_c", "lo_c", "hi_c"])
+        schema = f"message_id BIGINT, station_id BIGINT, instant TIMESTAMP, {figures}"
         self.alerts = self.table("alerts", schema, by_utc_month("instant"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        limits = ZoneLimits(read_table(spark, data_dir, "zone_bounds"))
+        return cls(spark, folder, read_table(spark, data_dir, "stations"), limits)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = dated(stream, "instant", "month").where("temperature_c IS NOT NULL")
         return messages.select("message_id", "station_id", "instant", "month", "temperature_c")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = self.limits.attach(batch).where("temperature_c < lo_c OR temperature_c > hi_c")
+        alerts = self.limits.attach(self.zones.join(batch)).where("temperature_c < lo_c OR temperature_c > hi_c")
         self.alerts.insert_absent(alerts, ["message_id"])
 
     def result(self) -> DataFrame:

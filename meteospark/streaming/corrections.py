@@ -1,8 +1,11 @@
 """Daily figures that follow the corrections as they arrive."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteospark import files
 from meteospark.functions.timestamps import possible_local_dates
 from meteospark.history.corrections import ISSUE_ORDER
 from meteospark.operators.dedup import latest_by
@@ -10,6 +13,7 @@ from meteospark.operators.joins import Lookup
 from meteospark.operators.readings import dated, latest_readings
 from meteospark.schema import READING_KEY, STATION_DAY, doubles
 from meteospark.sinks.mutable_table import by_expression
+from meteospark.sources.tables import read_table
 from meteospark.streaming.job import StreamJob
 
 _READING = "station_id BIGINT, instant TIMESTAMP, formatted_date DATE, temperature_c DOUBLE"
@@ -38,11 +42,20 @@ class CorrectedDaily(StreamJob):
             f"station_id BIGINT, formatted_date DATE, readings BIGINT, corrected_readings BIGINT, {_FIGURES}",
             _BY_MONTH,
         )
+        self._loaded_marker = f"{folder}/_HISTORY_LOADED"
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        job = cls(spark, folder)
+        if not files.exists(spark, job._loaded_marker):
+            job.load_history(read_table(spark, data_dir, "observations"))
+        return job
 
     def load_history(self, observations: DataFrame) -> None:
         """Store the readings and their uncorrected days. Call this once, before the first start."""
         self.history.overwrite(latest_readings(observations, ["formatted_date", "temperature_c"]))
         self.daily.overwrite(_daily_figures(self.history.read().withColumn("corrected", F.lit(False))))
+        files.write_text(self.spark, self._loaded_marker)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return dated(stream, "instant", "formatted_date").selectExpr(*self.log.columns)

@@ -8,6 +8,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        """The job, ready to start or resume, with any static tables that it needs from ``data_dir``."""
+        return cls(spark, folder)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with its stateful operators."""
         return stream

@@ -59,7 +59,8 @@ class ReadingLanding(StreamJob):
         arrived = dated(batch, "instant", "local_time").selectExpr(*self.readings.columns)
         days = self.readings.partitions_of(arrived)
         rivals = self.readings.read(days).union(arrived)
-        self.readings.rewrite(days, latest_by(rivals, READING_KEY, ["message_id"], ["message_id", "local_time", *CONTENT]))
+        winners = latest_by(rivals, READING_KEY, ["message_id"], ["message_id", "local_time", *CONTENT])
+        self.readings.rewrite(days, winners)
 
     def result(self) -> DataFrame:
         return self.readings.read()

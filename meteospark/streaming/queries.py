@@ -5,7 +5,6 @@ A query replays its recorded table through the job, with restarts, and returns w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.operators.stations import ZoneLimits
 from meteospark.sources.tables import read_table
 from meteospark.streaming.conditions import LatestConditions, SeasonalAlerts
 from meteospark.streaming.corrections import CorrectedDaily
@@ -19,56 +18,54 @@ from meteospark.workspace import new_folder
 
 def stream_download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the records stored by ingesting the downloads as they arrive."""
-    return _replayed(DownloadIngest(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(DownloadIngest, spark, data_dir)
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed landed as one typed reading per station and instant."""
-    return _replayed(ReadingLanding(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(ReadingLanding, spark, data_dir)
 
 
 def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily summary, kept current from the live feed."""
-    return _replayed(LiveDailyWeather(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(LiveDailyWeather, spark, data_dir)
 
 
 def stream_monthly_precip_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's most common precipitation type per month of year, kept current from the live feed."""
-    return _replayed(LivePrecipMode(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(LivePrecipMode, spark, data_dir)
 
 
 def stream_on_time_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly network figures from the timely messages, with the late ones counted and set aside."""
-    return _replayed(OnTimeHourly(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(OnTimeHourly, spark, data_dir)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest known value of every measure, and whether it has fallen silent."""
-    return _replayed(LatestConditions(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(LatestConditions, spark, data_dir)
 
 
 def stream_seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each live reading outside its zone's seasonal temperature limits."""
-    limits = ZoneLimits(read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "zone_bounds"))
-    return _replayed(SeasonalAlerts(spark, new_folder(spark, "stream"), limits), data_dir)
+    return _replayed(SeasonalAlerts, spark, data_dir)
 
 
 def stream_sliding_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean wind, peak wind and wind strength over sliding 24-hour spans."""
-    return _replayed(SlidingWind(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(SlidingWind, spark, data_dir)
 
 
 def stream_gale_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's episodes of near gale or stronger wind."""
-    return _replayed(GaleEpisodes(spark, new_folder(spark, "stream")), data_dir)
+    return _replayed(GaleEpisodes, spark, data_dir)
 
 
 def stream_corrected_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily temperature figures, kept in step with the corrections."""
-    job = CorrectedDaily(spark, new_folder(spark, "stream"))
-    job.load_history(read_table(spark, data_dir, "observations"))
-    return _replayed(job, data_dir)
+    return _replayed(CorrectedDaily, spark, data_dir)
 
 
-def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_table(job.spark, data_dir, job.source_table))
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    recorded = read_table(spark, data_dir, kind.source_table)
+    return replay(kind.open(spark, new_folder(spark, "stream"), data_dir), recorded)

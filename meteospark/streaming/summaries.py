@@ -34,11 +34,10 @@ class LiveDailyWeather(StreamJob):
         return dated(stream, "month")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Redelivered messages and batches are stored again here, and count once when they are read.
-        self.messages.append(batch)
+        self.messages.insert_absent(batch, ["message_id"])
         touched = batch.select(*STATION_MONTH).distinct()
         messages = lookup(self.messages.read(self.messages.partitions_of(batch)), touched, STATION_MONTH, "left_semi")
-        self.daily.replace(touched, station_days(messages.distinct().drop("message_id", "month")))
+        self.daily.replace(touched, station_days(messages.drop("message_id", "month")))
 
     def result(self) -> DataFrame:
         return self.daily.read()
@@ -53,12 +52,12 @@ class LivePrecipMode(StreamJob):
         super().__init__(spark, folder)
         group = "station_id BIGINT, month INT"
         self.tallies = self.table("precip_tallies", f"{group}, precip_type STRING, tally BIGINT", _BY_MONTH)
-        self.modes = self.table(
-            "precip_modes", f"{group}, messages BIGINT, votes BIGINT, top_votes BIGINT, mode_precip_type STRING", _BY_MONTH
-        )
+        counts = "messages BIGINT, votes BIGINT, top_votes BIGINT"
+        self.modes = self.table("precip_modes", f"{group}, {counts}, mode_precip_type STRING", _BY_MONTH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return each_message_once(stream, "month").groupBy(*STATION_MONTH, "precip_type").agg(F.count("*").alias("tally"))
+        messages = each_message_once(stream, "month")
+        return messages.groupBy(*STATION_MONTH, "precip_type").agg(F.count("*").alias("tally"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         months = self.tallies.partitions_of(batch)

@@ -97,6 +97,8 @@ def _history(rng: random.Random) -> list[tuple[datetime, dict]]:
     add(8, utc("2023-12-30 03:00"), temperature_c=50.0, humidity=1.0)
     for instant, row in rng.sample(history[400:], 200):
         history.append((instant, rng.choice((row, _row(rng, row["station_id"], instant)))))
+    in_fahrenheit = utc("2024-03-20 12:00")
+    history.append((in_fahrenheit, reading(in_fahrenheit, station_id=FROZEN, temperature_c=50.0)))
     return history
 
 
@@ -111,7 +113,8 @@ def _feed(rng: random.Random, history: list[tuple[datetime, dict]]) -> list[dict
     keys += [(BUSY, utc("2024-01-01") + timedelta(milliseconds=rng.randint(-5, 5))) for _ in range(30)]
     delays = (-60, 0, 0.5, 3600, 3600.000001, 6 * 3600, 6 * 3600 + 0.000001, 3 * 3600, 72 * 3600)
     messages = [
-        _row(rng, station, instant, rng.choice((0, 0, 15))) | {"received_at": instant + timedelta(seconds=rng.choice(delays))}
+        _row(rng, station, instant, rng.choice((0, 0, 15)))
+        | {"received_at": instant + timedelta(seconds=rng.choice(delays))}
         for station, instant in keys
     ]
     messages += [row | {"received_at": utc("2024-01-01")} for row in _undated(rng)]

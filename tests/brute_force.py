@@ -45,7 +45,9 @@ def open_download(content: bytes | None) -> tuple[str, list[dict]]:
         texts = {name: member.decode("utf-8-sig") for name, member in members.items()}
     except (AttributeError, zipfile.BadZipFile, UnicodeDecodeError):
         return "unreadable", []
-    readers = {name: filter(None, csv.reader(io.StringIO(text, newline=""), strict=True)) for name, text in texts.items()}
+    readers = {
+        name: filter(None, csv.reader(io.StringIO(text, newline=""), strict=True)) for name, text in texts.items()
+    }
     headers = {name: next(reader, []) for name, reader in readers.items()}
     if any(needed not in header for header in headers.values() for needed in REQUIRED_HEADERS):
         return "missing_column", []
@@ -73,7 +75,8 @@ def _opened_downloads(data_dir: str) -> list[dict]:
 
 def read_downloads(data_dir: str) -> pa.Table:
     records = (row | record for row in _opened_downloads(data_dir) for record in row["records"])
-    return arrow_table(records, f"download_id BIGINT, member STRING, record_no BIGINT, station_id BIGINT, {READING_SCHEMA}")
+    schema = f"download_id BIGINT, member STRING, record_no BIGINT, station_id BIGINT, {READING_SCHEMA}"
+    return arrow_table(records, schema)
 
 
 def download_audit(data_dir: str) -> list[tuple]:
@@ -154,7 +157,8 @@ def clip(values: list[float]) -> tuple:
         limit = 9 * sum(squares) / len(kept)
         inside = [value for value, square in zip(kept, squares) if square <= limit]
         if len(inside) == len(kept):
-            return passes, len(kept), len(values) - len(kept), float(mean), mean - math.sqrt(limit), mean + math.sqrt(limit)
+            reach = math.sqrt(limit)
+            return passes, len(kept), len(values) - len(kept), float(mean), mean - reach, mean + reach
         kept, passes = inside, passes + 1
 
 
@@ -184,7 +188,8 @@ def outlier_events(data_dir: str) -> list[tuple]:
             members.extend(reached)
         event = days.iloc[members]
         start = min(zip(event.formatted_date, event.station_id))
-        events.append((*start, event.formatted_date.max(), event.reason.iloc[0], event.station_id.nunique(), len(event)))
+        end = event.formatted_date.max()
+        events.append((*start, end, event.reason.iloc[0], event.station_id.nunique(), len(event)))
     return events
 
 
@@ -209,7 +214,8 @@ def seasonal_curve_fit(data_dir: str) -> list[tuple]:
         if days.month.nunique() >= 9:
             design = np.column_stack([np.ones(len(days)), np.cos(days.angle), np.sin(days.angle)])
             fit = np.linalg.lstsq(design, days.t)[0]
-            fits.append((station, len(days), *fit, math.hypot(*fit[1:]), math.sqrt(((design @ fit - days.t) ** 2).mean())))
+            residual = math.sqrt(((design @ fit - days.t) ** 2).mean())
+            fits.append((station, len(days), *fit, math.hypot(*fit[1:]), residual))
     return fits
 
 

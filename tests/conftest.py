@@ -55,7 +55,7 @@ def as_if_large(spark) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(hot_keys, "MIN_ROWS", 2)
-        patch.setattr(hot_keys, "MAX_KEYS", 3)
+        patch.setattr(hot_keys, "max_hot_keys", lambda spark: 8)
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield

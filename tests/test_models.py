@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meteospark.climate.anomalies import with_anomaly
 from meteospark.definitions import with_definitions
 from meteospark.models import homogenise, queries
 from meteospark.models.apparent_temperature import predict_apparent_temperature
@@ -14,8 +15,11 @@ from meteospark.models.forecast import forecast_next_day
 from meteospark.models.multivariate import multivariate_outliers
 from meteospark.models.precip_type import predict_snow
 from meteospark.models.regimes import weather_regimes
+from meteospark.plans.summaries import station_days
+from meteospark.quality.filling import estimate_missing_days
 from meteospark.schema import MEASURES
 from meteospark.sources.tables import read_table
+from meteospark.workspace import materialize
 from tests.builders import frame, reading, table, utc
 from tests.compare import assert_same, run_sql
 
@@ -120,6 +124,16 @@ def test_without_training_rows_there_are_no_predictions(spark, predict):
     assert predict(frame(spark, "observations", [reading("2024-07-01"), reading("2024-07-02")])).isEmpty()
 
 
+def test_neighbours_recover_hidden_days_better_than_the_month_mean(spark, sample_dir):
+    observations = read_table(spark, sample_dir, "observations")
+    days = materialize(station_days(observations).where("abs(avg_temperature_c) <= 50"))
+    is_hidden = F.expr("pmod(xxhash64(station_id, formatted_date), 10) = 0")
+    estimates = estimate_missing_days(days.where(~is_hidden), read_table(spark, sample_dir, "stations"))
+    scored = with_anomaly(days).join(estimates, ["station_id", "formatted_date"]).toPandas()
+    assert len(scored) > 500
+    assert (scored.estimated_c - scored.avg_temperature_c).abs().mean() < 0.6 * scored.anomaly_c.abs().mean()
+
+
 def assert_good_regimes(days):
     values = days[["avg_temperature_c", "avg_humidity", "avg_wind_speed_kmh"]]
     points = ((values - values.mean()) / values.std(ddof=0)).fillna(0)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meteospark.operators import clipping, nearest
+from meteospark.operators import clipping, hot_keys, nearest
 from meteospark.operators.aggregate import mean_by, mode_by
 from meteospark.operators.components import connected_components
 from meteospark.operators.dedup import drop_repeats, latest_by
@@ -77,7 +77,9 @@ class TestWithHotKeys:
         return [(*row, rng.choice((1.0, 1.0, 1.0, 2.0, None))) for row in sorted(rows)]
 
     @pytest.fixture(params=["by time", "by range"])
-    def cut(self, request, spark):
+    def cut(self, request, spark, monkeypatch):
+        monkeypatch.setattr(hot_keys, "max_hot_keys", lambda spark: 3)
+
         def blocks_of(rows):
             df = table(spark, "k INT, t TIMESTAMP, v DOUBLE", rows)
             blocks = time_blocks(df, ["k"], "t", df) if request.param == "by time" else sorted_blocks(df, ["k", "t"])
@@ -87,11 +89,26 @@ class TestWithHotKeys:
         return blocks_of
 
     @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-    def test_lookup_equals_a_plain_join(self, spark, how):
+    def test_lookup_equals_a_plain_join(self, spark, how, monkeypatch):
+        monkeypatch.setattr(hot_keys, "max_hot_keys", lambda spark: 3)
         rows = table(spark, "n INT, k INT", enumerate([1] * 50 + [None] * 30 + [2] * 20 + [3, 4, 5, 5]))
         entries = table(spark, "k INT, v STRING", [(1, "hot"), (3, "cold"), (None, "never"), (9, "unused")])
         assert_same(Lookup(entries, ["k"]).join(rows, how), rows.join(entries, "k", how))
 
+    @pytest.mark.parametrize("keys", [["k"], ["k", "constant"]])
+    def test_a_split_sets_only_heavy_keys_apart_and_loses_no_row(self, spark, keys):
+        values = [1] * 50 + [2] * 20 + [3] * 5 + [None] * 5
+        rows = table(spark, "k INT, constant STRING", [(value, "x") for value in values])
+        split = hot_keys.split_hot_keys(rows, keys)
+        assert {row.k for row in split.hot.collect()} == {1, 2}
+        assert_same(split.union(), rows)
+
+    def test_hot_and_ordinary_keys_are_filled_alike(self, spark):
+        groups = {1: [0.1] * 60 + [None], 2: [1.0, 4.0] * 20 + [None], 3: [0.1] * 3 + [None], 4: [1.0, 4.0, None]}
+        rows = table(spark, "k INT, v DOUBLE", [(key, value) for key, values in groups.items() for value in values])
+        filled = fill_with_means(rows, ["v"], ["k"]).where("filled_values = 1")
+        assert {row.k: row.v for row in filled.collect()} == {1: 0.1, 2: 2.5, 3: 0.1, 4: 2.5}
+
     def test_running_aggregates_cross_blocks(self, series, cut):
         running = with_running(cut(series), ["k"], ["t"], {"total": ("sum", "v")}, {"next": ("min", "t")})
         expected = []
@@ -146,7 +163,8 @@ def test_nearest_neighbours_equal_a_search_of_all_pairs(spark, monkeypatch):
     latitude, longitude = np.radians(places).T
     expected = []
     for point, (north, east) in enumerate(zip(latitude, longitude)):
-        half = np.sin((latitude - north) / 2) ** 2 + np.cos(north) * np.cos(latitude) * np.sin((longitude - east) / 2) ** 2
+        across = np.cos(north) * np.cos(latitude) * np.sin((longitude - east) / 2) ** 2
+        half = np.sin((latitude - north) / 2) ** 2 + across
         kilometres = np.round(2 * 6371 * np.arcsin(np.sqrt(half)), 9)
         in_range = sorted((km, other) for other, km in enumerate(kilometres) if km <= 1000 and other != point)
         expected.append((point, [other for _, other in in_range[:5]]))

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteospark.catalog import all_queries
-from meteospark.plans.summaries import network_days
+from meteospark.plans.summaries import daily_summary, station_days
 from meteospark.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -21,7 +22,7 @@ def plan_of(capsys):
 
 
 def test_the_daily_summary_shuffles_its_rows_once_and_combines_them_first(spark, sample_dir, plan_of):
-    plan = plan_of(network_days(read_table(spark, sample_dir, "observations")))
+    plan = plan_of(daily_summary(read_table(spark, sample_dir, "observations")))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*)\n.*?(\w+)\(", plan)
     # From the top: the sums by date, the distinct rows, and the sums by month for the fill means.
     assert [below for _, below in shuffles] == ["HashAggregate"] * 3
@@ -29,6 +30,21 @@ def test_the_daily_summary_shuffles_its_rows_once_and_combines_them_first(spark,
     assert not re.search("Window|SortMergeJoin|Python|Cartesian|NestedLoop", plan)
 
 
+def test_ordinary_stations_are_read_once_and_shuffled_once(spark, sample_dir, plan_of):
+    plan = plan_of(station_days(read_table(spark, sample_dir, "observations")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_a_busy_station_is_not_shuffled_by_its_id(spark, sample_dir, tmp_path, plan_of):
+    busy = read_table(spark, sample_dir, "observations").withColumn("station_id", F.lit(7))
+    busy.write.parquet(str(tmp_path / "busy"))
+    plan = plan_of(station_days(spark.read.parquet(str(tmp_path / "busy"))))
+    ordinary_part, busy_part = re.split(r"(?<=ReadSchema)", plan, maxsplit=1)
+    assert "Not(EqualTo(station_id,7))" in ordinary_part
+    assert set(re.findall(r"Exchange hashpartitioning.*\n.*?(\w+)[( ]", busy_part)) == {"HashAggregate"}
+    assert "Window" not in busy_part
+
+
 @pytest.mark.parametrize("name", ["parse_timestamps", "fill_overall_means", "wind_strength"])
 def test_row_wise_queries_do_not_shuffle(spark, sample_dir, plan_of, name):
     assert not re.search("Exchange|Python", plan_of(QUERIES[name](spark, sample_dir)))

@@ -15,31 +15,12 @@ from meteospark.plans.summaries import Summaries, clean
 from meteospark.plans.validation import ValidationError
 from meteospark.schema import DAILY_SCHEMA, MONTHLY_SCHEMA, MissingColumnError
 from meteospark.sources.csv_files import read_exports
-from tests.builders import data_files, frame, reading, table, zipped
+from tests.builders import data_files, frame, reading, table
 from tests.compare import assert_same
+from tests.worked_example import DAILY, EXPORT, MONTHLY, assert_published
 
 RUN_DATE = date(2024, 11, 22)
 
-# The first two rows differ only in their hour and count once, but both weigh on January's fill means.
-EXPORT = """\
-Formatted Date,Precip Type,Temperature (C),Apparent Temperature (C),Humidity,Wind Speed (km/h),\
-Visibility (km),Pressure (millibars),Summary
-2006-01-01 00:30:00.000 +0100,snow,0,-2,0.5,0,10,1000,a
-2006-01-01 01:30:00.000 +0100,snow,0,-2,0.5,0,10,1000,a
-2006-01-01 02:30:00.000 +0100,rain,6,4,1.0,0,4,1006,a
-2007-01-02 00:00:00.000 +0100,null,,1,0.75,5.4,NaN,1003,a
-2006-07-01 00:00:00.000 +0200,rain,42,44,0.25,11.88,16,1010,b
-2006-07-02 12:00:00.000 +0200,rain,40,40,0.25,120,16,1020,b
-,rain,20,20,0.5,10,10,1000,c
-"""
-DAILY = [
-    (date(2006, 1, 1), 3, 1, 0.75, 0, 7, 1003, None),
-    (date(2006, 7, 1), 42, 44, 0.25, 11.88, 16, 1010, "Light Air"),
-    (date(2006, 7, 2), 40, 40, 0.25, 120, 16, 1020, "Violent Storm"),
-    (date(2007, 1, 2), 2, 1, 0.75, 5.4, 8, 1003, "Calm"),
-]
-MONTHLY = [(1, 8 / 3, 1, 0.75, 22 / 3, 1003, None), (7, 41, 42, 0.25, 16, 1015, "rain")]
-
 MAY_DAY = (date(2024, 5, 1), 10, 8, 0.5, 12, 10, 1000, "Light Breeze")
 MAY = (5, 10, 8, 0.5, 10, 1000, "rain")
 
@@ -55,11 +36,6 @@ def target(tmp_path):
     return tmp_path / "target"
 
 
-def assert_published(spark, target, daily, monthly):
-    assert_same(spark.read.parquet(f"{target}/daily_weather"), daily)
-    assert_same(spark.read.parquet(f"{target}/monthly_weather"), monthly)
-
-
 def test_outliers_are_reported_and_loaded_and_a_second_run_changes_nothing(spark, source, target, caplog):
     for _ in range(2):
         outliers = refresh(source, str(target), RUN_DATE)
@@ -155,34 +131,18 @@ def test_each_rule_stops_the_run_in_its_order(spark):
         rows = [(n, *(dict(zip(names, sound)) | case[side]).values()) for n, case in enumerate(cases)]
         return table(spark, f"n INT, {schema}", rows)
 
-    report = validation.report(Summaries(summary(DAILY_SCHEMA, MAY_DAY, 0), summary(MONTHLY_SCHEMA, MAY, 1)), STRICT, ["n"])
+    summaries = Summaries(summary(DAILY_SCHEMA, MAY_DAY, 0), summary(MONTHLY_SCHEMA, MAY, 1))
+    report = validation.report(summaries, STRICT, ["n"])
     assert_same(report.where("stops_run").select("n", "rule_no"), [(n, c[2]) for n, c in enumerate(cases) if c[2]])
 
 
 def test_a_faulty_station_keeps_its_stored_rows_while_others_are_replaced(spark, target):
     job = StationRefresh(spark, str(target))
     job.run(frame(spark, "observations", [reading("2024-05-01", station_id=s) for s in (1, 2, 3)]), RUN_DATE)
-    later = [reading("2024-06-01", station_id=1, temperature_c=36.0), reading("2024-06-01", station_id=2, humidity=50.0)]
+    later = [reading("2024-06-01", temperature_c=36.0), reading("2024-06-01", station_id=2, humidity=50.0)]
     job.run(frame(spark, "observations", later), RUN_DATE)
     assert_same(job.daily.read().select("station_id", F.month("formatted_date")), [(1, 6), (2, 5), (3, 5)])
     assert_same(job.monthly.read().select("station_id", "month"), [(1, 6), (2, 5), (3, 5)])
     assert_same(job.verdicts.read(), [(1, None, 0), (2, 5, 1)])
     (file,) = target.glob("outliers*/*.csv")
     assert file.read_text().splitlines()[1].startswith("1,2024-06-01,36.0,")
-
-
-def test_the_command_line_refreshes_from_a_zipped_file_and_compares_all_its_columns(spark, tmp_path, target):
-    # With another summary, the second row is no repeat any more.
-    (tmp_path / "export.zip").write_bytes(zipped({"export.csv": EXPORT.replace("1000,a", "1000,z", 1).encode()}))
-    command = ["refresh", str(tmp_path / "export.zip"), str(target), "--run-date", "2024-11-22"]
-    assert cli.main(command) == 0
-    first_day = (date(2006, 1, 1), 2, 0, 2 / 3, 0, 8, 1002, None)
-    assert_published(spark, target, [first_day, *DAILY[1:]], [(1, 2, 0.25, 0.6875, 8, 1002.25, "snow"), MONTHLY[1]])
-    assert cli.main([*command, "--strict"]) == 1
-
-
-def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
-    assert cli.main(["list"]) == 0
-    assert "reporting_gaps" in capsys.readouterr().out
-    assert cli.main(["query", "group_means", awkward_dir, "--output", str(tmp_path / "means")]) == 0
-    assert spark.read.parquet(str(tmp_path / "means")).count() == 12

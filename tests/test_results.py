@@ -31,6 +31,9 @@ SIZE_DEPENDENT = [
     "download_audit",
     "refresh_from_downloads",
     "clean_observations",
+    "station_daily_weather",
+    "station_monthly_weather",
+    "refresh_per_station",
     "refresh_strict_per_station",
     "load_with_ids",
     "reading_versions",
@@ -39,12 +42,15 @@ SIZE_DEPENDENT = [
     "fill_by_interpolation",
     "stuck_sensor_runs",
     "temperature_spikes",
+    "time_weighted_utc_daily",
+    "multivariate_outliers",
     "feed_lateness",
     "percentile_seasonal_bounds",
     "neighbour_check",
     "outlier_events",
     "station_offsets",
     "station_level_shift",
+    "stream_daily_weather",
     "stream_seasonal_alerts",
     "stream_corrected_daily",
 ]
@@ -65,7 +71,8 @@ def test_no_query_goes_unchecked():
 
 class TestOnAwkwardRows:
     @pytest.fixture(scope="class")
-    def data_dir(self, awkward_dir):
+    @classmethod
+    def data_dir(cls, awkward_dir):
         return awkward_dir
 
     @pytest.mark.parametrize("name", EXACT)
@@ -75,7 +82,8 @@ class TestOnAwkwardRows:
 
 class TestOnSampleTables:
     @pytest.fixture(scope="class")
-    def data_dir(self, sample_dir):
+    @classmethod
+    def data_dir(cls, sample_dir):
         return sample_dir
 
     @pytest.mark.parametrize("name", EXACT)
@@ -86,7 +94,8 @@ class TestOnSampleTables:
 
 class TestAsIfLarge:
     @pytest.fixture(scope="class")
-    def data_dir(self, awkward_dir, as_if_large):
+    @classmethod
+    def data_dir(cls, awkward_dir, as_if_large):
         return awkward_dir
 
     @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -96,7 +105,8 @@ class TestAsIfLarge:
 
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
-    def data_dir(self, empty_dir):
+    @classmethod
+    def data_dir(cls, empty_dir):
         return empty_dir
 
     @pytest.mark.parametrize("name", QUERIES)

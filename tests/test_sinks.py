@@ -1,14 +1,17 @@
 import math
+from contextlib import closing
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from meteospark import workspace
+from meteospark.sinks import sqlite
 from meteospark.sinks.batch_log import BatchLog
 from meteospark.sinks.csv_files import write_csv
 from meteospark.sinks.mutable_table import MutableTable, by_expression
-from meteospark.sinks.stores import FolderStore, embedded_database, scratch_catalog
+from meteospark.sinks.stores import FolderStore, JdbcStore, scratch_catalog
 from meteospark.sources.csv_files import read_summary
 from tests.builders import data_files, table
 from tests.compare import assert_same
@@ -16,7 +19,8 @@ from tests.compare import assert_same
 SCHEMA = "k INT, v STRING"
 
 # Texts made up to be hard on a CSV writer.
-HARD_TEXTS = [" rain ", 'a "b", c', "two\nlines", "two\r\nlines", "lone\rreturn", "back\\", '\\"', "#", '""', "雪", None]
+LINE_BREAKS = ["two\nlines", "two\r\nlines", "lone\rreturn"]
+HARD_TEXTS = [" rain ", 'a "b", c', *LINE_BREAKS, "back\\", '\\"', "#", '""', "雪", None]
 
 
 @pytest.fixture
@@ -41,16 +45,52 @@ def test_csv_is_ordered_has_a_header_and_replaces_earlier_output(spark, tmp_path
     assert [path.read_text() for path in (tmp_path / "out").glob("*.csv")] == ["k,v\n1,a\n2,\n"]
 
 
-@pytest.mark.parametrize("kind", ["folder", "catalog", "jdbc"])
-def test_a_store_replaces_rows_and_schema(spark, tmp_path, kind):
-    open_store = {"folder": lambda s: FolderStore(s, str(tmp_path)), "catalog": scratch_catalog, "jdbc": embedded_database}
-    store = open_store[kind](spark)
+@pytest.fixture
+def folder_store(spark, tmp_path):
+    return FolderStore(spark, str(tmp_path))
+
+
+@pytest.fixture
+def catalog_store(spark):
+    return scratch_catalog(spark)
+
+
+@pytest.fixture
+def jdbc_store(spark, tmp_path):
+    """The Derby database that ships with Spark, in the memory of the test session."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return JdbcStore(spark, "jdbc:derby:memory:figures;create=true")
+
+
+@pytest.fixture
+def sqlite_store(spark):
+    with closing(sqlite.SqliteStore(spark)) as store:
+        yield store
+
+
+@pytest.mark.parametrize("kind", ["folder", "catalog", "jdbc", "sqlite"])
+def test_a_store_replaces_rows_and_schema(spark, request, kind):
+    store = request.getfixturevalue(f"{kind}_store")
     store.replace("figures", table(spark, "id BIGINT", [(1,), (2,)]))
     rows = [(key, 0.1 + 0.2 if key else None, text) for key, text in enumerate(HARD_TEXTS)]
     store.replace("figures", table(spark, "k INT, number DOUBLE, text STRING", rows))
     assert sorted(map(tuple, store.read("figures").collect())) == rows
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None, None)], [(date(2024, 2, 29), "007", 2.0), (None, "1.0", math.inf)]])
+def test_sqlite_keeps_types_whatever_the_values_look_like(spark, sqlite_store, rows):
+    written = table(spark, "day DATE, text STRING, number DOUBLE", rows)
+    sqlite_store.replace("figures", written)
+    assert_same(sqlite_store.read("figures"), written)
+
+
+def test_sqlite_refuses_a_large_table_and_keeps_the_old_one(spark, sqlite_store):
+    sqlite_store.replace("figures", spark.range(1))
+    with pytest.raises(sqlite.TableTooLargeError):
+        sqlite_store.replace("figures", spark.range(sqlite.MAX_ROWS + 1))
+    assert_same(sqlite_store.read("figures"), [(0,)])
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, stored):
     before = data_files(stored.path)
     stored.upsert(table(spark, SCHEMA, [(2, "new"), (31, "new")]), ["k"])
@@ -86,8 +126,9 @@ def test_a_change_that_stops_while_publishing_is_finished_by_the_next_reader(spa
 
 def test_a_change_that_fails_before_publishing_leaves_the_table_alone(spark, stored):
     before = data_files(stored.path)
+    failing = spark.range(1, 2).selectExpr("int(id) AS k", "string(raise_error('made-up failure')) AS v")
     with pytest.raises(Exception, match="made-up failure"):
-        stored.upsert(spark.range(1, 2).selectExpr("int(id) AS k", "string(raise_error('made-up failure')) AS v"), ["k"])
+        stored.upsert(failing, ["k"])
     assert stored.read().count() == 4
     assert data_files(stored.path) == before
 

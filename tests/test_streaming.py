@@ -9,8 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meteospark.definitions import with_definitions
-from meteospark.operators.stations import ZoneLimits
-from meteospark.sources.tables import read_table
 from meteospark.streaming.conditions import LatestConditions, SeasonalAlerts
 from meteospark.streaming.corrections import CorrectedDaily
 from meteospark.streaming.landing import DownloadIngest, ReadingLanding
@@ -36,16 +34,13 @@ JOBS = {
 
 def run_roughly(spark, job_class, data_dir, folder):
     """Deliver the shuffled rows in three parts. The second is stored, but its run dies before it commits."""
-    tables = [read_table(spark, data_dir, name) for name in ("stations", "zone_bounds")]
-    arguments = [spark, str(folder), *([ZoneLimits(*tables)] if job_class is SeasonalAlerts else [])]
+    arguments = (spark, str(folder), data_dir)
 
     class Dying(job_class):
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
             raise InterruptedError("made-up stop")
 
-    if job_class is CorrectedDaily:
-        job_class(*arguments).load_history(read_table(spark, data_dir, "observations"))
     rows = pq.read_table(f"{data_dir}/{job_class.source_table}.parquet")
     order = random.Random(2).sample(range(rows.num_rows), rows.num_rows)
     inbox = folder / "inbox"
@@ -54,10 +49,10 @@ def run_roughly(spark, job_class, data_dir, folder):
         pq.write_table(rows.take(order[part::3]), inbox / f"{part}.parquet")
         if part == 1:
             with pytest.raises(StreamingQueryException, match="made-up stop"):
-                Dying(*arguments).catch_up(str(inbox))
+                Dying.open(*arguments).catch_up(str(inbox))
         else:
-            job_class(*arguments).catch_up(str(inbox))
-    return job_class(*arguments)
+            job_class.open(*arguments).catch_up(str(inbox))
+    return job_class.open(*arguments)
 
 
 @pytest.fixture(scope="module")
