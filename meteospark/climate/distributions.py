@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.operators.readings import dated, latest_readings
+from meteospark.operators.readings import dated, station_readings
 from meteospark.schema import MEASURES
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -77,7 +77,8 @@ def measure_correlations(observations: DataFrame) -> DataFrame:
     varies = f"min(x) {both} < max(x) {both} AND min(y) {both} < max(y) {both}"
     pearson = f"nanvl(try_divide(covar_pop(x, y), stddev_pop(x) {both} * stddev_pop(y) {both}), NULL)"
     moments = (
-        latest_readings(observations, MEASURES)
+        station_readings(observations, MEASURES)
+        .union()
         .selectExpr("station_id", f"stack({len(names)}, {pairs}) AS (pair, x, y)")
         .groupBy("station_id", "pair")
         .agg(F.expr("count(x, y) AS pairs"), F.expr(f"CASE WHEN {varies} THEN {pearson} END AS r"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.limits import is_plausible
-from meteospark.operators.readings import latest_readings
+from meteospark.operators.readings import station_readings
 from meteospark.schema import STATION_DAY
 
 
@@ -18,7 +18,8 @@ def climate_indices(observations: DataFrame, min_readings: int = 4) -> DataFrame
     """
     low, high = F.col("low"), F.col("high")
     return (
-        latest_readings(observations, ["formatted_date", "temperature_c"])
+        station_readings(observations, ["formatted_date", "temperature_c"])
+        .union()
         .where(is_plausible("temperature_c"))
         .groupBy(*STATION_DAY)
         .agg(F.count("*").alias("readings"), F.min("temperature_c").alias("low"), F.max("temperature_c").alias("high"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.limits import is_plausible
 from meteospark.operators.aggregate import means_of_totals, totals_by, unique_mode
-from meteospark.operators.readings import latest_readings
+from meteospark.operators.readings import station_readings
 from meteospark.operators.stations import with_named_zone
 from meteospark.plans.summaries import with_month
 from meteospark.schema import STATION_MONTH
@@ -51,7 +51,7 @@ def zone_rollup(days: DataFrame, stations: DataFrame) -> DataFrame:
 
 def diurnal_cycle(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """The typical day of each zone and month of year by local hour, every station weighing the same."""
-    readings = latest_readings(observations, ["local_time", *_MAIN_MEASURES])
+    readings = station_readings(observations, ["local_time", *_MAIN_MEASURES]).union()
     per_station = readings.groupBy(
         "station_id", F.month("local_time").alias("month"), F.hour("local_time").alias("local_hour")
     ).agg(F.count("*").alias("readings"), *(F.avg(name).alias(name) for name in _MAIN_MEASURES))

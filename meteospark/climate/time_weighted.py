@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_DAY, MILLIS_PER_HOUR, utc_date
 from meteospark.operators.ordered import BLOCK, time_blocks
-from meteospark.operators.readings import latest_readings
-from meteospark.schema import STATION
+from meteospark.operators.readings import station_readings
 
 
 def time_weighted_utc_daily(observations: DataFrame, hold_hours: int = 12) -> DataFrame:
@@ -19,6 +18,11 @@ def time_weighted_utc_daily(observations: DataFrame, hold_hours: int = 12) -> Da
     if not 0 < hold_hours <= 24:
         raise ValueError("A temperature can hold for more than 0 and at most 24 hours")
     hold = hold_hours * MILLIS_PER_HOUR
+    blocks = time_blocks(station_readings(observations, ["temperature_c"]), "instant")
+    return blocks.map(lambda part: _by_utc_date(_stretches(part, hold), hold)).union()
+
+
+def _by_utc_date(stretches: DataFrame, hold: int) -> DataFrame:
     next_start = F.lead("first_millis").over(Window.partitionBy("station_id").orderBy("first_millis"))
     until_midnight = f"{MILLIS_PER_DAY} - pmod(last_millis, {MILLIS_PER_DAY})"
     own_and_next_date = """stack(2,
@@ -26,8 +30,7 @@ def time_weighted_utc_daily(observations: DataFrame, hold_hours: int = 12) -> Da
         utc_date + 1, last_held - before_midnight, (last_held - before_midnight) * last_c
     ) AS (utc_date, held, weighted)"""
     return (
-        _stretches(observations, hold)
-        .withColumn("last_held", F.least(next_start - F.col("last_millis"), F.lit(hold)))
+        stretches.withColumn("last_held", F.least(next_start - F.col("last_millis"), F.lit(hold)))
         .withColumn("before_midnight", F.expr(f"least(last_held, {until_midnight})"))
         .selectExpr("station_id", own_and_next_date)
         .where("held > 0")
@@ -39,12 +42,11 @@ def time_weighted_utc_daily(observations: DataFrame, hold_hours: int = 12) -> Da
     )
 
 
-def _stretches(observations: DataFrame, hold: int) -> DataFrame:
+def _stretches(blocks: DataFrame, hold: int) -> DataFrame:
     """One row per station and UTC date, or per hour at a very busy station, without its last reading's time."""
-    readings = latest_readings(observations, ["temperature_c"]).where("temperature_c IS NOT NULL")
     stretch = ["station_id", "utc_date", BLOCK]
     return (
-        time_blocks(readings, STATION, "instant", observations)
+        blocks.where("temperature_c IS NOT NULL")
         .withColumns({"utc_date": utc_date("instant"), "millis": F.unix_millis("instant")})
         .withColumn("next_millis", F.lead("millis").over(Window.partitionBy(*stretch).orderBy("millis")))
         .withColumn("held", F.expr(f"CASE WHEN next_millis IS NOT NULL THEN least(next_millis - millis, {hold}) END"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.limits import is_plausible
 from meteospark.models.regression import TRAINING_END, fit_linear
-from meteospark.operators.readings import latest_readings
+from meteospark.operators.readings import station_readings
 from meteospark.schema import STATION_DAY
 from meteospark.workspace import materialize
 
@@ -37,7 +37,8 @@ def forecast_next_day(observations: DataFrame, training_end: date = TRAINING_END
 
 def _cases(observations: DataFrame) -> DataFrame:
     days = (
-        latest_readings(observations, ["formatted_date", "temperature_c"])
+        station_readings(observations, ["formatted_date", "temperature_c"])
+        .union()
         .where(is_plausible("temperature_c"))
         .groupBy(*STATION_DAY)
         .agg(F.avg("temperature_c").alias("actual_c"))

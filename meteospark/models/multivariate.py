@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meteospark.operators.hot_keys import GROUP_ROWS
 from meteospark.operators.joins import lookup
-from meteospark.operators.readings import latest_readings
+from meteospark.operators.readings import station_readings
 from meteospark.schema import MEASURES, READING_KEY, STATION
 from meteospark.workspace import materialize
 
@@ -25,7 +25,7 @@ def multivariate_outliers(observations: DataFrame, max_score: float = 40) -> Dat
     Spark aggregates each station's covariances, Python inverts those small matrices, and the
     readings are scored by a column expression. No task ever holds a station's readings.
     """
-    readings = materialize(latest_readings(observations, ["row_seq", *MEASURES]).dropna(subset=list(MEASURES)))
+    readings = materialize(station_readings(observations, ["row_seq", *MEASURES]).union().dropna(subset=list(MEASURES)))
     centred = [f"({name} - mean_{name})" for name in MEASURES]
     # The inverse is symmetric, so each cell above the diagonal stands for two.
     score = " + ".join(

@@ -1,12 +1,11 @@
 """Choosing one row among repeats.
 
-Both operators are aggregations rather than windows, so copies collapse before the shuffle and a
-heavily repeated row never lands in one task.
+Each task picks its own winners before the shuffle, so a heavily repeated row never lands in one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.schema import quoted
@@ -15,11 +14,14 @@ from meteospark.schema import quoted
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the ``columns`` of the row that comes last by ``order``.
 
-    Rows that tie in ``order`` must be copies of each other. One ``max_by`` per column, rather than
-    one over a struct, lets Spark hash-aggregate when all the columns are numbers or times.
+    Rows that tie in ``order`` must be copies of each other. Numbers and times are picked by a hash
+    aggregation. For texts and compound orders Spark has to sort, and then a rank limit shuffles less.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    return df.groupBy(*keys).agg(*(F.expr(f"max_by({name}, {rank}) AS {name}") for name in columns))
+    kinds = dict(df.dtypes)
+    if len(order) == 1 and all(kinds[name] != "string" for name in (*order, *columns)):
+        return df.groupBy(*keys).agg(*(F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in columns))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return df.withColumn("_rank", rank).where("_rank = 1").selectExpr(*keys, *columns)
 
 
 def drop_repeats(df: DataFrame, position: str, carried: Sequence[str] = ()) -> DataFrame:

@@ -36,15 +36,14 @@ def with_fill_means(groups: Split, columns: Sequence[str], by_month: bool = Fals
     group = [*groups.keys, "month"] if by_month else list(groups.keys)
 
     def from_window(rows: DataFrame) -> DataFrame:
-        means = fill_means(columns, f"OVER (PARTITION BY {', '.join(group)})")
-        return rows.repartition(*groups.keys).select("*", *means)
+        return rows.select("*", *fill_means(columns, f"OVER (PARTITION BY {', '.join(group)})"))
 
     def from_broadcast(rows: DataFrame) -> DataFrame:
         if not group:
             return with_overall_aggregates(rows, fill_means(columns))
         return rows.join(F.broadcast(rows.groupBy(*group).agg(*fill_means(columns))), group, "left")
 
-    return groups.map(from_window, from_broadcast)
+    return groups.partitioned().map(from_window, from_broadcast)
 
 
 def fill_groups(groups: Split, columns: Sequence[str], by_month: bool = False) -> Split:

@@ -53,6 +53,10 @@ class Split:
             None if self.hot is None else (hot_step or step)(self.hot),
         )
 
+    def partitioned(self) -> "Split":
+        """Bring the rows of each ordinary key together. The hot rows stay where they are."""
+        return self.map(lambda rows: rows.repartition(*self.keys), lambda rows: rows)
+
     def union(self) -> DataFrame:
         return reduce(DataFrame.unionByName, (part for part in (self.ordinary, self.hot) if part is not None))
 

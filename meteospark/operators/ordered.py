@@ -5,20 +5,20 @@ cut each series into consecutive blocks, work inside the blocks in parallel, and
 of each block along the series.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
-from meteospark.operators.hot_keys import group_sizes, heaviest_keys
+from meteospark.operators.hot_keys import Split
 from meteospark.workspace import materialize
 
 BLOCK = "_block"
 _SERIAL = "_serial"
 
-# An aggregate ('min', 'max' or 'sum') and the SQL expression that it folds.
-Fold = tuple[str, str]
+# For each new column, an aggregate ('min', 'max' or 'sum') and the SQL expression that it folds.
+Folds = Mapping[str, tuple[str, str]]
 
 _COMBINE = {
     "min": "least({0}, {1})",
@@ -27,15 +27,13 @@ _COMBINE = {
 }
 
 
-def time_blocks(series: DataFrame, keys: Sequence[str], timestamp: str, counted: DataFrame) -> DataFrame:
-    """Cut the series of the heaviest keys into hours, and leave each other series as one block.
+def time_blocks(series: Split, timestamp: str) -> Split:
+    """Cut the series of hot keys into hours, and leave each other series as one block.
 
-    The timestamps of a series must be distinct, which bounds an hour. Keys are weighed by their rows in
-    ``counted``; pass the raw table, of which only the key columns are then read.
+    The timestamps of a series must be distinct, which bounds an hour.
     """
-    heavy = heaviest_keys(group_sizes(counted, keys), keys).withColumn(BLOCK, F.lit(True))
-    block = F.when(F.col(BLOCK), period_index(timestamp, MILLIS_PER_HOUR)).otherwise(0)
-    return series.join(F.broadcast(heavy), list(keys), "left").withColumn(BLOCK, block)
+    whole, hour = F.lit(0).cast("bigint"), period_index(timestamp, MILLIS_PER_HOUR)
+    return series.map(lambda rows: rows.withColumn(BLOCK, whole), lambda rows: rows.withColumn(BLOCK, hour))
 
 
 def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -61,39 +59,48 @@ def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return numbered.drop(BLOCK, _SERIAL, "_shift")
 
 
+def with_running_in_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: Folds | None = None, after: Folds | None = None
+) -> DataFrame:
+    """Add aggregates over all rows of the series that come strictly before, or after, each row.
+
+    Nulls are skipped, so the ``max`` of an earlier ``struct(time, value)`` is the last known value.
+    Each series must fit one task.
+    """
+
+    def so_far(folds: Folds | None, direction: Callable[[str], Column]) -> dict[str, Column]:
+        frame = Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.expr(f"{kind}({value})").over(frame) for name, (kind, value) in (folds or {}).items()}
+
+    return rows.withColumns(so_far(before, F.asc) | so_far(after, F.desc))
+
+
 def with_running(
     blocks: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    before: Mapping[str, Fold] | None = None,
-    after: Mapping[str, Fold] | None = None,
+    before: Folds | None = None,
+    after: Folds | None = None,
 ) -> DataFrame:
-    """Add aggregates over all rows of the series that come strictly before, or after, each row.
+    """Like ``with_running_in_window``, for series of any length.
 
-    ``blocks`` comes from ``time_blocks`` or ``sorted_blocks``, and its keys are never null. Nulls
-    are skipped, so the ``max`` of an earlier ``struct(time, value)`` is the last known value.
+    ``blocks`` comes from ``time_blocks`` or ``sorted_blocks``, and its keys are never null. A row's result
+    combines what runs up to it inside its block with what is carried over from the other blocks.
     """
-    folds = [(name, *fold, F.asc) for name, fold in (before or {}).items()]
-    folds += [(name, *fold, F.desc) for name, fold in (after or {}).items()]
-
-    def so_far(aggregate: str, partition: Sequence[str], sort: list[Column]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-        return F.expr(aggregate).over(frame)
-
-    totals, from_other_blocks, from_own_block, combined = [], {}, {}, {}
-    for name, kind, value, direction in folds:
-        carried = f"_carried_{name}"
-        totals.append(F.expr(f"{kind}({value}) AS {carried}"))
-        from_other_blocks[carried] = so_far(f"{kind}({carried})", keys, [direction(BLOCK)])
-        from_own_block[name] = so_far(f"{kind}({value})", [*keys, BLOCK], [direction(c) for c in order])
-        combined[name] = F.expr(_COMBINE[kind].format(name, carried))
-
-    carries = blocks.groupBy(*keys, BLOCK).agg(*totals).withColumns(from_other_blocks)
+    folds = {**(before or {}), **(after or {})}
+
+    def carried(side: Folds | None) -> Folds:
+        return {f"_carried_{name}": (kind, name) for name, (kind, _) in (side or {}).items()}
+
+    totals = (F.expr(f"{kind}({value}) AS {name}") for name, (kind, value) in folds.items())
+    block_totals = blocks.groupBy(*keys, BLOCK).agg(*totals)
+    carries = with_running_in_window(block_totals, keys, [BLOCK], carried(before), carried(after)).drop(*folds)
+    combined = {name: F.expr(_COMBINE[kind].format(name, f"_carried_{name}")) for name, (kind, _) in folds.items()}
     return (
-        blocks.withColumns(from_own_block)
+        with_running_in_window(blocks, [*keys, BLOCK], order, before, after)
         .join(carries.hint("merge"), [*keys, BLOCK])
         .withColumns(combined)
-        .drop(BLOCK, _SERIAL, *from_other_blocks)
+        .drop(BLOCK, _SERIAL, *carried(folds))
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from meteospark.functions import timestamps
 from meteospark.functions.missing import is_missing_text, present_number, present_text
 from meteospark.operators.dedup import latest_by
+from meteospark.operators.hot_keys import Split, split_hot_keys
 from meteospark.operators.joins import with_group_aggregates
-from meteospark.schema import MEASURES, READING_KEY
+from meteospark.schema import MEASURES, READING_KEY, STATION
 
 _TIME_COLUMNS = {
     "formatted_date": timestamps.local_date,
@@ -51,6 +52,17 @@ def latest_readings(rows: DataFrame, columns: Sequence[str], order: Sequence[str
     return latest_by(dated(rows, "instant", *time_columns), READING_KEY, order, columns)
 
 
+def dated_by_station(rows: DataFrame, *time_columns: str) -> Split:
+    """Like ``dated``, ready for work within stations: that of ordinary ones then needs no further shuffle."""
+    return split_hot_keys(rows, STATION).map(lambda part: dated(part, *time_columns)).partitioned()
+
+
+def station_readings(observations: DataFrame, columns: Sequence[str]) -> Split:
+    """Like ``latest_readings``, ready for work within stations."""
+    rows = dated_by_station(observations, "instant", *(name for name in columns if name in _TIME_COLUMNS))
+    return rows.map(lambda part: latest_by(part, READING_KEY, ["row_seq"], columns))
+
+
 def with_parsed_time(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``status`` ('ok', 'missing' or 'unreadable') and, for ok rows, the parts of ``ts_text``.
 

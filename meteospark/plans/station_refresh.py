@@ -1,5 +1,6 @@
 """The daily job with every station as its own data set, so a faulty one blocks no other."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from meteospark.plans.summaries import summarise
 from meteospark.schema import STATION, STATION_DAILY_SCHEMA, STATION_MONTHLY_SCHEMA, require_columns
 from meteospark.sinks.mutable_table import MutableTable
 
+log = logging.getLogger(__name__)
+
 DAILY_TABLE = "station_daily_weather"
 MONTHLY_TABLE = "station_monthly_weather"
 
@@ -44,6 +47,8 @@ class StationRefresh:
             .join(failures, "station_id", "left")
             .selectExpr("station_id", "rule_no AS failed_rule", "coalesce(violations, 0) AS violations")
         )
+        if refused := self.verdicts.read().where("failed_rule IS NOT NULL").count():
+            log.warning("%d station(s) were refused; %s names the rule that each broke", refused, self.verdicts.path)
         passing = self.verdicts.read().where("failed_rule IS NULL").select("station_id")
         self.daily.replace(passing, summaries.daily.join(passing, "station_id", "left_semi"))
         self.monthly.replace(passing, summaries.monthly.join(passing, "station_id", "left_semi"))

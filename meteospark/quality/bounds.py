@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from meteospark.operators.clipping import sigma_clip
 from meteospark.operators.quantiles import exact_quantiles
-from meteospark.operators.readings import latest_readings
+from meteospark.operators.readings import station_readings
 from meteospark.operators.stations import ZoneLimits, in_known_zone, with_zone
 from meteospark.plans.summaries import with_month
 from meteospark.schema import STATION_DAY, STATION_MONTH
@@ -34,7 +34,7 @@ def percentile_bounds(days: DataFrame, stations: DataFrame, tail: float = 0.01)
 
 def clipped_bounds(observations: DataFrame, deviations: float = 3) -> DataFrame:
     """Per station and month of year: limits around the mean of the temperatures that survive clipping."""
-    readings = latest_readings(observations, ["month", "temperature_c"])
+    readings = station_readings(observations, ["month", "temperature_c"]).union()
     return sigma_clip(readings, STATION_MONTH, "temperature_c", deviations).selectExpr(
         *STATION_MONTH,
         "passes AS rounds",

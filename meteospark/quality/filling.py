@@ -8,8 +8,8 @@ from meteospark.functions.timestamps import MILLIS_PER_HOUR
 from meteospark.operators.aggregate import totals_by
 from meteospark.operators.hot_keys import GROUP_ROWS
 from meteospark.operators.joins import lookup
-from meteospark.operators.ordered import time_blocks, with_running
-from meteospark.operators.readings import dated, latest_readings
+from meteospark.operators.ordered import BLOCK, time_blocks, with_running, with_running_in_window
+from meteospark.operators.readings import dated, station_readings
 from meteospark.operators.stations import neighbours
 from meteospark.plans.profiles import STANDARD
 from meteospark.schema import READING_KEY, STATION, STATION_DAY, STATION_MONTH
@@ -48,13 +48,16 @@ def fill_method_errors(observations: DataFrame) -> DataFrame:
 
 def interpolate_temperatures(observations: DataFrame, max_span_hours: float = 24) -> DataFrame:
     """For each reading without a temperature, the line between the nearest ones that have one."""
-    blocks = time_blocks(latest_readings(observations, ["temperature_c"]), STATION, "instant", observations)
     known = "if(temperature_c IS NULL, NULL, struct(instant, temperature_c))"
-    readings = with_running(blocks, STATION, ["instant"], {"previous": ("max", known)}, {"next": ("min", known)})
+    before, after = {"previous": ("max", known)}, {"next": ("min", known)}
+    readings = time_blocks(station_readings(observations, ["temperature_c"]), "instant").map(
+        lambda whole: with_running_in_window(whole, STATION, ["instant"], before, after).drop(BLOCK),
+        lambda hours: with_running(hours, STATION, ["instant"], before, after),
+    )
     span = "(unix_millis(next.instant) - unix_millis(previous.instant))"
     share = f"(unix_millis(instant) - unix_millis(previous.instant)) / {span}"
     line = f"previous.temperature_c + (next.temperature_c - previous.temperature_c) * ({share})"
-    return readings.where("temperature_c IS NULL").selectExpr(
+    return readings.union().where("temperature_c IS NULL").selectExpr(
         *READING_KEY,
         "previous.instant AS before_instant",
         "next.instant AS after_instant",

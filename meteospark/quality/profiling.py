@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.operators.readings import dated, latest_readings, missing_as_null
-from meteospark.schema import CONTENT, MEASURES, READING_KEY, STATION_DAY, STATION_MONTH
+from meteospark.operators.readings import dated, dated_by_station, missing_as_null, station_readings
+from meteospark.schema import CONTENT, MEASURES, STATION_DAY, STATION_MONTH
 
 
 def missing_value_profile(observations: DataFrame) -> DataFrame:
@@ -24,25 +24,25 @@ def missing_value_profile(observations: DataFrame) -> DataFrame:
 
 def duplicate_report(observations: DataFrame) -> DataFrame:
     """Per station: resent rows, equal rows at other hours of a day, and instants with rival contents."""
-    rows = dated(observations, "formatted_date", "instant")
+    return dated_by_station(observations, "formatted_date", "instant").map(_count_repeats).union()
+
+
+def _count_repeats(rows: DataFrame) -> DataFrame:
+    # Each row is compared twice: with the others of its instant, and with the others of its day.
+    span = ["station_id", "at_instant", "on_day"]
+    twice = rows.selectExpr("*", "stack(2, instant, NULL, NULL, formatted_date) AS (at_instant, on_day)")
     # An instant falls on at most three consecutive dates, so three bits count them without a set.
     dates = "bit_count(bit_or(shiftleft(1, pmod(unix_date(formatted_date), 3)))) AS dates"
-    variants = rows.groupBy(*READING_KEY, *CONTENT).agg(F.count("*").alias("copies"), F.expr(dates))
-    instants = variants.groupBy(*READING_KEY).agg(
+    contents = twice.groupBy(*span, *CONTENT).agg(F.count("*").alias("copies"), F.expr(dates))
+    spans = contents.groupBy(*span).agg(
         F.sum("copies").alias("copies"), F.sum("dates").alias("distinct_rows"), F.count("*").alias("contents")
     )
-    per_station = instants.groupBy("station_id").agg(
-        F.sum("copies").alias("dated_rows"),
-        F.sum("distinct_rows").alias("distinct_rows"),
-        F.expr("count_if(contents > 1) AS conflicting_instants"),
-    )
-    day_contents = rows.select(*STATION_DAY, *CONTENT).distinct().groupBy("station_id").count()
-    return per_station.join(day_contents, "station_id").selectExpr(
-        "station_id",
-        "dated_rows",
-        "dated_rows - distinct_rows AS exact_repeats",
-        "distinct_rows - count AS same_day_repeats",
-        "conflicting_instants",
+    instants, days = "FILTER (WHERE at_instant IS NOT NULL)", "FILTER (WHERE on_day IS NOT NULL)"
+    return spans.groupBy("station_id").agg(
+        F.expr(f"sum(copies) {instants} AS dated_rows"),
+        F.expr(f"sum(copies - distinct_rows) {instants} AS exact_repeats"),
+        F.expr(f"sum(distinct_rows) {instants} - sum(distinct_rows) {days} AS same_day_repeats"),
+        F.expr(f"count_if(contents > 1) {instants} AS conflicting_instants"),
     )
 
 
@@ -71,19 +71,10 @@ def first_offset_loss(observations: DataFrame) -> DataFrame:
 def station_completeness(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """How much of its planned readings each station delivered, silent and unlisted ones included."""
     complete = " AND ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in MEASURES)
-    reported = (
-        latest_readings(observations.withColumn("complete", F.expr(complete)), ["formatted_date", "complete"])
-        .groupBy(*STATION_DAY)
-        .agg(F.count("*").alias("readings"), F.count_if("complete").alias("complete_readings"))
-        .groupBy("station_id")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("complete_readings").alias("complete_readings"),
-            F.min("formatted_date").alias("first_date"),
-            F.max("formatted_date").alias("last_date"),
-            F.count("*").alias("days_reported"),
-        )
-    )
+    readings = station_readings(observations.withColumn("complete", F.expr(complete)), ["formatted_date", "complete"])
+    # A station that sent only undated rows has no readings, but it is still part of the report.
+    heard_from = observations.select("station_id").distinct()
+    reported = heard_from.join(readings.map(_count_readings).union(), "station_id", "left")
     register = stations.selectExpr("station_id", "true AS listed", "interval_minutes")
     planned = "(datediff(last_date, first_date) + 1) * 1440D / interval_minutes"
     return reported.join(register, "station_id", "full").selectExpr(
@@ -96,3 +87,18 @@ def station_completeness(observations: DataFrame, stations: DataFrame) -> DataFr
         "coalesce(days_reported, 0) AS days_reported",
         f"CASE WHEN interval_minutes > 0 THEN readings / ({planned}) END AS coverage",
     )
+
+
+def _count_readings(readings: DataFrame) -> DataFrame:
+    return (
+        readings.groupBy(*STATION_DAY)
+        .agg(F.count("*").alias("readings"), F.count_if("complete").alias("complete_readings"))
+        .groupBy("station_id")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("complete_readings").alias("complete_readings"),
+            F.min("formatted_date").alias("first_date"),
+            F.max("formatted_date").alias("last_date"),
+            F.count("*").alias("days_reported"),
+        )
+    )

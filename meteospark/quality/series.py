@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
 from meteospark.operators.ordered import equal_value_runs, time_blocks, where_adjacent
-from meteospark.operators.readings import dated, latest_readings
+from meteospark.operators.readings import dated_by_station, station_readings
 from meteospark.schema import READING_KEY, STATION
 
 DEFAULT_INTERVAL_MINUTES = 720
@@ -23,16 +23,20 @@ def reporting_gaps(observations: DataFrame, stations: DataFrame) -> DataFrame:
     Instants are first reduced to the first and last of every two minutes. That loses no gap, and the
     calendar then bounds the rows in a station's window.
     """
-    slots = (
-        dated(observations, "instant")
-        .groupBy("station_id", period_index("instant", _GAPLESS_MILLIS))
-        .agg(F.min("instant").alias("gap_end"), F.max("instant").alias("last"))
-    )
+
+    def pauses(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("station_id", period_index("instant", _GAPLESS_MILLIS))
+            .agg(F.min("instant").alias("gap_end"), F.max("instant").alias("last"))
+            .withColumn("gap_start", F.lag("last").over(Window.partitionBy("station_id").orderBy("gap_end")))
+        )
+
     gap_hours = f"millis / {MILLIS_PER_HOUR} AS gap_hours"
     return (
-        slots.withColumn("gap_start", F.lag("last").over(Window.partitionBy("station_id").orderBy("gap_end")))
-        .join(stations.select("station_id", "interval_minutes").where("interval_minutes > 0"), "station_id", "left")
-        .fillna(DEFAULT_INTERVAL_MINUTES, ["interval_minutes"])
+        dated_by_station(observations, "instant")
+        .map(pauses)
+        .map(lambda rows: _with_interval(rows, stations))
+        .union()
         .withColumn("millis", F.expr("unix_millis(gap_end) - unix_millis(gap_start)"))
         .where("millis > 2 * 60000L * interval_minutes")
         .selectExpr("station_id", "gap_start", "gap_end", gap_hours, "interval_minutes")
@@ -43,8 +47,8 @@ def stuck_sensor_runs(
     observations: DataFrame, measures: Sequence[str] = STICKY_MEASURES, min_readings: int = 4
 ) -> DataFrame:
     """The stretches in which a sensor kept reporting the very same value. Missing values are skipped."""
-    blocks = time_blocks(latest_readings(observations, measures), STATION, "instant", observations)
-    runs = equal_value_runs(blocks, STATION, "instant", measures, min_readings)
+    series = time_blocks(station_readings(observations, measures), "instant")
+    runs = series.map(lambda blocks: equal_value_runs(blocks, STATION, "instant", measures, min_readings)).union()
     return runs.selectExpr(
         *STATION, "measure", "run_start", "run_end", "run_length AS readings", "value AS stuck_value"
     )
@@ -52,7 +56,6 @@ def stuck_sensor_runs(
 
 def temperature_spikes(observations: DataFrame, min_jump_c: float = 10, max_hours: float = 12) -> DataFrame:
     """The readings that lie far above, or far below, both their close neighbours in time."""
-    readings = latest_readings(observations, ["row_seq", "temperature_c"]).where("temperature_c IS NOT NULL")
     near = max_hours * MILLIS_PER_HOUR
     is_spike = f"""
         unix_millis(instant) - unix_millis(previous_instant) <= {near}
@@ -60,7 +63,16 @@ def temperature_spikes(observations: DataFrame, min_jump_c: float = 10, max_hour
         AND (nanvl(temperature_c - greatest(previous_temperature_c, next_temperature_c), 0) > {min_jump_c}
              OR nanvl(least(previous_temperature_c, next_temperature_c) - temperature_c, 0) > {min_jump_c})
     """
-    blocks = time_blocks(readings, STATION, "instant", observations)
-    return where_adjacent(blocks, STATION, "instant", ["temperature_c"], is_spike).selectExpr(
+    spikes = (
+        time_blocks(station_readings(observations, ["row_seq", "temperature_c"]), "instant")
+        .map(lambda blocks: blocks.where("temperature_c IS NOT NULL"))
+        .map(lambda blocks: where_adjacent(blocks, STATION, "instant", ["temperature_c"], is_spike))
+    )
+    return spikes.union().selectExpr(
         "row_seq", *READING_KEY, "temperature_c", "previous_temperature_c AS previous_c", "next_temperature_c AS next_c"
     )
+
+
+def _with_interval(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    planned = stations.select("station_id", "interval_minutes").where("interval_minutes > 0")
+    return rows.join(planned, "station_id", "left").fillna(DEFAULT_INTERVAL_MINUTES, ["interval_minutes"])

@@ -6,5 +6,6 @@ SELECT station_id, s.station_id IS NOT NULL AS listed, count(row_seq) AS reading
        count(DISTINCT formatted_date) AS days_reported,
        CASE WHEN interval_minutes > 0 THEN readings / ((last_date - first_date + 1) * 1440 / interval_minutes) END
          AS coverage
-FROM latest_observations FULL JOIN stations s USING (station_id)
+FROM (SELECT station_id FROM observations UNION SELECT station_id FROM stations)
+LEFT JOIN latest_observations USING (station_id) LEFT JOIN stations s USING (station_id)
 GROUP BY 1, 2, interval_minutes

@@ -70,19 +70,20 @@ def test_a_lookup_is_sized_by_its_bytes_and_not_its_rows(spark):
 class TestWithHotKeys:
     @pytest.fixture
     def series(self):
-        """Rows of key, time and value, in order. Half of them have key 0; only three keys count as hot."""
+        """Rows of key, time and value, in order. Half of them have key 0, with a few in most hours."""
         rng = random.Random(3)
-        hours = rng.sample(range(1500), 600)
-        rows = [(rng.choice((0, 0, 0, 0, 1, 2, 3, 4)), utc("2024-01-01") + timedelta(hours=hour)) for hour in hours]
+        times = [utc("2024-01-01") + timedelta(minutes=minute) for minute in rng.sample(range(3750), 600)]
+        rows = [(rng.choice((0, 0, 0, 0, 1, 2, 3, 4)), time) for time in times]
         return [(*row, rng.choice((1.0, 1.0, 1.0, 2.0, None))) for row in sorted(rows)]
 
     @pytest.fixture(params=["by time", "by range"])
-    def cut(self, request, spark, monkeypatch):
-        monkeypatch.setattr(hot_keys, "max_hot_keys", lambda spark: 3)
-
+    def cut(self, request, spark):
         def blocks_of(rows):
             df = table(spark, "k INT, t TIMESTAMP, v DOUBLE", rows)
-            blocks = time_blocks(df, ["k"], "t", df) if request.param == "by time" else sorted_blocks(df, ["k", "t"])
+            if request.param == "by time":
+                blocks = time_blocks(hot_keys.split_hot_keys(df, ["k"]), "t").union()
+            else:
+                blocks = sorted_blocks(df, ["k", "t"])
             assert blocks.where("k = 0").select(BLOCK).distinct().count() > 1
             return blocks
 

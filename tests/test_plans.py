@@ -6,10 +6,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteospark.catalog import all_queries
-from meteospark.plans.summaries import daily_summary, station_days
+from meteospark.operators.readings import latest_readings
+from meteospark.plans.summaries import daily_summary
 from meteospark.sources.tables import read_table
 
 QUERIES = all_queries()
+WITHIN_STATIONS = [
+    "station_daily_weather",
+    "duplicate_report",
+    "fill_by_interpolation",
+    "stuck_sensor_runs",
+    "temperature_spikes",
+    "time_weighted_utc_daily",
+]
+
+
+@pytest.fixture(scope="module")
+def busy_dir(spark, sample_dir, tmp_path_factory):
+    """The sample observations, with half of them moved to station 7."""
+    folder = tmp_path_factory.mktemp("busy")
+    moved = F.expr("if(xxhash64(row_seq) < 0, 7, station_id)")
+    observations = read_table(spark, sample_dir, "observations").withColumn("station_id", moved)
+    observations.write.parquet(f"{folder}/observations.parquet")
+    return str(folder)
+
+
+def parts_of(plan):
+    """The plan for the ordinary stations, which ends with the first scan, and that for the busy ones."""
+    return re.split(r"(?<=ReadSchema)", plan, maxsplit=1)
 
 
 @pytest.fixture
@@ -30,19 +54,18 @@ def test_the_daily_summary_shuffles_its_rows_once_and_combines_them_first(spark,
     assert not re.search("Window|SortMergeJoin|Python|Cartesian|NestedLoop", plan)
 
 
-def test_ordinary_stations_are_read_once_and_shuffled_once(spark, sample_dir, plan_of):
-    plan = plan_of(station_days(read_table(spark, sample_dir, "observations")))
+@pytest.mark.parametrize("name", WITHIN_STATIONS)
+def test_ordinary_stations_are_read_once_and_shuffled_once(spark, sample_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_a_busy_station_is_not_shuffled_by_its_id(spark, sample_dir, tmp_path, plan_of):
-    busy = read_table(spark, sample_dir, "observations").withColumn("station_id", F.lit(7))
-    busy.write.parquet(str(tmp_path / "busy"))
-    plan = plan_of(station_days(spark.read.parquet(str(tmp_path / "busy"))))
-    ordinary_part, busy_part = re.split(r"(?<=ReadSchema)", plan, maxsplit=1)
+@pytest.mark.parametrize("name", WITHIN_STATIONS)
+def test_a_busy_stations_rows_are_combined_before_any_shuffle(spark, busy_dir, plan_of, name):
+    ordinary_part, busy_part = parts_of(plan_of(QUERIES[name](spark, busy_dir)))
     assert "Not(EqualTo(station_id,7))" in ordinary_part
-    assert set(re.findall(r"Exchange hashpartitioning.*\n.*?(\w+)[( ]", busy_part)) == {"HashAggregate"}
-    assert "Window" not in busy_part
+    above_each_scan = [part.rpartition("Exchange hashpartitioning")[2] for part in busy_part.split("FileScan")[:-1]]
+    assert above_each_scan and all("HashAggregate" in steps for steps in above_each_scan)
 
 
 @pytest.mark.parametrize("name", ["parse_timestamps", "fill_overall_means", "wind_strength"])
@@ -59,11 +82,17 @@ def test_scans_read_only_the_columns_that_are_needed(spark, sample_dir, plan_of)
 
 
 @pytest.mark.parametrize("name", ["temperature_spikes", "stuck_sensor_runs"])
-def test_windows_over_readings_never_span_a_whole_station(spark, sample_dir, plan_of, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)ASC", plan_of(QUERIES[name](spark, sample_dir)))
+def test_windows_never_span_all_readings_of_a_busy_station(spark, busy_dir, plan_of, name):
+    _, busy_part = parts_of(plan_of(QUERIES[name](spark, busy_dir)))
+    windows = re.findall(r"windowspecdefinition\((.*?)ASC", busy_part)
     assert windows and all("block#" in partitioning for partitioning in windows)
 
 
+def test_repeats_with_text_columns_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(latest_readings(read_table(spark, sample_dir, "observations"), ["note"]))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_the_sample_is_cut_down_before_its_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["stratified_reading_sample"](spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -38,6 +38,9 @@ SIZE_DEPENDENT = [
     "load_with_ids",
     "reading_versions",
     "incremental_daily_refresh",
+    "duplicate_report",
+    "station_completeness",
+    "reporting_gaps",
     "fill_method_errors",
     "fill_by_interpolation",
     "stuck_sensor_runs",
