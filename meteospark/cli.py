@@ -90,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("target", help="the folder for the job's tables and checkpoint")
     stream.add_argument("--data-dir", default=".", help="the static tables for 'alerts' and 'corrected-daily'")
     stream.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--forget-after", help="how far out of receipt order the inbox can be, such as '2 days'")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
@@ -218,9 +219,9 @@ def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrived since its last run."""
     job = STREAM_JOBS[options.job].open(build_session(), options.target, options.data_dir)
     if options.every:
-        job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
+        job.start(job.read_inbox(options.inbox, options.forget_after), processingTime=options.every).awaitTermination()
     else:
-        job.catch_up(options.inbox)
+        job.catch_up(options.inbox, options.forget_after)
 
 
 def _query(options: argparse.Namespace) -> None:

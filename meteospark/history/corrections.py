@@ -43,16 +43,17 @@ class History:
         """
         self.quarantine.insert_absent(undated(corrections), ["correction_id"])
         latest = materialize(latest_corrections(corrections, _STORED))
-        months = self.readings.partitions_of(latest)
-        stored = self.readings.read(months)
-        replaced = stored.select(*READING_KEY, "origin").join(latest, list(READING_KEY), "left_semi")
-        supplied = (
-            latest.where("NOT withdrawn")
-            .join(replaced, list(READING_KEY), "left")
-            .withColumn("origin", F.expr("if(origin IN ('original', 'updated'), 'updated', 'inserted')"))
-        )
-        untouched = stored.join(latest, list(READING_KEY), "left_anti")
-        self.readings.rewrite(months, untouched.unionByName(supplied.drop("withdrawn")))
+        self.readings.update(self.readings.partitions_of(latest), lambda stored: _corrected(stored, latest))
+
+
+def _corrected(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    replaced = stored.select(*READING_KEY, "origin").join(latest, list(READING_KEY), "left_semi")
+    supplied = (
+        latest.where("NOT withdrawn")
+        .join(replaced, list(READING_KEY), "left")
+        .withColumn("origin", F.expr("if(origin IN ('original', 'updated'), 'updated', 'inserted')"))
+    )
+    return stored.join(latest, list(READING_KEY), "left_anti").unionByName(supplied.drop("withdrawn"))
 
 
 def reading_versions(observations: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache keeps, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Readings compress tenfold, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

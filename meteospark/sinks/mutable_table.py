@@ -43,9 +43,11 @@ def by_expression(name: str, expression: str) -> Partitioning:
 class MutableTable:
     """A Parquet table that is changed by rewriting only the partitions a change touches.
 
-    Overwriting a partition is not atomic, and its new rows derive from its old ones. So they are
-    first written beside the table, to ``<path>.pending``, and copied in from there. If that is
-    interrupted, the next use of the table finishes it. A table takes one writer at a time.
+    Overwriting a partition is not atomic, and its new rows derive from its old ones. So they are first
+    written beside the table, to ``<path>.pending``, and copied in from there. If that is interrupted, readers
+    are served from the copy and the next change finishes it. A table takes one writer at a time.
+
+    Where a method takes ``partitions``, None stands for the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning | None = None):
@@ -58,43 +60,41 @@ class MutableTable:
         self._stored_schema = ", ".join([schema, *added])
 
     def exists(self) -> bool:
-        self._publish_pending()
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self.path) or files.exists(self.spark, self._pending)
 
     def partitions_of(self, rows: DataFrame) -> list[int] | None:
-        """The partitions in which these rows or keys fall; None if the table has no partitions."""
-        if not self._folder_columns:
+        """The partitions in which these rows or keys fall; None if there are no partitions to choose from."""
+        if not self._folder_columns or not self.exists():
             return None
         values = self._with_folder(rows).select(*self._folder_columns).distinct()
         return sorted(value for (value,) in values.collect())
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or the listed ones; none before the first write."""
-        stored = self._scan(self.path) if self.exists() else empty_table(self.spark, self._stored_schema)
-        if partitions is not None:
-            (name,) = self._folder_columns
-            stored = stored.where(f"{name} IN ({', '.join(map(str, partitions)) or 'NULL'})")
-        return stored.selectExpr(*self.columns)
+        """The stored rows; none before the first write. Reading never changes anything."""
+        stored = self._scan(self.path)
+        if change := self._unfinished_change():
+            stored = stored.where(~self._is_in(change["partitions"])).unionByName(self._scan(self._pending))
+        return stored.where(self._is_in(partitions)).selectExpr(*self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that don't derive from it."""
-        self._publish_pending()
+        self._finish_change()
         self._write(self._clustered(rows), self.path, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which these rows fall. The rows must not derive from the table."""
-        self._publish_pending()
+        self._finish_change()
         self._write(self._clustered(rows), self.path, "dynamic")
 
     def append(self, rows: DataFrame) -> None:
-        self._publish_pending()
+        self._finish_change()
         self._clustered(rows).write.parquet(self.path, mode="append", partitionBy=list(self._folder_columns) or None)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append one row for each key that the table lacks, so that repeating it changes nothing."""
-        partitions = self.partitions_of(rows) if self.exists() else None
-        stored = self.read(partitions).select(*keys)
-        self.append(rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"))
+        """Append the rows whose keys the table lacks, each once. Rows with equal keys must be copies."""
+        self._finish_change()
+        stored = self.read(self.partitions_of(rows)).select(*keys)
+        self.append(rows.selectExpr(*self.columns).dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows, in place of stored ones with the same keys."""
@@ -105,36 +105,46 @@ class MutableTable:
 
         The new rows must lie within the scope.
         """
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        partitions = self.partitions_of(scope)
-        kept = self._with_folder(self.read(partitions)).join(scope, scope.columns, "left_anti")
-        self.rewrite(partitions, kept.selectExpr(*self.columns).union(rows.selectExpr(*self.columns)))
 
-    def rewrite(self, partitions: Sequence[int] | None, rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from the table, the whole content of these partitions."""
+        def exchange(stored: DataFrame) -> DataFrame:
+            kept = self._with_folder(stored).join(scope, scope.columns, "left_anti")
+            return kept.selectExpr(*self.columns).union(rows.selectExpr(*self.columns))
+
+        self.update(self.partitions_of(scope), exchange)
+
+    def update(self, partitions: Sequence[int] | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the content of these partitions with what ``change`` makes of it."""
         if partitions is not None and not partitions:
             return
+        self._finish_change()
+        rows = change(self.read(partitions))
         if not self.exists():
             self.overwrite(rows)
             return
         self._write(self._clustered(rows), self._pending, "static")
-        files.write_text(self.spark, f"{self._pending}/_PARTITIONS", json.dumps(partitions))
-        self._publish_pending()
+        files.write_text(self.spark, self._change_marker, json.dumps({"partitions": partitions}))
+        self._finish_change()
 
-    def _publish_pending(self) -> None:
-        listing, done = f"{self._pending}/_PARTITIONS", f"{self._pending}/_PUBLISHED"
-        if files.exists(self.spark, done) or not files.exists(self.spark, listing):
-            return
+    @property
+    def _change_marker(self) -> str:
+        return f"{self._pending}/_CHANGE"
+
+    def _unfinished_change(self) -> dict | None:
+        """What the pending rows replace, unless they are incomplete or already copied in."""
+        if not files.exists(self.spark, self._change_marker):
+            return None
         try:
-            partitions = json.loads(files.read_text(self.spark, listing))
+            return json.loads(files.read_text(self.spark, self._change_marker))
         except json.JSONDecodeError:
-            # The writer stopped while listing the partitions, before it touched the table.
-            return
-        self._write(self._scan(self._pending), self.path, "static" if partitions is None else "dynamic")
-        self._empty_vacated(partitions or [])
-        files.write_text(self.spark, done)
+            # The writer stopped while writing the marker, so before or after it touched the table.
+            return None
+
+    def _finish_change(self) -> None:
+        if change := self._unfinished_change():
+            partitions = change["partitions"]
+            self._write(self._scan(self._pending), self.path, "static" if partitions is None else "dynamic")
+            self._empty_vacated(partitions or [])
+            files.write_text(self.spark, self._change_marker, json.dumps(None))
 
     def _empty_vacated(self, partitions: Sequence[int]) -> None:
         """Dynamic overwrite skips partitions that have no rows left, so write those empty."""
@@ -144,6 +154,12 @@ class MutableTable:
                 nothing = empty_table(self.spark, self._stored_schema).drop(*self._folder_columns)
                 nothing.write.parquet(stored, mode="overwrite")
 
+    def _is_in(self, partitions: Sequence[int] | None) -> Column:
+        if partitions is None:
+            return F.lit(True)
+        (name,) = self._folder_columns
+        return F.col(name).isin(list(partitions))
+
     def _with_folder(self, rows: DataFrame) -> DataFrame:
         absent = {name: value for name, value in self._folder_columns.items() if name not in rows.columns}
         return rows.withColumns(absent) if absent else rows
@@ -154,6 +170,8 @@ class MutableTable:
         return rows.hint("rebalance", *self._folder_columns) if self._folder_columns else rows
 
     def _scan(self, path: str) -> DataFrame:
+        if not files.exists(self.spark, path):
+            return empty_table(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(path)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:

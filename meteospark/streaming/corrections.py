@@ -67,15 +67,15 @@ class CorrectedDaily(StreamJob):
         months = self.daily.partitions_of(affected.table)
 
         # Another correction of the same instant may be dated just across the end of a month.
-        logged = self.log.read(sorted({near for month in months for near in _adjacent_months(month)}))
+        logged = self.log.read(months and sorted({near for month in months for near in _adjacent_months(month)}))
         latest = latest_by(logged, READING_KEY, ISSUE_ORDER, ["formatted_date", "temperature_c", "withdrawn"])
         observed = affected.join(self.history.read(months), "left_semi").join(latest, list(READING_KEY), "left_anti")
         supplied = affected.join(latest.where("NOT withdrawn").drop("withdrawn"), "left_semi")
         readings = observed.withColumn("corrected", F.lit(False)).unionByName(
             supplied.withColumn("corrected", F.lit(True))
         )
-        unaffected = affected.join(self.daily.read(months), "left_anti")
-        self.daily.rewrite(months, unaffected.unionByName(_daily_figures(readings)))
+        figures = _daily_figures(readings)
+        self.daily.update(months, lambda stored: affected.join(stored, "left_anti").unionByName(figures))
 
     def result(self) -> DataFrame:
         return self.daily.read()

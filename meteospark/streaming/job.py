@@ -18,7 +18,7 @@ from meteospark.schema import INPUT_SCHEMAS
 from meteospark.sinks.mutable_table import MutableTable, Partitioning
 from meteospark.workspace import new_folder, scratch_scope
 
-# A message counts however late it comes, so no watermark may expire the ids seen. RocksDB keeps that
+# Unless a job is told when it may forget them, it keeps the ids of all messages seen. RocksDB holds that
 # state on disk instead of the heap, and with a changelog each batch uploads only what it added.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,6 +28,9 @@ _STATE_SETTINGS = {
 }
 _starting = threading.Lock()
 
+ARRIVAL_COLUMNS = {"live_readings": "received_at", "corrections": "issued_at", "downloads": "fetched_at"}
+MAX_BYTES_PER_BATCH = 64 * 1024**3
+
 
 class StreamJob(ABC):
     """A streaming query that keeps tables under ``folder`` current, and resumes from its checkpoint there."""
@@ -63,14 +66,20 @@ class StreamJob(ABC):
         with _starting, _default_settings(self.spark, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def read_inbox(self, inbox: str, max_bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
-        """The Parquet files that arrive in a folder, as a stream."""
+    def read_inbox(self, inbox: str, forget_after: str | None = None) -> DataFrame:
+        """The Parquet files that arrive in a folder, as a stream.
+
+        By default rows may come in any order. ``forget_after``, such as '2 days', promises that a row's first
+        delivery is never further than that behind the newest receipt. Older rows are then known to be
+        redeliveries, and their ids need not be kept. How old a reading is when it is received plays no part.
+        """
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.source_table])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
+        stream = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(inbox)
+        return stream.withWatermark(ARRIVAL_COLUMNS[self.source_table], forget_after) if forget_after else stream
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, forget_after: str | None = None) -> None:
         """Process the files that arrived since the last run, then stop."""
-        self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
+        self.start(self.read_inbox(inbox, forget_after), availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: str, partitioning: Partitioning | None = None) -> MutableTable:
         return MutableTable(self.spark, f"{self.folder}/{name}", schema, partitioning)
@@ -87,8 +96,11 @@ class StreamJob(ABC):
 
 
 def each_message_once(feed: DataFrame, *time_columns: str, where: Column | str = "true") -> DataFrame:
-    """The dated messages that meet a condition, without redeliveries. Only their ids are kept as state."""
-    return dated(feed, *time_columns).where(where).dropDuplicates(["message_id"])
+    """The dated messages that meet a condition, without redeliveries.
+
+    Only ids and receipt times are kept as state. A watermark on ``received_at`` lets Spark expire them.
+    """
+    return dated(feed, *time_columns).where(where).dropDuplicates(["message_id", "received_at"])
 
 
 @contextmanager

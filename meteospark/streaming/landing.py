@@ -57,10 +57,11 @@ class ReadingLanding(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.insert_absent(undated(batch), ["message_id"])
         arrived = dated(batch, "instant", "local_time").selectExpr(*self.readings.columns)
-        days = self.readings.partitions_of(arrived)
-        rivals = self.readings.read(days).union(arrived)
-        winners = latest_by(rivals, READING_KEY, ["message_id"], ["message_id", "local_time", *CONTENT])
-        self.readings.rewrite(days, winners)
+
+        def winners(stored: DataFrame) -> DataFrame:
+            return latest_by(stored.union(arrived), READING_KEY, ["message_id"], ["message_id", "local_time", *CONTENT])
+
+        self.readings.update(self.readings.partitions_of(arrived), winners)
 
     def result(self) -> DataFrame:
         return self.readings.read()

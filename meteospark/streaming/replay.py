@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.streaming.job import StreamJob
-
-ARRIVAL_COLUMNS = {"live_readings": "received_at", "corrections": "issued_at", "downloads": "fetched_at"}
+from meteospark.streaming.job import ARRIVAL_COLUMNS, StreamJob
 
 
 def replay(job: StreamJob, recorded: DataFrame, deliveries: int = 3) -> DataFrame:

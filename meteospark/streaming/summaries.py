@@ -60,10 +60,12 @@ class LivePrecipMode(StreamJob):
         return messages.groupBy(*STATION_MONTH, "precip_type").agg(F.count("*").alias("tally"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        def current(stored: DataFrame) -> DataFrame:
+            # Running counts only grow, so the greater of the stored and the new one is current.
+            return stored.union(batch).groupBy(*STATION_MONTH, "precip_type").agg(F.max("tally").alias("tally"))
+
         months = self.tallies.partitions_of(batch)
-        # Running counts only grow, so the greater of the stored and the new one is current.
-        tallies = self.tallies.read(months).union(batch).groupBy(*STATION_MONTH, "precip_type")
-        self.tallies.rewrite(months, tallies.agg(F.max("tally").alias("tally")))
+        self.tallies.update(months, current)
         modes = self.tallies.read(months).groupBy(*STATION_MONTH).agg(
             F.sum("tally").alias("messages"),
             F.expr("sum(nvl2(precip_type, tally, 0)) AS votes"),

@@ -109,7 +109,7 @@ def test_inserting_absent_keys_twice_adds_them_once(spark, stored):
     assert_same(stored.read([0]), [(1, "old"), (2, "old"), (3, "new")])
 
 
-def test_a_change_that_stops_while_publishing_is_finished_by_the_next_reader(spark, stored, monkeypatch):
+def test_a_change_that_stops_while_publishing_is_read_whole_and_finished_by_the_next(spark, stored, monkeypatch):
     write = MutableTable._write
 
     def lose_the_partition(self, rows, path, overwrite_mode):
@@ -121,7 +121,11 @@ def test_a_change_that_stops_while_publishing_is_finished_by_the_next_reader(spa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(MutableTable, "_write", lose_the_partition)
         stored.upsert(table(spark, SCHEMA, [(2, "new")]), ["k"])
+    damaged = data_files(stored.path)
     assert_same(stored.read(), [(1, "old"), (2, "new"), (11, "old"), (21, "old")])
+    assert data_files(stored.path) == damaged
+    stored.upsert(table(spark, SCHEMA, [(21, "new")]), ["k"])
+    assert_same(spark.read.parquet(stored.path).drop("tens"), [(1, "old"), (2, "new"), (11, "old"), (21, "new")])
 
 
 def test_a_change_that_fails_before_publishing_leaves_the_table_alone(spark, stored):

@@ -104,3 +104,24 @@ def test_a_late_message_joins_two_episodes_while_the_query_keeps_running(spark,
         assert_same(job.result(), [(1, utc("2024-01-01"), utc("2024-01-02"), 3, 70)])
     finally:
         query.stop()
+
+
+def test_forgetting_old_ids_neither_doubles_a_redelivery_nor_loses_an_old_reading(spark, tmp_path):
+    def message(number, taken, received):
+        return reading(taken, message_id=number, received_at=utc(received), wind_speed_kmh=70.0)
+
+    first = message(1, "2024-01-01 00:00", "2024-01-01")
+    deliveries = [
+        [first, message(2, "2024-01-20 00:00", "2024-01-20")],
+        [first, message(3, "2024-01-01 01:00", "2024-01-21")],
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = GaleEpisodes(spark, str(tmp_path))
+    for number, messages in enumerate(deliveries):
+        pq.write_table(input_rows("live_readings", messages), inbox / f"{number}.parquet")
+        query = job.start(job.read_inbox(str(inbox), forget_after="2 days"), availableNow=True)
+        query.awaitTermination()
+    assert_same(job.result().select("episode_start", "messages"), [(utc("2024-01-01"), 2), (utc("2024-01-20"), 1)])
+    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert remembered["dedupe"] == 2
