@@ -3,8 +3,10 @@
 Each task picks its own winners before the shuffle, so a heavily repeated row never lands in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,3 +33,18 @@ def drop_repeats(df: DataFrame, position: str, carried: Sequence[str] = ()) -> D
     """
     compared = [quoted(name) for name in df.columns if name not in (position, *carried)]
     return latest_by(df, compared, [position], [position, *carried])
+
+
+def thin_out_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id within each Arrow batch, without a shuffle or state.
+
+    On a stream, ``dropDuplicates`` shuffles every copy. Doing this first keeps a flood of redeliveries from
+    all landing in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_positions = np.unique(batch.column(id_column), return_index=True)
+            yield batch.take(first_positions)
+
+    return stream.mapInArrow(first_of_each, stream.schema)

@@ -49,14 +49,14 @@ def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in ``order``."""
     blocks = sorted_blocks(df, order)
-    # One row per shuffle partition, so both the global window and the broadcast are bounded.
-    shifts = (
-        blocks.groupBy(BLOCK)
-        .agg(F.expr("count(*) AS size"), F.expr(f"max({_SERIAL}) AS last_serial"))
-        .selectExpr(BLOCK, f"sum(size) OVER (ORDER BY {BLOCK}) - last_serial AS _shift")
-    )
-    numbered = blocks.join(F.broadcast(shifts), BLOCK).withColumn(name, F.expr(f"{_SERIAL} + _shift"))
-    return numbered.drop(BLOCK, _SERIAL, "_shift")
+    # There is one block per shuffle partition, and inside a block the serial numbers have no gaps.
+    extents = blocks.groupBy(BLOCK).agg(F.count("*"), F.max(_SERIAL)).collect()
+    shifts, rows_so_far = {}, 0
+    for block, size, last_serial in sorted(extents):
+        rows_so_far += size
+        shifts[block] = rows_so_far - last_serial
+    by_block = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
+    return blocks.withColumn(name, F.expr(f"{_SERIAL} + array({by_block})[{BLOCK}]")).drop(BLOCK, _SERIAL)
 
 
 def with_running_in_window(

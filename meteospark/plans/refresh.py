@@ -4,6 +4,7 @@ Under the target folder it keeps ``staged/`` (the summaries as CSV), ``quarantin
 set aside), the outlier files and, unless another store is given, the two tables.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,6 +21,9 @@ from meteospark.sinks.csv_files import write_csv
 from meteospark.sinks.stores import FolderStore, TableStore
 from meteospark.sources import downloads
 from meteospark.sources.csv_files import read_summary
+from meteospark.workspace import scratch_scope
+
+log = logging.getLogger(__name__)
 
 DAILY_TABLE = "daily_weather"
 MONTHLY_TABLE = "monthly_weather"
@@ -76,10 +80,12 @@ class Refresh:
 
     def stage(self, source: DataFrame) -> None:
         """Clean and summarise the source, and write both summaries as CSV."""
-        readings = screen(source, f"{self.target}/quarantine", self.profile)
-        daily, monthly = summarise(readings, self.profile)
-        write_csv(daily, self._staged_path(DAILY_TABLE), ["formatted_date"])
-        write_csv(monthly, self._staged_path(MONTHLY_TABLE), ["month"])
+        with scratch_scope():
+            readings = screen(source, f"{self.target}/quarantine", self.profile)
+            daily, monthly = summarise(readings, self.profile)
+            write_csv(daily, self._staged_path(DAILY_TABLE), ["formatted_date"])
+            write_csv(monthly, self._staged_path(MONTHLY_TABLE), ["month"])
+        log.info("Staged both summaries in %s", self.target)
 
     def staged(self) -> Summaries:
         return Summaries(self._read_staged(DAILY_TABLE), self._read_staged(MONTHLY_TABLE))
@@ -91,6 +97,7 @@ class Refresh:
         days = validation.enforce(staged, self.profile)[validation.SEASONAL_RULE]
         path = export_outliers(staged.daily, self.target, run_date, self.profile.seasonal_ranges) if days else None
         files.write_text(self.spark, self._verdict, _PASSED)
+        log.info("The summaries passed validation, with %d seasonal outlier(s)", days)
         return Outliers(days, path)
 
     def load(self) -> None:
@@ -102,6 +109,7 @@ class Refresh:
         if not files.exists(self.spark, self._verdict) or files.read_text(self.spark, self._verdict) != _PASSED:
             raise NothingToLoadError(f"No validated summaries are staged in {self.target}")
         self.store.replace(name, self._read_staged(name))
+        log.info("Replaced %s", name)
 
     def _staged_path(self, name: str) -> str:
         return f"{self.target}/staged/{name}.csv"

@@ -60,9 +60,12 @@ def report(summaries: Summaries, profile: Profile = STANDARD, by: Sequence[str]
     monthly = count_violations(summaries.monthly, monthly_rules(), by)
     counts = daily.withColumn("summary", F.lit("daily")).union(monthly.withColumn("summary", F.lit("monthly")))
     fatal = "violations > 0" if profile.outliers_fatal else f"violations > 0 AND rule_no != {SEASONAL_RULE}"
-    data_set = f"PARTITION BY {', '.join(by)}" if by else ""
-    stops_run = f"rule_no <=> min(if({fatal}, rule_no, NULL)) OVER ({data_set}) AS stops_run"
-    return counts.selectExpr(*by, "rule_no", "summary", "violations", stops_run)
+    data_sets = counts.groupBy(*by).agg(
+        F.expr("sort_array(collect_list(struct(rule_no, summary, violations))) AS eight_rules"),
+        F.expr(f"min(rule_no) FILTER (WHERE {fatal}) AS failed_rule"),
+    )
+    findings = data_sets.selectExpr(*by, "inline(eight_rules)", "failed_rule")
+    return findings.selectExpr(*by, "rule_no", "summary", "violations", "rule_no <=> failed_rule AS stops_run")
 
 
 def enforce(summaries: Summaries, profile: Profile = STANDARD) -> dict[int, int]:

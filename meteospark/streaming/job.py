@@ -10,10 +10,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meteospark.operators.readings import dated
+from meteospark.operators.dedup import thin_out_copies
 from meteospark.schema import INPUT_SCHEMAS
 from meteospark.sinks.mutable_table import MutableTable, Partitioning
 from meteospark.workspace import new_folder, scratch_scope
@@ -95,12 +95,13 @@ class StreamJob(ABC):
             self.store(self.spark.read.schema(batch.schema).parquet(path), batch_id)
 
 
-def each_message_once(feed: DataFrame, *time_columns: str, where: Column | str = "true") -> DataFrame:
-    """The dated messages that meet a condition, without redeliveries.
+def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
+    """The id, receipt time and these columns of each message, without redeliveries.
 
     Only ids and receipt times are kept as state. A watermark on ``received_at`` lets Spark expire them.
     """
-    return dated(feed, *time_columns).where(where).dropDuplicates(["message_id", "received_at"])
+    key = ["message_id", "received_at"]
+    return thin_out_copies(messages.select(*key, *columns), "message_id").dropDuplicates(key)
 
 
 @contextmanager

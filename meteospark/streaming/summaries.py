@@ -8,7 +8,14 @@ from meteospark.operators.aggregate import unique_mode
 from meteospark.operators.joins import lookup
 from meteospark.operators.readings import dated
 from meteospark.plans.summaries import station_days
-from meteospark.schema import INPUT_SCHEMAS, READING_SCHEMA, STATION_DAILY_SCHEMA, STATION_MONTH
+from meteospark.schema import (
+    INPUT_SCHEMAS,
+    READING_COLUMNS,
+    READING_KEY,
+    READING_SCHEMA,
+    STATION_DAILY_SCHEMA,
+    STATION_MONTH,
+)
 from meteospark.sinks.batch_log import BatchLog
 from meteospark.sinks.mutable_table import by_expression, by_utc_day
 from meteospark.streaming.job import StreamJob, each_message_once
@@ -56,7 +63,7 @@ class LivePrecipMode(StreamJob):
         self.modes = self.table("precip_modes", f"{group}, {counts}, mode_precip_type STRING", _BY_MONTH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = each_message_once(stream, "month")
+        messages = each_message_once(dated(stream, "month"), *STATION_MONTH, "precip_type")
         return messages.groupBy(*STATION_MONTH, "precip_type").agg(F.count("*").alias("tally"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +105,8 @@ class OnTimeHourly(StreamJob):
         self.hourly = self.table("hourly", f"hour_start TIMESTAMP, {counts}, stations BIGINT, avg_temperature_c DOUBLE")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return each_message_once(stream, "instant").withColumns(
+        messages = each_message_once(dated(stream, "instant"), *READING_KEY, *READING_COLUMNS)
+        return messages.withColumns(
             {
                 "hour_start": F.timestamp_millis(period_index("instant", MILLIS_PER_HOUR) * MILLIS_PER_HOUR),
                 "is_late": F.expr(f"unix_micros(received_at) - unix_micros(instant) > {self.late_after_micros}"),

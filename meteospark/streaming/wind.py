@@ -1,10 +1,11 @@
 """Wind in the live feed: sliding means and gale episodes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
 from meteospark.functions.wind import WIND_CLASSES, kmh_to_ms, wind_strength
+from meteospark.operators.readings import dated
 from meteospark.sinks.mutable_table import by_utc_day, by_utc_month
 from meteospark.streaming.job import StreamJob, each_message_once
 
@@ -24,7 +25,7 @@ class SlidingWind(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            each_message_once(stream, "instant", where="wind_speed_kmh >= 0")
+            _wind_messages(stream, F.col("wind_speed_kmh") >= 0)
             .groupBy("station_id", F.window("instant", "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("messages"),
@@ -62,7 +63,7 @@ class GaleEpisodes(StreamJob):
         is_gale = kmh_to_ms("wind_speed_kmh") > WIND_CLASSES["Strong Breeze"]
         slot = F.timestamp_millis(period_index("instant", self.max_pause) * self.max_pause)
         return (
-            each_message_once(stream, "instant", where=is_gale)
+            _wind_messages(stream, is_gale)
             .groupBy("station_id", slot.alias("slot"))
             .agg(
                 F.min("instant").alias("first"),
@@ -90,3 +91,7 @@ class GaleEpisodes(StreamJob):
             )
             .drop("episode")
         )
+
+
+def _wind_messages(stream: DataFrame, condition: Column) -> DataFrame:
+    return each_message_once(dated(stream, "instant").where(condition), "station_id", "instant", "wind_speed_kmh")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meteospark.operators import clipping, hot_keys, nearest
 from meteospark.operators.aggregate import mean_by, mode_by
 from meteospark.operators.components import connected_components
-from meteospark.operators.dedup import drop_repeats, latest_by
+from meteospark.operators.dedup import drop_repeats, latest_by, thin_out_copies
 from meteospark.operators.fill import fill_with_means
 from meteospark.operators.joins import Lookup
 from meteospark.operators.ordered import (
@@ -60,6 +60,12 @@ def test_repeats_are_found_in_columns_of_any_name(spark):
     assert_same(drop_repeats(rows, "seq"), [(None, 3), ("x", 2)])
 
 
+def test_thinning_keeps_every_id_and_few_of_a_floods_copies(spark):
+    flooded = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    kept = thin_out_copies(flooded, "id").selectExpr("count(DISTINCT id)", "count_if(id = -1)")
+    assert_same(kept, [(40_001, 6)])
+
+
 def test_a_lookup_is_sized_by_its_bytes_and_not_its_rows(spark):
     few_but_long = spark.range(70).selectExpr("id", "repeat('x', 1024 * 1024) AS text")
     assert not Lookup(few_but_long, ["id"]).is_small
