@@ -16,7 +16,7 @@ from meteospark.catalog import STREAM_JOBS, all_queries
 from meteospark.history.archive import Archive
 from meteospark.history.corrections import History
 from meteospark.plans.profiles import STANDARD, STRICT, Profile
-from meteospark.plans.refresh import NothingToLoadError, Refresh, UnreadableTimestampError, refresh
+from meteospark.plans.refresh import NothingToLoadError, Refresh, UnreadableInputError, refresh
 from meteospark.plans.station_refresh import StationRefresh
 from meteospark.plans.validation import ValidationError
 from meteospark.schema import MissingColumnError
@@ -25,15 +25,18 @@ from meteospark.sinks.sqlite import SqliteStore
 from meteospark.sinks.stores import CatalogStore, FolderStore, JdbcStore, TableStore
 from meteospark.sources.csv_files import read_exports
 from meteospark.sources.downloads import files_as_downloads
+from meteospark.workspace import materialize
 
 log = logging.getLogger("meteospark")
 
+# A refresh reads its source three times, so CSV is parsed once and stored.
 _READERS = {
     "files": files_as_downloads,
-    "csv": read_exports,
+    "csv": lambda spark, path: materialize(read_exports(spark, path)),
+    "csv-lines": lambda spark, path: materialize(read_exports(spark, path, quoted_line_breaks=False)),
     "parquet": lambda spark, path: spark.read.parquet(path),
 }
-_REFUSALS = (MissingColumnError, NothingToLoadError, UnreadableTimestampError, ValidationError)
+_REFUSALS = (MissingColumnError, NothingToLoadError, UnreadableInputError, ValidationError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -108,9 +111,16 @@ def _add_source(command: argparse.ArgumentParser) -> None:
         choices=_READERS,
         default="files",
         help="files: any mix of plain and zipped exports (default); csv: plain exports with one header, of any size;"
+        " csv-lines: the same without line breaks inside fields, so that many tasks can share a file;"
         " parquet: a table of readings or downloads",
     )
-    command.add_argument("--fail-on-unreadable-time", action="store_true", help="fail instead of quarantining")
+    command.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        help="also read timestamps like this: 'iso', or a pattern such as 'dd.MM.yyyy HH:mm'; may be repeated",
+    )
+    command.add_argument("--fail-on-unreadable", action="store_true", help="fail instead of quarantining")
 
 
 def _add_rules(command: argparse.ArgumentParser) -> None:
@@ -148,7 +158,8 @@ def _rules(options: argparse.Namespace) -> Profile:
 def _profile(options: argparse.Namespace) -> Profile:
     return replace(
         _rules(options),
-        unreadable_times_fatal=options.fail_on_unreadable_time,
+        timestamp_formats=tuple(options.time_format),
+        unreadable_input_fatal=options.fail_on_unreadable,
         compare_unknown_columns=options.format == "files",
     )
 

@@ -16,11 +16,16 @@ MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 MAX_OFFSET_HOURS = 18
 
+# In a list of formats: any date or time in the manner of ISO 8601, with or without a zone.
+ISO = "iso"
+
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _SPACED = rf" {_CLOCK}\.\d\d\d [+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
-_ISO = rf"T{_CLOCK}[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_LAYOUTS = rf"\A{_DATE}(?:{_SPACED}|{_ISO})\z"
+_WITH_T = rf"T{_CLOCK}[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_LAYOUTS = rf"\A{_DATE}(?:{_SPACED}|{_WITH_T})\z"
+# Spark's cast skips a zone by itself only if it follows the seconds.
+_ZONE_AFTER_CLOCK = r"(?<=:\d\d) ?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def is_dated(text: str) -> Column:
@@ -70,13 +75,19 @@ def possible_local_dates(timestamp: str) -> Column:
 
 
 def standard_layout(text: str, formats: Sequence[str]) -> Column:
-    """Rewrite text in one of these zoneless datetime patterns as a UTC timestamp in our layout.
+    """Rewrite text in one of these formats in our layout, with its wall clock as written and offset zero.
 
-    Text that is already dated, or that no pattern reads, is left as it is.
+    A format is ``ISO`` or a datetime pattern without a zone. Text that is already dated, or that no format
+    reads, is left as it is.
     """
+
     # Reading and writing in UTC keeps the times that the session's zone skips in spring.
-    in_utc = F.expr(f"{text} || ' Z'")
-    parsed = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in formats))
-    layout = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS xx", "timeZone": "UTC"}
-    rewritten = F.to_csv(F.struct(parsed), layout)
+    def read(layout: str) -> Column:
+        if layout == ISO:
+            wall_clock = f"try_cast(regexp_replace({text}, r'{_ZONE_AFTER_CLOCK}', '') AS TIMESTAMP_NTZ)"
+            return F.expr(f"try_cast(string({wall_clock}) || 'Z' AS TIMESTAMP)")
+        return F.try_to_timestamp(F.expr(f"{text} || ' Z'"), F.lit(f"{layout} X"))
+
+    parsed = F.coalesce(*map(read, formats))
+    rewritten = F.to_csv(F.struct(parsed), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS xx", "timeZone": "UTC"})
     return F.when(~is_dated(text) & parsed.isNotNull(), rewritten).otherwise(F.expr(text))

@@ -8,7 +8,7 @@ from meteospark.operators.readings import latest_readings, undated
 from meteospark.schema import READING_COLUMNS, READING_KEY, READING_SCHEMA, column_names
 from meteospark.sinks.mutable_table import MutableTable
 from meteospark.sinks.stores import FolderStore
-from meteospark.workspace import materialize
+from meteospark.workspace import materialize, scratch_scope
 
 _TABLE = "readings"
 _SCHEMA = (
@@ -54,6 +54,7 @@ class Archive:
             F.expr("try_divide(sum(degrees), sum(temperatures)) AS avg_temperature_c"),
         )
 
+    @scratch_scope()
     def _add(self, rows: DataFrame, origin: str) -> None:
         """Append the readings that the archive lacks; among the new rows, the highest id wins.
 

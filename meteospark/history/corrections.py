@@ -9,7 +9,7 @@ from meteospark.operators.ordered import sorted_blocks, with_running
 from meteospark.operators.readings import dated, latest_readings, undated
 from meteospark.schema import CONTENT, CONTENT_SCHEMA, INPUT_SCHEMAS, READING_KEY
 from meteospark.sinks.mutable_table import MutableTable, by_utc_month
-from meteospark.workspace import materialize
+from meteospark.workspace import materialize, scratch_scope
 
 ISSUE_ORDER = ("issued_at", "correction_id")
 
@@ -35,6 +35,7 @@ class History:
     def load(self, observations: DataFrame) -> None:
         self.readings.overwrite(latest_readings(observations, _STORED).withColumn("origin", F.lit("original")))
 
+    @scratch_scope()
     def merge(self, corrections: DataFrame) -> None:
         """Insert, replace and delete readings, rewriting only the months that are corrected.
 

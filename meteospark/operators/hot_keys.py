@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteospark.workspace import materialize_measured
+
 GROUP_ROWS = "_group_rows"
 
 MIN_ROWS = 20_000
@@ -27,10 +29,16 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {GROUP_ROWS}"))
 
 
-def heaviest_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``max_hot_keys`` of the keys in ``group_sizes``, such that all others are safe to shuffle."""
-    ranked = sizes.where(f"{GROUP_ROWS} >= {MIN_ROWS}").orderBy(F.desc(GROUP_ROWS), *keys)
-    return ranked.limit(max_hot_keys(sizes.sparkSession)).select(*keys)
+def hot_among(sizes: DataFrame, total_rows: int) -> DataFrame:
+    """The keys in ``group_sizes`` that are not safe to shuffle. The sizes add up to ``total_rows``."""
+    least = max(MIN_ROWS, total_rows / max_hot_keys(sizes.sparkSession))
+    return sizes.where(F.col(GROUP_ROWS) >= least).drop(GROUP_ROWS)
+
+
+def find_hot_keys(sizes: DataFrame) -> DataFrame | None:
+    """The hot keys in ``group_sizes`` as a stored table, or None if there are none. The sizes are read once."""
+    candidates, their_rows = materialize_measured(sizes.where(F.col(GROUP_ROWS) >= MIN_ROWS), F.sum(GROUP_ROWS))
+    return hot_among(candidates, their_rows) if their_rows else None
 
 
 @dataclass(frozen=True)
@@ -69,11 +77,8 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Split:
     if not keys:
         return Split((), None, rows)
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    limit = max_hot_keys(rows.sparkSession)
-    # The rollup adds the size of the whole table, under a null key.
-    sizes = rows.select(key.alias("key")).rollup("key").count().orderBy(F.desc("count")).take(limit + 1)
-    total = max((size for _, size in sizes), default=0)
-    hot = [value for value, size in sizes if value is not None and size >= max(MIN_ROWS, total / limit)]
+    sizes = group_sizes(rows.select(key.alias("key")).dropna(), ["key"])
+    hot = [row.key for row in hot_among(sizes, rows.count()).collect()]
     if not hot:
         return Split(tuple(keys), rows, None)
     return Split(tuple(keys), rows.where(key.isNull() | ~key.isin(hot)), rows.where(key.isin(hot)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from meteospark.operators.hot_keys import GROUP_ROWS, group_sizes, heaviest_keys
+from meteospark.operators.hot_keys import GROUP_ROWS, find_hot_keys, group_sizes
 from meteospark.workspace import materialize_measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -35,9 +35,10 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         shuffled = self.table.hint("merge")
-        sizes = self._written if GROUP_ROWS in self._written.columns else group_sizes(rows, self.keys)
-        hot_keys, found = materialize_measured(heaviest_keys(sizes, self.keys), F.count("*"))
-        if not found:
+        is_counted = GROUP_ROWS in self._written.columns
+        sizes = self._written.select(*self.keys, GROUP_ROWS) if is_counted else group_sizes(rows, self.keys)
+        hot_keys = find_hot_keys(sizes)
+        if hot_keys is None:
             return rows.join(shuffled, self.keys, how)
         hot_keys = F.broadcast(hot_keys)
         hot_entries = F.broadcast(self.table.join(hot_keys, self.keys, "left_semi"))

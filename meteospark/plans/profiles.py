@@ -15,8 +15,8 @@ class Profile:
             all rows, undated ones included.
         outliers_fatal: Refuse to publish if a day is a seasonal outlier, instead of reporting it.
         seasonal_ranges: The lowest and highest plausible daily mean temperature of each month.
-        timestamp_formats: Further datetime patterns to accept, without a zone, taken as UTC.
-        unreadable_times_fatal: Fail on an unreadable timestamp, instead of quarantining its row.
+        timestamp_formats: Further layouts to accept: 'iso', or datetime patterns without a zone.
+        unreadable_input_fatal: Fail on an unreadable timestamp or download, instead of setting it aside.
         first_offset_only: Treat rows as undated unless they have the first row's UTC offset.
         compare_unknown_columns: Let the unknown columns of downloaded files tell readings apart
             when repeats are removed, instead of ignoring them.
@@ -27,7 +27,7 @@ class Profile:
     outliers_fatal: bool
     seasonal_ranges: SeasonalRanges = field(default_factory=lambda: dict(SEASONAL_RANGES))
     timestamp_formats: tuple[str, ...] = ()
-    unreadable_times_fatal: bool = False
+    unreadable_input_fatal: bool = False
     first_offset_only: bool = False
     compare_unknown_columns: bool = False
 

@@ -16,7 +16,7 @@ from meteospark.plans.numbered_load import load_numbered
 from meteospark.plans.outcomes import by_period, published_rows, try_refresh
 from meteospark.plans.outlier_file import export_outliers, read_outliers
 from meteospark.plans.profiles import STANDARD, STRICT, Profile
-from meteospark.plans.refresh import DAILY_TABLE, MONTHLY_TABLE, Refresh
+from meteospark.plans.refresh import DAILY_TABLE, MONTHLY_TABLE, Refresh, UnreadableInputError
 from meteospark.plans.station_refresh import StationRefresh
 from meteospark.plans.validation import ValidationError
 from meteospark.schema import (
@@ -107,8 +107,10 @@ def refresh_weather_tables(spark: SparkSession, data_dir: str, run_date: date =
 
 def refresh_from_downloads(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Both published tables after a refresh from the downloaded files; no rows if it is refused."""
+    downloads = read_table(spark, data_dir, "downloads")
     target = new_folder(spark, "refresh")
-    try_refresh(read_table(spark, data_dir, "downloads"), target, run_date)
+    with suppress(UnreadableInputError):
+        try_refresh(downloads, target, run_date)
     return published_rows(spark, target)
 
 

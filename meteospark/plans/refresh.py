@@ -32,8 +32,8 @@ TABLE_SCHEMAS = {DAILY_TABLE: DAILY_SCHEMA, MONTHLY_TABLE: MONTHLY_SCHEMA}
 _PASSED = "passed"
 
 
-class UnreadableTimestampError(ValueError):
-    """The input holds timestamp text that cannot be read, and the profile forbids skipping it."""
+class UnreadableInputError(ValueError):
+    """None of the downloads can be read, or some input cannot and the profile forbids skipping it."""
 
 
 class NothingToLoadError(RuntimeError):
@@ -78,13 +78,13 @@ class Refresh:
         # Staging replaces this folder first, so a verdict never vouches for newer summaries.
         self._verdict = f"{self._staged_path(DAILY_TABLE)}/_VERDICT"
 
+    @scratch_scope()
     def stage(self, source: DataFrame) -> None:
         """Clean and summarise the source, and write both summaries as CSV."""
-        with scratch_scope():
-            readings = screen(source, f"{self.target}/quarantine", self.profile)
-            daily, monthly = summarise(readings, self.profile)
-            write_csv(daily, self._staged_path(DAILY_TABLE), ["formatted_date"])
-            write_csv(monthly, self._staged_path(MONTHLY_TABLE), ["month"])
+        readings = screen(source, f"{self.target}/quarantine", self.profile)
+        daily, monthly = summarise(readings, self.profile)
+        write_csv(daily, self._staged_path(DAILY_TABLE), ["formatted_date"])
+        write_csv(monthly, self._staged_path(MONTHLY_TABLE), ["month"])
         log.info("Staged both summaries in %s", self.target)
 
     def staged(self) -> Summaries:
@@ -120,16 +120,30 @@ class Refresh:
 
 def screen(source: DataFrame, quarantine: str, profile: Profile = STANDARD) -> DataFrame:
     """The readings of a source of readings or downloads, after setting aside what cannot be read."""
-    if "file_bytes" in source.columns:
-        unpacked = downloads.unpack(source, profile.compare_unknown_columns)
-        unpacked.rejected().write.parquet(f"{quarantine}/rejected_downloads", mode="overwrite")
-        return unpacked.current_records().drop("download_id", "file_name", "fetched_at", "member", "record_no")
-    require_columns(source, REQUIRED_COLUMNS, "The source")
+    screen_source = _screen_downloads if "file_bytes" in source.columns else _screen_readings
+    return screen_source(source, quarantine, profile)
+
+
+def _screen_readings(readings: DataFrame, quarantine: str, profile: Profile) -> DataFrame:
+    require_columns(readings, REQUIRED_COLUMNS, "The source")
     if profile.timestamp_formats:
-        source = source.withColumn("ts_text", standard_layout("ts_text", profile.timestamp_formats))
-    unreadable = source.where(is_unreadable("ts_text"))
-    if not profile.unreadable_times_fatal:
+        readings = readings.withColumn("ts_text", standard_layout("ts_text", profile.timestamp_formats))
+    unreadable = readings.where(is_unreadable("ts_text"))
+    if not profile.unreadable_input_fatal:
         unreadable.write.parquet(f"{quarantine}/unreadable_timestamps", mode="overwrite")
     elif example := unreadable.first():
-        raise UnreadableTimestampError(f"Unreadable timestamp: {example.ts_text!r}")
-    return source
+        raise UnreadableInputError(f"Unreadable timestamp: {example.ts_text!r}")
+    return readings
+
+
+def _screen_downloads(fetched: DataFrame, quarantine: str, profile: Profile) -> DataFrame:
+    unpacked = downloads.unpack(fetched, profile.compare_unknown_columns, profile.timestamp_formats)
+    path = f"{quarantine}/rejected_downloads"
+    unpacked.rejected().write.parquet(path, mode="overwrite")
+    if unpacked.rejected_count:
+        problem = f"{unpacked.rejected_count} of {unpacked.count} download(s) cannot be read; {path} says why"
+        # Empty summaries break no rule, so a run without any usable file would wipe the published tables.
+        if profile.unreadable_input_fatal or unpacked.rejected_count == unpacked.count:
+            raise UnreadableInputError(problem)
+        log.warning("%s", problem)
+    return unpacked.current_records().drop("download_id", "file_name", "fetched_at", "member", "record_no")

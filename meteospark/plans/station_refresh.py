@@ -13,6 +13,7 @@ from meteospark.plans.refresh import screen
 from meteospark.plans.summaries import summarise
 from meteospark.schema import STATION, STATION_DAILY_SCHEMA, STATION_MONTHLY_SCHEMA, require_columns
 from meteospark.sinks.mutable_table import MutableTable
+from meteospark.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ class StationRefresh:
             spark, f"{target}/station_verdicts", "station_id BIGINT, failed_rule INT, violations BIGINT"
         )
 
+    @scratch_scope()
     def run(self, source: DataFrame, run_date: date) -> None:
         """Replace the stored rows of the stations that pass validation.
 

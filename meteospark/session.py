@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from meteospark.workspace import runs_on_one_machine
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -15,9 +17,13 @@ SETTINGS = {
     # Readings compress tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. No result depends on these settings; they only help speed."""
     builder = SparkSession.builder.appName("meteospark").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_on_one_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    return spark

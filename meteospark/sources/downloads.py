@@ -1,5 +1,6 @@
 """Downloaded exports, plain or zipped, as typed readings. A download is accepted or rejected whole."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.functions.missing import parse_number, present_text
-from meteospark.functions.timestamps import is_unreadable
+from meteospark.functions.timestamps import is_unreadable, standard_layout
 from meteospark.operators.dedup import latest_by
 from meteospark.operators.joins import lookup, with_group_aggregates
 from meteospark.schema import MEASURES, READING_COLUMNS, column_names
 from meteospark.sources.unpack import BAD_RECORD, RECORD_SCHEMA, STATUSES, unpack_batches
-from meteospark.workspace import materialize
+from meteospark.workspace import materialize, materialize_measured
 
 _DOWNLOAD_SCHEMA = "download_id BIGINT, station_id BIGINT, file_name STRING, fetched_at TIMESTAMP"
 _DOWNLOAD_COLUMNS = column_names(_DOWNLOAD_SCHEMA)
@@ -26,6 +27,8 @@ class Unpacked:
 
     records: DataFrame
     verdicts: DataFrame
+    count: int
+    rejected_count: int
 
     def rejected(self) -> DataFrame:
         """The downloads that cannot be used, with their ``reason``."""
@@ -53,20 +56,21 @@ def files_as_downloads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unpack(downloads: DataFrame, keep_other_cells: bool = False) -> Unpacked:
+def unpack(downloads: DataFrame, keep_other_cells: bool = False, time_formats: Sequence[str] = ()) -> Unpacked:
     """Unpack and judge the downloads.
 
     Columns under unknown headers are ignored, unless ``keep_other_cells`` asks for them to be
-    gathered in the text column ``other_cells``.
+    gathered in the text column ``other_cells``. ``time_formats`` are further timestamp layouts to accept.
     """
-    rows = materialize(_typed_rows(downloads, keep_other_cells))
+    rows = materialize(_typed_rows(downloads, keep_other_cells, time_formats))
     records = rows.where("record_no IS NOT NULL").drop("finding")
-    return Unpacked(records if keep_other_cells else records.drop("other_cells"), _verdicts(rows))
+    verdicts, *counts = materialize_measured(_verdicts(rows), F.count("*"), F.expr("count_if(status != 'ok')"))
+    return Unpacked(records if keep_other_cells else records.drop("other_cells"), verdicts, *counts)
 
 
 def audit(downloads: DataFrame) -> DataFrame:
     """Per download: whether it is usable, which earlier one it repeats and whether it is current."""
-    verdicts = materialize(_verdicts(_typed_rows(downloads, keep_other_cells=False)))
+    verdicts = materialize(_verdicts(_typed_rows(downloads)))
     digests = downloads.where("file_bytes IS NOT NULL").selectExpr(
         "download_id",
         "station_id",
@@ -90,10 +94,13 @@ def audit(downloads: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(downloads: DataFrame, keep_other_cells: bool) -> DataFrame:
+def _typed_rows(downloads: DataFrame, keep_other_cells: bool = False, time_formats: Sequence[str] = ()) -> DataFrame:
     rows = _spread(downloads.select(*_DOWNLOAD_COLUMNS, "file_bytes")).mapInArrow(
         partial(unpack_batches, keep_other_cells=keep_other_cells), f"{_DOWNLOAD_SCHEMA}, {RECORD_SCHEMA}"
     )
+    if time_formats:
+        rows = rows.withColumn("ts_text", standard_layout("ts_text", time_formats))
+    # A bad number is one that is present as text and null once parsed.
     present = " + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)
     is_bad = F.expr(f"{present} < written_numbers") | is_unreadable("ts_text")
     return (
@@ -105,9 +112,9 @@ def _typed_rows(downloads: DataFrame, keep_other_cells: bool) -> DataFrame:
 
 
 def _spread(downloads: DataFrame) -> DataFrame:
-    """Stored bytes unpack to many times their size, so a table in few files is shared out among all cores."""
+    """Stored bytes unpack to many times their size, so a scan of few tasks is shared out among all cores."""
     cores = downloads.sparkSession.sparkContext.defaultParallelism
-    return downloads.repartition(cores, "download_id") if len(downloads.inputFiles()) < cores else downloads
+    return downloads.repartition(cores, "download_id") if downloads.rdd.getNumPartitions() < cores else downloads
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:

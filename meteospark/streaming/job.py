@@ -37,6 +37,8 @@ class StreamJob(ABC):
 
     source_table = "live_readings"
     output_mode = "append"
+    # A job that has no state and stores its batch straight away needs no copy of it.
+    reads_batch_once = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -90,9 +92,11 @@ class StreamJob(ABC):
         It is read back by the job's own session, as the stream's one plans without adaptive execution.
         """
         with scratch_scope():
-            path = f"{new_folder(self.spark, 'batch')}/rows"
-            batch.write.parquet(path)
-            self.store(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+            if not self.reads_batch_once:
+                path = f"{new_folder(self.spark, 'batch')}/rows"
+                batch.write.parquet(path)
+                batch = self.spark.read.schema(batch.schema).parquet(path)
+            self.store(batch, batch_id)
 
 
 def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:

@@ -17,6 +17,7 @@ class DownloadIngest(StreamJob):
     """Appends the records of each usable download exactly once, and sets the others aside."""
 
     source_table = "downloads"
+    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

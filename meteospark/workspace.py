@@ -47,7 +47,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the folders made inside the block when it ends, so long-running jobs leave none."""
+    """Remove the folders that ``new_folder`` made inside the block, or the decorated call, when it ends."""
     made = []
     token = _scoped_folders.set(made)
     try:
@@ -70,8 +70,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, metric: Column) -> tuple[DataFrame, object]:
-    """Like ``materialize``, also evaluating one aggregate over the rows as they are written."""
+def materialize_measured(df: DataFrame, *metrics: Column) -> tuple:
+    """Like ``materialize``, followed by the values of aggregates that are taken as the rows are written."""
     observation = Observation()
-    written = materialize(df.observe(observation, metric.alias("metric")))
-    return written, observation.get["metric"]
+    named = {f"metric_{number}": metric for number, metric in enumerate(metrics)}
+    written = materialize(df.observe(observation, *(metric.alias(name) for name, metric in named.items())))
+    return written, *(observation.get[name] for name in named)

@@ -57,6 +57,12 @@ def test_other_layouts_are_rewritten_with_their_wall_clock(spark):
     ]
 
 
+def test_any_iso_timestamp_can_be_accepted_with_its_wall_clock(spark):
+    texts = ["2023-03-12 02:30", "2023-03-12T02:30:00Z", "2023-03-12 02:30:00.0 -11:00", "2023-02-30", "now"]
+    rewritten = evaluate(spark, timestamps.standard_layout("x", [timestamps.ISO]), "STRING", texts)
+    assert rewritten == ["2023-03-12 02:30:00.000 +0000"] * 3 + texts[3:]
+
+
 def test_utc_dates_round_down_before_the_epoch(spark):
     instants = [utc("1969-12-31 23:59:59.999"), utc("2024-01-01 00:00")]
     assert evaluate(spark, timestamps.utc_date("x"), "TIMESTAMP", instants) == [date(1969, 12, 31), date(2024, 1, 1)]

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from meteospark import cli
 from meteospark.plans import validation
 from meteospark.plans.profiles import STANDARD, STRICT
-from meteospark.plans.refresh import NothingToLoadError, Refresh, UnreadableTimestampError, refresh
+from meteospark.plans.refresh import NothingToLoadError, Refresh, UnreadableInputError, refresh
 from meteospark.plans.station_refresh import StationRefresh
 from meteospark.plans.summaries import Summaries, clean
 from meteospark.plans.validation import ValidationError
 from meteospark.schema import DAILY_SCHEMA, MONTHLY_SCHEMA, MissingColumnError
 from meteospark.sources.csv_files import read_exports
-from tests.builders import data_files, frame, reading, table
+from tests.builders import csv_export, data_files, download, frame, reading, table
 from tests.compare import assert_same
 from tests.worked_example import DAILY, EXPORT, MONTHLY, assert_published
 
@@ -87,14 +87,28 @@ def test_an_absent_column_fails_before_any_write(source, target):
 def test_unreadable_timestamps_are_fatal_or_quarantined(spark, target):
     rows = frame(spark, "observations", [reading(None, ts_text=text) for text in ("1 May 2024", "soon", "N/A")])
     profile = replace(STANDARD, timestamp_formats=("d MMM yyyy",))
-    with pytest.raises(UnreadableTimestampError, match="soon"):
-        refresh(rows, str(target), RUN_DATE, replace(profile, unreadable_times_fatal=True))
+    with pytest.raises(UnreadableInputError, match="soon"):
+        refresh(rows, str(target), RUN_DATE, replace(profile, unreadable_input_fatal=True))
     assert not target.exists()
     refresh(rows, str(target), RUN_DATE, profile)
     assert_published(spark, target, [MAY_DAY], [MAY])
     assert_same(spark.read.parquet(f"{target}/quarantine/unreadable_timestamps"), rows.where("ts_text = 'soon'"))
 
 
+def test_unreadable_downloads_are_set_aside_but_never_wipe_the_tables(spark, target, caplog):
+    # A sound file in another time layout, and a made-up error page.
+    sound = download(csv_export([reading(None, ts_text="2024-05-01T12:00Z")]))
+    broken = download(b"<html>Service unavailable</html>", file_name="other.csv")
+    profile = replace(STANDARD, timestamp_formats=("iso",))
+    refresh(frame(spark, "downloads", [sound, broken]), str(target), RUN_DATE, profile)
+    assert "1 of 2 download(s)" in caplog.text
+    for files, fatal in [([broken], False), ([sound, broken], True)]:
+        with pytest.raises(UnreadableInputError, match="rejected_downloads"):
+            source = frame(spark, "downloads", files)
+            refresh(source, str(target), RUN_DATE, replace(profile, unreadable_input_fatal=fatal))
+    assert_published(spark, target, [MAY_DAY], [MAY])
+
+
 def test_the_strict_fill_counts_undated_rows_and_leaves_visibility(source):
     filled = clean(source, STRICT).where("formatted_date = DATE '2007-01-02'")
     assert_same(filled.select("temperature_c", "visibility_km"), [(18, None)])
