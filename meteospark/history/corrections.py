@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteospark.operators.joins import Lookup
 from meteospark.operators.ordered import sorted_blocks, with_running
 from meteospark.operators.readings import dated, latest_readings, undated
 from meteospark.schema import CONTENT, CONTENT_SCHEMA, INPUT_SCHEMAS, READING_KEY
 from meteospark.sinks.mutable_table import MutableTable, by_utc_month
-from meteospark.workspace import materialize, scratch_scope
+from meteospark.workspace import scratch_scope
 
 ISSUE_ORDER = ("issued_at", "correction_id")
 
 _STORED = ("local_time", *CONTENT)
+_SUPPLIED_ORIGIN = "if(stored_origin IN ('original', 'updated'), 'updated', 'inserted')"
 
 
 def latest_corrections(corrections: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,18 +45,40 @@ class History:
         together. Merging the same ones again changes nothing.
         """
         self.quarantine.insert_absent(undated(corrections), ["correction_id"])
-        latest = materialize(latest_corrections(corrections, _STORED))
-        self.readings.update(self.readings.partitions_of(latest), lambda stored: _corrected(stored, latest))
+        latest = Lookup(latest_corrections(corrections, _STORED), READING_KEY)
+        correct = _correct_by_broadcast if latest.is_small else _correct_by_shuffle
+        months = self.readings.partitions_of(latest.table)
+        self.readings.update(months, lambda stored: correct(stored, latest), is_clustered=True)
 
 
-def _corrected(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    replaced = stored.select(*READING_KEY, "origin").join(latest, list(READING_KEY), "left_semi")
+def _correct_by_broadcast(stored: DataFrame, latest: Lookup) -> DataFrame:
+    """The stored readings after few corrections. Untouched ones pass straight from their old files to new ones."""
+    replaced = latest.join(stored.selectExpr(*READING_KEY, "origin AS stored_origin"), "left_semi")
     supplied = (
-        latest.where("NOT withdrawn")
-        .join(replaced, list(READING_KEY), "left")
-        .withColumn("origin", F.expr("if(origin IN ('original', 'updated'), 'updated', 'inserted')"))
+        latest.table.where("NOT withdrawn")
+        .join(replaced.hint("shuffle_hash"), list(READING_KEY), "left")
+        .withColumn("origin", F.expr(_SUPPLIED_ORIGIN))
+        .select(*stored.columns)
+    )
+    return latest.join(stored, "left_anti").unionByName(supplied.repartitionByRange("instant"))
+
+
+def _correct_by_shuffle(stored: DataFrame, latest: Lookup) -> DataFrame:
+    """The stored readings after any number of corrections. A key has at most one row on each side.
+
+    One shuffle into ranges of time brings those two together, splits a crowded month evenly, and leaves each
+    task with few months to write. Only corrections have ``withdrawn``, and only stored rows an ``origin``.
+    """
+    key = ("instant", "station_id")
+    reading = Window.partitionBy(*key)
+    return (
+        stored.unionByName(latest.table, allowMissingColumns=True)
+        .repartitionByRange(*key)
+        .withColumn("corrections", F.count("withdrawn").over(reading))
+        .withColumn("stored_origin", F.max("origin").over(reading))
+        .where("corrections = 0 OR NOT withdrawn")
+        .withColumn("origin", F.expr(f"coalesce(origin, {_SUPPLIED_ORIGIN})"))
     )
-    return stored.join(latest, list(READING_KEY), "left_anti").unionByName(supplied.drop("withdrawn"))
 
 
 def reading_versions(observations: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import possible_local_dates
 from meteospark.history.corrections import latest_corrections
-from meteospark.operators.joins import Lookup, lookup
+from meteospark.operators.joins import Lookup
 from meteospark.operators.readings import dated
 from meteospark.plans.summaries import station_days, with_month
 from meteospark.schema import MEASURES, READING_COLUMNS, READING_KEY, STATION_DAILY_SCHEMA, STATION_DAY, STATION_MONTH
@@ -33,7 +33,8 @@ def apply_corrections(table: MutableTable, observations: DataFrame, corrections:
     touched = Lookup(with_month(dates).select(*STATION_MONTH).distinct(), STATION_MONTH)
 
     in_scope = touched.join(dated(observations, "month", "instant"), "left_semi")
-    uncorrected = lookup(in_scope, latest.select(*READING_KEY), READING_KEY, "left_anti")
+    # This join feeds a write directly, so adaptive execution splits the partition of a much repeated reading.
+    uncorrected = in_scope.join(latest.select(*READING_KEY), list(READING_KEY), "left_anti")
     columns = ["station_id", *READING_COLUMNS]
     corrected = materialize(uncorrected.select(*columns).union(latest.where("NOT withdrawn").select(*columns)))
 

@@ -112,16 +112,22 @@ class MutableTable:
 
         self.update(self.partitions_of(scope), exchange)
 
-    def update(self, partitions: Sequence[int] | None, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the content of these partitions with what ``change`` makes of it."""
+    def update(
+        self, partitions: Sequence[int] | None, change: Callable[[DataFrame], DataFrame], is_clustered: bool = False
+    ) -> None:
+        """Replace the content of these partitions with what ``change`` makes of it.
+
+        ``is_clustered`` says that each task of the result holds few partitions, which saves a shuffle.
+        """
         if partitions is not None and not partitions:
             return
         self._finish_change()
-        rows = change(self.read(partitions))
+        changed = change(self.read(partitions))
+        rows = self._as_stored(changed) if is_clustered else self._clustered(changed)
         if not self.exists():
-            self.overwrite(rows)
+            self._write(rows, self.path, "static")
             return
-        self._write(self._clustered(rows), self._pending, "static")
+        self._write(rows, self._pending, "static")
         files.write_text(self.spark, self._change_marker, json.dumps({"partitions": partitions}))
         self._finish_change()
 
@@ -164,9 +170,12 @@ class MutableTable:
         absent = {name: value for name, value in self._folder_columns.items() if name not in rows.columns}
         return rows.withColumns(absent) if absent else rows
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self._with_folder(rows.selectExpr(*self.columns))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one among tasks."""
-        rows = self._with_folder(rows.selectExpr(*self.columns))
+        rows = self._as_stored(rows)
         return rows.hint("rebalance", *self._folder_columns) if self._folder_columns else rows
 
     def _scan(self, path: str) -> DataFrame:
