@@ -4,7 +4,6 @@ k-means needs dozens of passes. They run on a fine grid whose cells are weighted
 that hardly grows with the input. The days themselves are read only a few times, to settle the result.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.limits import is_plausible
 from meteospark.models.regression import feature_vector
 from meteospark.schema import STATION_DAY
-from meteospark.workspace import materialize, materialize_measured
+from meteospark.workspace import materialize_measured
 
 CELLS_PER_DEVIATION = 8
 
@@ -24,12 +23,14 @@ SETTLED_SHARE = 0.02
 _MEANS = ("avg_temperature_c", "avg_humidity", "avg_wind_speed_kmh")
 _AXES = ("warmth", "dampness", "windiness")
 
+Centres = list[list[float]]
+
 
 class _Clustering(NamedTuple):
     """An SQL expression that labels the days, and what its clusters are like."""
 
     label: str
-    centres: list[list[float]]
+    centres: Centres
     squared_error: float
     relabelled_share: float
 
@@ -46,10 +47,10 @@ def weather_regimes(days: DataFrame, regimes: int = 6, seed: int = 0) -> DataFra
     if not day_count:
         return days.withColumn("regime", F.lit(0))
     points, band = _scaled_and_banded(days, regimes)
-    best = _settled(points, _grid_centres(points, regimes, seed))
-    bands = _measured(points, band, band)
-    if len(bands.centres) >= len(best.centres) and bands.squared_error < best.squared_error:
-        best = _settled(points, bands.centres, tolerated_share=0)
+    best = _settled(points, _completed(points, _grid_centres(points, regimes, seed), regimes))
+    bands = _measured(points, band)
+    if bands.squared_error < best.squared_error:
+        best = _settled(points, _completed(points, bands.centres, regimes), tolerated_share=0)
     return points.selectExpr(*days.columns, f"{best.label} AS regime")
 
 
@@ -69,23 +70,33 @@ def _scaled_and_banded(days: DataFrame, bands: int) -> tuple[DataFrame, str]:
     return days.selectExpr("*", *axes), " + ".join(f"int(avg_temperature_c > {edge}D)" for edge in edges)
 
 
-def _grid_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """The centres that k-means finds among the grid cells, or among the distinct points if cells are too few."""
-    weight = F.count("*").alias("weight")
+def _grid_centres(points: DataFrame, count: int, seed: int) -> Centres:
+    """The centres that k-means finds among the weighted grid cells."""
     grid = points.groupBy(*(F.expr(f"floor({axis} * {CELLS_PER_DEVIATION}) AS cell_{axis}") for axis in _AXES))
-    cells, cell_count = materialize_measured(grid.agg(weight, *(F.avg(a).alias(a) for a in _AXES)), F.count("*"))
-    if cell_count < count:
-        cells = materialize(points.groupBy(*_AXES).agg(weight))
+    means = (F.avg(axis).alias(axis) for axis in _AXES)
+    cells, cell_count = materialize_measured(grid.agg(F.count("*").alias("weight"), *means), F.count("*"))
+    # Spark's k-means fails unless it starts with all its centres. Each of its first steps finds at least one.
+    if cell_count <= count:
+        return sorted(list(cell) for cell in cells.select(*_AXES).collect())
     learner = KMeans(k=count, seed=seed, initSteps=count - 1, maxIter=100, tol=0.01, weightCol="weight")
     model = learner.fit(cells.select(feature_vector(_AXES), "weight"))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _settled(
-    points: DataFrame, centres: Sequence[Sequence[float]], tolerated_share: float = SETTLED_SHARE
-) -> _Clustering:
-    """Give each day to its nearest centre and move the centres to the means, until few days would change."""
-    current = _measured(points, _nearest(centres), _nearest(centres))
+def _completed(points: DataFrame, centres: Centres, count: int) -> _Clustering:
+    """Cluster around these centres. While there are too few clusters, the farthest day starts another."""
+    current = _measured(points, _nearest(centres))
+    while len(current.centres) < count:
+        farthest = f"max_by(array({', '.join(_AXES)}), array_min({_distances(current.centres)}))"
+        following = _measured(points, _nearest(sorted([*current.centres, *points.selectExpr(farthest).first()])))
+        if following.squared_error >= current.squared_error:
+            break
+        current = following
+    return current
+
+
+def _settled(points: DataFrame, current: _Clustering, tolerated_share: float = SETTLED_SHARE) -> _Clustering:
+    """Give each day to the nearest of the clusters' means, again and again, until few days would change."""
     while True:
         following = _measured(points, _nearest(current.centres), current.label)
         improves = following.squared_error < current.squared_error and len(following.centres) == len(current.centres)
@@ -94,13 +105,16 @@ def _settled(
         current = following
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> str:
+def _distances(centres: Centres) -> str:
     squares = (" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
-    distances = f"array({', '.join(squares)})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    return f"array({', '.join(squares)})"
+
+
+def _nearest(centres: Centres) -> str:
+    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"
 
 
-def _measured(points: DataFrame, label: str, former_label: str) -> _Clustering:
+def _measured(points: DataFrame, label: str, former_label: str = "NULL") -> _Clustering:
     clusters = sorted(
         points.selectExpr(*_AXES, f"{label} AS label", f"{former_label} AS former_label")
         .groupBy("label")

@@ -170,6 +170,12 @@ def test_regimes_of_degenerate_days(spark, points):
     assert_good_regimes(weather_regimes(days).toPandas())
 
 
+@pytest.mark.parametrize("distinct", [1, 3])
+def test_with_fewer_than_six_kinds_of_day_each_is_a_regime(spark, distinct):
+    days = table(spark, REGIME_SCHEMA, [(n, FIRST_DAY, 0.1 + n % distinct, 0.3, 0.7) for n in range(30)])
+    assert_same(weather_regimes(days).select("station_id", "regime"), [(n, n % distinct) for n in range(30)])
+
+
 def test_an_odd_combination_is_flagged_in_any_unit_unless_the_station_is_degenerate(spark):
     rng = np.random.default_rng(8)
     values = rng.normal(size=(300, 6))
