@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteospark.operators.dedup import thin_out_copies
 from meteospark.schema import INPUT_SCHEMAS
 from meteospark.sinks.mutable_table import MutableTable, Partitioning
-from meteospark.workspace import new_folder, scratch_scope
+from meteospark.workspace import new_folder, runs_on_one_machine, scratch_scope
 
 # Unless a job is told when it may forget them, it keeps the ids of all messages seen. RocksDB holds that
 # state on disk instead of the heap, and with a changelog each batch uploads only what it added.
@@ -65,7 +65,7 @@ class StreamJob(ABC):
         """Run on any stream that has the source table's columns, with the arguments of ``trigger``."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _starting, _default_settings(self.spark, _STATE_SETTINGS):
+        with _starting, _applied(self.spark, _stream_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def read_inbox(self, inbox: str, forget_after: str | None = None) -> DataFrame:
@@ -108,14 +108,29 @@ def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
     return thin_out_copies(messages.select(*key, *columns), "message_id").dropDuplicates(key)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open and, on one machine, no more partitions than cores.
+
+    Every partition has a state store that each batch must open and commit, however few rows it holds.
+    """
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    cores = spark.sparkContext.defaultParallelism
+    if runs_on_one_machine(spark) and int(spark.conf.get("spark.sql.shuffle.partitions")) > cores:
+        settings["spark.sql.shuffle.partitions"] = str(cores)
+    return settings
+
+
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings inside the block only. A query keeps those it was started with."""
+    former = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in former.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

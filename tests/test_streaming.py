@@ -125,3 +125,17 @@ def test_forgetting_old_ids_neither_doubles_a_redelivery_nor_loses_an_old_readin
     assert_same(job.result().select("episode_start", "messages"), [(utc("2024-01-01"), 2), (utc("2024-01-20"), 1)])
     remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
     assert remembered["dedupe"] == 2
+
+
+def test_on_one_machine_state_is_split_by_core_and_the_session_keeps_its_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    message = reading("2024-01-01", received_at=utc("2024-01-01"))
+    pq.write_table(input_rows("live_readings", [message]), inbox / "0.parquet")
+    job = LatestConditions(session, str(tmp_path))
+    query = job.start(job.read_inbox(str(inbox)), availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
