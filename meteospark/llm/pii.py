@@ -100,13 +100,18 @@ def propose_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return rows.select("id", F.sort_array(F.transform(spans, _with_evidence)).alias("candidates"))
 
 
-def fit_span_model(candidates: DataFrame, personal_share: float = 0.3) -> SpanModel:
-    """Fit on all spans of ``propose_spans``. ``personal_share`` is the chance of a span on which nobody votes."""
+def fit_span_model(candidates: DataFrame, unsupported_chance: float = 0.1) -> SpanModel:
+    """Fit on all spans of ``propose_spans``.
+
+    Each labeler votes only one way, so votes say nothing of the class balance and start from even odds. A span
+    that no labeler votes for has at most the ``unsupported_chance``.
+    """
     patterns = sorted(candidates.select(F.inline("candidates")).groupBy("evidence").count().collect())
     evidence, counts = np.array(patterns, np.int64).reshape(-1, 2).T
     flags = (evidence[:, None] >> np.arange(len(FLAGS))) & 1
     votes = flags[:, : len(LABELERS)] * [vote for vote, _ in LABELERS.values()]
-    accuracies, soft_labels = estimate_accuracies(votes, counts, personal_share)
+    accuracies, soft_labels = estimate_accuracies(votes, counts, positive_share=0.5)
+    soft_labels = np.where((votes > 0).any(axis=1), soft_labels, soft_labels.clip(max=unsupported_chance))
     weights = fit_logistic(flags, soft_labels, counts)
     return SpanModel(dict(zip(LABELERS, accuracies.tolist())), dict(zip(FLAGS, weights.tolist())))
 
