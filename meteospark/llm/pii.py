@@ -132,11 +132,12 @@ def _locate(found: Column) -> Column:
 
     def spans(ends: Column) -> Column:
         def span(value: Column, at: Column) -> Column:
+            before = F.concat_ws("", F.get(values, at - 1), gaps[at])
             return F.struct(
                 found.kind.alias("kind"),
                 value.alias("value"),
                 ends[at + 1].alias("end"),
-                F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
+                F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
                 F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
             )
 
