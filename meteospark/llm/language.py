@@ -76,7 +76,7 @@ def fit_language_model(
     Rows with a null id or label, and texts without a letter, teach nothing. If no others are left, the model
     calls every text undetermined.
     """
-    chosen = labelled_sample(docs, docs, sample, id_column, text_column, label_column)
+    chosen = labelled_sample(docs, None, sample, id_column, text_column, label_column)
     chosen = chosen.withColumn("label", F.col("label").cast("string")).where(F.col("text").rlike(r"\p{L}"))
     chosen, languages = materialize_measured(chosen, F.sort_array(F.collect_set("label")))
     if not languages:

@@ -20,28 +20,34 @@ class SampleSize:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, size: SampleSize, id_column: str, text_column: str, label_column: str
+    docs: DataFrame, labels: DataFrame | None, size: SampleSize, id_column: str, text_column: str, label_column: str
 ) -> DataFrame:
     """Whole texts with their labels, as ``draw`` (0, 1, ...), ``label`` and ``text``.
 
-    Every label gets about the same share of the first n draws, as far as its documents last. The draw depends
-    on the rows alone, not on their order or partitions. Null ids and null labels take no part, and a repeated
-    row counts once. Only the chosen texts are shuffled.
+    The labels are joined by id, or without such a table are a column of the documents. Every label gets about the
+    same share of the first n draws, as far as its documents last. The draw depends on the rows alone, not on their
+    order or partitions. Null ids and null labels take no part, and a repeated row counts once. Only the chosen
+    texts are shuffled.
     """
-    texts = docs.select(F.col(quoted(id_column)).alias("id"), text_or_empty(text_column).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("id", "text"))
-    labels = labels.select(F.col(quoted(id_column)).alias("id"), F.col(quoted(label_column)).alias("label")).dropna()
+    doc_id, label = F.col(quoted(id_column)).alias("id"), F.col(quoted(label_column)).alias("label")
+    text = text_or_empty(text_column)
+    doc_key, text_size = F.xxhash64(doc_id, text).alias("key"), F.octet_length(text).alias("size")
+    if labels is None:
+        labels = candidates = docs.select(doc_id, label, doc_key, text_size).dropna(subset=["id", "label"])
+    else:
+        labels = labels.select(doc_id, label).dropna()
+        candidates = docs.select(doc_id, doc_key, text_size).join(labels.distinct(), "id")
     counts = labels.groupBy("label").count().collect()
     frequency = F.create_map(*map(F.lit, chain(*counts)))[F.col("label")] if counts else F.lit(1)
     turn = F.shiftrightunsigned("key", 1).cast("double") * frequency
-    candidates = texts.select("id", "key", F.octet_length("text").alias("size")).join(labels, "id").distinct()
-    first = candidates.select("key", "label", "size").orderBy(turn, "key", "label").limit(size.rows)
+    first = candidates.select("key", "label", "size").distinct().orderBy(turn, "key", "label").limit(size.rows)
 
     chosen, room = [], size.text_bytes
-    for key, label, text_bytes in first.collect():
+    for key, value, text_bytes in first.collect():
         if text_bytes <= room:
-            chosen.append((key, len(chosen), label))
+            chosen.append((key, len(chosen), value))
             room -= text_bytes
     schema = f"key BIGINT, draw INT, label {labels.schema['label'].dataType.simpleString()}"
     draws = local_table(docs.sparkSession, chosen, schema)
+    texts = docs.select(doc_key, text.alias("text"))
     return texts.join(F.broadcast(draws), "key").select("draw", "label", "text").distinct()

@@ -45,7 +45,7 @@ def test_a_sample_is_bounded_balanced_and_independent_of_row_order(spark):
 
     def draw(ordered):
         docs = documents(spark, ordered, ", lang STRING")
-        return tuples(labelled_sample(docs, docs, SampleSize(80, 600), "doc_id", "text", "lang"), "*")
+        return tuples(labelled_sample(docs, None, SampleSize(80, 600), "doc_id", "text", "lang"), "*")
 
     sample = draw(rows)
     assert sample == draw(rows[::-1])
