@@ -9,8 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from meteospark.llm.texts import slices
+
 CACHE_BYTES = 32 << 20
 
+# The tokenizer keeps texts and offsets for all the tokens of one call, so a call gets only so many bytes.
+_ENCODED_AT_ONCE = 1 << 14
+
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _CLOSING_MARKS = ".,;:!?"
@@ -68,7 +73,9 @@ class CachingTokenizer:
         if is_new.any():
             new = words.filter(is_new)
             places[is_new] = len(self._words) + np.arange(len(new))
-            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._run(new)])
+            parts = slices(pc.binary_length(new).to_numpy(), _ENCODED_AT_ONCE, len(new))
+            self._ids = pa.concat_arrays([self._ids, *(self._run(new[part]) for part in parts)])
+            self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
     def _run(self, words: pa.Array) -> pa.LargeListArray:
