@@ -59,10 +59,10 @@ def assign_shards(rows: DataFrame, ring: Ring, id_column: str = "doc_id", key_co
     give the same ones each time.
     """
     positions, owners = zip(*ring.nodes())
-    position = F.xxhash64(quoted(key_column or id_column))
+    position, row_id = F.xxhash64(quoted(key_column or id_column)), F.col(quoted(id_column))
     placed = rows.select(
         F.struct(*map(quoted, rows.drop("shard", "slot").columns)).alias("row"),
-        F.struct(position, F.xxhash64(quoted(id_column)).alias("id_hash"), quoted(id_column)).alias("order"),
+        F.struct(position, F.xxhash64(row_id).alias("id_hash"), row_id.alias("id")).alias("order"),
         (count_not_above(position, positions, "bigint") % len(positions)).alias("arc"),
     )
     placed = placed.withColumn("block", _block(placed, owners))
