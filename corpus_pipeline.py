@@ -7,12 +7,15 @@ give no rows out. ``sf_dir`` is the folder with the tables ``documents``, ``labe
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteospark import files
 from meteospark.llm import queries
 from meteospark.llm.decontamination import drop_contaminated
 from meteospark.llm.exact_dedup import drop_exact_duplicates
 from meteospark.llm.quality import drop_low_quality
 from meteospark.llm.simhash import drop_near_duplicates
-from meteospark.workspace import materialize
+from meteospark.workspace import new_folder, scratch_scope
+
+_FINISHED = "_FINISHED"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +52,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written as Parquet and read from there by the next.
+
+    The results lie in a fresh shared folder until the application ends. In a ``target`` they stay, one subfolder
+    per stage, and a run into the same target resumes after the stages that were finished.
+    """
+    folder = target or new_folder(spark, "corpus")
     docs = queries.read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    is_resuming = True
+    for name, stage in STAGES:
+        path = f"{folder}/{name}"
+        is_resuming = is_resuming and files.exists(spark, f"{path}/{_FINISHED}")
+        if not is_resuming:
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(path, mode="overwrite")
+            files.write_text(spark, f"{path}/{_FINISHED}")
+        docs = spark.read.parquet(path)
     return docs
