@@ -156,3 +156,19 @@ def test_the_stages_pass_odd_rows_and_columns_on(spark, sample_dir):
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, sample_dir))
     assert tuples(docs, "doc_id") == [(-1,)] + [(None,)] * 4
+
+
+def test_a_stopped_pipeline_resumes_after_its_finished_stages(spark, sample_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError("made-up stop")
+        return docs.limit(calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, sample_dir, str(tmp_path)).count() == calls[0] // 4
+    assert calls[1:] == [calls[0] // 2] * 2
