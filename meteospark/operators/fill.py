@@ -9,22 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.operators.exact_means import exact_means
 from meteospark.operators.hot_keys import Split, split_hot_keys
 from meteospark.operators.joins import with_overall_aggregates
 
 
-def fill_means(columns: Sequence[str], window: str = "") -> list[Column]:
-    """``mean_<column>``, the values that are filled in, as aggregates or over an SQL ``window`` clause.
-
-    The mean of equal values is that very value, free of rounding, so that a frozen logger's filled
-    rows still equal its other rows however Spark happens to add them up.
-    """
-
-    def mean(name: str) -> Column:
-        least, most, average = (f"{kind}({name}) {window}" for kind in ("min", "max", "avg"))
-        return F.expr(f"if({least} = {most}, {least}, nanvl({average}, NULL)) AS mean_{name}")
-
-    return [mean(name) for name in columns]
+def filled_columns(columns: Sequence[str]) -> dict[str, Column]:
+    """Each column with its nulls replaced from ``mean_<column>``."""
+    return {name: F.expr(f"coalesce({name}, mean_{name})") for name in columns}
 
 
 def with_fill_means(groups: Split, columns: Sequence[str], by_month: bool = False) -> Split:
@@ -36,12 +28,12 @@ def with_fill_means(groups: Split, columns: Sequence[str], by_month: bool = Fals
     group = [*groups.keys, "month"] if by_month else list(groups.keys)
 
     def from_window(rows: DataFrame) -> DataFrame:
-        return rows.select("*", *fill_means(columns, f"OVER (PARTITION BY {', '.join(group)})"))
+        return rows.select("*", *exact_means(columns, f"OVER (PARTITION BY {', '.join(group)})"))
 
     def from_broadcast(rows: DataFrame) -> DataFrame:
         if not group:
-            return with_overall_aggregates(rows, fill_means(columns))
-        return rows.join(F.broadcast(rows.groupBy(*group).agg(*fill_means(columns))), group, "left")
+            return with_overall_aggregates(rows, exact_means(columns))
+        return rows.join(F.broadcast(rows.groupBy(*group).agg(*exact_means(columns))), group, "left")
 
     return groups.partitioned().map(from_window, from_broadcast)
 
@@ -49,7 +41,7 @@ def with_fill_means(groups: Split, columns: Sequence[str], by_month: bool = Fals
 def fill_groups(groups: Split, columns: Sequence[str], by_month: bool = False) -> Split:
     """Replace nulls by the mean of the row's key, or of its key and ``month`` of year."""
     count = " + ".join(f"int({name} IS NULL AND mean_{name} IS NOT NULL)" for name in columns)
-    filled = {name: F.expr(f"coalesce({name}, mean_{name})") for name in columns} | {"filled_values": F.expr(count)}
+    filled = filled_columns(columns) | {"filled_values": F.expr(count)}
     means = [f"mean_{name}" for name in columns]
     return with_fill_means(groups, columns, by_month).map(lambda rows: rows.withColumns(filled).drop(*means))
 

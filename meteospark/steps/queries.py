@@ -13,7 +13,8 @@ from meteospark.functions import timestamps, wind
 from meteospark.functions.limits import PLAUSIBLE_RANGES, is_plausible, seasonal_limits
 from meteospark.functions.missing import is_missing_text
 from meteospark.operators.aggregate import mean_by, mode_by
-from meteospark.operators.fill import fill_means, with_fill_means
+from meteospark.operators.exact_means import exact_means
+from meteospark.operators.fill import with_fill_means
 from meteospark.operators.hot_keys import split_hot_keys
 from meteospark.operators.readings import dated, missing_as_null, undate_other_offsets
 from meteospark.plans import summaries, validation
@@ -80,12 +81,12 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the standard profile fills in, per month of year."""
-    return dated(_observations(spark, data_dir), "month").groupBy("month").agg(*fill_means(STANDARD.filled))
+    return dated(_observations(spark, data_dir), "month").groupBy("month").agg(*exact_means(STANDARD.filled))
 
 
 def global_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the strict profile fills in."""
-    return missing_as_null(_observations(spark, data_dir)).agg(*fill_means(STRICT.filled))
+    return missing_as_null(_observations(spark, data_dir)).agg(*exact_means(STRICT.filled))
 
 
 def lookup_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,8 +253,9 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly table, asked for in SQL after a refresh into the catalog; no rows if that is refused."""
-    store = scratch_catalog(spark)
-    if try_refresh(_observations(spark, data_dir), new_folder(spark, "refresh"), RUN_DATE, store=store):
+    store, target = scratch_catalog(spark), new_folder(spark, "refresh")
+    try_refresh(_observations(spark, data_dir), target, RUN_DATE, store=store)
+    if not Refresh(spark, target).is_validated():
         return empty_table(spark, MONTHLY_SCHEMA)
     return spark.sql(f"SELECT * FROM {store.qualified(MONTHLY_TABLE)}")
 

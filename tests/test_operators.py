@@ -2,7 +2,8 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import groupby
+from fractions import Fraction
+from itertools import groupby, permutations
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from meteospark.operators import clipping, hot_keys, nearest
 from meteospark.operators.aggregate import mean_by, mode_by
 from meteospark.operators.components import connected_components
-from meteospark.operators.dedup import drop_repeats, latest_by, thin_out_copies
+from meteospark.operators.dedup import drop_repeats, latest_by
+from meteospark.operators.exact_means import exact_means
 from meteospark.operators.fill import fill_with_means
 from meteospark.operators.joins import Lookup
 from meteospark.operators.ordered import (
@@ -24,8 +26,9 @@ from meteospark.operators.ordered import (
     with_running,
 )
 from meteospark.operators.quantiles import exact_quantiles
+from meteospark.plans.summaries import station_days
 from tests import brute_force
-from tests.builders import table, utc
+from tests.builders import frame, reading, table, utc
 from tests.compare import assert_same
 
 
@@ -60,10 +63,36 @@ def test_repeats_are_found_in_columns_of_any_name(spark):
     assert_same(drop_repeats(rows, "seq"), [(None, 3), ("x", 2)])
 
 
-def test_thinning_keeps_every_id_and_few_of_a_floods_copies(spark):
-    flooded = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id")
-    kept = thin_out_copies(flooded, "id").selectExpr("count(DISTINCT id)", "count_if(id = -1)")
-    assert_same(kept, [(40_001, 6)])
+@pytest.mark.parametrize("is_hot", [False, True])
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_whether_a_filled_row_repeats_another_does_not_depend_on_row_order(spark, monkeypatch, is_hot, partitions):
+    # The mean humidity is 0.11, but only in some orders if it is added up in floating point.
+    rows = [("02", 0.01, 10.0), ("01", 0.11, 10.0), ("01", 0.21, 20.0), ("01", None, 10.0)]
+    readings = [
+        reading(f"2024-05-{day}", station_id=station, humidity=humidity, temperature_c=temperature)
+        for station, order in enumerate(permutations(rows))
+        for day, humidity, temperature in order
+    ]
+    monkeypatch.setattr(hot_keys, "MIN_ROWS", 1 if is_hot else 100)
+    monkeypatch.setattr(hot_keys, "max_hot_keys", lambda spark: 24)
+    days = station_days(frame(spark, "observations", readings).repartition(partitions))
+    assert_same(days.where("day(formatted_date) = 1").select("avg_temperature_c"), [(15,)] * 24)
+
+
+def test_a_mean_is_that_of_the_decimals_as_written_and_survives_extreme_values(spark):
+    pick = random.Random(6)
+    written = [f"{pick.uniform(-50, 1100):.2f}" for _ in range(999)]
+    cases = [
+        (map(float, written), float(sum(map(Fraction, written)) / 999)),
+        ([0.1 + 0.2] * 3, 0.1 + 0.2),
+        ([1e300, 3e300], 2e300),
+        ([1.0, math.inf], math.inf),
+        ([math.inf, -math.inf], None),
+        ([None], None),
+    ]
+    rows = table(spark, "k INT, v DOUBLE", [(key, value) for key, (values, _) in enumerate(cases) for value in values])
+    means = rows.groupBy("k").agg(*exact_means(["v"])).orderBy("k").collect()
+    assert [row.mean_v for row in means] == [mean for _, mean in cases]
 
 
 def test_a_lookup_is_sized_by_its_bytes_and_not_its_rows(spark):
