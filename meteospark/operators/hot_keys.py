@@ -69,16 +69,22 @@ class Split:
         return reduce(DataFrame.unionByName, (part for part in (self.ordinary, self.hot) if part is not None))
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Split:
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Split:
     """Divide the rows by the weight of their key. Without keys, the whole table is one hot group.
 
-    Weighing reads only the key columns. The parts are plain filters, which reach the Parquet scan.
+    Weighing reads the key columns once, or not at all if their ``group_sizes`` are given. The parts are plain
+    filters, which reach the Parquet scan.
     """
     if not keys:
         return Split((), None, rows)
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    sizes = group_sizes(rows.select(key.alias("key")).dropna(), ["key"])
-    hot = [row.key for row in hot_among(sizes, rows.count()).collect()]
+    weighed = rows.withColumn(GROUP_ROWS, F.lit(1)) if sizes is None else sizes
+    # The rollup adds the total, under a null key.
+    sums = weighed.select(key.alias("key"), GROUP_ROWS).dropna().rollup("key").agg(F.sum(GROUP_ROWS).alias("rows"))
+    most_keys = max_hot_keys(rows.sparkSession)
+    heaviest = dict(sums.where(F.col("rows") >= MIN_ROWS).orderBy(F.desc("rows")).take(most_keys + 1))
+    total = heaviest.pop(None, 0)
+    hot = [value for value, count in heaviest.items() if count * most_keys >= total]
     if not hot:
         return Split(tuple(keys), rows, None)
     return Split(tuple(keys), rows.where(key.isNull() | ~key.isin(hot)), rows.where(key.isin(hot)))

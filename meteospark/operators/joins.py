@@ -21,12 +21,14 @@ class Lookup:
     """A table with at most one row per key, measured once and ready for any number of joins.
 
     A table of group aggregates can bring the groups' sizes along as ``GROUP_ROWS``, which spares counting them.
+    Further aggregates of the table can be taken as it is measured; their values are then in ``metrics``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], *metrics: Column):
         self.keys = list(keys)
         row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema)])
-        self._written, size = materialize_measured(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+        total_bytes = F.expr(f"coalesce(sum({row_bytes}), 0)")
+        self._written, size, *self.metrics = materialize_measured(table, total_bytes, *metrics)
         self.table = self._written.drop(GROUP_ROWS)
         self.is_small = size <= BROADCAST_BYTES
 
@@ -74,6 +76,8 @@ def _field_bytes(field: StructField) -> str:
         return f"16 + coalesce(octet_length({field.name}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"24 + 8L * coalesce(array_size({field.name}), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
+        return f"24 + coalesce(24L * array_size({field.name}) + octet_length(array_join({field.name}, '')), 0)"
     if isinstance(kind, AtomicType):
         return "8"
     raise TypeError(f"Cannot measure column {field.name} of type {kind.simpleString()}")

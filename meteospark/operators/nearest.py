@@ -17,7 +17,10 @@ POINTS_PER_SLICE = 2_000
 _SPOT = ("latitude", "longitude")
 _AXES = ("x", "y", "z")
 _CELL = ("level", "cell_x", "cell_y", "cell_z")
-_FINEST_LEVEL = 32
+_FINEST_LEVEL = 31
+_LEVELS_PER_PASS = 8
+# A cell is worth refining while it has so many times the points that a search needs.
+_CROWDED = 8
 _MARGIN_KM = 1e-8
 
 
@@ -54,15 +57,29 @@ def _first_per_spot(df: DataFrame, order: list[str], limit: int) -> DataFrame:
     return df.withColumn("place", place).where(f"place <= {limit}")
 
 
-def _candidate_pairs(points: DataFrame, wanted: int, max_km: float) -> DataFrame:
-    """Each spot beside the points within its reach, among which are its ``wanted`` nearest."""
-    side = f"({max_km}D / pow(2, level))"
-    gridded = points.selectExpr("*", f"explode(sequence(0, {_FINEST_LEVEL})) AS level").selectExpr(
+def _refine(points: DataFrame, wanted: int, side: str, first_level: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The cells of the grids from this level on, and each point with its cell's figures at each of its levels.
+
+    A pass counts several levels at once. Only the points of cells that are then still crowded go on to the next.
+    """
+    last_level = first_level + _LEVELS_PER_PASS - 1
+    gridded = points.selectExpr("*", f"explode(sequence({first_level}, {last_level})) AS level").selectExpr(
         "*", *(f"floor({axis} / {side}) AS cell_{axis}" for axis in _AXES)
     )
     extent = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
-    cells = Lookup(gridded.groupBy(*_CELL).agg(F.expr("count(*) AS points"), *extent), _CELL)
+    is_crowded = F.expr(f"level = {last_level} AND points > {_CROWDED * wanted}")
+    cells = Lookup(gridded.groupBy(*_CELL).agg(F.expr("count(*) AS points"), *extent), _CELL, F.count_if(is_crowded))
     placed = cells.join(gridded, "inner")
+    if last_level >= _FINEST_LEVEL or not any(cells.metrics):
+        return cells.table, placed
+    finer_cells, finer_placed = _refine(placed.where(is_crowded).select(points.columns), wanted, side, last_level + 1)
+    return cells.table.union(finer_cells), placed.union(finer_placed)
+
+
+def _candidate_pairs(points: DataFrame, wanted: int, max_km: float) -> DataFrame:
+    """Each spot beside the points within its reach, among which are its ``wanted`` nearest."""
+    side = f"({max_km}D / pow(2, level))"
+    cells, placed = _refine(points, wanted, side)
 
     to_far_corner = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES)
     reach = f"min(least(if(points >= {wanted}, sqrt({to_far_corner}), NULL), {max_km}D)) + {_MARGIN_KM}"
@@ -77,7 +94,7 @@ def _candidate_pairs(points: DataFrame, wanted: int, max_km: float) -> DataFrame
 
     # A remote point may have to search a cell that holds a whole dense cluster, so cells are sliced.
     slices = f"ceil(points / {POINTS_PER_SLICE})"
-    searches = probes.join(cells.table, list(_CELL)).selectExpr(
+    searches = probes.join(cells, list(_CELL)).selectExpr(
         *_SPOT, *_AXES, "reach", *_CELL, f"explode(sequence(0L, {slices} - 1)) AS slice"
     )
     others = placed.selectExpr(

@@ -64,8 +64,13 @@ def monthly_summary(readings: DataFrame, profile: Profile = STANDARD, by: Sequen
     return _monthly(totals_by(cleaned, [*by, "month", "precip_type"], MONTHLY_MEASURES), by)
 
 
-def summarise(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> Summaries:
-    """Both summaries from one cleaning pass. Their totals are stored, so reading them again is cheap."""
+def summarise(
+    readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = (), sizes: DataFrame | None = None
+) -> Summaries:
+    """Both summaries from one cleaning pass. Their totals are stored, so reading them again is cheap.
+
+    A caller that has the ``group_sizes`` of the data sets can pass them, which spares counting them.
+    """
     # Each reading counts twice: towards its date, and towards its month and precipitation type.
     grains = "stack(2, formatted_date, NULL, NULL, NULL, month(formatted_date), precip_type)"
     keys = ["formatted_date", "month", "precip_type"]
@@ -73,7 +78,7 @@ def summarise(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str
     def add_up(rows: DataFrame) -> DataFrame:
         return totals_by(rows.selectExpr(*by, *MEASURES, f"{grains} AS ({', '.join(keys)})"), [*by, *keys], MEASURES)
 
-    totals = materialize(_cleaned(readings, profile, by).map(add_up).union())
+    totals = materialize(_cleaned(readings, profile, by, sizes).map(add_up).union())
     daily = totals.where("formatted_date IS NOT NULL").select(*by, "formatted_date", *means_in_totals(MEASURES))
     return Summaries(_with_wind_strength(daily), _monthly(totals.where("month IS NOT NULL"), by))
 
@@ -91,17 +96,18 @@ def with_month(days: DataFrame) -> DataFrame:
     return days.withColumn("month", F.month("formatted_date"))
 
 
-def _filled(readings: DataFrame, profile: Profile, by: Sequence[str]) -> Split:
+def _filled(readings: DataFrame, profile: Profile, by: Sequence[str], sizes: DataFrame | None = None) -> Split:
     if profile.first_offset_only:
         readings = undate_other_offsets(readings, by)
-    data_sets = split_hot_keys(readings, by)
+    data_sets = split_hot_keys(readings, by, sizes)
     if profile.fill_by_month:
         return fill_groups(data_sets.map(_by_date), profile.filled, by_month=True)
     return fill_groups(data_sets.map(missing_as_null), profile.filled).map(_by_date)
 
 
-def _cleaned(readings: DataFrame, profile: Profile, by: Sequence[str]) -> Split:
-    return _filled(readings, profile, by).map(lambda rows: rows.drop("row_seq", "filled_values", "month").distinct())
+def _cleaned(readings: DataFrame, profile: Profile, by: Sequence[str], sizes: DataFrame | None = None) -> Split:
+    filled = _filled(readings, profile, by, sizes)
+    return filled.map(lambda rows: rows.drop("row_seq", "filled_values", "month").distinct())
 
 
 def _by_date(readings: DataFrame) -> DataFrame:
