@@ -26,6 +26,7 @@ MIN_DAYS = 20
 SEARCH_DAYS = 90
 MIN_SHIFT_C = 0.5
 MIN_STANDARD_ERRORS = 4.5
+DAYS_PER_YEAR = 365.2425
 
 _SHIFTS = "shift_days ARRAY<INT>, shift_sizes ARRAY<DOUBLE>"
 
@@ -97,7 +98,7 @@ def _settled_shifts(days: DataFrame, stations: DataFrame) -> DataFrame:
         others = shifts.join(due, "station_id", "left_anti").withColumn("changed", F.lit(False))
         state, found = materialize_measured(searched.unionByName(others), F.count_if("changed"))
         changed = state.where("changed").selectExpr("station_id AS neighbour_id")
-        due = pairs.join(pairs.join(changed, "neighbour_id", "left_semi"), "station_id", "left_semi")
+        due = pairs.join(lookup(pairs, changed, ["neighbour_id"], "left_semi"), "station_id", "left_semi")
         shifts = state.drop("changed")
     return series.join(shifts, "station_id")
 
@@ -112,31 +113,62 @@ def _search_stations(*columns: pd.Series) -> pd.DataFrame:
 
 
 def _search_station(days, temperatures, known_days, their_days, their_temperatures) -> tuple[list, list]:
-    """Add the clearest step while there is a significant one, then measure all steps between them."""
-    differences, noise = _differences(days, temperatures, their_days, their_temperatures)
-    sums, counts = (
-        np.pad(values.cumsum(axis=1), ((0, 0), (1, 0)))
-        for values in (np.nan_to_num(differences), ~np.isnan(differences))
-    )
-
-    def steps(start, cut, end):
-        before, after = counts[:, cut] - counts[:, start], counts[:, end] - counts[:, cut]
-        before, after = (np.where(side >= MIN_DAYS, side, np.nan) for side in (before, after))
-        size = (sums[:, end] - sums[:, cut]) / after - (sums[:, cut] - sums[:, start]) / before
-        return size, size / (noise[:, None] * np.sqrt(1 / before + 1 / after))
+    """Add the clearest step while there is a significant one, then measure all steps between them.
 
+    Until a step is found it bends the fitted annual wave, which can feign others. Those are dropped again.
+    """
+    differences, noise = _differences(days, temperatures, their_days, their_temperatures)
     every = np.arange(len(days))
-    edges = np.array([0, *np.searchsorted(days, known_days), len(days)])
+    edges = known = np.array([0, *np.searchsorted(days, known_days), len(days)])
     while len(noise) > 1:
         stretch = np.searchsorted(edges, every, side="right")
         start = np.maximum(every - SEARCH_DAYS, edges[stretch - 1])
-        size, score = map(_majority, steps(start, every, np.minimum(every + SEARCH_DAYS, edges[stretch])))
-        score = np.where(np.abs(size) >= MIN_SHIFT_C, np.abs(score), 0)
-        if score.max() < MIN_STANDARD_ERRORS:
+        end = np.minimum(every + SEARCH_DAYS, edges[stretch])
+        clarity = _clarity(*_steps(days, differences, edges, start, every, end), noise)
+        if clarity.max() < MIN_STANDARD_ERRORS:
             break
-        edges = np.union1d(edges, score.argmax())
-    sizes, _ = steps(edges[:-2], edges[1:-1], edges[2:])
-    return days[edges[1:-1]].tolist(), np.mean(_middle_two(sizes), axis=0).tolist()
+        edges = np.union1d(edges, clarity.argmax())
+    while True:
+        sizes, errors = _steps(days, differences, edges, edges[:-2], edges[1:-1], edges[2:])
+        clarity = np.where(np.isin(edges[1:-1], known), np.inf, _clarity(sizes, errors, noise))
+        if clarity.min(initial=np.inf) >= MIN_STANDARD_ERRORS:
+            return days[edges[1:-1]].tolist(), np.mean(_middle_two(sizes), axis=0).tolist()
+        edges = np.delete(edges, clarity.argmin() + 1)
+
+
+def _steps(days, differences, edges, start, cut, end) -> tuple[np.ndarray, np.ndarray]:
+    """Per neighbour, the step at each ``cut`` between ``start`` and ``end``, and its standard error per unit noise.
+
+    Two stations may differ by season. So each difference is fitted with an annual wave beside one level per
+    stretch, and a step is what that wave cannot explain.
+    """
+    angle = 2 * np.pi * days / DAYS_PER_YEAR
+    present = ~np.isnan(differences)[..., None]
+    series = np.stack(np.broadcast_arrays(np.nan_to_num(differences), np.cos(angle), np.sin(angle)), axis=-1) * present
+
+    def running(values):
+        return np.pad(values.cumsum(axis=1), ((0, 0), (1, 0), (0, 0)))
+
+    sums, counts = running(series), running(present)
+    levels = np.diff(sums[:, edges], axis=1) / np.diff(counts[:, edges], axis=1).clip(1)
+    centred = (series - levels.repeat(np.diff(edges), axis=1)) * present
+    waves = centred[..., 1:]
+
+    before, after = counts[:, cut] - counts[:, start], counts[:, end] - counts[:, cut]
+    before, after = (np.where(side >= MIN_DAYS, side, np.nan) for side in (before, after))
+    jumps = (sums[:, end] - sums[:, cut]) / after - (sums[:, cut] - sums[:, start]) / before
+    leverage = jumps[..., 1:] @ np.linalg.pinv(waves.mT @ waves)
+    unexplained = jumps[..., 0] - (leverage @ (waves.mT @ centred[..., :1]))[..., 0]
+    variance = (1 / before + 1 / after)[..., 0] - (leverage * jumps[..., 1:]).sum(axis=-1)
+    # The wave absorbs part of a step that is not yet an edge. This is the share that it leaves.
+    share = 1 + (leverage * running(waves)[:, cut]).sum(axis=-1)
+    share = np.where((share > 0.01) & (variance > 0), share, np.nan)
+    return unexplained / share, np.sqrt(variance.clip(0)) / share
+
+
+def _clarity(sizes: np.ndarray, errors: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """By how many standard errors most witnesses see each step; zero for one that is too small to matter."""
+    return np.where(np.abs(_majority(sizes)) >= MIN_SHIFT_C, np.abs(_majority(sizes / (errors * noise[:, None]))), 0)
 
 
 def _differences(days, temperatures, their_days, their_temperatures) -> tuple[np.ndarray, np.ndarray]:

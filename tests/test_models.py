@@ -194,13 +194,17 @@ def test_an_odd_combination_is_flagged_in_any_unit_unless_the_station_is_degener
     assert first.score == pytest.approx(second.score)
 
 
-def test_homogenising_removes_planted_shifts_and_keeps_shared_weather(spark):
+@pytest.mark.parametrize("extra_amplitude", [0, 2])
+def test_homogenising_removes_planted_shifts_and_keeps_shared_weather(spark, extra_amplitude):
     rng = np.random.default_rng(9)
     day = np.arange(700)
     # All stations turn three degrees warmer on day 400. That is weather, and must stay.
     weather = 10 - 9 * np.cos(day / 58.1) + rng.normal(0, 3, 700) + 3 * (day >= 400)
     planted = {(1, 200): 2.0, (1, 480): -3.0, (2, 210): 2.5, (3, 350): -1.5}
     truth = {station: weather + station / 4 + rng.normal(0, 0.6, 700) for station in range(1, 11)}
+    # A stronger annual cycle is no shift: station 3 has one besides, and station 6 has none.
+    for station in (3, 6):
+        truth[station] -= extra_amplitude * np.cos(day / 58.1 - station)
     observed = {station: series.copy() for station, series in truth.items()}
     for (station, first), size in planted.items():
         observed[station][:first] -= size
