@@ -72,6 +72,7 @@ def estimate_missing_days(
 
     Outages last too long to interpolate, but the nearest stations saw the same weather. Each of them that
     reported offers its own temperature plus its mean difference from the station, and the median is taken.
+    A date for which none can has no estimate, and 0 ``neighbours``.
     """
     known = materialize(days.where(is_plausible("avg_temperature_c")).select(*STATION_DAY, "avg_temperature_c"))
     day = F.unix_date("formatted_date")
@@ -79,7 +80,7 @@ def estimate_missing_days(
         known.groupBy("station_id")
         .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count("*").alias("known_days"))
         .where("known_days <= last_day - first_day")
-        .join(neighbours(stations, count, max_km), "station_id")
+        .join(neighbours(stations, count, max_km), "station_id", "left")
         .selectExpr("station_id", "neighbour_ids", "explode(sequence(first_day, last_day)) AS day")
         .selectExpr("station_id", "neighbour_ids", "date_from_unix_date(day) AS formatted_date")
     )
@@ -88,10 +89,11 @@ def estimate_missing_days(
     difference = F.col("avg_temperature_c") - F.col("their_c")
     return (
         calendars_with_gaps.join(known.hint("merge"), list(STATION_DAY), "left")
-        .withColumn("neighbour_id", F.explode("neighbour_ids"))
-        .join(theirs.hint("merge"), ["neighbour_id", "formatted_date"])
+        .withColumn("neighbour_id", F.explode_outer("neighbour_ids"))
+        .join(theirs.hint("merge"), ["neighbour_id", "formatted_date"], "left")
         .withColumns({"difference": F.avg(difference).over(pair), "shared_days": F.count(difference).over(pair)})
-        .where(f"avg_temperature_c IS NULL AND shared_days >= {min_shared_days}")
+        .where("avg_temperature_c IS NULL")
+        .withColumn("offer", F.expr(f"if(shared_days >= {min_shared_days}, their_c + difference, NULL)"))
         .groupBy(*STATION_DAY)
-        .agg(F.expr("int(count(*)) AS neighbours"), F.expr("median(their_c + difference) AS estimated_c"))
+        .agg(F.expr("int(count(offer)) AS neighbours"), F.expr("median(offer) AS estimated_c"))
     )

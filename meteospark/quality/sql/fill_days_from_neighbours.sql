@@ -10,9 +10,9 @@ WITH known AS (
 ), estimates AS (
   SELECT d.station_id, formatted_date, count(*)::INTEGER AS neighbours, median(t + difference) AS estimated_c
   FROM differences d JOIN known ON known.station_id = neighbour_id GROUP BY ALL
-), spans AS (
-  SELECT station_id, min(formatted_date) AS first_date, max(formatted_date) AS last_date FROM known GROUP BY ALL
+), calendars AS (
+  SELECT station_id, unnest(range(min(formatted_date), max(formatted_date), INTERVAL 1 DAY))::DATE AS formatted_date
+  FROM known GROUP BY station_id
 )
-SELECT estimates.*
-FROM estimates JOIN spans USING (station_id) ANTI JOIN known USING (station_id, formatted_date)
-WHERE formatted_date BETWEEN first_date AND last_date
+SELECT station_id, formatted_date, coalesce(neighbours, 0) AS neighbours, estimated_c
+FROM calendars LEFT JOIN estimates USING (station_id, formatted_date) ANTI JOIN known USING (station_id, formatted_date)
