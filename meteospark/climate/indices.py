@@ -3,30 +3,33 @@
 The thresholds are the international ones, listed in Zhang et al. (2011, WIREs Climate Change 2).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.functions.limits import is_plausible
-from meteospark.operators.readings import station_readings
-from meteospark.schema import STATION_DAY
+from meteospark.functions.limits import PLAUSIBLE_RANGES
+from meteospark.quality.units import days_with_unit, to_celsius
 
+# A day with fewer readings is likely to miss its extremes.
+WELL_SAMPLED = 4
 
-def climate_indices(observations: DataFrame, min_readings: int = 4) -> DataFrame:
+
+def climate_indices(observations: DataFrame) -> DataFrame:
     """Per station and year: its frost, ice and summer days, tropical nights, daily range and records.
 
-    A day counts only if it has ``min_readings`` plausible temperatures, as fewer miss its extremes.
+    Every day with a plausible temperature counts. ``thin_days`` says how many of them were not well sampled,
+    and ``converted_days`` how many were reported in Fahrenheit and converted first.
     """
-    low, high = F.col("low"), F.col("high")
+    temperature, low, high = F.col("temperature_c"), F.col("day.low"), F.col("day.high")
+    either_unit = _extremes(temperature).alias("as_reported"), _extremes(to_celsius(temperature)).alias("converted")
     return (
-        station_readings(observations, ["formatted_date", "temperature_c"])
-        .union()
-        .where(is_plausible("temperature_c"))
-        .groupBy(*STATION_DAY)
-        .agg(F.count("*").alias("readings"), F.min("temperature_c").alias("low"), F.max("temperature_c").alias("high"))
-        .where(F.col("readings") >= min_readings)
+        days_with_unit(observations, *either_unit)
+        .withColumn("day", F.expr("if(is_fahrenheit, converted, as_reported)"))
+        .where("day.readings > 0")
         .groupBy("station_id", F.year("formatted_date").alias("year"))
         .agg(
             F.count("*").alias("day_count"),
+            F.count_if(F.col("day.readings") < WELL_SAMPLED).alias("thin_days"),
+            F.count_if("is_fahrenheit").alias("converted_days"),
             F.count_if(low < 0).alias("frost_days"),
             F.count_if(high < 0).alias("ice_days"),
             F.count_if(high > 25).alias("summer_days"),
@@ -36,3 +39,8 @@ def climate_indices(observations: DataFrame, min_readings: int = 4) -> DataFrame
             F.max(high).alias("highest_c"),
         )
     )
+
+
+def _extremes(celsius: Column) -> Column:
+    plausible = F.when(celsius.between(*PLAUSIBLE_RANGES["temperature_c"]), celsius)
+    return F.struct(F.count(plausible).alias("readings"), F.min(plausible).alias("low"), F.max(plausible).alias("high"))

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.climate import anomalies, distributions, gridding, indices, rollups, time_weighted, zone_comparison
+from meteospark.climate import (
+    anomalies,
+    distributions,
+    gridding,
+    indices,
+    rollups,
+    time_weighted,
+    trends,
+    zone_comparison,
+)
 from meteospark.operators.readings import dated
 from meteospark.operators.sampling import stratified_sample
 from meteospark.plans.queries import station_daily_weather
@@ -58,6 +67,11 @@ def station_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.climate_indices(read_table(spark, data_dir, "observations"))
 
 
+def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's yearly trend in temperature, humidity and wind, free of the seasons and of faulty days."""
+    return trends.station_trends(station_daily_weather(spark, data_dir))
+
+
 def grid_box_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's mean temperature anomaly in every box of five by five degrees that has stations."""
     return gridding.grid_box_anomalies(station_daily_weather(spark, data_dir), read_table(spark, data_dir, "stations"))

@@ -1,6 +1,6 @@
 """Splitting off raw readings that break the range rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.limits import is_plausible
@@ -14,10 +14,15 @@ QUARANTINE_TABLE = "quarantined_readings"
 _RANGE_RULES = {"temperature": "temperature_c", "humidity": "humidity", "wind": "wind_speed_kmh"}
 
 
-def split_bad_readings(readings: DataFrame, store: TableStore) -> None:
-    """Write each row unchanged to exactly one of two tables; quarantined ones get their ``reasons``."""
+def broken_rules() -> Column:
+    """The names of the rules that a raw reading breaks, joined by commas; empty if it is sound."""
     rules = {"missing_time": is_missing_text("ts_text"), "unreadable_time": is_unreadable("ts_text")}
     rules |= {name: ~(F.isnan(column) | is_plausible(column)) for name, column in _RANGE_RULES.items()}
-    judged = readings.withColumn("reasons", F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items())))
+    return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
+
+
+def split_bad_readings(readings: DataFrame, store: TableStore) -> None:
+    """Write each row unchanged to exactly one of two tables; quarantined ones get their ``reasons``."""
+    judged = readings.withColumn("reasons", broken_rules())
     store.replace(ACCEPTED_TABLE, judged.where("reasons = ''").drop("reasons"))
     store.replace(QUARANTINE_TABLE, judged.where("reasons != ''"))

@@ -71,7 +71,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fahrenheit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days that were probably reported in Fahrenheit, with their mean converted to Celsius."""
-    return units.fahrenheit_days(station_daily_weather(spark, data_dir))
+    return units.fahrenheit_days(read_table(spark, data_dir, "observations"))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,2 @@
--- The station days over 15 degrees above their month's median that come within 10 of it if read as Fahrenheit.
-SELECT station_id, formatted_date, avg_temperature_c,
-       median(avg_temperature_c) OVER (PARTITION BY station_id, month(formatted_date)) AS usual_c,
-       (avg_temperature_c - 32) / 1.8 AS converted_c
-FROM station_daily_weather
-QUALIFY round(avg_temperature_c - usual_c, 6) > 15 AND round(abs(converted_c - usual_c), 6) <= 10
+-- The station days that were probably reported in Fahrenheit.
+SELECT station_id, formatted_date, avg_temperature_c, usual_c, converted_c FROM days_with_unit WHERE is_fahrenheit

@@ -1,22 +1,67 @@
-"""Days on which a station reported in the wrong unit."""
+"""Days on which a station reported in the wrong unit.
 
-from pyspark.sql import DataFrame, Window
+Such days pass the range rules in winter, and unlike a sensor fault they can be repaired. A wrong unit comes from
+the software that many stations share, so it strikes many of them on the same date. A warm spell or a dead sensor
+at one station can look the same, and is left alone.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteospark.operators.joins import lookup
+from meteospark.operators.readings import station_readings
 from meteospark.schema import STATION_DAY
+from meteospark.workspace import materialize
+
+# What common digital thermometers report when they have no measurement.
+DEAD_SENSOR_C = (85.0, -127.0)
+
+# A day is suspect if it is this far above the usual, and within the remainder of it once converted.
+SUSPECT_DEPARTURE_C = 15
+MAX_REMAINDER_C = 10
+
+# A date is struck if at least so many of the stations that reported, and such a share of them, are suspect.
+MIN_STATIONS = 2
+MIN_SHARE = 0.1
+
+# On a struck date, a day this far above the usual is in Fahrenheit if converting brings it closer.
+MIN_DEPARTURE_C = 10
 
 
-def fahrenheit_days(days: DataFrame, min_departure_c: float = 15, max_remainder_c: float = 10) -> DataFrame:
-    """The station days that are far too warm for their month, but ordinary once read as Fahrenheit.
+def to_celsius(fahrenheit: Column) -> Column:
+    return (fahrenheit - 32) * 5 / 9
 
-    Such days pass the range rules in winter, and unlike a sensor fault they can be repaired. The yardstick
-    is the median of the station's days in that month of year, which a few wrong days don't move.
+
+def days_with_unit(observations: DataFrame, *figures: Column) -> DataFrame:
+    """Each station day with a measured temperature, any further ``figures`` of it, and whether it ``is_fahrenheit``.
+
+    The yardstick ``usual_c`` is the median of the station's days in that month of year, which a few wrong days
+    don't move. A day of several readings that are all equal shows a stuck sensor, and is never converted.
     """
-    temperature = F.col("avg_temperature_c")
-    usual = F.median(temperature).over(Window.partitionBy("station_id", F.month("formatted_date")))
-    return (
-        days.where(temperature.isNotNull())
-        .select(*STATION_DAY, temperature, usual.alias("usual_c"), ((temperature - 32) * 5 / 9).alias("converted_c"))
-        .where(F.round(temperature - F.col("usual_c"), 6) > min_departure_c)
-        .where(F.round(F.abs(F.col("converted_c") - F.col("usual_c")), 6) <= max_remainder_c)
+    temperature, mean = F.col("temperature_c"), F.col("avg_temperature_c")
+    days = materialize(
+        station_readings(observations, ["formatted_date", "temperature_c"])
+        .union()
+        .where(~temperature.isin(*DEAD_SENSOR_C))
+        .groupBy(*STATION_DAY)
+        .agg(
+            F.avg(temperature).alias("avg_temperature_c"),
+            ((F.count("*") > 1) & (F.min(temperature) == F.max(temperature))).alias("is_stuck"),
+            *figures,
+        )
+        .withColumn("usual_c", F.median(mean).over(Window.partitionBy("station_id", F.month("formatted_date"))))
+        .withColumn("converted_c", to_celsius(mean))
     )
+    departure = F.when(~F.col("is_stuck"), F.round(mean - F.col("usual_c"), 6))
+    remainder = F.round(F.abs(F.col("converted_c") - F.col("usual_c")), 6)
+    suspects = F.count_if((departure > SUSPECT_DEPARTURE_C) & (remainder <= MAX_REMAINDER_C))
+    is_struck = (suspects >= MIN_STATIONS) & (suspects / F.count("*") >= MIN_SHARE)
+    dates = days.groupBy("formatted_date").agg(is_struck.alias("is_struck")).where("is_struck")
+    is_fahrenheit = F.col("is_struck") & (departure > MIN_DEPARTURE_C) & (remainder < departure)
+    return lookup(days, dates, ["formatted_date"]).withColumn("is_fahrenheit", is_fahrenheit.eqNullSafe(True))
+
+
+def fahrenheit_days(observations: DataFrame) -> DataFrame:
+    """The station days that were probably reported in Fahrenheit: their mean, the usual one and the converted one."""
+    days = days_with_unit(observations).where("is_fahrenheit")
+    return days.select(*STATION_DAY, "avg_temperature_c", "usual_c", "converted_c")
