@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.timestamps import possible_local_dates
 from meteospark.operators.readings import latest_readings, undated
 from meteospark.schema import READING_COLUMNS, READING_KEY, READING_SCHEMA, column_names
-from meteospark.sinks.mutable_table import MutableTable
+from meteospark.sinks.partitioned import GrowingTable
 from meteospark.sinks.stores import FolderStore
 from meteospark.workspace import materialize, scratch_scope
 
@@ -22,7 +22,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = FolderStore(spark, folder)
-        self.quarantine = MutableTable(
+        self.quarantine = GrowingTable(
             spark, f"{folder}/quarantine/undated", f"origin STRING, id BIGINT, station_id BIGINT, {READING_SCHEMA}"
         )
 

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from meteospark.operators.joins import Lookup
 from meteospark.operators.ordered import sorted_blocks, with_running
 from meteospark.operators.readings import dated, latest_readings, undated
-from meteospark.schema import CONTENT, CONTENT_SCHEMA, INPUT_SCHEMAS, READING_KEY
-from meteospark.sinks.mutable_table import MutableTable, by_utc_month
+from meteospark.schema import CONTENT, CONTENT_SCHEMA, INPUT_SCHEMAS, READING_KEY, column_names
+from meteospark.sinks.mutable_table import MutableTable
+from meteospark.sinks.partitioned import GrowingTable, by_utc_month
 from meteospark.workspace import scratch_scope
 
 ISSUE_ORDER = ("issued_at", "correction_id")
 
 _STORED = ("local_time", *CONTENT)
-_SUPPLIED_ORIGIN = "if(stored_origin IN ('original', 'updated'), 'updated', 'inserted')"
+_READING = f"station_id BIGINT, instant TIMESTAMP, local_time TIMESTAMP_NTZ, {CONTENT_SCHEMA}"
+_APPLIED = "was_observed BOOLEAN, issued_at TIMESTAMP, correction_id BIGINT, withdrawn BOOLEAN"
 
 
 def latest_corrections(corrections: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,60 +26,62 @@ def latest_corrections(corrections: DataFrame, columns: Sequence[str]) -> DataFr
 
 
 class History:
-    """The current reading of each station and instant, with its ``origin``.
+    """The current reading of each station and instant.
 
-    The table is split by UTC month, which a reading's key decides whatever offset it is written in.
+    A corrected reading is stored with the correction that stands, and a withdrawn one stays as a marker, so an
+    older correction that is merged later changes nothing. The table is split by UTC month, which a reading's key
+    decides whatever offset it is written in.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"station_id BIGINT, instant TIMESTAMP, local_time TIMESTAMP_NTZ, {CONTENT_SCHEMA}, origin STRING"
-        self.readings = MutableTable(spark, f"{folder}/readings", schema, by_utc_month("instant"))
-        self.quarantine = MutableTable(spark, f"{folder}/quarantine/undated", INPUT_SCHEMAS["corrections"])
+        self._stored = MutableTable(spark, f"{folder}/readings", f"{_READING}, {_APPLIED}", by_utc_month("instant"))
+        self.quarantine = GrowingTable(spark, f"{folder}/quarantine/undated", INPUT_SCHEMAS["corrections"])
+
+    def read(self) -> DataFrame:
+        """The readings with their ``origin``: 'original', 'updated' or 'inserted'."""
+        origin = "CASE WHEN correction_id IS NULL THEN 'original' WHEN was_observed THEN 'updated' ELSE 'inserted' END"
+        standing = self._stored.read().where("withdrawn IS NOT TRUE")
+        return standing.selectExpr(*READING_KEY, *_STORED, f"{origin} AS origin")
 
     def load(self, observations: DataFrame) -> None:
-        self.readings.overwrite(latest_readings(observations, _STORED).withColumn("origin", F.lit("original")))
+        """Start anew from these observations, without any corrections."""
+        uncorrected = dict.fromkeys(column_names(_APPLIED), F.lit(None)) | {"was_observed": F.lit(True)}
+        self._stored.overwrite(latest_readings(observations, _STORED).withColumns(uncorrected))
 
     @scratch_scope()
     def merge(self, corrections: DataFrame) -> None:
         """Insert, replace and delete readings, rewriting only the months that are corrected.
 
-        The corrections given overrule whatever is stored, so pass them in the order of issue or all
-        together. Merging the same ones again changes nothing.
+        Corrections may be divided among calls in any way and order, and merging one again changes nothing.
         """
         self.quarantine.insert_absent(undated(corrections), ["correction_id"])
-        latest = Lookup(latest_corrections(corrections, _STORED), READING_KEY)
-        correct = _correct_by_broadcast if latest.is_small else _correct_by_shuffle
-        months = self.readings.partitions_of(latest.table)
-        self.readings.update(months, lambda stored: correct(stored, latest), is_clustered=True)
-
-
-def _correct_by_broadcast(stored: DataFrame, latest: Lookup) -> DataFrame:
-    """The stored readings after few corrections. Untouched ones pass straight from their old files to new ones."""
-    replaced = latest.join(stored.selectExpr(*READING_KEY, "origin AS stored_origin"), "left_semi")
-    supplied = (
-        latest.table.where("NOT withdrawn")
-        .join(replaced.hint("shuffle_hash"), list(READING_KEY), "left")
-        .withColumn("origin", F.expr(_SUPPLIED_ORIGIN))
-        .select(*stored.columns)
-    )
-    return latest.join(stored, "left_anti").unionByName(supplied.repartitionByRange("instant"))
+        latest = Lookup(latest_corrections(corrections, [*_STORED, *ISSUE_ORDER]), READING_KEY)
+
+        def correct(stored: DataFrame) -> DataFrame:
+            if not latest.is_small:
+                return _standing(stored, latest.table)
+            # With few corrections, untouched readings pass straight from their old files to new ones.
+            touched = _standing(latest.join(stored, "left_semi"), latest.table)
+            return latest.join(stored, "left_anti").unionByName(touched)
+
+        self._stored.update(self._stored.partitions_of(latest.table), correct, is_clustered=True)
 
 
-def _correct_by_shuffle(stored: DataFrame, latest: Lookup) -> DataFrame:
-    """The stored readings after any number of corrections. A key has at most one row on each side.
+def _standing(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per key, the later issued of the stored row and the correction. Each side has at most one.
 
     One shuffle into ranges of time brings those two together, splits a crowded month evenly, and leaves each
-    task with few months to write. Only corrections have ``withdrawn``, and only stored rows an ``origin``.
+    task with few months to write.
     """
     key = ("instant", "station_id")
-    reading = Window.partitionBy(*key)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, ISSUE_ORDER))
+    was_observed = F.coalesce("was_observed", F.lead("was_observed").over(newest_first), F.lit(False))
     return (
-        stored.unionByName(latest.table, allowMissingColumns=True)
+        stored.unionByName(corrections, allowMissingColumns=True)
         .repartitionByRange(*key)
-        .withColumn("corrections", F.count("withdrawn").over(reading))
-        .withColumn("stored_origin", F.max("origin").over(reading))
-        .where("corrections = 0 OR NOT withdrawn")
-        .withColumn("origin", F.expr(f"coalesce(origin, {_SUPPLIED_ORIGIN})"))
+        .withColumns({"place": F.row_number().over(newest_first), "was_observed": was_observed})
+        .where("place = 1")
+        .drop("place")
     )
 
 

@@ -5,44 +5,67 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import possible_local_dates
 from meteospark.history.corrections import latest_corrections
-from meteospark.operators.joins import Lookup
+from meteospark.operators.joins import Lookup, lookup
 from meteospark.operators.readings import dated
 from meteospark.plans.summaries import station_days, with_month
-from meteospark.schema import MEASURES, READING_COLUMNS, READING_KEY, STATION_DAILY_SCHEMA, STATION_DAY, STATION_MONTH
-from meteospark.sinks.mutable_table import MutableTable, by_expression
+from meteospark.schema import (
+    INPUT_SCHEMAS,
+    MEASURES,
+    READING_COLUMNS,
+    READING_KEY,
+    STATION,
+    STATION_DAILY_SCHEMA,
+    STATION_DAY,
+    STATION_MONTH,
+)
+from meteospark.sinks.mutable_table import MutableTable
+from meteospark.sinks.partitioned import STATION_BUCKETS, GrowingTable, by_station
 from meteospark.workspace import materialize
 
 # A mean that moves by no more than this is stored, but not reported as a change.
 REPORTED_CHANGE = 1e-6
 
 
-def station_day_table(spark: SparkSession, path: str) -> MutableTable:
-    """Stored station days, split by month of year: the span that one fill mean ties together."""
-    return MutableTable(spark, path, STATION_DAILY_SCHEMA, by_expression("month", "month(formatted_date)"))
+class CorrectedDays:
+    """Stored station days, and a log of all corrections behind them. Both are split into buckets of stations."""
 
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = STATION_BUCKETS):
+        self.days = MutableTable(spark, f"{folder}/station_daily_weather", STATION_DAILY_SCHEMA, by_station(buckets))
+        self.log = GrowingTable(spark, f"{folder}/corrections", INPUT_SCHEMAS["corrections"], by_station(buckets))
 
-def apply_corrections(table: MutableTable, observations: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Update the stored days to those of the corrected observations, and return the days that changed.
+    def load(self, observations: DataFrame) -> None:
+        """Store the uncorrected days. Call this once, before the first corrections."""
+        self.days.overwrite(station_days(observations))
 
-    A correction shifts its month's fill means and so can change other days of that station and month
-    of year, but nothing beyond. Only those groups are recomputed.
-    """
-    latest = materialize(latest_corrections(corrections, READING_COLUMNS))
-    # The reading that a correction replaces may be written in another offset, and so another month.
-    dates = latest.select("station_id", F.explode(possible_local_dates("instant")).alias("formatted_date"))
-    touched = Lookup(with_month(dates).select(*STATION_MONTH).distinct(), STATION_MONTH)
+    def correct(self, observations: DataFrame, corrections: DataFrame) -> DataFrame:
+        """Take in new corrections, in any order, and return the days that they change.
 
-    in_scope = touched.join(dated(observations, "month", "instant"), "left_semi")
-    # This join feeds a write directly, so adaptive execution splits the partition of a much repeated reading.
-    uncorrected = in_scope.join(latest.select(*READING_KEY), list(READING_KEY), "left_anti")
-    columns = ["station_id", *READING_COLUMNS]
-    corrected = materialize(uncorrected.select(*columns).union(latest.where("NOT withdrawn").select(*columns)))
+        A correction shifts its month's fill means and so can change other days of that station and month of
+        year, but nothing beyond. Only those groups are recomputed, from the observations and the whole log.
+        """
+        new = dated(corrections, "instant")
+        touched = station_months_around(new)
+        buckets = self.days.partitions_of(touched.table)
+        self.log.insert_absent(new, ["correction_id"], buckets)
+        logged = lookup(self.log.read(buckets), touched.table.select(*STATION).distinct(), STATION, "left_semi")
+        latest = materialize(latest_corrections(logged, ["month", *READING_COLUMNS]))
 
-    new_days = materialize(station_days(corrected))
-    old_days = touched.join(with_month(table.read(table.partitions_of(touched.table))), "left_semi")
-    changes = materialize(changed_days(old_days, new_days))
-    table.replace(touched.table, new_days)
-    return changes
+        in_scope = touched.join(dated(observations, "month", "instant"), "left_semi")
+        uncorrected = lookup(in_scope, latest.select(*READING_KEY), READING_KEY, "left_anti")
+        supplied = touched.join(latest.where("NOT withdrawn"), "left_semi")
+        columns = ["station_id", *READING_COLUMNS]
+        new_days = materialize(station_days(materialize(uncorrected.select(columns).union(supplied.select(columns)))))
+
+        stored = with_month(self.days.read(buckets))
+        changes = materialize(changed_days(touched.join(stored, "left_semi"), new_days))
+        self.days.overwrite(touched.join(stored, "left_anti").drop("month").unionByName(new_days), buckets)
+        return changes
+
+
+def station_months_around(readings: DataFrame) -> Lookup:
+    """The stations and months of year in which a reading of the same instant can lie, under any UTC offset."""
+    dates = readings.select("station_id", F.explode(possible_local_dates("instant")).alias("formatted_date"))
+    return Lookup(with_month(dates).select(*STATION_MONTH).distinct(), STATION_MONTH)
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteospark.history import corrections, incremental
 from meteospark.history.archive import Archive
 from meteospark.history.reconcile import reconcile
-from meteospark.plans.summaries import station_days
+from meteospark.history.record import StationRecord
 from meteospark.sinks.stores import FolderStore
 from meteospark.sources import downloads
 from meteospark.sources.tables import read_table
@@ -25,7 +25,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     history = corrections.History(spark, new_folder(spark, "history"))
     history.load(read_table(spark, data_dir, "observations"))
     history.merge(read_table(spark, data_dir, "corrections"))
-    return history.readings.read()
+    return history.read()
 
 
 def reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,26 @@ def reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days that change when the corrections are applied to the stored summary."""
     observations = read_table(spark, data_dir, "observations")
-    table = incremental.station_day_table(spark, f"{new_folder(spark, 'history')}/station_daily_weather")
-    table.overwrite(station_days(observations))
-    return incremental.apply_corrections(table, observations, read_table(spark, data_dir, "corrections"))
+    stored = incremental.CorrectedDays(spark, new_folder(spark, "history"))
+    stored.load(observations)
+    return stored.correct(observations, read_table(spark, data_dir, "corrections"))
 
 
 def reconcile_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the readings that the downloads confirm, alter, lack or add to the history."""
     records = downloads.unpack(read_table(spark, data_dir, "downloads")).accepted_records()
     return reconcile(read_table(spark, data_dir, "observations"), records)
+
+
+def consolidated_station_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station days, with their sources, of one screened record of all readings.
+
+    A first run takes in the downloads, the feed and the corrections, and a second backfills the landed history.
+    """
+    observations, fetched, feed, issued = (
+        read_table(spark, data_dir, name) for name in ("observations", "downloads", "live_readings", "corrections")
+    )
+    record = StationRecord(spark, new_folder(spark, "record"))
+    record.add(downloads=fetched, feed=feed, corrections=issued)
+    record.add(observations=observations)
+    return record.daily.read()

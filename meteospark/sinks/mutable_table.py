@@ -1,100 +1,51 @@
-"""Upserts and deletes on plain Parquet tables, safe to stop and to run again."""
+"""Upserts and deletes on Parquet tables, safe to stop and to run again."""
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark import files
-from meteospark.functions.timestamps import utc_date
-from meteospark.schema import column_names
-from meteospark.sinks.stores import empty_table
+from meteospark.sinks.partitioned import PartitionedTable, by_expression
 
+_COPY = "copy"
 
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer folder column and how to derive it from a row's key.
-
-    Its values are listed for each change, so they must be few: calendar periods, not stations.
-    """
-
-    name: str
-    derive: Callable[[], Column]
-
-
-def by_utc_day(timestamp: str) -> Partitioning:
-    def number() -> Column:
-        date = utc_date(timestamp)
-        return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
-
-    return Partitioning("utc_day", number)
 
+@dataclass(frozen=True)
+class _Manifest:
+    """Which copy of each partition is current, as pairs, and the last stream batch that was added."""
 
-def by_utc_month(timestamp: str) -> Partitioning:
-    return Partitioning("utc_month", lambda: F.year(utc_date(timestamp)) * 100 + F.month(utc_date(timestamp)))
-
-
-def by_expression(name: str, expression: str) -> Partitioning:
-    return Partitioning(name, lambda: F.expr(expression))
-
+    schema: str
+    partitioned_by: str
+    version: int = 0
+    copies: list[tuple[int, int]] = field(default_factory=list)
+    batch_id: int = -1
 
-class MutableTable:
-    """A Parquet table that is changed by rewriting only the partitions a change touches.
 
-    Overwriting a partition is not atomic, and its new rows derive from its old ones. So they are first
-    written beside the table, to ``<path>.pending``, and copied in from there. If that is interrupted, readers
-    are served from the copy and the next change finishes it. A table takes one writer at a time.
+class MutableTable(PartitionedTable):
+    """A Parquet table that is changed by rewriting, once, only the partitions that a change touches.
 
-    Where a method takes ``partitions``, None stands for the whole table.
+    Each partition has two folders. A change is written to the one that is not in use and takes effect, in all
+    its partitions together, when a small manifest names it. A stop before that leaves the table as it was, and a
+    reader is not disturbed by the next change. Read the table through this class or ``read_current``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning | None = None):
-        self.spark = spark
-        self.path = path
-        self.columns = column_names(schema)
-        self._pending = f"{path}.pending"
-        self._folder_columns = {partitioning.name: partitioning.derive()} if partitioning else {}
-        added = [f"{name} INT" for name in self._folder_columns if name not in self.columns]
-        self._stored_schema = ", ".join([schema, *added])
-
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path) or files.exists(self.spark, self._pending)
-
-    def partitions_of(self, rows: DataFrame) -> list[int] | None:
-        """The partitions in which these rows or keys fall; None if there are no partitions to choose from."""
-        if not self._folder_columns or not self.exists():
-            return None
-        values = self._with_folder(rows).select(*self._folder_columns).distinct()
-        return sorted(value for (value,) in values.collect())
+    def partitions(self) -> list[int]:
+        """The partitions that have rows."""
+        return [partition for partition, _ in self._manifest().copies]
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows; none before the first write. Reading never changes anything."""
-        stored = self._scan(self.path)
-        if change := self._unfinished_change():
-            stored = stored.where(~self._is_in(change["partitions"])).unionByName(self._scan(self._pending))
-        return stored.where(self._is_in(partitions)).selectExpr(*self.columns)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that don't derive from it."""
-        self._finish_change()
-        self._write(self._clustered(rows), self.path, "static")
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which these rows fall. The rows must not derive from the table."""
-        self._finish_change()
-        self._write(self._clustered(rows), self.path, "dynamic")
-
-    def append(self, rows: DataFrame) -> None:
-        self._finish_change()
-        self._clustered(rows).write.parquet(self.path, mode="append", partitionBy=list(self._folder_columns) or None)
-
-    def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys the table lacks, each once. Rows with equal keys must be copies."""
-        self._finish_change()
-        stored = self.read(self.partitions_of(rows)).select(*keys)
-        self.append(rows.selectExpr(*self.columns).dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"))
+        """The stored rows; none before the first write."""
+        copies = dict(self._manifest().copies)
+        wanted = copies.keys() if partitions is None else copies.keys() & set(partitions)
+        return self._scan([f"{self._folder(partition)}/{_COPY}={copies[partition]}" for partition in sorted(wanted)])
+
+    def overwrite(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+        """Replace the content of these partitions with the rows, which must lie in them."""
+        self.update(partitions, lambda stored: rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows, in place of stored ones with the same keys."""
@@ -108,81 +59,70 @@ class MutableTable:
 
         def exchange(stored: DataFrame) -> DataFrame:
             kept = self._with_folder(stored).join(scope, scope.columns, "left_anti")
-            return kept.selectExpr(*self.columns).union(rows.selectExpr(*self.columns))
+            return kept.select(self.columns).union(self._as_declared(rows))
 
-        self.update(self.partitions_of(scope), exchange)
+        self.update(self.partitions_of(scope) if self.partitions() else None, exchange)
 
     def update(
-        self, partitions: Sequence[int] | None, change: Callable[[DataFrame], DataFrame], is_clustered: bool = False
+        self,
+        partitions: Sequence[int] | None,
+        change: Callable[[DataFrame], DataFrame],
+        is_clustered: bool = False,
+        batch_id: int | None = None,
     ) -> None:
         """Replace the content of these partitions with what ``change`` makes of it.
 
-        ``is_clustered`` says that each task of the result holds few partitions, which saves a shuffle.
+        ``is_clustered`` says that each task of the result holds few partitions, which saves a shuffle. A change
+        that adds a stream's batch to running totals names its ``batch_id``, and is then never applied twice.
         """
-        if partitions is not None and not partitions:
-            return
-        self._finish_change()
-        changed = change(self.read(partitions))
-        rows = self._as_stored(changed) if is_clustered else self._clustered(changed)
-        if not self.exists():
-            self._write(rows, self.path, "static")
+        manifest = self._manifest()
+        if (partitions is not None and not partitions) or (batch_id is not None and batch_id <= manifest.batch_id):
             return
-        self._write(rows, self._pending, "static")
-        files.write_text(self.spark, self._change_marker, json.dumps({"partitions": partitions}))
-        self._finish_change()
-
-    @property
-    def _change_marker(self) -> str:
-        return f"{self._pending}/_CHANGE"
-
-    def _unfinished_change(self) -> dict | None:
-        """What the pending rows replace, unless they are incomplete or already copied in."""
-        if not files.exists(self.spark, self._change_marker):
-            return None
-        try:
-            return json.loads(files.read_text(self.spark, self._change_marker))
-        except json.JSONDecodeError:
-            # The writer stopped while writing the marker, so before or after it touched the table.
-            return None
-
-    def _finish_change(self) -> None:
-        if change := self._unfinished_change():
-            partitions = change["partitions"]
-            self._write(self._scan(self._pending), self.path, "static" if partitions is None else "dynamic")
-            self._empty_vacated(partitions or [])
-            files.write_text(self.spark, self._change_marker, json.dumps(None))
-
-    def _empty_vacated(self, partitions: Sequence[int]) -> None:
-        """Dynamic overwrite skips partitions that have no rows left, so write those empty."""
-        for folder in (f"{name}={value}" for name in self._folder_columns for value in partitions):
-            stored = f"{self.path}/{folder}"
-            if not files.exists(self.spark, f"{self._pending}/{folder}") and files.exists(self.spark, stored):
-                nothing = empty_table(self.spark, self._stored_schema).drop(*self._folder_columns)
-                nothing.write.parquet(stored, mode="overwrite")
-
-    def _is_in(self, partitions: Sequence[int] | None) -> Column:
-        if partitions is None:
-            return F.lit(True)
-        (name,) = self._folder_columns
-        return F.col(name).isin(list(partitions))
-
-    def _with_folder(self, rows: DataFrame) -> DataFrame:
-        absent = {name: value for name, value in self._folder_columns.items() if name not in rows.columns}
-        return rows.withColumns(absent) if absent else rows
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return self._with_folder(rows.selectExpr(*self.columns))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and splits a large one among tasks."""
-        rows = self._as_stored(rows)
-        return rows.hint("rebalance", *self._folder_columns) if self._folder_columns else rows
-
-    def _scan(self, path: str) -> DataFrame:
-        if not files.exists(self.spark, path):
-            return empty_table(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(path)
-
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, mode="overwrite", partitionBy=list(self._folder_columns) or None)
+        if not manifest.version:
+            self._publish(manifest)
+        copies, folder = dict(manifest.copies), self.partitioning.name
+        spare = F.col(folder).isin([partition for partition, copy in copies.items() if copy == 0]).cast("int")
+        written = Observation()
+        rows = self._as_stored(change(self.read(partitions)), is_clustered).withColumn(_COPY, spare)
+        writer = rows.observe(written, F.collect_set(folder).alias("partitions")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", [folder, _COPY])
+
+        untouched = {} if partitions is None else {key: copies[key] for key in copies.keys() - set(partitions)}
+        current = untouched | {key: 1 - copies.get(key, 1) for key in written.get["partitions"]}
+        last_batch = manifest.batch_id if batch_id is None else batch_id
+        manifest = replace(manifest, version=manifest.version + 1, copies=sorted(current.items()), batch_id=last_batch)
+        self._publish(manifest)
+
+    def _manifest(self) -> _Manifest:
+        manifest = _newest_manifest(self.spark, self.path)
+        if manifest is None and not files.exists(self.spark, f"{self.path}/_SUCCESS"):
+            return _Manifest(self.schema, self.partitioning.name)
+        if manifest is None or manifest.partitioned_by != self.partitioning.name:
+            raise ValueError(f"{self.path} holds a table in another layout than by {self.partitioning.name}")
+        return manifest
+
+    def _publish(self, manifest: _Manifest) -> None:
+        """Two manifest files take turns, so a stop while writing one leaves the one before."""
+        files.write_text(self.spark, _manifest_path(self.path, manifest.version), json.dumps(asdict(manifest)))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of any table that a job keeps at ``path``, be it a ``MutableTable`` or plain Parquet."""
+    manifest = _newest_manifest(spark, path)
+    if manifest is None:
+        return spark.read.parquet(path)
+    partitioning = by_expression(manifest.partitioned_by, manifest.partitioned_by)
+    return MutableTable(spark, path, manifest.schema, partitioning).read()
+
+
+def _manifest_path(path: str, version: int) -> str:
+    return f"{path}/_MANIFEST_{version % 2}"
+
+
+def _newest_manifest(spark: SparkSession, path: str) -> _Manifest | None:
+    whole = []
+    for location in (_manifest_path(path, 0), _manifest_path(path, 1)):
+        if files.exists(spark, location):
+            with suppress(json.JSONDecodeError):
+                whole.append(_Manifest(**json.loads(files.read_text(spark, location))))
+    return max(whole, key=lambda manifest: manifest.version, default=None)

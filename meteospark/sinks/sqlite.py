@@ -5,9 +5,7 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-# More rows than a daily summary of 500 years has.
-MAX_ROWS = 200_000
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _COLUMN_TYPES = {
     "INTEGER": pa.int32(),
@@ -19,16 +17,12 @@ _COLUMN_TYPES = {
 _DECLARATIONS = {kind: declared for declared, kind in _COLUMN_TYPES.items()}
 
 
-class TableTooLargeError(ValueError):
-    """A table has more rows than may pass through one process."""
-
-
 class SqliteStore:
     """Tables of an SQLite database, in a file on the machine that runs the job or else in its memory.
 
     Executors cannot see an embedded database, so the rows pass through the job's own process. That suits
     the network summaries, which have one row per date or month however many readings there are. Larger
-    tables are refused; they belong in a ``JdbcStore``. Dates are stored as ISO text.
+    tables load faster into a ``JdbcStore``. Dates are stored as ISO text.
     """
 
     def __init__(self, spark: SparkSession, path: str = ":memory:"):
@@ -39,13 +33,11 @@ class SqliteStore:
         self._connection.close()
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace the table's rows and schema in one transaction."""
-        table = rows.limit(MAX_ROWS + 1).toArrow()
-        if table.num_rows > MAX_ROWS:
-            raise TableTooLargeError(f"{name} has over {MAX_ROWS} rows, too many for an embedded database")
-        columns = ", ".join(f"{_identifier(field.name)} {_DECLARATIONS[field.type]}" for field in table.schema)
-        placeholders = ", ".join("?" * table.num_columns)
-        records = [[_as_stored(value) for value in row.values()] for row in table.to_pylist()]
+        """Replace the table's rows and schema in one transaction, holding one partition of them at a time."""
+        fields = to_arrow_schema(rows.schema)
+        columns = ", ".join(f"{_identifier(field.name)} {_DECLARATIONS[field.type]}" for field in fields)
+        placeholders = ", ".join("?" * len(fields))
+        records = ([_as_stored(value) for value in row] for row in rows.toLocalIterator())
         with self._connection as transaction:
             transaction.execute("BEGIN")
             transaction.execute(f"DROP TABLE IF EXISTS {_identifier(name)}")

@@ -10,7 +10,7 @@ from meteospark.operators.joins import Lookup, with_overall_aggregates
 from meteospark.operators.readings import dated
 from meteospark.operators.stations import ZoneLimits
 from meteospark.schema import MEASURES, STATION, doubles
-from meteospark.sinks.mutable_table import by_utc_month
+from meteospark.sinks.partitioned import by_utc_month
 from meteospark.sources.tables import read_table
 from meteospark.streaming.job import StreamJob
 
@@ -66,7 +66,7 @@ class SeasonalAlerts(StreamJob):
         self.limits = limits
         figures = doubles(["temperature_c", "lo_c", "hi_c"])
         schema = f"message_id BIGINT, station_id BIGINT, instant TIMESTAMP, {figures}"
-        self.alerts = self.table("alerts", schema, by_utc_month("instant"))
+        self.alerts = self.growing_table("alerts", schema, by_utc_month("instant"))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:

@@ -9,16 +9,15 @@ from meteospark import files
 from meteospark.functions.timestamps import possible_local_dates
 from meteospark.history.corrections import ISSUE_ORDER
 from meteospark.operators.dedup import latest_by
-from meteospark.operators.joins import Lookup
+from meteospark.operators.joins import Lookup, lookup
 from meteospark.operators.readings import dated, latest_readings
-from meteospark.schema import READING_KEY, STATION_DAY, doubles
-from meteospark.sinks.mutable_table import by_expression
+from meteospark.schema import READING_KEY, STATION, STATION_DAY, doubles
+from meteospark.sinks.partitioned import BY_LOCAL_MONTH
 from meteospark.sources.tables import read_table
 from meteospark.streaming.job import StreamJob
 
 _READING = "station_id BIGINT, instant TIMESTAMP, formatted_date DATE, temperature_c DOUBLE"
 _FIGURES = doubles(["avg_temperature_c", "min_temperature_c", "max_temperature_c"])
-_BY_MONTH = by_expression("local_month", "year(formatted_date) * 100 + month(formatted_date)")
 
 
 class CorrectedDaily(StreamJob):
@@ -33,14 +32,14 @@ class CorrectedDaily(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = self.table("history", _READING, _BY_MONTH)
-        self.log = self.table(
-            "corrections", f"{_READING}, withdrawn BOOLEAN, issued_at TIMESTAMP, correction_id BIGINT", _BY_MONTH
+        self.history = self.table("history", _READING, BY_LOCAL_MONTH)
+        self.log = self.growing_table(
+            "corrections", f"{_READING}, withdrawn BOOLEAN, issued_at TIMESTAMP, correction_id BIGINT", BY_LOCAL_MONTH
         )
         self.daily = self.table(
             "corrected_daily",
             f"station_id BIGINT, formatted_date DATE, readings BIGINT, corrected_readings BIGINT, {_FIGURES}",
-            _BY_MONTH,
+            BY_LOCAL_MONTH,
         )
         self._loaded_marker = f"{folder}/_HISTORY_LOADED"
 
@@ -61,13 +60,14 @@ class CorrectedDaily(StreamJob):
         return dated(stream, "instant", "formatted_date").selectExpr(*self.log.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(batch)
+        self.log.insert_absent(batch, ["correction_id"])
         dates = batch.select("station_id", F.explode(possible_local_dates("instant")).alias("formatted_date"))
         affected = Lookup(dates.distinct(), STATION_DAY)
         months = self.daily.partitions_of(affected.table)
 
         # Another correction of the same instant may be dated just across the end of a month.
         logged = self.log.read(months and sorted({near for month in months for near in _adjacent_months(month)}))
+        logged = lookup(logged, batch.select(*STATION).distinct(), STATION, "left_semi")
         latest = latest_by(logged, READING_KEY, ISSUE_ORDER, ["formatted_date", "temperature_c", "withdrawn"])
         observed = affected.join(self.history.read(months), "left_semi").join(latest, list(READING_KEY), "left_anti")
         supplied = affected.join(latest.where("NOT withdrawn").drop("withdrawn"), "left_semi")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, their checkpoint and their way of writing.
 
 Spark may deliver a batch again after a stop. Every write here is therefore idempotent: it upserts
-recomputed values, inserts absent keys or overwrites the batch's own folder.
+recomputed values, inserts absent keys, overwrites the batch's own folder or commits with the batch's id.
 """
 
 import threading
@@ -13,13 +13,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meteospark.operators.dedup import thin_out_copies
 from meteospark.schema import INPUT_SCHEMAS
-from meteospark.sinks.mutable_table import MutableTable, Partitioning
+from meteospark.sinks.mutable_table import MutableTable
+from meteospark.sinks.partitioned import WHOLE, GrowingTable, Partitioning
+from meteospark.streaming.message_log import MessageLog
 from meteospark.workspace import new_folder, runs_on_one_machine, scratch_scope
 
-# Unless a job is told when it may forget them, it keeps the ids of all messages seen. RocksDB holds that
-# state on disk instead of the heap, and with a changelog each batch uploads only what it added.
+# No job keeps more state than a row per station. RocksDB holds that on disk instead of the heap, and with a
+# changelog each batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +32,9 @@ _starting = threading.Lock()
 ARRIVAL_COLUMNS = {"live_readings": "received_at", "corrections": "issued_at", "downloads": "fetched_at"}
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A streaming query that keeps tables under ``folder`` current, and resumes from its checkpoint there."""
@@ -68,24 +72,24 @@ class StreamJob(ABC):
         with _starting, _applied(self.spark, _stream_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def read_inbox(self, inbox: str, forget_after: str | None = None) -> DataFrame:
-        """The Parquet files that arrive in a folder, as a stream.
-
-        By default rows may come in any order. ``forget_after``, such as '2 days', promises that a row's first
-        delivery is never further than that behind the newest receipt. Older rows are then known to be
-        redeliveries, and their ids need not be kept. How old a reading is when it is received plays no part.
-        """
+    def read_inbox(self, inbox: str) -> DataFrame:
+        """The Parquet files that arrive in a folder, as a stream. Files and rows may come in any order."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.source_table])
-        stream = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(inbox)
-        return stream.withWatermark(ARRIVAL_COLUMNS[self.source_table], forget_after) if forget_after else stream
+        return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=_ANY_AGE).parquet(inbox)
 
-    def catch_up(self, inbox: str, forget_after: str | None = None) -> None:
+    def catch_up(self, inbox: str) -> None:
         """Process the files that arrived since the last run, then stop."""
-        self.start(self.read_inbox(inbox, forget_after), availableNow=True).awaitTermination()
+        self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
 
-    def table(self, name: str, schema: str, partitioning: Partitioning | None = None) -> MutableTable:
+    def table(self, name: str, schema: str, partitioning: Partitioning = WHOLE) -> MutableTable:
         return MutableTable(self.spark, f"{self.folder}/{name}", schema, partitioning)
 
+    def growing_table(self, name: str, schema: str, partitioning: Partitioning) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.folder}/{name}", schema, partitioning)
+
+    def message_log(self, schema: str, by_day: Partitioning) -> MessageLog:
+        return MessageLog(self.spark, f"{self.folder}/messages", schema, by_day)
+
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         """Write the batch out first, since every action on it would otherwise update the state again.
 
@@ -99,15 +103,6 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
-def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
-    """The id, receipt time and these columns of each message, without redeliveries.
-
-    Only ids and receipt times are kept as state. A watermark on ``received_at`` lets Spark expire them.
-    """
-    key = ["message_id", "received_at"]
-    return thin_out_copies(messages.select(*key, *columns), "message_id").dropDuplicates(key)
-
-
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """The state settings that the session leaves open and, on one machine, no more partitions than cores.
 

@@ -8,7 +8,7 @@ from meteospark.operators.dedup import latest_by
 from meteospark.operators.readings import dated, undated
 from meteospark.schema import CONTENT, CONTENT_SCHEMA, INPUT_SCHEMAS, READING_KEY, READING_SCHEMA
 from meteospark.sinks.batch_log import BatchLog
-from meteospark.sinks.mutable_table import by_utc_day, by_utc_month
+from meteospark.sinks.partitioned import by_utc_day, by_utc_month
 from meteospark.sources import downloads
 from meteospark.streaming.job import StreamJob
 
@@ -53,7 +53,8 @@ class ReadingLanding(StreamJob):
         super().__init__(spark, folder)
         schema = f"station_id BIGINT, instant TIMESTAMP, message_id BIGINT, local_time TIMESTAMP_NTZ, {CONTENT_SCHEMA}"
         self.readings = self.table("readings", schema, by_utc_day("instant"))
-        self.quarantine = self.table("quarantine/undated", INPUT_SCHEMAS["live_readings"], by_utc_month("received_at"))
+        feed = INPUT_SCHEMAS["live_readings"]
+        self.quarantine = self.growing_table("quarantine/undated", feed, by_utc_month("received_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.insert_absent(undated(batch), ["message_id"])

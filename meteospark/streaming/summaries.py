@@ -4,82 +4,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
-from meteospark.operators.aggregate import unique_mode
-from meteospark.operators.joins import lookup
+from meteospark.functions.wind import wind_strength
+from meteospark.operators import exact_means
+from meteospark.operators.aggregate import mean_by, unique_mode
+from meteospark.operators.fill import filled_columns
+from meteospark.operators.joins import Lookup
 from meteospark.operators.readings import dated
-from meteospark.plans.summaries import station_days
+from meteospark.operators.rules import any_null
+from meteospark.plans.profiles import STANDARD
 from meteospark.schema import (
+    CONTENT,
+    CONTENT_SCHEMA,
     INPUT_SCHEMAS,
-    READING_COLUMNS,
-    READING_KEY,
-    READING_SCHEMA,
+    MEASURES,
     STATION_DAILY_SCHEMA,
+    STATION_DAY,
     STATION_MONTH,
 )
 from meteospark.sinks.batch_log import BatchLog
-from meteospark.sinks.mutable_table import by_expression, by_utc_day
-from meteospark.streaming.job import StreamJob, each_message_once
+from meteospark.sinks.partitioned import BY_LOCAL_DAY, BY_MONTH_OF_YEAR, by_utc_day
+from meteospark.streaming.job import StreamJob
 
-_BY_MONTH = by_expression("month", "month(formatted_date)")
+_DATED_MESSAGE = "message_id BIGINT, station_id BIGINT, formatted_date DATE, month INT"
+_GROUP = "station_id BIGINT, month INT"
 
 
 class LiveDailyWeather(StreamJob):
     """Keeps every station's daily summary current.
 
-    A new message moves its month's fill means and so revises earlier days, which no running aggregate
-    can express. The messages are kept, and the stations and months that a batch touches are cleaned
-    and summarised again by the batch job's own code.
+    A new message moves the fill means of its station and month of year, and so revises the earlier days that have
+    a filled value. Running totals give those means and list those days. Only they, and the days of the batch, are
+    summarised again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"message_id BIGINT, station_id BIGINT, {READING_SCHEMA}, month INT"
-        self.messages = self.table("messages", schema, _BY_MONTH)
-        self.daily = self.table("station_daily_weather", STATION_DAILY_SCHEMA, _BY_MONTH)
+        self.messages = self.message_log(f"{_DATED_MESSAGE}, {CONTENT_SCHEMA}", BY_LOCAL_DAY)
+        totals = f"{_GROUP}, {exact_means.totals_schema(STANDARD.filled)}, filled_dates ARRAY<DATE>"
+        self.totals = self.table("fill_totals", totals, BY_MONTH_OF_YEAR)
+        self.daily = self.table("station_daily_weather", STATION_DAILY_SCHEMA, BY_LOCAL_DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return dated(stream, "month")
+        return dated(stream, "formatted_date", "month").drop("ts_text", "received_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.insert_absent(batch, ["message_id"])
-        touched = batch.select(*STATION_MONTH).distinct()
-        messages = lookup(self.messages.read(self.messages.partitions_of(batch)), touched, STATION_MONTH, "left_semi")
-        self.daily.replace(touched, station_days(messages.drop("message_id", "month")))
+        new = self.messages.brought_by(batch_id, self.messages.add(batch, batch_id))
+        months = self.totals.partitions_of(batch)
+        self.totals.update(months, lambda stored: _add_to_totals(stored, new), batch_id=batch_id)
+
+        arrivals = new.groupBy(*STATION_MONTH).agg(F.collect_set("formatted_date").alias("new_dates"))
+        dates = F.explode(F.array_union("new_dates", "filled_dates")).alias("formatted_date")
+        means = exact_means.means_from_totals(STANDARD.filled)
+        touched = self.totals.read(months).join(arrivals, list(STATION_MONTH))
+        due = Lookup(touched.select("station_id", dates, *means), STATION_DAY)
+
+        days = self.daily.partitions_of(due.table)
+        filled = due.join(self.messages.read(days), "inner").withColumns(filled_columns(STANDARD.filled))
+        summary = mean_by(filled.select(*STATION_DAY, *CONTENT).distinct(), STATION_DAY, MEASURES)
+        summary = summary.withColumn("wind_strength", wind_strength("avg_wind_speed_kmh"))
+        self.daily.update(days, lambda stored: due.join(stored, "left_anti").unionByName(summary))
 
     def result(self) -> DataFrame:
         return self.daily.read()
 
 
-class LivePrecipMode(StreamJob):
-    """Keeps every station's most common precipitation type per month of year current."""
+def _add_to_totals(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    lacking = F.collect_set(F.when(any_null(STANDARD.filled), F.col("formatted_date"))).alias("filled_dates")
+    added = messages.groupBy(*STATION_MONTH).agg(*exact_means.totals(STANDARD.filled), lacking)
+    dates = F.array_distinct(F.flatten(F.collect_list("filled_dates"))).alias("filled_dates")
+    return stored.unionByName(added).groupBy(*STATION_MONTH).agg(*exact_means.merged_totals(STANDARD.filled), dates)
+
 
-    output_mode = "update"
+class LivePrecipMode(StreamJob):
+    """Keeps every station's most common precipitation type per month of year current, from running tallies."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        group = "station_id BIGINT, month INT"
-        self.tallies = self.table("precip_tallies", f"{group}, precip_type STRING, tally BIGINT", _BY_MONTH)
+        self.messages = self.message_log(f"{_DATED_MESSAGE}, precip_type STRING", BY_LOCAL_DAY)
+        self.tallies = self.table("precip_tallies", f"{_GROUP}, precip_type STRING, tally BIGINT", BY_MONTH_OF_YEAR)
         counts = "messages BIGINT, votes BIGINT, top_votes BIGINT"
-        self.modes = self.table("precip_modes", f"{group}, {counts}, mode_precip_type STRING", _BY_MONTH)
+        self.modes = self.table("precip_modes", f"{_GROUP}, {counts}, mode_precip_type STRING", BY_MONTH_OF_YEAR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = each_message_once(dated(stream, "month"), *STATION_MONTH, "precip_type")
-        return messages.groupBy(*STATION_MONTH, "precip_type").agg(F.count("*").alias("tally"))
+        return dated(stream, "formatted_date", "month").select("message_id", *STATION_DAY, "month", "precip_type")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def current(stored: DataFrame) -> DataFrame:
-            # Running counts only grow, so the greater of the stored and the new one is current.
-            return stored.union(batch).groupBy(*STATION_MONTH, "precip_type").agg(F.max("tally").alias("tally"))
+        new = self.messages.brought_by(batch_id, self.messages.add(batch, batch_id))
+
+        def add_votes(stored: DataFrame) -> DataFrame:
+            votes = stored.union(new.selectExpr(*STATION_MONTH, "precip_type", "1L"))
+            return votes.groupBy(*STATION_MONTH, "precip_type").agg(F.sum("tally").alias("tally"))
 
         months = self.tallies.partitions_of(batch)
-        self.tallies.update(months, current)
+        self.tallies.update(months, add_votes, batch_id=batch_id)
         modes = self.tallies.read(months).groupBy(*STATION_MONTH).agg(
             F.sum("tally").alias("messages"),
             F.expr("sum(nvl2(precip_type, tally, 0)) AS votes"),
             F.expr("max(nvl2(precip_type, tally, 0)) AS top_votes"),
             unique_mode("precip_type", "tally").alias("mode_precip_type"),
         )
-        self.modes.overwrite_partitions(modes)
+        self.modes.overwrite(modes, months)
 
     def result(self) -> DataFrame:
         return self.modes.read()
@@ -94,19 +118,14 @@ class OnTimeHourly(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 6):
         super().__init__(spark, folder)
         self.late_after_micros = late_after_hours * MILLIS_PER_HOUR * 1000
-        by_day = by_utc_day("hour_start")
-        self.late = BatchLog(spark, f"{folder}/late_messages", INPUT_SCHEMAS["live_readings"])
-        counts = "timely_messages BIGINT, late_messages BIGINT"
-        self.station_hours = self.table(
-            "station_hours",
-            f"batch_id BIGINT, hour_start TIMESTAMP, station_id BIGINT, {counts}, degrees DOUBLE, temperatures BIGINT",
-            by_day,
-        )
-        self.hourly = self.table("hourly", f"hour_start TIMESTAMP, {counts}, stations BIGINT, avg_temperature_c DOUBLE")
+        feed, by_day = INPUT_SCHEMAS["live_readings"], by_utc_day("hour_start")
+        self.messages = self.message_log(f"{feed}, hour_start TIMESTAMP, is_late BOOLEAN", by_day)
+        self.late = BatchLog(spark, f"{folder}/late_messages", feed)
+        counts = "timely_messages BIGINT, late_messages BIGINT, stations BIGINT"
+        self.hourly = self.table("hourly", f"hour_start TIMESTAMP, {counts}, avg_temperature_c DOUBLE", by_day)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = each_message_once(dated(stream, "instant"), *READING_KEY, *READING_COLUMNS)
-        return messages.withColumns(
+        return dated(stream, "instant").withColumns(
             {
                 "hour_start": F.timestamp_millis(period_index("instant", MILLIS_PER_HOUR) * MILLIS_PER_HOUR),
                 "is_late": F.expr(f"unix_micros(received_at) - unix_micros(instant) > {self.late_after_micros}"),
@@ -114,26 +133,15 @@ class OnTimeHourly(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.late.write(batch_id, batch.where("is_late"))
-        shares = batch.groupBy("hour_start", "station_id").agg(
+        days = self.messages.add(batch, batch_id)
+        self.late.write(batch_id, self.messages.brought_by(batch_id, days).where("is_late"))
+        hours = self.messages.read(days).groupBy("hour_start").agg(
             F.expr("count_if(NOT is_late) AS timely_messages"),
             F.expr("count_if(is_late) AS late_messages"),
-            F.expr("sum(temperature_c) FILTER (WHERE NOT is_late) AS degrees"),
-            F.expr("count(temperature_c) FILTER (WHERE NOT is_late) AS temperatures"),
-        )
-        self.station_hours.append(shares.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        hours = (
-            self.station_hours.read(self.station_hours.partitions_of(batch))
-            .dropDuplicates(["batch_id", "hour_start", "station_id"])
-            .groupBy("hour_start")
-            .agg(
-                F.sum("timely_messages").alias("timely_messages"),
-                F.sum("late_messages").alias("late_messages"),
-                F.expr("count(DISTINCT if(timely_messages > 0, station_id, NULL)) AS stations"),
-                F.expr("try_divide(sum(degrees), sum(temperatures)) AS avg_temperature_c"),
-            )
+            F.expr("count(DISTINCT if(is_late, NULL, station_id)) AS stations"),
+            F.expr("avg(if(is_late, NULL, temperature_c)) AS avg_temperature_c"),
         )
-        self.hourly.upsert(hours, ["hour_start"])
+        self.hourly.overwrite(hours, days)
 
     def result(self) -> DataFrame:
         return self.hourly.read()

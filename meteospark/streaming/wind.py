@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from meteospark.functions.timestamps import MILLIS_PER_HOUR, period_index
 from meteospark.functions.wind import WIND_CLASSES, kmh_to_ms, wind_strength
 from meteospark.operators.readings import dated
-from meteospark.sinks.mutable_table import by_utc_day, by_utc_month
-from meteospark.streaming.job import StreamJob, each_message_once
+from meteospark.schema import column_names
+from meteospark.sinks.partitioned import by_utc_day, days_around
+from meteospark.streaming.job import StreamJob
+
+_WIND_MESSAGE = "message_id BIGINT, station_id BIGINT, instant TIMESTAMP, wind_speed_kmh DOUBLE"
 
 
 class SlidingWind(StreamJob):
-    """Keeps each station's mean and peak wind over 24-hour spans that start every six hours UTC."""
+    """Keeps each station's mean and peak wind over 24-hour spans that start every six hours UTC.
 
-    output_mode = "update"
+    A message lies in spans that start on its day or the one before. Those days' spans are recomputed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.messages = self.message_log(_WIND_MESSAGE, by_utc_day("instant"))
         schema = (
             "station_id BIGINT, span_start TIMESTAMP, messages BIGINT, "
             "avg_wind_speed_kmh DOUBLE, max_wind_speed_kmh DOUBLE, wind_strength STRING"
@@ -24,8 +29,13 @@ class SlidingWind(StreamJob):
         self.spans = self.table("wind_spans", schema, by_utc_day("span_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            _wind_messages(stream, F.col("wind_speed_kmh") >= 0)
+        return _wind_messages(stream, F.col("wind_speed_kmh") >= 0)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.messages.add(batch, batch_id)
+        starts = days_around(days, before=1, after=0)
+        spans = (
+            self.messages.read(days_around(days, before=1, after=1))
             .groupBy("station_id", F.window("instant", "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("messages"),
@@ -33,11 +43,8 @@ class SlidingWind(StreamJob):
                 F.max("wind_speed_kmh").alias("max_wind_speed_kmh"),
             )
             .withColumns({"span_start": F.col("window.start"), "wind_strength": wind_strength("avg_wind_speed_kmh")})
-            .drop("window")
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.spans.upsert(batch, ["station_id", "span_start"])
+        self.spans.overwrite(spans.where(self.spans.partitioning.derive().isin(starts)), starts)
 
     def result(self) -> DataFrame:
         return self.spans.read()
@@ -46,35 +53,32 @@ class SlidingWind(StreamJob):
 class GaleEpisodes(StreamJob):
     """Groups each station's messages of near gale or stronger wind into episodes.
 
-    A late message can join two episodes, which Spark's session windows can only report by emitting
-    all sessions again. So the stream aggregates fixed slots as long as the longest pause: a slot never
-    holds two episodes, and its row is simply upserted. Slots are chained into episodes on reading.
+    A late message can join two episodes of any length. So the job keeps fixed slots as long as the longest
+    pause, which never hold two episodes, and recomputes those of the days that a batch touches. Slots are
+    chained into episodes on reading.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, max_pause_hours: int = 12):
         super().__init__(spark, folder)
         self.max_pause = max_pause_hours * MILLIS_PER_HOUR
+        self.messages = self.message_log(f"{_WIND_MESSAGE}, slot TIMESTAMP", by_utc_day("slot"))
         schema = "station_id BIGINT, slot TIMESTAMP, first TIMESTAMP, last TIMESTAMP, messages BIGINT, peak DOUBLE"
-        self.slots = self.table("gale_slots", schema, by_utc_month("slot"))
+        self.slots = self.table("gale_slots", schema, by_utc_day("slot"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_gale = kmh_to_ms("wind_speed_kmh") > WIND_CLASSES["Strong Breeze"]
         slot = F.timestamp_millis(period_index("instant", self.max_pause) * self.max_pause)
-        return (
-            _wind_messages(stream, is_gale)
-            .groupBy("station_id", slot.alias("slot"))
-            .agg(
-                F.min("instant").alias("first"),
-                F.max("instant").alias("last"),
-                F.count("*").alias("messages"),
-                F.max("wind_speed_kmh").alias("peak"),
-            )
-        )
+        return _wind_messages(stream, is_gale).withColumn("slot", slot)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.upsert(batch, ["station_id", "slot"])
+        days = self.messages.add(batch, batch_id)
+        slots = self.messages.read(days).groupBy("station_id", "slot").agg(
+            F.min("instant").alias("first"),
+            F.max("instant").alias("last"),
+            F.count("*").alias("messages"),
+            F.max("wind_speed_kmh").alias("peak"),
+        )
+        self.slots.overwrite(slots, days)
 
     def result(self) -> DataFrame:
         in_time = "OVER (PARTITION BY station_id ORDER BY slot)"
@@ -94,4 +98,4 @@ class GaleEpisodes(StreamJob):
 
 
 def _wind_messages(stream: DataFrame, condition: Column) -> DataFrame:
-    return each_message_once(dated(stream, "instant").where(condition), "station_id", "instant", "wind_speed_kmh")
+    return dated(stream, "instant").where(condition).select(column_names(_WIND_MESSAGE))

@@ -130,6 +130,35 @@ def reconcile_downloads(data_dir: str) -> pa.Table:
     )
 
 
+def consolidated_station_record(data_dir: str) -> pa.Table:
+    reading = f"station_id, instant, formatted_date, {', '.join(CSV_HEADERS.values())}"
+    winners = _over_records(
+        data_dir,
+        f"""
+        SELECT *, (abs(temperature_c) > 50 OR humidity NOT BETWEEN 0 AND 1 OR wind_speed_kmh < 0) IS TRUE AS bad
+        FROM (
+          SELECT 1 AS source, withdrawn, {reading} FROM latest_corrections
+          UNION ALL BY NAME SELECT 2 AS source, {reading} FROM latest_observations
+          UNION ALL BY NAME SELECT 3 AS source, fetched_at, download_id AS id, member, record_no, {reading}
+            FROM typed_records JOIN downloads USING (download_id, station_id) WHERE dated
+          UNION ALL BY NAME SELECT 4 AS source, message_id AS id, {reading} FROM dated_messages)
+        QUALIFY withdrawn IS NOT TRUE AND 1 = row_number() OVER (
+          PARTITION BY station_id, instant ORDER BY source, fetched_at DESC, id DESC, member DESC, record_no DESC)
+        """,
+    )
+    names = enumerate(["corrections", "history", "downloads", "feed"], 1)
+    counts = ", ".join(f"count(*) FILTER (source = {source} AND NOT bad) AS from_{name}" for source, name in names)
+    days = with_definitions(
+        f"""
+        SELECT * FROM (
+          SELECT station_id, formatted_date, {counts}, count(*) FILTER (bad) AS rejected FROM winners GROUP BY ALL)
+        LEFT JOIN station_daily_weather USING (station_id, formatted_date)
+        """,
+        observations="SELECT 0 AS row_seq, * EXCLUDE (instant, formatted_date) FROM winners WHERE NOT bad",
+    )
+    return run_sql(data_dir, days, winners=winners)
+
+
 def stream_download_ingest(data_dir: str) -> pa.Table:
     return _over_records(
         data_dir,
@@ -239,6 +268,7 @@ VERSIONS: dict[str, Callable[[str], pa.Table | list[tuple]]] = {
         download_audit,
         refresh_from_downloads,
         reconcile_downloads,
+        consolidated_station_record,
         stream_download_ingest,
         refresh_resume_after_stop,
         clipped_seasonal_bounds,

@@ -1,14 +1,20 @@
 """What the history jobs leave in storage. Their results are checked in test_results.py."""
 
+from collections import Counter
 from datetime import date
 
-from meteospark.history import incremental
+import pytest
+
 from meteospark.history.archive import Archive
 from meteospark.history.corrections import History
+from meteospark.history.incremental import CorrectedDays
+from meteospark.history.record import StationRecord
+from meteospark.operators import joins
 from meteospark.plans.summaries import station_days
 from meteospark.quality.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, split_bad_readings
 from meteospark.sinks.stores import FolderStore
 from meteospark.sources.tables import read_table
+from tests import brute_force
 from tests.builders import data_files, frame, reading, stamp, utc
 from tests.compare import assert_same
 
@@ -44,7 +50,7 @@ def test_merging_twice_changes_nothing_and_spares_other_months(spark, tmp_path):
     ]
     for _ in range(2):
         history.merge(frame(spark, "corrections", corrections))
-        merged = history.readings.read().selectExpr("month(local_time)", "origin", "temperature_c")
+        merged = history.read().selectExpr("month(local_time)", "origin", "temperature_c")
         assert_same(merged, [(1, "original", 10), (2, "updated", None), (4, "inserted", 10)])
     assert_same(history.quarantine.read().select("correction_id"), [(4,)])
     assert january and data_files(tmp_path / "readings" / "utc_month=202401") == january
@@ -55,18 +61,72 @@ def test_an_incremental_refresh_equals_a_full_one_and_is_then_settled(spark, tmp
     observations = frame(spark, "observations", [*kept, reading("2024-06-10"), reading("2024-09-10")])
     warmer = correction("2024-06-10", temperature_c=20.0)
     corrections = frame(spark, "corrections", [warmer, correction("2024-09-10", withdrawn=True)])
-    stored = incremental.station_day_table(spark, str(tmp_path / "days"))
-    stored.overwrite(station_days(observations))
-    january = data_files(tmp_path / "days" / "month=1")
+    stored = CorrectedDays(spark, str(tmp_path))
+    stored.load(observations)
+    before = data_files(stored.days.path)
 
-    changes = incremental.apply_corrections(stored, observations, corrections)
+    changes = stored.correct(observations, corrections)
     assert_same(
         changes.select("formatted_date", "change_type", "new_temperature_c"),
         [(date(2023, 6, 10), "updated", 20), (date(2024, 6, 10), "updated", 20), (date(2024, 9, 10), "deleted", None)],
     )
-    assert incremental.apply_corrections(stored, observations, corrections).isEmpty()
-    assert_same(stored.read(), station_days(frame(spark, "observations", [*kept, warmer])))
-    assert january and data_files(tmp_path / "days" / "month=1") == january
+    assert stored.correct(observations, corrections).isEmpty()
+    assert_same(stored.days.read(), station_days(frame(spark, "observations", [*kept, warmer])))
+    assert len(before) == 2 and len({name.split("/")[0] for name in data_files(stored.days.path) ^ before}) == 1
+
+
+EARLIER = [
+    correction("2024-06-10", correction_id=1, temperature_c=11.0),
+    correction("2024-06-11", correction_id=2, withdrawn=True),
+    correction("2024-06-12", correction_id=3, temperature_c=12.0),
+    correction("2024-06-13", correction_id=4, temperature_c=13.0),
+]
+LATER = [
+    correction("2024-06-10", correction_id=0, issued_at=utc("2025-02-01"), temperature_c=22.0),
+    correction("2024-06-11", correction_id=5, temperature_c=23.0),
+    correction("2024-06-12", correction_id=6, withdrawn=True),
+]
+OBSERVED = [reading("2024-06-10"), reading("2024-06-11"), reading("2024-06-12")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+@pytest.mark.parametrize("runs", [(EARLIER, LATER), (LATER, EARLIER)])
+def test_the_latest_correction_stands_in_whichever_run_it_came(spark, tmp_path, monkeypatch, runs, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    history = History(spark, str(tmp_path))
+    history.load(frame(spark, "observations", OBSERVED))
+    for corrections in runs:
+        history.merge(frame(spark, "corrections", corrections))
+    merged = history.read().selectExpr("day(local_time)", "origin", "temperature_c")
+    assert_same(merged, [(10, "updated", 22), (11, "updated", 23), (13, "inserted", 13)])
+
+
+@pytest.mark.parametrize("runs", [(EARLIER, LATER), (LATER, EARLIER)])
+def test_an_incremental_refresh_keeps_the_corrections_of_other_runs(spark, tmp_path, runs):
+    stored, observations = CorrectedDays(spark, str(tmp_path)), frame(spark, "observations", OBSERVED)
+    stored.load(observations)
+    for corrections in runs:
+        stored.correct(observations, frame(spark, "corrections", corrections))
+    days = stored.days.read().selectExpr("day(formatted_date)", "avg_temperature_c")
+    assert_same(days, [(10, 22), (11, 23), (13, 13)])
+
+
+def test_the_record_is_the_same_however_its_sources_are_split_and_repeated(spark, awkward_dir, tmp_path):
+    names = ("observations", "downloads", "live_readings", "corrections")
+    sources = [read_table(spark, awkward_dir, name) for name in names]
+    record = StationRecord(spark, str(tmp_path))
+    for half in (1, 0, 1):
+        record.add(*(rows.where(f"pmod({rows.columns[0]}, 2) = {half}") for rows in sources))
+    expected = brute_force.expected_rows("consolidated_station_record", awkward_dir)
+    assert_same(record.daily.read(), expected)
+
+    totals = {name: sum(expected[name].to_pylist()) for name in expected.column_names[2:7]}
+    accepted = {f"from_{source}": count for source, count in record.accepted().groupBy("source").count().collect()}
+    assert Counter(accepted, rejected=record.rejected.read().count()) == Counter(totals)
+    undated = record.undated.read()
+    assert undated.count() == undated.distinct().where("reasons LIKE '%_time%'").count() > 0
+    rejected = [(row[0], row[2]) for row in brute_force.download_audit(awkward_dir) if row[2] != "ok"]
+    assert_same(record.rejected_downloads.read().select("download_id", "reason"), rejected)
 
 
 def test_every_observation_is_either_accepted_or_quarantined_unchanged(spark, awkward_dir, tmp_path):

@@ -6,17 +6,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from meteospark import workspace
+from meteospark import files, workspace
 from meteospark.sinks import sqlite
 from meteospark.sinks.batch_log import BatchLog
 from meteospark.sinks.csv_files import write_csv
-from meteospark.sinks.mutable_table import MutableTable, by_expression
+from meteospark.sinks.mutable_table import MutableTable, read_current
+from meteospark.sinks.partitioned import GrowingTable, by_expression, days_around
 from meteospark.sinks.stores import FolderStore, JdbcStore, scratch_catalog
 from meteospark.sources.csv_files import read_summary
 from tests.builders import data_files, table
 from tests.compare import assert_same
 
 SCHEMA = "k INT, v STRING"
+BY_TENS = by_expression("tens", "int(k DIV 10)")
 
 # Texts made up to be hard on a CSV writer.
 LINE_BREAKS = ["two\nlines", "two\r\nlines", "lone\rreturn"]
@@ -26,7 +28,7 @@ HARD_TEXTS = [" rain ", 'a "b", c', *LINE_BREAKS, "back\\", '\\"', "#", '""', "
 @pytest.fixture
 def stored(spark, tmp_path):
     """A table with keys 1, 2, 11 and 21, partitioned by their tens."""
-    mutable = MutableTable(spark, str(tmp_path / "table"), SCHEMA, by_expression("tens", "int(k DIV 10)"))
+    mutable = MutableTable(spark, str(tmp_path / "table"), SCHEMA, BY_TENS)
     mutable.overwrite(table(spark, SCHEMA, [(key, "old") for key in (1, 2, 11, 21)]))
     return mutable
 
@@ -84,48 +86,66 @@ def test_sqlite_keeps_types_whatever_the_values_look_like(spark, sqlite_store, r
     assert_same(sqlite_store.read("figures"), written)
 
 
-def test_sqlite_refuses_a_large_table_and_keeps_the_old_one(spark, sqlite_store):
-    sqlite_store.replace("figures", spark.range(1))
-    with pytest.raises(sqlite.TableTooLargeError):
-        sqlite_store.replace("figures", spark.range(sqlite.MAX_ROWS + 1))
-    assert_same(sqlite_store.read("figures"), [(0,)])
+def test_sqlite_takes_a_large_table_and_keeps_it_if_the_next_load_fails(spark, sqlite_store):
+    sqlite_store.replace("figures", spark.range(200_001))
+    with pytest.raises(Exception, match="made-up failure"):
+        sqlite_store.replace("figures", spark.range(99).selectExpr("if(id < 98, id, raise_error('made-up failure')) k"))
+    assert sqlite_store.read("figures").count() == 200_001
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, stored):
-    before = data_files(stored.path)
-    stored.upsert(table(spark, SCHEMA, [(2, "new"), (31, "new")]), ["k"])
+def test_an_upsert_writes_only_the_partitions_it_touches_and_those_once(spark, stored):
+    before = data_files(Path(stored.path).parent)
+    stored.upsert(table(spark, "k STRING, v STRING", [("2", "new"), ("31", "new")]).selectExpr("bigint(k)", "v"), ["k"])
     assert_same(stored.read(), [(1, "old"), (2, "new"), (11, "old"), (21, "old"), (31, "new")])
-    assert {name.split("/")[0] for name in before & data_files(stored.path)} == {"tens=1", "tens=2"}
+    assert sorted(name.split("/")[1] for name in before ^ data_files(Path(stored.path).parent)) == ["tens=0", "tens=3"]
 
 
-def test_deleting_a_partitions_last_row_empties_it(spark, stored):
+def test_deleting_a_partitions_last_row_empties_it_for_good(spark, stored):
     stored.replace(table(spark, "k INT", [(11,), (1,), (41,)]), table(spark, SCHEMA, []))
-    assert_same(spark.read.parquet(stored.path).drop("tens"), [(2, "old"), (21, "old")])
+    assert_same(read_current(spark, stored.path), [(2, "old"), (21, "old")])
+    stored.upsert(table(spark, SCHEMA, [(12, "new")]), ["k"])
+    assert_same(stored.read([1]), [(12, "new")])
 
 
-def test_inserting_absent_keys_twice_adds_them_once(spark, stored):
+def test_inserting_absent_keys_twice_adds_them_once(spark, tmp_path):
+    growing = GrowingTable(spark, str(tmp_path / "table"), SCHEMA, BY_TENS)
+    growing.insert_absent(table(spark, SCHEMA, [(1, "old"), (2, "old"), (11, "old")]), ["k"])
     for _ in range(2):
-        stored.insert_absent(table(spark, SCHEMA, [(1, "new"), (3, "new"), (3, "new")]), ["k"])
-    assert_same(stored.read([0]), [(1, "old"), (2, "old"), (3, "new")])
+        growing.insert_absent(table(spark, SCHEMA, [(1, "new"), (3, "new"), (3, "new")]), ["k"])
+    assert_same(growing.read([0]), [(1, "old"), (2, "old"), (3, "new")])
 
 
-def test_a_change_that_stops_while_publishing_is_read_whole_and_finished_by_the_next(spark, stored, monkeypatch):
-    write = MutableTable._write
+def test_a_change_that_stops_while_publishing_is_not_seen_and_can_be_made_again(spark, stored, monkeypatch):
+    write_text, change = files.write_text, table(spark, SCHEMA, [(2, "new"), (21, "new")])
 
-    def lose_the_partition(self, rows, path, overwrite_mode):
-        if path != stored.path:
-            return write(self, rows, path, overwrite_mode)
-        table(spark, SCHEMA, []).write.parquet(f"{path}/tens=0", mode="overwrite")
+    def write_half(spark, path, text):
+        write_text(spark, path, text[:20])
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MutableTable, "_write", lose_the_partition)
-        stored.upsert(table(spark, SCHEMA, [(2, "new")]), ["k"])
-    damaged = data_files(stored.path)
-    assert_same(stored.read(), [(1, "old"), (2, "new"), (11, "old"), (21, "old")])
-    assert data_files(stored.path) == damaged
-    stored.upsert(table(spark, SCHEMA, [(21, "new")]), ["k"])
-    assert_same(spark.read.parquet(stored.path).drop("tens"), [(1, "old"), (2, "new"), (11, "old"), (21, "new")])
+        patch.setattr(files, "write_text", write_half)
+        stored.upsert(change, ["k"])
+    overlapping_reader = stored.read()
+    stored.upsert(change, ["k"])
+    assert_same(overlapping_reader, [(1, "old"), (2, "old"), (11, "old"), (21, "old")])
+    assert_same(read_current(spark, stored.path), [(1, "old"), (2, "new"), (11, "old"), (21, "new")])
+
+
+def test_a_batch_is_added_to_running_totals_only_once(stored):
+    for batch_id in (0, 0, 1):
+        stored.update([1], lambda rows: rows.selectExpr("k", "v || '+' AS v"), batch_id=batch_id)
+    assert_same(stored.read([1]), [(11, "old++")])
+
+
+def test_a_table_in_another_layout_is_refused(spark, stored, tmp_path):
+    stored.read().write.parquet(str(tmp_path / "plain"))
+    for path in (stored.path, str(tmp_path / "plain")):
+        with pytest.raises(ValueError, match="another layout"):
+            MutableTable(spark, path, SCHEMA).read()
+
+
+def test_adjacent_days_cross_months_and_end_with_the_calendar():
+    assert days_around([20240301, 99991231], before=1, after=1) == [20240229, 20240301, 20240302, 99991230, 99991231]
 
 
 def test_a_change_that_fails_before_publishing_leaves_the_table_alone(spark, stored):

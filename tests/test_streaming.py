@@ -1,5 +1,6 @@
 """The streaming jobs when rows come in any order, copies come in different batches and runs break off."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -106,25 +107,44 @@ def test_a_late_message_joins_two_episodes_while_the_query_keeps_running(spark,
         query.stop()
 
 
-def test_forgetting_old_ids_neither_doubles_a_redelivery_nor_loses_an_old_reading(spark, tmp_path):
-    def message(number, taken, received):
-        return reading(taken, message_id=number, received_at=utc(received), wind_speed_kmh=70.0)
+def test_a_late_file_neither_doubles_a_redelivery_nor_loses_a_first_delivery(spark, tmp_path):
+    def message(number, taken):
+        return reading(taken, message_id=number, received_at=utc(taken), wind_speed_kmh=70.0)
 
-    first = message(1, "2024-01-01 00:00", "2024-01-01")
-    deliveries = [
-        [first, message(2, "2024-01-20 00:00", "2024-01-20")],
-        [first, message(3, "2024-01-01 01:00", "2024-01-21")],
-    ]
+    first = message(1, "2024-01-01 00:00")
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = GaleEpisodes(spark, str(tmp_path))
-    for number, messages in enumerate(deliveries):
-        pq.write_table(input_rows("live_readings", messages), inbox / f"{number}.parquet")
-        query = job.start(job.read_inbox(str(inbox), forget_after="2 days"), availableNow=True)
-        query.awaitTermination()
+    for number, other in enumerate([message(2, "2024-01-20 00:00"), message(3, "2024-01-01 01:00")]):
+        pq.write_table(input_rows("live_readings", [first, other]), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (other["received_at"].timestamp(),) * 2)
+        job.catch_up(str(inbox))
     assert_same(job.result().select("episode_start", "messages"), [(utc("2024-01-01"), 2), (utc("2024-01-20"), 1)])
-    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    assert remembered["dedupe"] == 2
+
+
+@pytest.mark.parametrize(
+    "job_class", [SlidingWind, GaleEpisodes, LivePrecipMode, OnTimeHourly, LiveDailyWeather, CorrectedDaily]
+)
+def test_a_batch_needs_no_state_and_no_messages_of_other_years(spark, tmp_path, job_class):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = job_class(spark, str(tmp_path))
+
+    def deliver(year):
+        day = utc(f"{year}-06-10")
+        ids = {"message_id": year, "received_at": day, "correction_id": year, "issued_at": day, "withdrawn": False}
+        rows = input_rows(job.source_table, [reading(day, wind_speed_kmh=70.0, **ids)])
+        pq.write_table(rows, inbox / f"{year}.parquet")
+        query = job.start(job.read_inbox(str(inbox)), availableNow=True)
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows and not query.lastProgress.stateOperators
+
+    deliver(2023)
+    earlier = list(tmp_path.glob("*/*=2023*/**/part-*"))
+    for file in earlier:
+        file.write_text("made-up damage, which fails any job that reads this file")
+    deliver(2024)
+    assert earlier and list(tmp_path.glob("*/*=2024*/**/part-*"))
 
 
 def test_on_one_machine_state_is_split_by_core_and_the_session_keeps_its_setting(spark, tmp_path):
