@@ -16,26 +16,21 @@ from meteospark.catalog import STREAM_JOBS, all_queries
 from meteospark.history.archive import Archive
 from meteospark.history.corrections import History
 from meteospark.plans.profiles import STANDARD, STRICT, Profile
-from meteospark.plans.refresh import NothingToLoadError, Refresh, UnreadableInputError, refresh
+from meteospark.plans.refresh import NothingToLoadError, Refresh, Source, UnreadableInputError, refresh
 from meteospark.plans.station_refresh import StationRefresh
 from meteospark.plans.validation import ValidationError
 from meteospark.schema import MissingColumnError
 from meteospark.session import build_session
+from meteospark.sinks.mutable_table import read_current
+from meteospark.sinks.partitioned import STATION_BUCKETS
 from meteospark.sinks.sqlite import SqliteStore
 from meteospark.sinks.stores import CatalogStore, FolderStore, JdbcStore, TableStore
 from meteospark.sources.csv_files import read_exports
-from meteospark.sources.downloads import files_as_downloads
+from meteospark.sources.export_files import unpack_files
 from meteospark.workspace import materialize
 
 log = logging.getLogger("meteospark")
 
-# A refresh reads its source three times, so CSV is parsed once and stored.
-_READERS = {
-    "files": files_as_downloads,
-    "csv": lambda spark, path: materialize(read_exports(spark, path)),
-    "csv-lines": lambda spark, path: materialize(read_exports(spark, path, quoted_line_breaks=False)),
-    "parquet": lambda spark, path: spark.read.parquet(path),
-}
 _REFUSALS = (MissingColumnError, NothingToLoadError, UnreadableInputError, ValidationError)
 
 
@@ -76,6 +71,9 @@ def _parser() -> argparse.ArgumentParser:
         _add_rules(step)
     _add_destination(load)
     _add_destination(whole_job).add_argument("--per-station", action="store_true", help="treat each station by itself")
+    whole_job.add_argument("--buckets", type=int, default=STATION_BUCKETS, help="partitions of the station tables")
+    for step in (whole_job, load):
+        step.add_argument("--with-id", action="store_true", help="give both network tables a leading running id")
 
     archive = command("archive", _archive)
     archive.add_argument("target", help="the folder of the archive")
@@ -93,12 +91,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("target", help="the folder for the job's tables and checkpoint")
     stream.add_argument("--data-dir", default=".", help="the static tables for 'alerts' and 'corrected-daily'")
     stream.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
-    stream.add_argument("--forget-after", help="how far out of receipt order the inbox can be, such as '2 days'")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+    table = command("table", _table)
+    table.add_argument("path", help="the folder of a table in a job's target")
+    for step in (query, table):
+        step.add_argument("--output", help="a new folder for the rows as plain Parquet; without it, some are shown")
 
     command("list", _list)
     return parser
@@ -108,9 +108,9 @@ def _add_source(command: argparse.ArgumentParser) -> None:
     command.add_argument("source", help="a file, folder or glob")
     command.add_argument(
         "--format",
-        choices=_READERS,
+        choices=("files", "csv", "csv-lines", "parquet"),
         default="files",
-        help="files: any mix of plain and zipped exports (default); csv: plain exports with one header, of any size;"
+        help="files: any mix of plain and zipped exports (default); csv: plain exports with one header, in one pass;"
         " csv-lines: the same without line breaks inside fields, so that many tasks can share a file;"
         " parquet: a table of readings or downloads",
     )
@@ -120,6 +120,14 @@ def _add_source(command: argparse.ArgumentParser) -> None:
         default=[],
         help="also read timestamps like this: 'iso', or a pattern such as 'dd.MM.yyyy HH:mm'; may be repeated",
     )
+    command.add_argument(
+        "--column-type",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("HEADER", "TYPE"),
+        help="compare an extra column by value, as an SQL type such as double; may be repeated",
+    )
     command.add_argument("--fail-on-unreadable", action="store_true", help="fail instead of quarantining")
 
 
@@ -145,8 +153,13 @@ def _add_destination(command: argparse.ArgumentParser):
     return destination
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _READERS[options.format](spark, options.source)
+def _source(spark: SparkSession, options: argparse.Namespace, profile: Profile) -> Source:
+    """A refresh reads its source several times, so CSV is parsed once and stored."""
+    if options.format == "parquet":
+        return spark.read.parquet(options.source)
+    if options.format == "files":
+        return unpack_files(spark, options.source, profile.cell_rules)
+    return materialize(read_exports(spark, options.source, quoted_line_breaks=options.format == "csv"))
 
 
 def _rules(options: argparse.Namespace) -> Profile:
@@ -161,6 +174,7 @@ def _profile(options: argparse.Namespace) -> Profile:
         timestamp_formats=tuple(options.time_format),
         unreadable_input_fatal=options.fail_on_unreadable,
         compare_unknown_columns=options.format == "files",
+        column_types=dict(options.column_type),
     )
 
 
@@ -179,19 +193,20 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Iterator[TableSt
 
 def _refresh(options: argparse.Namespace) -> None:
     """Recompute, validate and publish the daily and monthly tables."""
-    spark = build_session()
-    source = _source(spark, options)
+    spark, profile = build_session(), _profile(options)
     if options.per_station:
-        StationRefresh(spark, options.target, _profile(options)).run(source, options.run_date)
+        job = StationRefresh(spark, options.target, profile, options.buckets)
+        job.run(_source(spark, options, job.profile), options.run_date)
         return
+    source = _source(spark, options, profile)
     with _store(spark, options) as store:
-        refresh(source, options.target, options.run_date, _profile(options), store)
+        refresh(source, options.target, options.run_date, profile, store, options.with_id)
 
 
 def _stage(options: argparse.Namespace) -> None:
     """Step 1 of a refresh: clean the source and stage both summaries."""
-    spark = build_session()
-    Refresh(spark, options.target, _profile(options)).stage(_source(spark, options))
+    spark, profile = build_session(), _profile(options)
+    Refresh(spark, options.target, profile).stage(_source(spark, options, profile))
 
 
 def _validate(options: argparse.Namespace) -> None:
@@ -203,7 +218,7 @@ def _load(options: argparse.Namespace) -> None:
     """Step 3 of a refresh: publish the validated summaries. This also finishes a stopped run."""
     spark = build_session()
     with _store(spark, options) as store:
-        Refresh(spark, options.target, store=store).load()
+        Refresh(spark, options.target, store=store, with_id=options.with_id).load()
 
 
 def _archive(options: argparse.Namespace) -> None:
@@ -230,14 +245,22 @@ def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrived since its last run."""
     job = STREAM_JOBS[options.job].open(build_session(), options.target, options.data_dir)
     if options.every:
-        job.start(job.read_inbox(options.inbox, options.forget_after), processingTime=options.every).awaitTermination()
+        job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
     else:
-        job.catch_up(options.inbox, options.forget_after)
+        job.catch_up(options.inbox)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query over a folder of input tables."""
-    result = all_queries()[options.name](build_session(), options.data_dir)
+    _deliver(all_queries()[options.name](build_session(), options.data_dir), options)
+
+
+def _table(options: argparse.Namespace) -> None:
+    """Show or export the current rows of a table that a job keeps."""
+    _deliver(read_current(build_session(), options.path), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -47,3 +47,8 @@ def present_number(number: str) -> Column:
 def parse_number(text: str) -> Column:
     """A decimal number read from text; null for anything else, such as '1,5', '2f' or 'inf'."""
     return F.expr(f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({text} AS DOUBLE) END")
+
+
+def parse_as(text: str, kind: str) -> Column:
+    """A value of an SQL type read from text; null if the text is none."""
+    return parse_number(text) if kind.lower() == "double" else F.expr(text).try_cast(kind)

@@ -1,5 +1,6 @@
 """Reporting on refreshes: whether they went through, and what they left in the target."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -7,34 +8,43 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.plans.profiles import STANDARD, Profile
-from meteospark.plans.refresh import TABLE_SCHEMAS, refresh
+from meteospark.plans.refresh import TABLE_SCHEMAS, Source, UnreadableInputError, refresh
 from meteospark.plans.validation import ValidationError
-from meteospark.sinks.stores import FolderStore, TableStore
+from meteospark.sinks.stores import FolderStore
 from meteospark.workspace import materialize, new_folder
 
+log = logging.getLogger(__name__)
 
-def try_refresh(
-    source: DataFrame, target: str, run_date: date, profile: Profile = STANDARD, store: TableStore | None = None
-) -> int | None:
-    """Run a refresh and return the number of the rule that stopped it, if any."""
+
+def try_refresh(source: Source, target: str, run_date: date, profile: Profile = STANDARD, **options) -> int | None:
+    """Run a ``refresh`` and return the number of the rule that stopped it, if any. Unreadable input is logged."""
     try:
-        refresh(source, target, run_date, profile, store)
+        refresh(source, target, run_date, profile, **options)
+    except UnreadableInputError as refusal:
+        log.warning("%s", refusal)
     except ValidationError as refusal:
         return refusal.rule_no
     return None
 
 
-def published_rows(spark: SparkSession, target: str) -> DataFrame:
+def published_rows(spark: SparkSession, target: str, with_id: bool = False) -> DataFrame:
     """The rows of both tables in a target folder, by ``table_name`` and ``period``."""
     store = FolderStore(spark, target)
-    return by_period(*(store.read_or_empty(name, schema) for name, schema in TABLE_SCHEMAS.items()), *TABLE_SCHEMAS)
+    leading = "id BIGINT, " if with_id else ""
+    tables = (store.read_or_empty(name, leading + schema) for name, schema in TABLE_SCHEMAS.items())
+    return by_period(*tables, *TABLE_SCHEMAS)
 
 
 def by_period(daily: DataFrame, monthly: DataFrame, daily_name: str, monthly_name: str) -> DataFrame:
     """A daily and a monthly table as one, with the date or the two-digit month as ``period``."""
-    days = daily.selectExpr(f"'{daily_name}' AS table_name", "string(formatted_date) AS period", "*")
-    months = monthly.selectExpr(f"'{monthly_name}' AS table_name", "lpad(string(month), 2, '0') AS period", "*")
-    return days.unionByName(months, allowMissingColumns=True).drop("formatted_date", "month")
+
+    def labelled(rows: DataFrame, name: str, key: str, period: str) -> DataFrame:
+        columns = (f"{period} AS period" if column == key else column for column in rows.columns)
+        return rows.selectExpr(f"'{name}' AS table_name", *columns)
+
+    days = labelled(daily, daily_name, "formatted_date", "string(formatted_date)")
+    months = labelled(monthly, monthly_name, "month", "lpad(string(month), 2, '0')")
+    return days.unionByName(months, allowMissingColumns=True)
 
 
 def successive_refreshes(spark: SparkSession, sources: Sequence[DataFrame], run_date: date) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteospark import files
 from meteospark.functions.limits import SEASONAL_RANGES, SeasonalRanges
 from meteospark.plans.validation import seasonal_outliers
 from meteospark.sinks.csv_files import write_csv
@@ -25,14 +26,17 @@ def export_outliers(
 ) -> str | None:
     """Copy the outlier days to a CSV named after the run date, and return its path.
 
-    Without outliers nothing is written. ``daily`` is read twice, so pass a stored summary.
+    Without outliers there is no path and no file is made; that of an earlier run on the same date is overwritten
+    with just its header. ``daily`` is read twice, so pass a stored summary.
     """
-    outliers = seasonal_outliers(daily, ranges)
+    path = f"{folder}/outliers_daily_weather_{run_date:%d_%m_%Y}.csv"
+    outliers = seasonal_outliers(daily, ranges).withColumn("Month", F.month("formatted_date"))
     if outliers.isEmpty():
+        if files.exists(daily.sparkSession, path):
+            write_csv(outliers.limit(0), path)
         log.info("No seasonal outliers")
         return None
-    path = f"{folder}/outliers_daily_weather_{run_date:%d_%m_%Y}.csv"
-    write_csv(outliers.withColumn("Month", F.month("formatted_date")), path, [*by, "formatted_date"])
+    write_csv(outliers, path, [*by, "formatted_date"])
     log.warning("Seasonal outliers were copied to %s", path)
     return path
 

@@ -1,8 +1,10 @@
 """The choices that distinguish one way of running the daily job from another."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from meteospark.functions.limits import SEASONAL_RANGES, SeasonalRanges
+from meteospark.sources.downloads import CellRules
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,7 @@ class Profile:
         first_offset_only: Treat rows as undated unless they have the first row's UTC offset.
         compare_unknown_columns: Let the unknown columns of downloaded files tell readings apart
             when repeats are removed, instead of ignoring them.
+        column_types: SQL types for extra columns, by header. These are then compared by value, not as text.
     """
 
     filled: tuple[str, ...]
@@ -30,6 +33,11 @@ class Profile:
     unreadable_input_fatal: bool = False
     first_offset_only: bool = False
     compare_unknown_columns: bool = False
+    column_types: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def cell_rules(self) -> CellRules:
+        return CellRules(self.column_types, self.compare_unknown_columns, self.timestamp_formats)
 
 
 STANDARD = Profile(

@@ -109,8 +109,7 @@ def refresh_from_downloads(spark: SparkSession, data_dir: str, run_date: date =
     """Both published tables after a refresh from the downloaded files; no rows if it is refused."""
     downloads = read_table(spark, data_dir, "downloads")
     target = new_folder(spark, "refresh")
-    with suppress(UnreadableInputError):
-        try_refresh(downloads, target, run_date)
+    try_refresh(downloads, target, run_date)
     return published_rows(spark, target)
 
 
@@ -136,7 +135,7 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, run_date: date
     try_refresh(read_table(spark, data_dir, "observations"), target, run_date)
     stopped = Refresh(spark, target)
     stopped.stage(read_table(spark, data_dir, "live_readings").drop("message_id", "received_at"))
-    with suppress(ValidationError):
+    with suppress(UnreadableInputError, ValidationError):
         stopped.validate(run_date)
         stopped.load_table(DAILY_TABLE)
         Refresh(spark, target).load()
@@ -176,10 +175,12 @@ def load_into_database(spark: SparkSession, data_dir: str, loads: int = 2) -> Da
     """
     target = new_folder(spark, "refresh")
     with closing(SqliteStore(spark)) as store:
-        if try_refresh(read_table(spark, data_dir, "observations"), target, RUN_DATE, store=store):
+        try_refresh(read_table(spark, data_dir, "observations"), target, RUN_DATE, store=store)
+        run = Refresh(spark, target, store=store)
+        if not run.is_validated():
             return empty_table(spark, f"{MONTHLY_SCHEMA}, stored_days BIGINT")
         for _ in range(loads - 1):
-            Refresh(spark, target, store=store).load()
+            run.load()
         daily, monthly = store.read(DAILY_TABLE), store.read(MONTHLY_TABLE)
     days = summaries.with_month(daily).groupBy("month").agg(F.count("*").alias("stored_days"))
     return monthly.join(days, "month", "left").fillna(0, ["stored_days"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteospark import files
 from meteospark.functions.timestamps import is_unreadable, standard_layout
+from meteospark.operators.ordered import with_row_number
 from meteospark.plans import validation
 from meteospark.plans.outlier_file import export_outliers
 from meteospark.plans.profiles import STANDARD, Profile
@@ -19,8 +20,8 @@ from meteospark.plans.summaries import Summaries, summarise
 from meteospark.schema import DAILY_SCHEMA, MONTHLY_SCHEMA, REQUIRED_COLUMNS, require_columns
 from meteospark.sinks.csv_files import write_csv
 from meteospark.sinks.stores import FolderStore, TableStore
-from meteospark.sources import downloads
-from meteospark.sources.csv_files import read_summary
+from meteospark.sources.csv_files import read_summary, with_types
+from meteospark.sources.downloads import Unpacked, unpack
 from meteospark.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -29,11 +30,15 @@ DAILY_TABLE = "daily_weather"
 MONTHLY_TABLE = "monthly_weather"
 TABLE_SCHEMAS = {DAILY_TABLE: DAILY_SCHEMA, MONTHLY_TABLE: MONTHLY_SCHEMA}
 
+_TABLE_KEYS = {DAILY_TABLE: "formatted_date", MONTHLY_TABLE: "month"}
 _PASSED = "passed"
+_UNDATED = "undated"
+
+Source = DataFrame | Unpacked
 
 
 class UnreadableInputError(ValueError):
-    """None of the downloads can be read, or some input cannot and the profile forbids skipping it."""
+    """No download or no timestamp can be read, or some input cannot and the profile forbids skipping it."""
 
 
 class NothingToLoadError(RuntimeError):
@@ -49,14 +54,21 @@ class Outliers:
 
 
 def refresh(
-    source: DataFrame, target: str, run_date: date, profile: Profile = STANDARD, store: TableStore | None = None
+    source: Source,
+    target: str,
+    run_date: date,
+    profile: Profile = STANDARD,
+    store: TableStore | None = None,
+    with_id: bool = False,
 ) -> Outliers:
     """Recompute ``daily_weather`` and ``monthly_weather`` and replace both if they are valid.
 
-    ``source`` holds either readings or downloads. If a rule forbids publishing, this raises
-    ``ValidationError`` and the tables stay as they were. Running it again is always safe.
+    ``source`` holds readings, downloads or unpacked files. ``with_id`` gives both tables a leading ``id`` that runs
+    from 1 in date or month order. If a rule forbids publishing, this raises ``ValidationError``, and if no row has
+    a readable timestamp, ``UnreadableInputError``; the tables then stay as they were. Running it again is safe.
     """
-    run = Refresh(source.sparkSession, target, profile, store)
+    spark = (source.records if isinstance(source, Unpacked) else source).sparkSession
+    run = Refresh(spark, target, profile, store, with_id)
     run.stage(source)
     outliers = run.validate(run_date)
     run.load()
@@ -68,23 +80,33 @@ class Refresh:
     retry each one by itself, in a new process.
     """
 
-    def __init__(self, spark: SparkSession, target: str, profile: Profile = STANDARD, store: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        profile: Profile = STANDARD,
+        store: TableStore | None = None,
+        with_id: bool = False,
+    ):
         if not target:
             raise ValueError("The target folder is empty")
         self.spark = spark
         self.target = target
         self.profile = profile
         self.store = store or FolderStore(spark, target)
+        self.with_id = with_id
         # Staging replaces this folder first, so a verdict never vouches for newer summaries.
         self._verdict = f"{self._staged_path(DAILY_TABLE)}/_VERDICT"
 
     @scratch_scope()
-    def stage(self, source: DataFrame) -> None:
+    def stage(self, source: Source) -> None:
         """Clean and summarise the source, and write both summaries as CSV."""
         readings = screen(source, f"{self.target}/quarantine", self.profile)
         daily, monthly = summarise(readings, self.profile)
         write_csv(daily, self._staged_path(DAILY_TABLE), ["formatted_date"])
         write_csv(monthly, self._staged_path(MONTHLY_TABLE), ["month"])
+        if daily.isEmpty() and not readings.isEmpty():
+            files.write_text(self.spark, self._verdict, _UNDATED)
         log.info("Staged both summaries in %s", self.target)
 
     def staged(self) -> Summaries:
@@ -93,9 +115,12 @@ class Refresh:
     def validate(self, run_date: date) -> Outliers:
         """Check the staged summaries, report seasonal outliers and clear the summaries for loading."""
         staged = self.staged()
+        # Empty summaries break no rule, so they would wipe the published tables.
+        if self._has_verdict(_UNDATED):
+            raise UnreadableInputError("No row of the source has a readable timestamp")
         files.write_text(self.spark, self._verdict, "open")
         days = validation.enforce(staged, self.profile)[validation.SEASONAL_RULE]
-        path = export_outliers(staged.daily, self.target, run_date, self.profile.seasonal_ranges) if days else None
+        path = export_outliers(staged.daily, self.target, run_date, self.profile.seasonal_ranges)
         files.write_text(self.spark, self._verdict, _PASSED)
         log.info("The summaries passed validation, with %d seasonal outlier(s)", days)
         return Outliers(days, path)
@@ -105,12 +130,21 @@ class Refresh:
         for name in TABLE_SCHEMAS:
             self.load_table(name)
 
+    def is_validated(self) -> bool:
+        return self._has_verdict(_PASSED)
+
     def load_table(self, name: str) -> None:
-        if not files.exists(self.spark, self._verdict) or files.read_text(self.spark, self._verdict) != _PASSED:
+        if not self.is_validated():
             raise NothingToLoadError(f"No validated summaries are staged in {self.target}")
-        self.store.replace(name, self._read_staged(name))
+        rows = self._read_staged(name)
+        if self.with_id:
+            rows = with_row_number(rows, [_TABLE_KEYS[name]], "id").select("id", *rows.columns)
+        self.store.replace(name, rows)
         log.info("Replaced %s", name)
 
+    def _has_verdict(self, verdict: str) -> bool:
+        return files.exists(self.spark, self._verdict) and files.read_text(self.spark, self._verdict) == verdict
+
     def _staged_path(self, name: str) -> str:
         return f"{self.target}/staged/{name}.csv"
 
@@ -118,10 +152,13 @@ class Refresh:
         return read_summary(self.spark, self._staged_path(name), TABLE_SCHEMAS[name])
 
 
-def screen(source: DataFrame, quarantine: str, profile: Profile = STANDARD) -> DataFrame:
-    """The readings of a source of readings or downloads, after setting aside what cannot be read."""
-    screen_source = _screen_downloads if "file_bytes" in source.columns else _screen_readings
-    return screen_source(source, quarantine, profile)
+def screen(source: Source, quarantine: str, profile: Profile = STANDARD) -> DataFrame:
+    """The typed readings of a source, after setting aside what cannot be read."""
+    if isinstance(source, Unpacked):
+        return _screen_downloads(source, quarantine, profile)
+    if "file_bytes" in source.columns:
+        return _screen_downloads(unpack(source, profile.cell_rules), quarantine, profile)
+    return _screen_readings(with_types(source, profile.column_types), quarantine, profile)
 
 
 def _screen_readings(readings: DataFrame, quarantine: str, profile: Profile) -> DataFrame:
@@ -136,8 +173,7 @@ def _screen_readings(readings: DataFrame, quarantine: str, profile: Profile) ->
     return readings
 
 
-def _screen_downloads(fetched: DataFrame, quarantine: str, profile: Profile) -> DataFrame:
-    unpacked = downloads.unpack(fetched, profile.compare_unknown_columns, profile.timestamp_formats)
+def _screen_downloads(unpacked: Unpacked, quarantine: str, profile: Profile) -> DataFrame:
     path = f"{quarantine}/rejected_downloads"
     unpacked.rejected().write.parquet(path, mode="overwrite")
     if unpacked.rejected_count:

@@ -1,19 +1,22 @@
 """The daily job with every station as its own data set, so a faulty one blocks no other."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteospark.operators.hot_keys import GROUP_ROWS, group_sizes
 from meteospark.plans import validation
 from meteospark.plans.outlier_file import export_outliers
 from meteospark.plans.profiles import STANDARD, Profile
-from meteospark.plans.refresh import screen
+from meteospark.plans.refresh import Source, screen
 from meteospark.plans.summaries import summarise
-from meteospark.schema import STATION, STATION_DAILY_SCHEMA, STATION_MONTHLY_SCHEMA, require_columns
+from meteospark.schema import STATION, STATION_DAILY_SCHEMA, STATION_MONTHLY_SCHEMA, MissingColumnError
 from meteospark.sinks.mutable_table import MutableTable
-from meteospark.workspace import scratch_scope
+from meteospark.sinks.partitioned import STATION_BUCKETS, by_station
+from meteospark.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -22,40 +25,48 @@ MONTHLY_TABLE = "station_monthly_weather"
 
 
 class StationRefresh:
-    """The station tables under a target folder, and the verdicts of the latest run on them."""
+    """The station tables under a target folder, and the verdicts of the latest run on them.
 
-    def __init__(self, spark: SparkSession, target: str, profile: Profile = STANDARD):
+    Stations are hashed into ``buckets``, fixed for the life of the tables, and a run rewrites only the buckets of
+    its own stations.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, profile: Profile = STANDARD, buckets: int = STATION_BUCKETS):
         self.target = target
-        self.profile = profile
-        self.daily = MutableTable(spark, f"{target}/{DAILY_TABLE}", STATION_DAILY_SCHEMA)
-        self.monthly = MutableTable(spark, f"{target}/{MONTHLY_TABLE}", STATION_MONTHLY_SCHEMA)
+        self.profile = replace(profile, column_types={**profile.column_types, "station_id": "bigint"})
+        self.daily = MutableTable(spark, f"{target}/{DAILY_TABLE}", STATION_DAILY_SCHEMA, by_station(buckets))
+        self.monthly = MutableTable(spark, f"{target}/{MONTHLY_TABLE}", STATION_MONTHLY_SCHEMA, by_station(buckets))
         self.verdicts = MutableTable(
             spark, f"{target}/station_verdicts", "station_id BIGINT, failed_rule INT, violations BIGINT"
         )
 
     @scratch_scope()
-    def run(self, source: DataFrame, run_date: date) -> None:
+    def run(self, source: Source, run_date: date) -> None:
         """Replace the stored rows of the stations that pass validation.
 
-        Refused stations, and stations that the source doesn't mention, keep the rows they had.
+        Refused stations, and stations that the source doesn't mention, keep the rows they had. A source with
+        readings of no station is refused whole.
         """
-        require_columns(source, STATION, "The source")
         readings = screen(source, f"{self.target}/quarantine", self.profile)
-        summaries = summarise(readings, self.profile, STATION)
+        unnamed = F.expr(f"sum(if(station_id IS NULL, {GROUP_ROWS}, 0))")
+        stations, unnamed_rows = materialize_measured(group_sizes(readings, STATION), unnamed)
+        if unnamed_rows:
+            raise MissingColumnError(f"{unnamed_rows} reading(s) of the source have no station_id")
+        summaries = summarise(readings, self.profile, STATION, stations)
         failures = validation.report(summaries, self.profile, STATION).where("stops_run")
         self.verdicts.overwrite(
-            readings.select("station_id")
-            .distinct()
-            .join(failures, "station_id", "left")
-            .selectExpr("station_id", "rule_no AS failed_rule", "coalesce(violations, 0) AS violations")
+            stations.join(failures, "station_id", "left").selectExpr(
+                "station_id", "rule_no AS failed_rule", "coalesce(violations, 0) AS violations"
+            )
         )
-        if refused := self.verdicts.read().where("failed_rule IS NOT NULL").count():
+        verdicts = self.verdicts.read()
+        if refused := verdicts.where("failed_rule IS NOT NULL").count():
             log.warning("%d station(s) were refused; %s names the rule that each broke", refused, self.verdicts.path)
-        passing = self.verdicts.read().where("failed_rule IS NULL").select("station_id")
-        self.daily.replace(passing, summaries.daily.join(passing, "station_id", "left_semi"))
+        passing = verdicts.where("failed_rule IS NULL").select("station_id")
+        published = summaries.daily.join(passing, "station_id", "left_semi")
+        self.daily.replace(passing, published)
         self.monthly.replace(passing, summaries.monthly.join(passing, "station_id", "left_semi"))
         if not self.profile.outliers_fatal:
-            published = self.daily.read().join(passing, "station_id", "left_semi")
             export_outliers(published, self.target, run_date, self.profile.seasonal_ranges, STATION)
 
     def status(self) -> DataFrame:

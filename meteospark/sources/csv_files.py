@@ -1,53 +1,75 @@
 """CSV files on storage, read by Spark's own parallel reader."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.functions.missing import is_missing_text, parse_number, present_text
+from meteospark.functions.missing import is_missing_text, parse_as, present_text
 from meteospark.operators.ordered import with_row_number
 from meteospark.schema import CSV_HEADERS, MEASURES, REQUIRED_HEADERS, quoted, require_columns
 
 
 def read_exports(
-    spark: SparkSession, path: str, quoted_line_breaks: bool = True, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    quoted_line_breaks: bool = True,
+    numbered: bool = False,
+    column_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read plain CSV exports that share one header as typed readings.
+    """Read plain CSV exports that share one header and line ending as typed readings.
 
-    Columns bind by header, in any order. Other columns are kept as text, because they tell readings
-    apart when repeats are removed. An absent path or column fails at once; a file with another
-    header, a broken record or a bad number fails the job that reads it.
+    Columns bind by header, in any order. Other columns are kept, because they tell readings apart when
+    repeats are removed: as text, or with the SQL type that ``column_types`` gives their header. An absent path
+    or column fails at once; a file with another header, a broken record or a bad value fails the job that reads it.
 
     Without ``quoted_line_breaks`` Spark can split one large file among tasks. ``numbered`` adds
     ``row_seq``, the position by file name and line, at the price of a sort.
     """
     if not path:
         raise ValueError("The path of the CSV exports is empty")
-    raw = spark.read.csv(
-        path, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False, mode="FAILFAST"
-    )
+    line_end = _first_line_end(spark, path) if quoted_line_breaks else None
+    raw = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **dialect(line_end))
     if numbered:
         position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
         raw = with_row_number(raw.withColumn("_position", F.expr(position)), ["_position"], "row_seq").drop("_position")
-    return bind_headers(raw)
+    return bind_headers(raw, column_types)
+
+
+def dialect(line_end: str | None) -> dict:
+    """Reader options for exports. Those with line breaks inside quotes must name their ``line_end``.
+
+    Left to guess it, Spark would also rewrite it inside the quotes.
+    """
+    return {"header": True, "escape": '"'} | ({"multiLine": True, "lineSep": line_end} if line_end else {})
 
 
-def bind_headers(cells: DataFrame) -> DataFrame:
+def _first_line_end(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
+
+
+def bind_headers(cells: DataFrame, column_types: Mapping[str, str] | None = None) -> DataFrame:
     """Rename and type the text columns of a table that has an export's headers."""
     require_columns(cells, REQUIRED_HEADERS, "The export")
-    return cells.select(
-        *(
-            _typed(header).alias(CSV_HEADERS.get(header, header)) if kind == "string" else quoted(header)
-            for header, kind in cells.dtypes
-        )
-    )
+    measures = {header: "double" for header, name in CSV_HEADERS.items() if name in MEASURES}
+    texts = {header: "string" for header, kind in cells.dtypes if kind == "string"}
+    return with_types(cells, texts | measures | dict(column_types or {})).withColumnsRenamed(CSV_HEADERS)
+
+
+def with_types(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
+    """Give text columns these SQL types. Missing values become null, and a bad one fails the job that reads it."""
+    require_columns(rows, column_types, "The source")
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns({name: _typed(name, kind) for name, kind in column_types.items() if name in texts})
 
 
-def _typed(header: str) -> Column:
+def _typed(header: str, kind: str) -> Column:
     cell = quoted(header)
-    if CSV_HEADERS.get(header) not in MEASURES:
+    if kind == "string":
         return present_text(cell)
-    failure = F.raise_error(F.concat(F.lit(f"Not a number in column {header}: "), F.expr(cell)))
-    return F.when(~is_missing_text(cell), F.coalesce(parse_number(cell), failure))
+    failure = F.raise_error(F.concat(F.lit(f"Not a {kind} in column {header}: "), F.expr(cell)))
+    return F.when(~is_missing_text(cell), F.coalesce(parse_as(cell, kind), failure))
 
 
 def read_summary(spark: SparkSession, path: str, schema: str) -> DataFrame:

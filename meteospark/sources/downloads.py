@@ -1,13 +1,13 @@
 """Downloaded exports, plain or zipped, as typed readings. A download is accepted or rejected whole."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.functions.missing import parse_number, present_text
+from meteospark.functions.missing import MISSING_TEXTS, parse_as, present_text
 from meteospark.functions.timestamps import is_unreadable, standard_layout
 from meteospark.operators.dedup import latest_by
 from meteospark.operators.joins import lookup, with_group_aggregates
@@ -16,11 +16,27 @@ from meteospark.sources.unpack import BAD_RECORD, RECORD_SCHEMA, STATUSES, unpac
 from meteospark.workspace import materialize, materialize_measured
 
 _DOWNLOAD_SCHEMA = "download_id BIGINT, station_id BIGINT, file_name STRING, fetched_at TIMESTAMP"
-_DOWNLOAD_COLUMNS = column_names(_DOWNLOAD_SCHEMA)
+_CELLS_BY_HEADER = "MAP<STRING, STRING>"
 
+DOWNLOAD_COLUMNS = column_names(_DOWNLOAD_SCHEMA)
+CELLS_SCHEMA = f"{_DOWNLOAD_SCHEMA}, {RECORD_SCHEMA}".replace("other_cells STRING", f"other_cells {_CELLS_BY_HEADER}")
 REJECTED_SCHEMA = f"{_DOWNLOAD_SCHEMA}, reason STRING"
 
 
+@dataclass(frozen=True)
+class CellRules:
+    """How to read more than the standard columns and timestamps.
+
+    Each header in ``column_types`` becomes a column of that SQL type, null where a file lacks it; a bigint
+    ``station_id`` falls back on the download's own. Other unknown columns are ignored, unless ``keep_other_cells``
+    gathers their present values in the text ``other_cells``. ``time_formats`` are further timestamp layouts to accept.
+    """
+
+    column_types: Mapping[str, str] = field(default_factory=dict)
+    keep_other_cells: bool = False
+    time_formats: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Unpacked:
     """Downloads that were unpacked once: the records of all of them, and a verdict on each."""
@@ -32,7 +48,7 @@ class Unpacked:
 
     def rejected(self) -> DataFrame:
         """The downloads that cannot be used, with their ``reason``."""
-        return self.verdicts.where("status != 'ok'").selectExpr(*_DOWNLOAD_COLUMNS, "status AS reason")
+        return self.verdicts.where("status != 'ok'").selectExpr(*DOWNLOAD_COLUMNS, "status AS reason")
 
     def accepted_records(self) -> DataFrame:
         """The records of every usable download, including files that were fetched again later."""
@@ -43,34 +59,24 @@ class Unpacked:
         return lookup(self.records, _current_ids(self.verdicts), ["download_id"], "left_semi")
 
 
-def files_as_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """Present the plain or zipped exports under a path as downloads of a single station."""
-    if not path:
-        raise ValueError("The path of the exports is empty")
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
-        "xxhash64(path) AS download_id",
-        "0L AS station_id",
-        "path AS file_name",
-        "modificationTime AS fetched_at",
-        "content AS file_bytes",
-    )
-
+def unpack(downloads: DataFrame, rules: CellRules = CellRules()) -> Unpacked:
+    """Unpack and judge the downloads."""
+    return judge(materialize(typed_rows(split_into_cells(downloads, rules), rules)), rules)
 
-def unpack(downloads: DataFrame, keep_other_cells: bool = False, time_formats: Sequence[str] = ()) -> Unpacked:
-    """Unpack and judge the downloads.
 
-    Columns under unknown headers are ignored, unless ``keep_other_cells`` asks for them to be
-    gathered in the text column ``other_cells``. ``time_formats`` are further timestamp layouts to accept.
-    """
-    rows = materialize(_typed_rows(downloads, keep_other_cells, time_formats))
-    records = rows.where("record_no IS NOT NULL").drop("finding")
+def judge(rows: DataFrame, rules: CellRules) -> Unpacked:
+    """Give each download the gravest finding among its stored ``typed_rows``."""
     verdicts, *counts = materialize_measured(_verdicts(rows), F.count("*"), F.expr("count_if(status != 'ok')"))
-    return Unpacked(records if keep_other_cells else records.drop("other_cells"), verdicts, *counts)
+    declared = {header: F.col("declared")[header] for header in rules.column_types}
+    if rules.column_types.get("station_id") == "bigint":
+        declared["station_id"] = F.coalesce(declared["station_id"], "station_id")
+    records = rows.where("record_no IS NOT NULL").withColumns(declared).drop("finding", "declared")
+    return Unpacked(records, verdicts, *counts)
 
 
 def audit(downloads: DataFrame) -> DataFrame:
     """Per download: whether it is usable, which earlier one it repeats and whether it is current."""
-    verdicts = materialize(_verdicts(_typed_rows(downloads)))
+    verdicts = materialize(_verdicts(typed_rows(split_into_cells(downloads))))
     digests = downloads.where("file_bytes IS NOT NULL").selectExpr(
         "download_id",
         "station_id",
@@ -94,21 +100,34 @@ def audit(downloads: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(downloads: DataFrame, keep_other_cells: bool = False, time_formats: Sequence[str] = ()) -> DataFrame:
-    rows = _spread(downloads.select(*_DOWNLOAD_COLUMNS, "file_bytes")).mapInArrow(
-        partial(unpack_batches, keep_other_cells=keep_other_cells), f"{_DOWNLOAD_SCHEMA}, {RECORD_SCHEMA}"
-    )
-    if time_formats:
-        rows = rows.withColumn("ts_text", standard_layout("ts_text", time_formats))
-    # A bad number is one that is present as text and null once parsed.
-    present = " + ".join(f"int({name} IS NOT NULL)" for name in MEASURES)
-    is_bad = F.expr(f"{present} < written_numbers") | is_unreadable("ts_text")
-    return (
-        rows.withColumns({name: present_text(name) for name in READING_COLUMNS})
-        .withColumns({"written_numbers": F.expr(present)} | {name: parse_number(name) for name in MEASURES})
+def split_into_cells(downloads: DataFrame, rules: CellRules = CellRules()) -> DataFrame:
+    """The downloads as rows of ``CELLS_SCHEMA``: their records as text, and findings that belong to no record."""
+    split = partial(unpack_batches, keep_other_cells=rules.keep_other_cells or bool(rules.column_types))
+    contents = _spread(downloads.select(*DOWNLOAD_COLUMNS, "file_bytes"))
+    rows = contents.mapInArrow(split, f"{_DOWNLOAD_SCHEMA}, {RECORD_SCHEMA}")
+    return rows.withColumn("other_cells", F.from_json("other_cells", _CELLS_BY_HEADER))
+
+
+def typed_rows(cells: DataFrame, rules: CellRules = CellRules()) -> DataFrame:
+    """Type the cells, and mark the records that have a bad value. Extra columns with a type go into ``declared``."""
+    if rules.time_formats:
+        cells = cells.withColumn("ts_text", standard_layout("ts_text", rules.time_formats))
+    extras = {f"extra_{number}": header for number, header in enumerate(rules.column_types)}
+    kinds = dict.fromkeys(MEASURES, "double") | {name: rules.column_types[header] for name, header in extras.items()}
+    untyped = F.map_filter("other_cells", lambda key, cell: ~(key.isin(*extras.values()) | cell.isin(*MISSING_TEXTS)))
+    # A bad value is one that is present as text and null once parsed.
+    present = " + ".join(f"int({name} IS NOT NULL)" for name in kinds)
+    is_bad = F.expr(f"{present} < written_values") | is_unreadable("ts_text")
+    rows = (
+        cells.withColumns({name: F.col("other_cells")[header] for name, header in extras.items()})
+        .withColumns({name: present_text(name) for name in (*READING_COLUMNS, *extras)})
+        .withColumns({"written_values": F.expr(present)} | {name: parse_as(name, kind) for name, kind in kinds.items()})
         .withColumn("finding", F.when(is_bad, BAD_RECORD).otherwise(F.col("finding")))
-        .drop("written_numbers")
+        .withColumn("other_cells", F.nullif(F.to_json(untyped), F.lit("{}")))
     )
+    if extras:
+        rows = rows.withColumn("declared", F.struct(*(F.col(name).alias(header) for name, header in extras.items())))
+    return rows.drop("written_values", *extras, *([] if rules.keep_other_cells else ["other_cells"]))
 
 
 def _spread(downloads: DataFrame) -> DataFrame:
@@ -119,7 +138,7 @@ def _spread(downloads: DataFrame) -> DataFrame:
 
 def _verdicts(rows: DataFrame) -> DataFrame:
     names = ", ".join(f"'{status}'" for status in STATUSES)
-    return rows.groupBy(*_DOWNLOAD_COLUMNS).agg(
+    return rows.groupBy(*DOWNLOAD_COLUMNS).agg(
         F.expr(f"array({names})[min(finding)] AS status"), F.count("record_no").alias("records")
     )
 

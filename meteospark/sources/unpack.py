@@ -99,13 +99,13 @@ def _file_rows(member: str, text: io.TextIOBase, keep_other_cells: bool) -> Iter
             return
         # An absent optional column points at the None that is appended to each record.
         known_cells = itemgetter(*(header.index(name) if name in header else -1 for name in CSV_HEADERS))
-        others = sorted((name, i) for i, name in enumerate(header) if keep_other_cells and name not in CSV_HEADERS)
+        others = {name: header.index(name) for name in sorted(header) if keep_other_cells and name not in CSV_HEADERS}
         for record_no, cells in enumerate(records, 1):
             if len(cells) != len(header):
                 yield _finding(BAD_RECORD)
                 return
             cells.append(None)
-            other_cells = json.dumps([(name, cells[i]) for name, i in others]) if others else None
+            other_cells = json.dumps({name: cells[i] for name, i in others.items()}) if others else None
             yield OK, member, record_no, *known_cells(cells), other_cells
     except csv.Error:
         yield _finding(BAD_RECORD if header else MISSING_COLUMN)

@@ -10,9 +10,10 @@ import pytest
 from meteospark import cli
 from meteospark.history.archive import Archive
 from meteospark.history.corrections import History
+from meteospark.schema import CSV_HEADERS
 from meteospark.streaming.corrections import CorrectedDaily
 from tests import brute_force
-from tests.builders import input_rows, reading, utc, write_tables, zipped
+from tests.builders import csv_export, input_rows, reading, utc, write_tables, zipped
 from tests.compare import assert_same
 from tests.worked_example import DAILY, EXPORT, MONTHLY, assert_published
 
@@ -44,6 +45,25 @@ def test_refresh_reads_a_zipped_file_and_compares_all_its_columns(spark, tmp_pat
     assert run(*command, "--strict") == 1
 
 
+def test_refresh_compares_a_typed_column_by_value_and_numbers_the_rows(spark, tmp_path, target):
+    gauges = EXPORT.replace("1000,a", "1000,1.0", 1).replace(",a\n", ",1\n").replace(",b\n", ",2\n").replace(",c", ",")
+    (tmp_path / "export.csv").write_text(gauges)
+    assert run("refresh", tmp_path / "export.csv", target, "--column-type", "Summary", "double", "--with-id") == 0
+    assert_published(spark, target, *([(n, *row) for n, row in enumerate(rows, 1)] for rows in (DAILY, MONTHLY)))
+
+
+@pytest.mark.parametrize("source_format", ["files", "csv"])
+def test_stations_in_one_file_are_published_apart_and_none_is_refused(spark, tmp_path, export, target, source_format):
+    options = ["--per-station", "--format", source_format]
+    assert run("refresh", export, target, *options) == 1
+    readings = [reading("2024-05-01", station_id=station, temperature_c=10 * station) for station in (1, 2)]
+    (tmp_path / "two.csv").write_bytes(csv_export(readings, [*CSV_HEADERS, "station_id"]))
+    assert run("refresh", tmp_path / "two.csv", target, *options) == 0
+    assert run("table", target / "station_daily_weather", "--output", tmp_path / "days") == 0
+    days = spark.read.parquet(str(tmp_path / "days"))
+    assert_same(days.select("station_id", "avg_temperature_c"), [(1, 10), (2, 20)])
+
+
 def test_an_absent_source_is_refused_before_any_write(tmp_path, target):
     assert run("refresh", tmp_path / "absent", target, "--sqlite", tmp_path / "weather.db") == 1
     assert not list(tmp_path.iterdir())
@@ -75,7 +95,7 @@ def test_archive_and_merge_keep_their_tables_in_the_target(spark, awkward_dir, t
     assert run("archive", archive, *observations, "--feed", f"{awkward_dir}/live_readings.parquet") == 0
     assert_same(Archive(spark, archive).months(), brute_force.expected_rows("archive_by_month", awkward_dir))
     assert run("merge", f"{awkward_dir}/corrections.parquet", history, *observations) == 0
-    assert_same(History(spark, history).readings.read(), brute_force.expected_rows("merge_corrections", awkward_dir))
+    assert_same(History(spark, history).read(), brute_force.expected_rows("merge_corrections", awkward_dir))
 
 
 def test_a_stream_resumes_without_loading_its_history_again(spark, tmp_path, target):

@@ -160,3 +160,26 @@ def test_a_faulty_station_keeps_its_stored_rows_while_others_are_replaced(spark,
     assert_same(job.verdicts.read(), [(1, None, 0), (2, 5, 1)])
     (file,) = target.glob("outliers*/*.csv")
     assert file.read_text().splitlines()[1].startswith("1,2024-06-01,36.0,")
+
+
+def test_refreshing_one_station_writes_only_its_own_bucket(spark, target):
+    job = StationRefresh(spark, str(target))
+    job.run(frame(spark, "observations", [reading("2024-05-01", station_id=s) for s in range(20)]), RUN_DATE)
+    before = data_files(job.daily.path)
+    job.run(frame(spark, "observations", [reading("2024-06-01")]), RUN_DATE)
+    assert len(before) > 5 and len(before ^ data_files(job.daily.path)) == 1
+    assert job.daily.read().count() == 20
+
+
+def test_a_source_without_a_readable_timestamp_leaves_the_tables(spark, source, target):
+    refresh(source, str(target), RUN_DATE)
+    with pytest.raises(UnreadableInputError, match="readable timestamp"):
+        refresh(frame(spark, "observations", [reading(None, ts_text="2024-05-01 12:00:00")]), str(target), RUN_DATE)
+    assert cli.main(["validate", str(target)]) == cli.main(["load", str(target)]) == 1
+    assert_published(spark, target, DAILY, MONTHLY)
+
+
+def test_a_clean_rerun_leaves_no_earlier_outliers_in_the_file_of_its_date(spark, source, target):
+    refresh(source, str(target), RUN_DATE)
+    assert refresh(frame(spark, "observations", [reading("2024-05-01")]), str(target), RUN_DATE).path is None
+    assert [len(file.read_text().splitlines()) for file in target.glob("outliers*/*.csv")] == [1]

@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from meteospark.schema import CSV_HEADERS, READING_COLUMNS, MissingColumnError
 from meteospark.sources import downloads
 from meteospark.sources.csv_files import read_exports
+from meteospark.sources.downloads import CellRules
+from meteospark.sources.export_files import unpack_files
 from meteospark.sources.tables import read_table
 from tests.builders import csv_export, download, frame, reading, zipped
 from tests.compare import assert_same
@@ -40,7 +42,7 @@ def test_an_absent_path_or_column_fails_at_once(spark, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         read_exports(spark, "")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        downloads.files_as_downloads(spark, str(tmp_path / "absent"))
+        unpack_files(spark, str(tmp_path / "absent"))
     (tmp_path / "a.csv").write_bytes(NO_DATES)
     with pytest.raises(MissingColumnError, match="Formatted Date"):
         read_exports(spark, str(tmp_path))
@@ -65,16 +67,20 @@ def test_zipped_and_plain_files_give_the_same_readings(spark, tmp_path):
     (tmp_path / "deeper").mkdir()
     (tmp_path / "plain.zip").write_bytes(b"\xef\xbb\xbf" + csv_export(READINGS, list(reversed(CSV_HEADERS)), "\r\n"))
     (tmp_path / "deeper" / "archive.csv").write_bytes(zipped({"in/a.csv": SOUND, "about.txt": b"\xff"}))
-    records = downloads.unpack(downloads.files_as_downloads(spark, str(tmp_path))).current_records()
+    records = unpack_files(spark, str(tmp_path)).current_records()
     assert_same(records.select(*READING_COLUMNS), EXPECTED * 2)
 
 
-def test_the_gravest_fault_anywhere_in_a_download_is_its_status(spark):
+def test_the_gravest_fault_anywhere_in_a_download_is_its_status(spark, tmp_path):
     archive = zipped({"a.csv": SOUND})
     statuses = [
         (SOUND, "ok"),
         (SOUND + b'2024-01-01T00:00:00+00:00,"rain"y,1,1,1,1,1,1,\n', "bad_record"),
         (SOUND + b" \n", "bad_record"),
+        (SOUND + b",,,,,,,\n", "bad_record"),
+        (SOUND + b",,,,,,,,,\n", "bad_record"),
+        (SOUND + b',,,,,,,,"never closed\n', "bad_record"),
+        (SOUND + b",,,,,,,,\xff\n", "unreadable"),
         (csv_export([reading(None, humidity="inf")]), "bad_record"),
         (zipped({"a.csv": SOUND + b"1,2\n", "b.csv": NO_DATES}), "missing_column"),
         (zipped({"a.csv": SOUND, "b.csv": b""}), "missing_column"),
@@ -85,6 +91,10 @@ def test_the_gravest_fault_anywhere_in_a_download_is_its_status(spark):
     ]
     audit = downloads.audit(frame(spark, "downloads", [download(content) for content, _ in statuses]))
     assert [row.status for row in audit.orderBy("download_id").collect()] == [status for _, status in statuses]
+    for number, (content, _) in enumerate(statuses):
+        (tmp_path / f"{number:02} [copy].csv").write_bytes(content)
+    verdicts = unpack_files(spark, str(tmp_path)).verdicts
+    assert [row.status for row in verdicts.orderBy("file_name").collect()] == [status for _, status in statuses]
 
 
 def test_a_fault_at_the_end_of_a_long_file_rejects_all_of_it(spark):
@@ -93,3 +103,44 @@ def test_a_fault_at_the_end_of_a_long_file_rejects_all_of_it(spark):
     figures = ("max(download_id)", "count(DISTINCT record_no)", "max(length(note))")
     assert_same(unpacked.accepted_records().selectExpr(*figures), [(1, 25_001, 200_000)])
     assert_same(unpacked.rejected().select("download_id", "reason"), [(2, "bad_record")])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_inside_quotes_stay_as_they_are(spark, tmp_path, monkeypatch, line_end):
+    notes = ["a\r\nb", "a\nb", "a\r\n\r\n", '"\n,"",\n \n"', "a\rb", " plain "]
+    content = csv_export([reading(None, note=note) for note in notes], line_end=line_end)
+    (tmp_path / "a.csv").write_bytes(content + line_end.encode())
+    monkeypatch.delattr(downloads, "unpack_batches")
+    for read in (read_exports(spark, str(tmp_path)), unpack_files(spark, str(tmp_path)).accepted_records()):
+        assert_same(read.select("note"), [(note,) for note in notes])
+
+
+def test_irregular_but_readable_files_lose_nothing(spark, tmp_path):
+    (tmp_path / "mixed ends.csv").write_bytes(SOUND + b",,,,,,,,mixed\r\n")
+    (tmp_path / "bare quote.csv").write_bytes(b"\n" + SOUND + b',,,,,,,,5" of snow')
+    notes = unpack_files(spark, str(tmp_path)).accepted_records().where("record_no = 4").select("note")
+    assert_same(notes, [("mixed",), ('5" of snow',)])
+
+
+def test_a_large_plain_file_is_split_among_tasks_and_numbered_through(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_bytes(csv_export(reading(None, temperature_c=number) for number in range(1, 3001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    monkeypatch.delattr(downloads, "unpack_batches")
+    records = unpack_files(session, str(tmp_path)).records
+    assert len(records.inputFiles()) > 5
+    assert_same(records.select("record_no", "temperature_c"), [(number, number) for number in range(1, 3001)])
+
+
+def test_extra_columns_take_their_declared_types_in_plain_and_zipped_files(spark, tmp_path):
+    def export(*gauges):
+        return csv_export([reading(None) | {"Gauge (no.)": gauge} for gauge in gauges], [*CSV_HEADERS, "Gauge (no.)"])
+
+    types, values = {"Gauge (no.)": "double"}, [(1.0,), (1.0,), (None,)]
+    (tmp_path / "a.csv").write_bytes(export("1", "1.0", "NA"))
+    assert_same(read_exports(spark, str(tmp_path), column_types=types).select("`Gauge (no.)`"), values)
+    (tmp_path / "b.zip").write_bytes(zipped({"b.csv": export("1", "1.0", "NA")}))
+    (tmp_path / "c.csv").write_bytes(export("1", "full"))
+    unpacked = unpack_files(spark, str(tmp_path), CellRules(types))
+    assert_same(unpacked.accepted_records().select("`Gauge (no.)`"), values * 2)
+    assert unpacked.rejected_count == 1
