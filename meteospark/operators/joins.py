@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructField
 
 from meteospark.operators.hot_keys import GROUP_ROWS, find_hot_keys, group_sizes
 from meteospark.workspace import materialize_measured
@@ -74,10 +74,16 @@ def _field_bytes(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({field.name}), 0)"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+    if isinstance(kind, ArrayType) and _is_fixed_width(kind.elementType):
         return f"24 + 8L * coalesce(array_size({field.name}), 0)"
+    if isinstance(kind, MapType) and _is_fixed_width(kind.keyType) and _is_fixed_width(kind.valueType):
+        return f"48 + 16L * coalesce(array_size(map_keys({field.name})), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
         return f"24 + coalesce(24L * array_size({field.name}) + octet_length(array_join({field.name}, '')), 0)"
-    if isinstance(kind, AtomicType):
+    if _is_fixed_width(kind):
         return "8"
     raise TypeError(f"Cannot measure column {field.name} of type {kind.simpleString()}")
+
+
+def _is_fixed_width(kind: DataType) -> bool:
+    return isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType))

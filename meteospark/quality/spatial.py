@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.operators.components import connected_components
+from meteospark.operators.joins import Lookup
 from meteospark.operators.stations import located, neighbours
 from meteospark.schema import STATION_DAY
 from meteospark.workspace import materialize
@@ -22,24 +23,28 @@ def neighbour_check(
 ) -> DataFrame:
     """The station days that are far from the median of at least two of the nearest stations.
 
-    Temperatures travel as one map per station and calendar month. That keeps the joins narrow, and
-    spreads a station that is the neighbour of very many over its months.
+    Temperatures travel as one map per station and calendar month, which keeps the joins narrow. A station may be
+    the neighbour of very many, so its months are looked up.
     """
-    months = materialize(
+    months = Lookup(
         days.where("avg_temperature_c IS NOT NULL")
-        .groupBy("station_id", F.trunc("formatted_date", "month").alias("month_start"))
-        .agg(F.expr("map_from_entries(collect_list(struct(formatted_date, avg_temperature_c))) AS by_date"))
+        .groupBy(F.col("station_id").alias("neighbour_id"), F.trunc("formatted_date", "month").alias("month_start"))
+        .agg(F.expr("map_from_entries(collect_list(struct(formatted_date, avg_temperature_c))) AS by_date")),
+        ["neighbour_id", "month_start"],
     )
-    # Each row unfolds into many, so these joins are spread over tasks even when a side is small.
-    shuffled = months.hint("merge")
-    around = (
-        months.select("station_id", "month_start")
-        .join(neighbours(stations, count, max_km), "station_id")
+    own = months.table.withColumnRenamed("neighbour_id", "station_id")
+    nearest = neighbours(stations, count, max_km)
+    wanted = (
+        own.select("station_id", "month_start")
+        .join(nearest if months.is_small else materialize(nearest), "station_id")
         .select("station_id", "month_start", F.explode("neighbour_ids").alias("neighbour_id"))
-        .join(shuffled.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id", "month_start"])
+    )
+    # Each row unfolds into many, so the last join is spread over tasks even when a side is small.
+    around = (
+        months.join(wanted, "inner")
         .groupBy("station_id", "month_start")
         .agg(F.collect_list("by_date").alias("theirs"))
-        .join(shuffled, ["station_id", "month_start"])
+        .join(own.hint("merge"), ["station_id", "month_start"])
         .selectExpr("station_id", "theirs", "explode(by_date) AS (formatted_date, avg_temperature_c)")
         .selectExpr("*", "sort_array(array_compact(transform(theirs, other -> other[formatted_date]))) AS around")
     )
