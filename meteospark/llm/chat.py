@@ -17,8 +17,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteospark.llm.expressions import let, running_totals
-from meteospark.llm.texts import text_or_empty
+from meteospark.llm.expressions import let, running_totals, text_or_empty
 
 PART_TURNS = 1024
 

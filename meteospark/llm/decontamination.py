@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.llm.bm25 import BlockMaxIndex
+from meteospark.llm.expressions import text_or_empty
 from meteospark.llm.sharing import share
-from meteospark.llm.texts import Characters, map_texts, ranges, text_or_empty
+from meteospark.llm.texts import Characters, map_texts, ranges
 from meteospark.operators.joins import lookup
 from meteospark.schema import quoted
 from meteospark.workspace import materialize, materialize_measured

@@ -11,9 +11,8 @@ that touch a splitter, two per range at most, are joined afterwards, again by co
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteospark.llm.expressions import constant_array, count_not_above
+from meteospark.llm.expressions import constant_array, count_not_above, text_or_empty
 from meteospark.llm.joins import keep_once, row_key, shuffle_partitions
-from meteospark.llm.texts import text_or_empty
 from meteospark.workspace import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"

@@ -1,13 +1,20 @@
-"""Column expressions over arrays that Spark has no single function for."""
+"""Column expressions that Spark has no single function for."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meteospark.schema import quoted
+
 _FOLD_BLOCK = 256
 
 
+def text_or_empty(name: str) -> Column:
+    """The named column as valid UTF-8, with the empty text in place of null."""
+    return F.coalesce(F.make_valid_utf8(F.col(quoted(name)).cast("string")), F.lit(""))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``. Inside a lambda, Spark would do so per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.llm.expressions import text_or_empty
 from meteospark.llm.sharing import share
-from meteospark.llm.texts import ranges, slices, text_or_empty
+from meteospark.llm.texts import ranges, slices
 from meteospark.llm.tokenization import CachingTokenizer
 from meteospark.schema import quoted
 

@@ -16,10 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.llm.expressions import constant_array, let, running_totals
+from meteospark.llm.expressions import constant_array, let, running_totals, text_or_empty
 from meteospark.llm.label_model import estimate_accuracies, fit_logistic
 from meteospark.llm.pii_rules import KINDS, LABELERS, by_kind
-from meteospark.llm.texts import text_or_empty
 from meteospark.schema import quoted
 from meteospark.workspace import materialize
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meteospark.llm.chat import PART_TURNS, ChatTemplate, format_conversations, stretch_of_turn
 from meteospark.llm.decontamination import as_completion_items, find_leaks
 from meteospark.llm.exact_dedup import find_exact_duplicates
+from meteospark.llm.expressions import text_or_empty
 from meteospark.llm.language import fit_language_model, with_language
 from meteospark.llm.licenses import with_licenses
 from meteospark.llm.packing import Limits, pack_examples
@@ -20,7 +21,6 @@ from meteospark.llm.pii_rules import KINDS
 from meteospark.llm.quality import QualityModel, fit_quality_model, with_quality_score
 from meteospark.llm.sharding import Ring, assign_shards, write_shards
 from meteospark.llm.simhash import SimHash, find_near_duplicates
-from meteospark.llm.texts import text_or_empty
 from meteospark.workspace import materialize_measured, new_folder
 
 MIN_QUALITY = 0.3

@@ -6,8 +6,8 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.llm.joins import local_table
-from meteospark.llm.texts import text_or_empty
+from meteospark.llm.expressions import text_or_empty
+from meteospark.llm.sharing import local_table
 from meteospark.schema import quoted
 
 

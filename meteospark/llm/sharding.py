@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meteospark.llm.expressions import constant_array, count_not_above
-from meteospark.llm.joins import local_table, shuffle_partitions
+from meteospark.llm.joins import shuffle_partitions
+from meteospark.llm.sharing import local_table
 from meteospark.schema import quoted
 
 _BLOCKS_PER_PARTITION = 2

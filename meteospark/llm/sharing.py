@@ -1,9 +1,12 @@
-"""Sending models and indexes to the executors."""
+"""Sending models, indexes and small tables to the executors."""
 
 import pickle
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 
 class _ByValue:
@@ -19,3 +22,9 @@ class _ByValue:
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size. Each Python worker loads it once, and needs no copy of the package."""
     return spark.sparkContext.broadcast(_ByValue(value))
+
+
+def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table that is part of the plan, so that joining to it starts no Python workers."""
+    row_type = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, to_arrow_type(row_type))), row_type)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from meteospark.schema import quoted
+from meteospark.llm.expressions import text_or_empty
 
 # Small enough for the arrays of one slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -85,11 +85,6 @@ def slices(sizes: np.ndarray, max_bytes: int = SLICE_BYTES, max_rows: int = SLIC
         start = end
 
 
-def text_or_empty(name: str) -> Column:
-    """The named column as valid UTF-8, with the empty text in place of null."""
-    return F.coalesce(F.make_valid_utf8(F.col(quoted(name)).cast("string")), F.lit(""))
-
-
 def map_texts(function: Callable[[list[str]], Sequence], name: str, result_type: str) -> Column:
     """Apply a function from texts to one result each to the named column, slice by slice. Null counts as empty."""
     spark_type = DataType.fromDDL(result_type)
