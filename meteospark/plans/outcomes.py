@@ -32,19 +32,15 @@ def published_rows(spark: SparkSession, target: str, with_id: bool = False) -> D
     store = FolderStore(spark, target)
     leading = "id BIGINT, " if with_id else ""
     tables = (store.read_or_empty(name, leading + schema) for name, schema in TABLE_SCHEMAS.items())
-    return by_period(*tables, *TABLE_SCHEMAS)
+    rows = by_period(*tables, *TABLE_SCHEMAS)
+    return rows.selectExpr("table_name", "id", "* EXCEPT (table_name, id)") if with_id else rows
 
 
 def by_period(daily: DataFrame, monthly: DataFrame, daily_name: str, monthly_name: str) -> DataFrame:
     """A daily and a monthly table as one, with the date or the two-digit month as ``period``."""
-
-    def labelled(rows: DataFrame, name: str, key: str, period: str) -> DataFrame:
-        columns = (f"{period} AS period" if column == key else column for column in rows.columns)
-        return rows.selectExpr(f"'{name}' AS table_name", *columns)
-
-    days = labelled(daily, daily_name, "formatted_date", "string(formatted_date)")
-    months = labelled(monthly, monthly_name, "month", "lpad(string(month), 2, '0')")
-    return days.unionByName(months, allowMissingColumns=True)
+    days = daily.selectExpr(f"'{daily_name}' AS table_name", "string(formatted_date) AS period", "*")
+    months = monthly.selectExpr(f"'{monthly_name}' AS table_name", "lpad(string(month), 2, '0') AS period", "*")
+    return days.unionByName(months, allowMissingColumns=True).drop("formatted_date", "month")
 
 
 def successive_refreshes(spark: SparkSession, sources: Sequence[DataFrame], run_date: date) -> DataFrame:
