@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +53,8 @@ BY_MONTH_OF_YEAR = by_expression("month", "month(formatted_date)")
 
 def days_around(days: Iterable[int], before: int, after: int) -> list[int]:
     """The days, written as yyyymmdd, from so many before each of these to so many after."""
-    steps = range(-before, after + 1)
-    ordinals = {date.fromisoformat(f"{day:08}").toordinal() + step for day in days for step in steps}
-    return [int(f"{date.fromordinal(day):%Y%m%d}") for day in sorted(ordinals) if 1 <= day <= date.max.toordinal()]
+    dates = np.array([f"{day // 10_000:04}-{day // 100 % 100:02}-{day % 100:02}" for day in days], "datetime64[D]")
+    return [int(str(day).replace("-", "")) for day in np.unique(dates[:, None] + np.arange(-before, after + 1))]
 
 
 def _day_number(day: Column) -> Column:

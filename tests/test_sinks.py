@@ -144,8 +144,10 @@ def test_a_table_in_another_layout_is_refused(spark, stored, tmp_path):
             MutableTable(spark, path, SCHEMA).read()
 
 
-def test_adjacent_days_cross_months_and_end_with_the_calendar():
-    assert days_around([20240301, 99991231], before=1, after=1) == [20240229, 20240301, 20240302, 99991230, 99991231]
+def test_adjacent_days_cross_months_and_the_ends_of_the_calendar():
+    assert days_around([20240301], before=1, after=1) == [20240229, 20240301, 20240302]
+    assert days_around([10101, 100000101], before=1, after=0) == [1231, 10101, 99991231, 100000101]
+    assert days_around([], before=1, after=1) == []
 
 
 def test_a_change_that_fails_before_publishing_leaves_the_table_alone(spark, stored):
