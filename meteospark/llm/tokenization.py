@@ -18,7 +18,6 @@ _ENCODED_AT_ONCE = 1 << 14
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_CLOSING_MARKS = ".,;:!?"
 
 
 class CachingTokenizer:
@@ -33,14 +32,17 @@ class CachingTokenizer:
         self._definition = Path(path).read_text("utf-8")
         settings = json.loads(self._definition)
         self._cuts_words = _splits_at_words(settings)
-        special_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
-        self._opens_word = ~_byte_set([*range(0x21), *_WIDE_SPACE_LEADS, *special_leads])
+        specials = [token["content"].encode() for token in settings["added_tokens"]]
+        self._opens_word = ~_byte_set([*range(0x21), *_WIDE_SPACE_LEADS, *(special[0] for special in specials)])
+        self._is_mark = _byte_set(string.punctuation.encode()) & ~_byte_set(b"".join(specials))
         self._tokenizer = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. No text may be null."""
         words, first_words = self._cut(texts.cast(pa.large_string()))
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_words])
@@ -54,11 +56,8 @@ class CachingTokenizer:
         is_cut = np.zeros(len(content) + 1, bool)
         if self._cuts_words and len(content):
             this, following = content[:-1], content[1:]
-            is_space, is_letter, is_mark = (
-                _byte_set(members.encode()) for members in (string.whitespace, string.ascii_letters, _CLOSING_MARKS)
-            )
-            is_cut[:-2] = is_space[this] & self._opens_word[following]
-            is_cut[1:-1] |= is_letter[this] & is_mark[following]
+            is_cut[:-2] = _byte_set(string.whitespace.encode())[this] & self._opens_word[following]
+            is_cut[1:-1] |= _byte_set(string.ascii_letters.encode())[this] & self._is_mark[following]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
@@ -68,7 +67,10 @@ class CachingTokenizer:
         """The ids of distinct words."""
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds its hash table anew for each call, so the smaller side is the one that is searched.
+        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         is_new = places < 0
         if is_new.any():
             new = words.filter(is_new)
@@ -95,7 +97,7 @@ def _splits_at_words(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
     spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(string.whitespace + _CLOSING_MARKS)
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(string.whitespace)
         for token in settings["added_tokens"]
     )
     return bool(is_plain) and settings["normalizer"] is None and not spans_a_cut
