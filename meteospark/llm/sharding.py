@@ -22,7 +22,6 @@ from meteospark.llm.joins import shuffle_partitions
 from meteospark.llm.sharing import local_table
 from meteospark.schema import quoted
 
-_BLOCKS_PER_PARTITION = 2
 _ROUTES = "arc INT, block INT, runs ARRAY<STRUCT<first_rank BIGINT, shard INT, first_slot BIGINT>>"
 
 
@@ -71,7 +70,7 @@ def assign_shards(rows: DataFrame, ring: Ring, id_column: str = "doc_id", key_co
 
     rank = F.row_number().over(Window.partitionBy("block", "arc").orderBy("order")) - 1
     return (
-        placed.repartition("block")
+        placed.repartitionById(shuffle_partitions(placed), "block")
         .withColumn("rank", rank)
         .join(F.broadcast(local_table(rows.sparkSession, routes, _ROUTES)), ["arc", "block"])
         .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
@@ -86,9 +85,9 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
 
 
 def _block(placed: DataFrame, owners: tuple[int, ...]) -> Column:
-    """Units of work of about equal size: light arcs of one shard share a block, and a heavy arc has several."""
+    """One block of about equal size per task: light arcs of one shard share one, and a heavy arc has several."""
     counts = dict(placed.groupBy("arc").count().collect())
-    block_rows = 1 + sum(counts.values()) // (_BLOCKS_PER_PARTITION * shuffle_partitions(placed))
+    block_rows = 1 + sum(counts.values()) // shuffle_partitions(placed)
     first_block, blocks, so_far = [0] * len(owners), [1] * len(owners), 0
     for arc in sorted(counts, key=lambda arc: (owners[arc], arc)):
         first_block[arc], blocks[arc] = so_far // block_rows, math.ceil(counts[arc] / block_rows)

@@ -45,11 +45,11 @@ def test_a_hot_key_overflows_and_is_divided_among_tasks(spark, capsys):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = numbered(session, 6000).withColumn("source", F.expr("if(doc_id % 2 = 0, NULL, doc_id)"))
     assigned = assign_shards(rows, Ring(6), key_column="source")
-    assert plan_of(assigned, capsys).count("Exchange hashpartitioning") == 1
+    assert plan_of(assigned, capsys).count(" Exchange ") == 1
     placed = tuples(assigned, "shard", "slot", F.spark_partition_id())
     assert_gapless([row[:2] for row in placed])
     assert set(Counter(row[0] for row in placed).values()) == {1000}
-    assert max(Counter(row[2] for row in placed).values()) < 1500
+    assert max(Counter(row[2] for row in placed).values()) < 800
 
 
 def test_odd_rows_come_back_whole_from_the_shard_files(spark, tmp_path):
