@@ -13,7 +13,6 @@ from dataclasses import astuple, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,11 +71,14 @@ def pack_examples(
         F.col(quoted(id_column)).alias("id"),
         (text_or_empty(prompt_column) if prompt_column else F.lit("")).alias("prompt"),
         text_or_empty(text_column).alias("text"),
+        F.monotonically_increasing_id().alias("serial"),
     )
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        next_sequence = None
+        for batch in filter(len, batches):
+            if next_sequence is None:
+                next_sequence = _partition_number(batch["serial"][0].as_py()) << 32
             sizes = pc.add(pc.binary_length(batch["prompt"]), pc.binary_length(batch["text"])).to_numpy()
             for pool in slices(sizes, POOL_BYTES, POOL_ROWS):
                 ids, lengths, prompts = _encode(batch[pool], tokenizer.value, end_id)
@@ -122,6 +124,14 @@ def plan_sequences(lengths: np.ndarray, prompts: np.ndarray, limits: Limits, max
     return np.array(pieces, np.int64)
 
 
+def _partition_number(first_serial: int) -> int:
+    """A task's id won't do, as a later ``coalesce`` runs several partitions in one task.
+
+    A serial number has the partition above its lowest 33 bits, except in a local table, which is numbered through.
+    """
+    return sum(divmod(first_serial, 1 << 33))
+
+
 def _cut_to_limits(lengths: list[int], prompts: list[int], limits: Limits) -> Iterator[tuple[int, int, int, int]]:
     """(example, start, tokens, loss-bearing tokens) of the longest parts that fit an empty sequence."""
     for example, (length, prompt) in enumerate(zip(lengths, prompts)):

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from meteospark.llm import packing, tokenization
 from meteospark.llm.packing import Limits, pack_examples, plan_sequences
 from meteospark.llm.tokenization import CachingTokenizer
+from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 
 FRAGMENTS = ["a", "It", "'s", "'", "é", "雪", "42", ".", "!", "<", "<|endoftext|>", *" \n\t\x1c\x85  　"]
@@ -88,6 +89,13 @@ def test_pieces_join_to_their_examples_with_little_padding_and_no_shuffle(spark,
     assert max(filled.values()) == 256 and np.mean(list(filled.values())) > 254
 
 
+def test_sequence_ids_stay_unique_when_partitions_share_a_task(spark):
+    local = table(spark, "doc_id BIGINT, text STRING", [(doc_id, "a") for doc_id in range(40)])
+    for docs in (local, local.repartition(4, "doc_id")):
+        places = pack_examples(docs, tokenizer_path()).coalesce(1).select("sequence_id", "offset").collect()
+        assert len(set(places)) == 40
+
+
 def test_repeated_rows_and_null_ids_are_packed_like_any_other(spark):
     packed = pack_examples(documents(spark, [(1, "a"), (1, "a"), (None, None)]), tokenizer_path())
     assert sorted((piece.length, piece.doc_id) for piece in packed.collect()) == [(1, None), (2, 1), (2, 1)]
