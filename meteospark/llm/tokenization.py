@@ -57,6 +57,8 @@ class CachingTokenizer:
         if self._cuts_words and len(content):
             this, following = content[:-1], content[1:]
             is_cut[:-2] = _byte_set(string.whitespace.encode())[this] & self._opens_word[following]
+            # White space at the end of a text comes before no word, whatever the next text begins with.
+            is_cut[bounds - 1] = False
             is_cut[1:-1] |= _byte_set(string.ascii_letters.encode())[this] & self._is_mark[following]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)

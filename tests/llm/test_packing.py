@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -28,6 +28,7 @@ def test_looking_words_up_gives_the_ids_of_the_whole_text(name, monkeypatch):
 
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4))
+    @example(["a\n\n", "", "b"])
     def agrees(texts):
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         ids, lengths = caching.encode(pa.array(["skipped", *texts])[1:])
