@@ -26,7 +26,7 @@ def test_looking_words_up_gives_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokenization, "CACHE_BYTES", 2000)
     caching, plain = CachingTokenizer(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
 
-    @settings(deadline=None, max_examples=400)
+    @settings(max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4))
     @example(["a\n\n", "", "b"])
     def agrees(texts):
@@ -37,7 +37,6 @@ def test_looking_words_up_gives_the_ids_of_the_whole_text(name, monkeypatch):
     agrees()
 
 
-@settings(deadline=None)
 @given(
     st.lists(st.tuples(st.integers(0, 40), st.integers(1, 40)), min_size=1, max_size=40),
     st.builds(Limits, st.integers(1, 50), st.integers(1, 6), st.integers(1, 50)),
