@@ -56,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply all stages to the documents. Each result is written as Parquet and read from there by the next.
 
     The results lie in a fresh shared folder until the application ends. In a ``target`` they stay, one subfolder
-    per stage, and a run into the same target resumes after the stages that were finished.
+    per stage, and a run into the same target skips the finished stages and overwrites the others.
     """
     folder = target or new_folder(spark, "corpus")
     docs = queries.read_text_table(spark, sf_dir, "documents")
