@@ -28,5 +28,11 @@ def row_key(id_column: str, text_column: str) -> Column:
 
 def keep_once(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept``. The documents are shuffled once."""
-    keyed = docs.select(row_key(id_column, text_column).alias("row_key"), F.struct("*").alias("document"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
+
+    # A join on the struct itself would leave a partitioning that the next step cannot reuse.
+    def flat(key: Column) -> list[Column]:
+        return [F.xxhash64(key["id"]).alias("id_hash"), key["text_hash"].alias("text_hash")]
+
+    wanted = kept.select(flat(F.col("row_key"))).distinct()
+    keyed = docs.select(*flat(row_key(id_column, text_column)), F.struct("*").alias("document"))
+    return keyed.join(wanted, wanted.columns).dropDuplicates(wanted.columns).select("document.*")
