@@ -88,7 +88,7 @@ def find_leaks(
         own_idf = idf.join(shard.selectExpr("explode(words) AS term").distinct(), "term", "left_semi")
         finder = share(docs.sparkSession, _Finder(shard, own_idf, words / max(entries, 1), rule))
         leaks = F.inline_outer(map_texts(lambda texts: finder.value.find(texts), text_column, _LEAKS))
-        scanned = docs.select(F.col(quoted(id_column)).alias("id"), _document_key(id_column, text_column), leaks)
+        scanned = docs.select(F.col(quoted(id_column)).alias("id"), document_key(id_column, text_column), leaks)
         found = materialize(scanned.where("score IS NOT NULL"))
         finder.unpersist()
         return found.join(F.broadcast(shard.select("item_key", "item_id")), "item_key")
@@ -105,11 +105,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
     leaking = find_leaks(docs, items, rule, id_column, text_column).select("document_key").distinct()
-    keyed = docs.select(_document_key(id_column, text_column), F.struct("*").alias("document"))
+    keyed = docs.select(document_key(id_column, text_column), F.struct("*").alias("document"))
     return lookup(keyed, leaking, ["document_key"], "left_anti").select("document.*")
 
 
-def _document_key(id_column: str, text_column: str) -> Column:
+def document_key(id_column: str, text_column: str) -> Column:
+    """What ties a leak to its document, even where ids are null or repeated."""
     return F.xxhash64(quoted(id_column), quoted(text_column)).alias("document_key")
 
 

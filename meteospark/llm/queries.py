@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.llm.chat import PART_TURNS, ChatTemplate, format_conversations, stretch_of_turn
-from meteospark.llm.decontamination import as_completion_items, find_leaks
+from meteospark.llm.decontamination import as_completion_items, document_key, find_leaks
 from meteospark.llm.exact_dedup import find_exact_duplicates
 from meteospark.llm.expressions import text_or_empty
 from meteospark.llm.language import fit_language_model, with_language
@@ -21,6 +21,7 @@ from meteospark.llm.pii_rules import KINDS
 from meteospark.llm.quality import QualityModel, fit_quality_model, with_quality_score
 from meteospark.llm.sharding import Ring, assign_shards, write_shards
 from meteospark.llm.simhash import SimHash, find_near_duplicates
+from meteospark.operators.joins import lookup
 from meteospark.workspace import materialize_measured, new_folder
 
 MIN_QUALITY = 0.3
@@ -40,15 +41,17 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is contaminated, by how many benchmark items, and the evidence for the clearest."""
+    """Whether each document is contaminated, by how many benchmark items, and the evidence for the clearest.
+
+    Every row is judged by its own text, also where ids are null or repeated.
+    """
     docs = read_text_table(spark, data_dir, "documents")
-    clearest = F.max(F.struct("question_overlap", "answer_overlap", "score", "item_id")).alias("clearest")
-    leaks = find_leaks(docs, benchmark_items(spark, data_dir))
-    verdicts = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), clearest)
-    return (
-        docs.select("doc_id")
-        .join(verdicts, "doc_id", "left")
-        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "clearest.*")
+    evidence = ("question_overlap", "answer_overlap", "score", "item_id")
+    clearest = (F.max(F.struct(*evidence))[name].alias(name) for name in evidence)
+    leaks = find_leaks(docs, benchmark_items(spark, data_dir)).distinct()
+    verdicts = leaks.groupBy("document_key").agg(F.count("*").alias("n_items"), *clearest)
+    return lookup(docs.select("doc_id", document_key("doc_id", "text")), verdicts, ["document_key"]).selectExpr(
+        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *evidence
     )
 
 

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +12,7 @@ import corpus_pipeline
 from meteospark.llm import queries, statements
 from meteospark.workspace import materialize
 from tests.compare import assert_same, run_sql
-from tests.llm.corpus import ODD_TEXTS, documents, tuples
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import plain_fingerprint
 
@@ -100,6 +101,15 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(per_document,
     assert docs.contaminated.tolist() == [any(item in text for item in items) for text in map(letters, docs.text)]
 
 
+def test_each_row_is_judged_by_its_own_text_where_ids_are_null_or_repeated(spark, tmp_path):
+    item = prose(1, 30)
+    docs = {"doc_id": [1, 1, 2, 2, None, None], "text": [item, "clean", item, item, item, None]}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [7], "text": [item]}), tmp_path / "benchmark.parquet")
+    verdicts = tuples(queries.benchmark_leaks(spark, str(tmp_path)), "doc_id", "contaminated", "n_items")
+    assert verdicts == [(1, False, 0), (1, True, 1), (2, True, 1), (2, True, 1), (None, False, 0), (None, True, 1)]
+
+
 def test_license_lines_are_found(per_document):
     docs = per_document(queries.document_licenses)
     assert (docs.license.notna() == docs.text.str.contains("licensed|released|rights", case=False)).all()
