@@ -71,7 +71,7 @@ def _sample_splitters(rows: DataFrame) -> list[str]:
     """Places that cut the rows into one range per shuffle partition. They affect balance, never a result."""
     ranges = shuffle_partitions(rows)
     one_in = 1 + rows.count() // min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
-    sample = rows.where(F.pmod(F.hash("row_key.id"), F.lit(one_in)) == 0).select(_row_place()).distinct()
+    sample = rows.where(F.pmod(F.hash("row_key"), F.lit(one_in)) == 0).select(_row_place()).distinct()
     places = sorted(place for (place,) in sample.collect())
     return sorted({places[len(places) * cut // ranges] for cut in range(1, ranges) if places})
 

@@ -55,6 +55,13 @@ def test_a_huge_group_and_a_shared_opening_are_spread_over_one_shuffle(spark, so
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_texts_that_share_one_id_are_spread_too(spark, sorted_runs, doc_id):
+    rows = [(doc_id, f"text {n}") for n in range(3000)]
+    assert tuples(find_exact_duplicates(documents(spark, rows)), *COLUMNS) == brute_force(rows)
+    assert max(count for _, count in sorted_runs[1].groupBy("range").count().collect()) < 1200
+
+
 def test_the_smallest_id_alone_can_decide(spark):
     found = find_exact_duplicates(documents(spark, [(1, "ab"), (2, "a b")]), prefer_longest=False)
     assert tuples(found, "doc_id", "keep_id") == [(1, 1), (2, 1)]
