@@ -55,7 +55,7 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
-    return keep_once(docs, find_exact_duplicates(docs, id_column, text_column).where("kept"), id_column, text_column)
+    return keep_once(docs, find_exact_duplicates(docs, id_column, text_column), id_column, text_column)
 
 
 def _text_place() -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.operators.hot_keys import GROUP_ROWS
+from meteospark.operators.joins import Lookup, lookup
 from meteospark.schema import quoted
 
 
@@ -26,13 +28,23 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(quoted(id_column)).alias("id"), F.xxhash64(quoted(text_column)).alias("text_hash"))
 
 
-def keep_once(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept``. The documents are shuffled once."""
+def keep_once(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``row_key`` that is ``kept``. Every row has a verdict.
+
+    Only the keys that are dropped or repeated are looked up, so while those fit a broadcast the documents stay
+    where they lie. The copies of a repeated row are thinned out in their own tasks before they meet.
+    """
+    keys = ["id_hash", "text_hash"]
 
-    # A join on the struct itself would leave a partitioning that the next step cannot reuse.
     def flat(key: Column) -> list[Column]:
         return [F.xxhash64(key["id"]).alias("id_hash"), key["text_hash"].alias("text_hash")]
 
-    wanted = kept.select(flat(F.col("row_key"))).distinct()
+    by_key = verdicts.groupBy(flat(F.col("row_key"))).agg(F.count("*").alias(GROUP_ROWS), F.max("kept").alias("kept"))
+    exceptions = Lookup(by_key.where(f"NOT kept OR {GROUP_ROWS} > 1"), keys, F.count_if("kept"))
     keyed = docs.select(*flat(row_key(id_column, text_column)), F.struct("*").alias("document"))
-    return keyed.join(wanted, wanted.columns).dropDuplicates(wanted.columns).select("document.*")
+    survivors = exceptions.join(keyed, "left_anti")
+    (repeated_keys,) = exceptions.metrics
+    if repeated_keys:
+        repeated = lookup(keyed, exceptions.table.where("kept"), keys, "left_semi")
+        survivors = survivors.union(repeated.dropDuplicates(keys))
+    return survivors.select("document.*")

@@ -115,8 +115,7 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimHash = SimHash(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row of each component of ``find_near_duplicates``, with all its columns."""
-    kept = find_near_duplicates(docs, settings, id_column, text_column).where("kept")
-    return keep_once(docs, kept, id_column, text_column)
+    return keep_once(docs, find_near_duplicates(docs, settings, id_column, text_column), id_column, text_column)
 
 
 def link_fingerprints(distinct: DataFrame, settings: SimHash) -> DataFrame:
