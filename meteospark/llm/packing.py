@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meteospark.llm.expressions import text_or_empty
 from meteospark.llm.sharing import share
-from meteospark.llm.texts import ranges, slices
+from meteospark.llm.texts import slices
 from meteospark.llm.tokenization import CachingTokenizer
 from meteospark.schema import quoted
 
@@ -147,10 +147,11 @@ def _encode(pool: pa.RecordBatch, tokenizer: CachingTokenizer, end_id: int) -> t
     """The ids of all examples in a row, their lengths, and those of their prompts."""
     (prompt_ids, prompts), (text_ids, texts) = tokenizer.encode(pool["prompt"]), tokenizer.encode(pool["text"])
     lengths = prompts + texts + 1
-    starts = lengths.cumsum() - lengths
+    # A mask takes one byte a token, where positions would take eight.
+    stretches = np.column_stack([prompts, texts, np.ones_like(texts)]).ravel()
     ids = np.full(lengths.sum(), end_id, "<u4")
-    ids[ranges(starts, prompts)] = prompt_ids
-    ids[ranges(starts + prompts, texts)] = text_ids
+    ids[np.tile([True, False, False], len(pool)).repeat(stretches)] = prompt_ids
+    ids[np.tile([False, True, False], len(pool)).repeat(stretches)] = text_ids
     return ids, lengths, prompts
 
 

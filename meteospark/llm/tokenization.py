@@ -44,7 +44,10 @@ class CachingTokenizer:
         if not len(words):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         coded = words.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        _release_freed_memory()
+        distinct_ids = self._look_up(coded.dictionary)
+        _release_freed_memory()
+        ids = distinct_ids.take(coded.indices)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_words])
 
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
@@ -71,6 +74,7 @@ class CachingTokenizer:
             self._forget()
         # Arrow builds its hash table anew for each call, so the smaller side is the one that is searched.
         wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        _release_freed_memory()
         places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         is_new = places < 0
@@ -95,6 +99,11 @@ class CachingTokenizer:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
 
+def _release_freed_memory() -> None:
+    """Arrow keeps the pages of freed hash tables and outgrown caches, and they count against the executor."""
+    pa.default_memory_pool().release_unused()
+
+
 def _splits_at_words(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
