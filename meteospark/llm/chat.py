@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.llm.expressions import let, running_totals, text_or_empty
+from meteospark.operators.hot_keys import GROUP_ROWS, group_sizes
+from meteospark.operators.joins import Lookup
 
 PART_TURNS = 1024
 
+_LAST_STRETCH = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -78,21 +82,24 @@ def format_conversations(
 
     The spans have the ``start`` and exclusive ``end``, in code points, of each text of the ``loss_roles``.
 
-    No row holds more than ``part_turns`` turns: a conversation is cut at every multiple of that in its turn numbers,
-    and again where repeated numbers crowd a stretch. Sorted by ``part``, its rows concatenate to the whole.
+    A conversation of up to ``part_turns`` turns is one row, however far apart their numbers are. A longer one
+    ``is_cut`` at every multiple of that in its turn numbers, and again where repeated numbers crowd a stretch. Each
+    of its rows closes its last message, and sorted by ``part`` they concatenate to the whole.
 
     Null roles and texts are empty. Turns of equal number are ordered by role and text, and those without a number
-    come after the first stretch. Repeated rows all count, and rows with a null id are one conversation. Other
-    columns are ignored, and an empty table gives no rows.
+    come last. Repeated rows all count, and rows with a null id are one conversation. Other columns are ignored,
+    and an empty table gives no rows.
     """
     entry = F.struct(
         F.isnull("turn").alias("unnumbered"), "turn", *(text_or_empty(name).alias(name) for name in ("role", "text"))
     )
-    rank = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("entry")) - 1
+    stretch = ("conv_id", "is_cut", "stretch")
+    rank = F.row_number().over(Window.partitionBy(*stretch).orderBy("entry")) - 1
     collected = (
-        turns.select("conv_id", stretch_of_turn(part_turns).alias("stretch"), entry.alias("entry"))
+        _mark_long(turns.select("conv_id", entry.alias("entry")), part_turns)
+        .withColumn("stretch", F.expr(f"if(is_cut, coalesce(entry.turn DIV {part_turns}, {_LAST_STRETCH}), 0)"))
         .withColumn("overflow", F.floor(rank / part_turns))
-        .groupBy("conv_id", "stretch", "overflow")
+        .groupBy(*stretch, "overflow")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     )
     return (
@@ -104,12 +111,18 @@ def format_conversations(
             F.size("messages").cast("bigint").alias("n_messages"),
             F.array_join("pieces.text", "").alias("formatted"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
+            "is_cut",
         )
     )
 
 
-def stretch_of_turn(part_turns: int = PART_TURNS) -> Column:
-    return F.expr(f"coalesce(turn, 0) DIV {part_turns}")
+def _mark_long(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``is_cut`` to every turn. Counting reads the ids alone, and hashing them lets a null id join."""
+    keyed = turns.withColumn("conv_key", F.xxhash64("conv_id"))
+    sizes = group_sizes(keyed, ["conv_key"]).withColumn("is_cut", F.col(GROUP_ROWS) > part_turns)
+    long = Lookup(sizes.where("is_cut"), ["conv_key"], F.count("*"))
+    (count,) = long.metrics
+    return long.join(keyed).fillna({"is_cut": False}) if count else turns.withColumn("is_cut", F.lit(False))
 
 
 def _merge_roles(turns: Column) -> Column:

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm.chat import PART_TURNS, ChatTemplate, format_conversations, stretch_of_turn
+from meteospark.llm.chat import ChatTemplate, format_conversations
 from meteospark.llm.decontamination import as_completion_items, document_key, find_leaks
 from meteospark.llm.exact_dedup import find_exact_duplicates
 from meteospark.llm.expressions import text_or_empty
@@ -22,7 +22,7 @@ from meteospark.llm.quality import QualityModel, fit_quality_model, with_quality
 from meteospark.llm.sharding import Ring, assign_shards, write_shards
 from meteospark.llm.simhash import SimHash, find_near_duplicates
 from meteospark.operators.joins import lookup
-from meteospark.workspace import materialize_measured, new_folder
+from meteospark.workspace import new_folder
 
 MIN_QUALITY = 0.3
 NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=3)
@@ -144,18 +144,13 @@ def formatting_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()
         F.size("turns").cast("bigint").alias("n_turns"),
         F.length(formatted).cast("bigint").alias("formatted_chars"),
         "n_messages",
+        "is_cut",
     )
-    is_cut = (F.count("*") > PART_TURNS) | (F.min(stretch_of_turn()) != F.max(stretch_of_turn()))
-    sizes = turns.groupBy(F.col("conv_id").alias("cut_id")).agg(is_cut.alias("is_cut"))
-    cut, cut_count = materialize_measured(sizes.where("is_cut"), F.count("*"))
-    whole = parts.drop("part")
-    if cut_count:
-        is_listed = F.expr("conv_id <=> cut_id")
-        in_order = "array_join(sort_array(collect_list(struct(part, {0}))).{0}, '') AS {0}"
-        texts = (F.expr(in_order.format(name)) for name in ("turn_text", "loss_text"))
-        totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
-        regrouped = parts.join(cut, is_listed, "left_semi").groupBy("conv_id").agg(*texts, *totals)
-        whole = whole.join(cut, is_listed, "left_anti").unionByName(regrouped)
+    in_order = "array_join(sort_array(collect_list(struct(part, {0}))).{0}, '') AS {0}"
+    texts = (F.expr(in_order.format(name)) for name in ("turn_text", "loss_text"))
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
+    regrouped = parts.where("is_cut").groupBy("conv_id").agg(*texts, *totals)
+    whole = parts.where("NOT is_cut").drop("part", "is_cut").unionByName(regrouped)
     return whole.selectExpr(
         "conv_id",
         "n_turns",

@@ -68,6 +68,18 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts_and_digested_whol
     assert tuples(formatting_digests(turns), "conv_id", "n_turns", "turns_sha256") == list(map(digest, (1, 2, 3)))
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    short = [(1, number, "user", text) for number, text in [(-5000, "a"), (3, "b"), (10**12, "c"), (None, "d")]]
+    long = [(None, number, "user", str(number)) for number in (None, 0, 1, 2, 3, 4)]
+    formatted = format_conversations(conversations(spark, short + long), part_turns=4).orderBy("conv_id", "part")
+    assert [(row.is_cut, row.formatted) for row in formatted.collect()] == [
+        (True, "<turn>user<text>0<text>1<text>2<text>3</turn>"),
+        (True, "<turn>user<text>4</turn>"),
+        (True, "<turn>user<text>None</turn>"),
+        (False, "<turn>user<text>a<text>b<text>c<text>d</turn>"),
+    ]
+
+
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="reversibly"):
         ChatTemplate("### ", "#:", "#end")
