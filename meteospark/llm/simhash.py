@@ -7,6 +7,9 @@ A single grid over so many axes would have thousands of neighbouring cells. Inst
 ``max_distance + 3`` groups. Points within the distance coincide on at least three groups, so they share a cell
 in one of the grids that span three groups each. A sweep through each cell finds the pairs in Manhattan range,
 and their bits are then compared. No link is missed.
+
+The cells fill up as a corpus grows. A crowded one is divided by the counts of one-bit segments on the same axes,
+on which close fingerprints coincide as well. Only what is crowded even then is compared in tiles.
 """
 
 from collections.abc import Iterator
@@ -21,17 +24,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from meteospark.llm.components import connected_components, lowest_connected
+from meteospark.llm.expressions import constant_array
 from meteospark.llm.joins import keep_once, row_key, salted_join
 from meteospark.llm.texts import map_texts
-from meteospark.operators.joins import lookup
+from meteospark.operators.joins import Lookup, lookup
 from meteospark.workspace import materialize
 
 SEED = 42
 
-# A cell with more distinct fingerprints is cut into parts of this size, and every two parts meet in some task.
+# A cell with more distinct fingerprints than this is divided into subcells.
+UNDIVIDED_POINTS = 256
+# A subcell with more than this is cut into parts of this size, and every two parts meet in some task.
 CELL_POINTS = 2048
 _SAMPLED_PER_PART = 32
 _GROUPS_PER_GRID = 3
+_SUBCELL = "xxhash64(cell, fingerprint & axes)"
 
 
 @dataclass(frozen=True)
@@ -124,19 +131,34 @@ def link_fingerprints(distinct: DataFrame, settings: SimHash) -> DataFrame:
     Tasks return a spanning forest of the pairs that they find, so a dense cluster costs links in proportion to
     its size, not to its square.
     """
+    tiles = assign_tiles(distinct, settings)
+    in_sweep_order = tiles.repartition("tile").sortWithinPartitions("tile", F.bit_count("fingerprint"))
+    points = in_sweep_order.withColumn("point", _point(settings))
+    return points.mapInArrow(partial(_link_tiles, settings), "a BIGINT, b BIGINT")
+
+
+def assign_tiles(distinct: DataFrame, settings: SimHash) -> DataFrame:
+    """Each ``fingerprint`` with every ``tile`` in which it is compared. Any two close ones share a tile.
+
+    Crowds are estimated from a sample, which affects the size of the tiles and never a link.
+    """
     one_in = max(1, CELL_POINTS // _SAMPLED_PER_PART)
-    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0)
-    parts = F.ceil(F.count("*") * one_in / CELL_POINTS).cast("int").alias("parts")
-    crowded = _grid_cells(sample, settings).groupBy("cell").agg(parts).where("parts > 1")
-    tiles = (
-        lookup(_grid_cells(distinct, settings), crowded, ["cell"])
+    sample = _grid_cells(distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0), settings)
+    points = F.count("*") * one_in
+    sizes = sample.groupBy("cell").agg((points > UNDIVIDED_POINTS).alias("is_divided"))
+    divided = Lookup(sizes.where("is_divided"), ["cell"])
+
+    def finest(cells: DataFrame) -> DataFrame:
+        return divided.join(cells).selectExpr("fingerprint", f"if(is_divided, {_SUBCELL}, cell) AS cell")
+
+    parts = F.ceil(points / CELL_POINTS).cast("int").alias("parts")
+    crowded = finest(sample).groupBy("cell").agg(parts).where("parts > 1")
+    return (
+        lookup(finest(_grid_cells(distinct, settings)), crowded, ["cell"])
         .fillna({"parts": 1})
         .selectExpr("*", "pmod(hash(fingerprint), parts) AS own", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS tile", "fingerprint")
     )
-    in_sweep_order = tiles.repartition("tile").sortWithinPartitions("tile", F.bit_count("fingerprint"))
-    points = in_sweep_order.withColumn("point", _point(settings))
-    return points.mapInArrow(partial(_link_tiles, settings), "a BIGINT, b BIGINT")
 
 
 def _point(settings: SimHash) -> Column:
@@ -146,12 +168,12 @@ def _point(settings: SimHash) -> Column:
 
 
 def _grid_cells(prints: DataFrame, settings: SimHash) -> DataFrame:
-    """Each ``fingerprint`` with its ``cell`` in every grid."""
+    """Each ``fingerprint`` with its ``cell`` in every grid, and the bits of that grid's ``axes``."""
     count = settings.max_distance + _GROUPS_PER_GRID
     groups = [sum(settings.segment_mask << shift for shift in settings.shifts[first::count]) for first in range(count)]
     grids = np.array([sum(axes) for axes in combinations(groups, _GROUPS_PER_GRID)], np.uint64).view(np.int64)
-    cells = ", ".join(f"xxhash64({number}, point & {axes}L)" for number, axes in enumerate(grids))
-    return prints.withColumn("point", _point(settings)).selectExpr("fingerprint", f"explode(array({cells})) AS cell")
+    placed = prints.withColumn("point", _point(settings)).withColumn("axes", F.explode(constant_array(grids, "bigint")))
+    return placed.selectExpr("fingerprint", "axes", "xxhash64(axes, point & axes) AS cell")
 
 
 def _link_tiles(settings: SimHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

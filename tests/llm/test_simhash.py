@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from meteospark.llm import components, simhash
-from meteospark.llm.simhash import SimHash, drop_near_duplicates, find_near_duplicates, link_fingerprints
+from meteospark.llm.simhash import SimHash, assign_tiles, drop_near_duplicates, find_near_duplicates, link_fingerprints
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
 
@@ -54,8 +54,9 @@ def test_fingerprints_and_components_match_brute_force(spark):
     )
 
 
+@pytest.mark.parametrize("undivided_points", [1, 256])
 @pytest.mark.parametrize("settings", [SimHash(), SimHash(max_distance=2, segment_bits=8)])
-def test_no_link_is_lost_in_crowded_cells_or_between_batches(spark, monkeypatch, settings):
+def test_no_link_is_lost_in_crowded_cells_or_between_batches(spark, monkeypatch, settings, undivided_points):
     pick = random.Random(3)
 
     def flipped(value, bits):
@@ -66,6 +67,7 @@ def test_no_link_is_lost_in_crowded_cells_or_between_batches(spark, monkeypatch,
     crowd = [flipped(centres[5], pick.randint(2, 4)) for _ in range(300)]
     prints = np.array(list({*centres, *near, *crowd}), np.uint64).view(np.int64).tolist()
     monkeypatch.setattr(simhash, "CELL_POINTS", 16)
+    monkeypatch.setattr(simhash, "UNDIVIDED_POINTS", undivided_points)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
 
@@ -73,6 +75,15 @@ def test_no_link_is_lost_in_crowded_cells_or_between_batches(spark, monkeypatch,
     assert groups(prints, links) == groups(prints, close_pairs(prints, settings.max_distance))
 
 
+def test_unrelated_fingerprints_on_one_point_are_parted_without_being_copied(spark):
+    low_bits = f"xxhash64(id) & {int('01' * 32, 2)}"
+    one_bit_per_segment = f"({low_bits}) | shiftleft(~{low_bits}, 1) AS fingerprint"
+    sizes = assign_tiles(spark.range(10_000).selectExpr(one_bit_per_segment), SimHash()).groupBy("tile").count()
+    rows, largest = sizes.selectExpr("sum(count)", "max(count)").first()
+    assert rows == 20 * 10_000
+    assert largest < 10
+
+
 def test_contraction_labels_chains_and_stars_that_exceed_one_task(spark, monkeypatch):
     nodes = random.Random(1).sample(range(-1000, 1000), 400)
     links = [*zip(nodes[:149], nodes[1:150]), *((nodes[150], leaf) for leaf in nodes[151:300])]
