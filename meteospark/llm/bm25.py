@@ -3,6 +3,9 @@
 Blocks are fixed ranges of entries, the same for every term. Their bounds can so be summed for a whole batch of
 queries at once, and cursors only ever stop in the blocks that this leaves alive (Ding and Suel 2011;
 Dimopoulos, Nepomnyachiy and Suel 2013). Pruning never loses an entry that reaches the threshold.
+
+Common terms occur in nearly every block and query, so summing their bounds would cost as much as scoring every
+entry. Each block is instead granted, whatever the query, the most that they can add to one of its entries.
 """
 
 from bisect import bisect_left
@@ -27,8 +30,12 @@ _ROUNDING = 1e-9
 class BlockMaxIndex:
     """Postings whose impacts are shares of the entry's own score, so that a query with all its terms scores 1."""
 
-    def __init__(self, entries: list[np.ndarray], idf: pd.Series, mean_length: float):
-        """``entries`` are the words of each entry. The statistics may be those of a larger collection."""
+    def __init__(self, entries: list[np.ndarray], idf: pd.Series, mean_length: float, common_share: float = 0.0):
+        """``entries`` are the words of each entry. The statistics may be those of a larger collection.
+
+        An entry's commonest terms, up to ``common_share`` of its score, are granted to its block. That changes no
+        result, and is fastest at about half the threshold that will be searched for.
+        """
         lengths = np.array([len(words) for words in entries])
         vocabulary, terms = np.unique(np.concatenate(entries), return_inverse=True)
         postings, counts = np.unique(terms * len(entries) + np.arange(len(entries)).repeat(lengths), return_counts=True)
@@ -41,35 +48,48 @@ class BlockMaxIndex:
         self._term_max = np.maximum.reduceat(self._impacts, self._term_postings[:-1])
 
         self._block_count = (len(entries) - 1) // BLOCK_ENTRIES + 1
-        blocks = self._entries // BLOCK_ENTRIES
+        is_rare = self._shares_from_commonest(terms) > common_share
+        granted = np.bincount(self._entries, self._impacts * ~is_rare, len(entries))
+        self._block_granted = np.maximum.reduceat(granted, np.arange(0, len(entries), BLOCK_ENTRIES))
+        terms, blocks = terms[is_rare], self._entries[is_rare] // BLOCK_ENTRIES
         firsts = np.flatnonzero(np.diff(terms * self._block_count + blocks, prepend=-1))
-        self._blocks, self._block_max = blocks[firsts], np.maximum.reduceat(self._impacts, firsts)
-        self._term_blocks = np.searchsorted(firsts, self._term_postings)
+        self._blocks, self._block_max = blocks[firsts], np.maximum.reduceat(self._impacts[is_rare], firsts)
+        self._term_blocks = np.searchsorted(terms[firsts], np.arange(len(vocabulary) + 1))
+        # The last place is that of the term -1, which words outside the vocabulary have.
+        self._term_widths = np.append(np.diff(self._term_blocks), 0)
 
     def search(
         self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:
         """(query, entry, score) for all scores from ``threshold`` on. A query is the set ``words[start:end]``."""
         threshold -= _ROUNDING
-        queries, terms = self._query_terms(words, starts, ends)
+        word_terms = self._vocabulary.get_indexer(words)
+        queries, terms = self._rare_terms(word_terms, starts, ends)
         bounds = np.searchsorted(queries, np.arange(len(starts) + 1))
-        widths = self._term_blocks[terms + 1] - self._term_blocks[terms]
+        widths, needed = self._term_widths[terms], threshold - self._block_granted
         work = self._block_count + np.bincount(queries, widths, len(starts)).astype(np.int64)
         for batch in slices(work, _BOUNDS_AT_ONCE, len(starts)):
             pairs = slice(bounds[batch.start], bounds[batch.stop])
             maxima = ranges(self._term_blocks[terms[pairs]], widths[pairs])
             cells = ((queries[pairs] - batch.start) * self._block_count).repeat(widths[pairs]) + self._blocks[maxima]
             sums = np.bincount(cells, self._block_max[maxima], (batch.stop - batch.start) * self._block_count)
-            alive = sums.reshape(-1, self._block_count) >= threshold
+            alive = sums.reshape(-1, self._block_count) >= needed
             for row in np.flatnonzero(alive.any(axis=1)):
                 query = batch.start + row
-                own_terms, live_blocks = terms[bounds[query] : bounds[query + 1]], np.flatnonzero(alive[row]).tolist()
-                yield from ((query, *hit) for hit in self._wand(own_terms, live_blocks, threshold))
+                own, live_blocks = np.unique(word_terms[starts[query] : ends[query]]), np.flatnonzero(alive[row])
+                yield from ((query, *hit) for hit in self._wand(own[own >= 0], live_blocks.tolist(), threshold))
+
+    def _shares_from_commonest(self, terms: np.ndarray) -> np.ndarray:
+        """Each posting's impact together with those of its entry's commoner terms."""
+        order = np.lexsort((-np.diff(self._term_postings)[terms], self._entries))
+        entries, totals = self._entries[order], np.append(0, self._impacts[order].cumsum())
+        shares = np.empty(len(order))
+        shares[order] = totals[1:] - totals[np.searchsorted(entries, entries)]
+        return shares
 
-    def _query_terms(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a query and one of its indexed terms, in order."""
-        terms = self._vocabulary.get_indexer(words)
-        known = np.flatnonzero(terms >= 0)
+    def _rare_terms(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a query and one of its terms that has bounds of its own, in order."""
+        known = np.flatnonzero(self._term_widths[terms])
         first, last = np.searchsorted(known, starts), np.searchsorted(known, ends)
         queries = np.arange(len(starts)).repeat(last - first)
         pairs = np.sort(queries << 32 | terms[known][ranges(first, last - first)])

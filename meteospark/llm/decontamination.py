@@ -146,7 +146,7 @@ class _Finder:
         self._rule = rule
         self._keys, self._words, self._question_words = (column.to_numpy() for column in items.columns[:3])
         self._entry_items = entries.value_parent_indices().to_numpy()
-        self._index = BlockMaxIndex(entry_words, weights, mean_length) if entry_words else None
+        self._index = BlockMaxIndex(entry_words, weights, mean_length, rule.min_score / 2) if entry_words else None
 
     def find(self, texts: list[str]) -> list[list[tuple]]:
         best = [{} for _ in texts]

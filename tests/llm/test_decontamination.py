@@ -14,8 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
 ITEMS = "item_id BIGINT, question STRING, answer STRING"
 
 
+@pytest.mark.parametrize("common_share", [0.0, 0.3, 0.6, 2.0])
 @pytest.mark.parametrize("threshold", [0.1, 0.4, 0.7, 1.0])
-def test_pruning_finds_exactly_what_scoring_everything_finds(threshold):
+def test_pruning_finds_exactly_what_scoring_everything_finds(threshold, common_share):
     rng = np.random.default_rng(4)
     entries = [rng.zipf(1.3, rng.integers(1, 30)) % 500 for _ in range(150)]
     queries = [*(rng.zipf(1.3, rng.integers(0, 80)) % 600 for _ in range(200)), *entries[:20]]
@@ -31,7 +32,7 @@ def test_pruning_finds_exactly_what_scoring_everything_finds(threshold):
                 expected[query, number] = score
 
     bounds = np.cumsum([0, *map(len, queries)])
-    index = BlockMaxIndex(entries, pd.Series(idf), 15)
+    index = BlockMaxIndex(entries, pd.Series(idf), 15, common_share)
     hits = index.search(np.concatenate(queries), bounds[:-1], bounds[1:], threshold)
     assert expected and {(query, entry): score for query, entry, score in hits} == pytest.approx(expected)
 
