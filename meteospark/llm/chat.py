@@ -49,15 +49,21 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._lead_of_marker(r"\\"), "$1")
 
-    def parse(self, formatted: Column) -> Column:
-        """The turns of a formatted text as they were before merging: an array of ``role`` and ``text``."""
+    def parse(self, formatted: Column, continued_role: Column | None = None) -> Column:
+        """The turns of a formatted text as they were before merging: an array of ``role`` and ``text``.
 
-        def turns(fields: Column) -> Column:
-            role = self.unescape(fields[0]).alias("role")
-            return F.transform(_rest(fields), lambda text: F.struct(role, self.unescape(text).alias("text")))
+        Where the text begins inside a message, that message's turns get the ``continued_role``.
+        """
 
-        messages = _rest(F.split(F.replace(formatted, F.lit(self.closing)), re.escape(self.opening)))
-        return F.flatten(F.transform(messages, lambda message: let(F.split(message, re.escape(self.text)), turns)))
+        def of_message(message: Column, at: Column) -> Column:
+            def turns(fields: Column) -> Column:
+                role = F.when(at > 0, self.unescape(fields[0])).otherwise(continued_role).alias("role")
+                return F.transform(_rest(fields), lambda text: F.struct(role, self.unescape(text).alias("text")))
+
+            return let(F.split(message, re.escape(self.text)), turns)
+
+        messages = F.split(F.replace(formatted, F.lit(self.closing)), re.escape(self.opening))
+        return F.flatten(F.transform(messages, of_message))
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
         """All that lies under the loss mask, unescaped, with nothing between."""
@@ -83,8 +89,9 @@ def format_conversations(
     The spans have the ``start`` and exclusive ``end``, in code points, of each text of the ``loss_roles``.
 
     A conversation of up to ``part_turns`` turns is one row, however far apart their numbers are. A longer one
-    ``is_cut`` at every multiple of that in its turn numbers, and again where repeated numbers crowd a stretch. Each
-    of its rows closes its last message, and sorted by ``part`` they concatenate to the whole.
+    ``is_cut`` at every multiple of that in its turn numbers, and again where repeated numbers crowd a stretch. Sorted
+    by ``part``, its rows concatenate to the text that it would have uncut. A message may run on over several rows:
+    it is counted where it opens, and the later ones name its role as ``continued_role``, which is otherwise null.
 
     Null roles and texts are empty. Turns of equal number are ordered by role and text, and those without a number
     come last. Repeated rows all count, and rows with a null id are one conversation. Other columns are ignored,
@@ -95,34 +102,57 @@ def format_conversations(
     )
     stretch = ("conv_id", "is_cut", "stretch")
     rank = F.row_number().over(Window.partitionBy(*stretch).orderBy("entry")) - 1
+    marked, any_cut = _mark_long(turns.select("conv_id", entry.alias("entry")), part_turns)
     collected = (
-        _mark_long(turns.select("conv_id", entry.alias("entry")), part_turns)
-        .withColumn("stretch", F.expr(f"if(is_cut, coalesce(entry.turn DIV {part_turns}, {_LAST_STRETCH}), 0)"))
+        marked.withColumn("stretch", F.expr(f"if(is_cut, coalesce(entry.turn DIV {part_turns}, {_LAST_STRETCH}), 0)"))
         .withColumn("overflow", F.floor(rank / part_turns))
         .groupBy(*stretch, "overflow")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     )
+    parts = collected.withColumns({"continues": F.lit(False), "stays_open": F.lit(False)})
+    if any_cut:
+        parts = parts.where("NOT is_cut").unionByName(_mark_seams(collected.where("is_cut")))
+    continues = F.col("continues")
     return (
-        collected.withColumn("messages", _merge_roles(F.col("turns")))
-        .withColumn("pieces", _pieces(F.col("messages"), template, loss_roles))
+        parts.withColumn("messages", _merge_roles(F.col("turns")))
+        .withColumn("pieces", _pieces(F.col("messages"), continues, F.col("stays_open"), template, loss_roles))
         .select(
             "conv_id",
             F.struct("stretch", "overflow").alias("part"),
-            F.size("messages").cast("bigint").alias("n_messages"),
+            (F.size("messages") - continues.cast("bigint")).alias("n_messages"),
             F.array_join("pieces.text", "").alias("formatted"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
             "is_cut",
+            F.when(continues, F.col("turns")[0].role).alias("continued_role"),
         )
     )
 
 
-def _mark_long(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``is_cut`` to every turn. Counting reads the ids alone, and hashing them lets a null id join."""
+def _mark_long(turns: DataFrame, part_turns: int) -> tuple[DataFrame, bool]:
+    """The turns with ``is_cut``, and whether any is. Counting reads the ids alone, and hashing lets a null id join."""
     keyed = turns.withColumn("conv_key", F.xxhash64("conv_id"))
     sizes = group_sizes(keyed, ["conv_key"]).withColumn("is_cut", F.col(GROUP_ROWS) > part_turns)
     long = Lookup(sizes.where("is_cut"), ["conv_key"], F.count("*"))
     (count,) = long.metrics
-    return long.join(keyed).fillna({"is_cut": False}) if count else turns.withColumn("is_cut", F.lit(False))
+    marked = long.join(keyed).fillna({"is_cut": False}) if count else turns.withColumn("is_cut", F.lit(False))
+    return marked, count > 0
+
+
+def _mark_seams(parts: DataFrame) -> DataFrame:
+    """Add whether a part ``continues`` the message before it, and whether its last one ``stays_open``.
+
+    Only the outer roles of a conversation's parts meet in one task, never their texts.
+    """
+    # Structs are equal also where both hold a null id.
+    keyed = parts.withColumn("part_key", F.struct("conv_id", "stretch", "overflow"))
+    roles = keyed.selectExpr("part_key", "turns[0].role AS first_role", "element_at(turns, -1).role AS last_role")
+    in_order = Window.partitionBy("part_key.conv_id").orderBy("part_key.stretch", "part_key.overflow")
+    seams = roles.select(
+        "part_key",
+        F.lag("last_role").over(in_order).eqNullSafe(F.col("first_role")).alias("continues"),
+        F.lead("first_role").over(in_order).eqNullSafe(F.col("last_role")).alias("stays_open"),
+    )
+    return keyed.join(seams, "part_key", "left").drop("part_key")
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -136,18 +166,22 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role STRING, texts ARRAY<STRING>>>"), add)
 
 
-def _pieces(messages: Column, template: ChatTemplate, loss_roles: Sequence[str]) -> Column:
+def _pieces(
+    messages: Column, continues: Column, stays_open: Column, template: ChatTemplate, loss_roles: Sequence[str]
+) -> Column:
     """The output as an array of ``text`` and whether it bears ``loss``."""
 
     def piece(text: Column, loss: Column | bool = False) -> Column:
         return F.array(F.struct(text.alias("text"), F.lit(loss).alias("loss")))
 
-    def of_message(message: Column) -> Column:
+    def of_message(message: Column, at: Column) -> Column:
         def of_text(text: Column) -> Column:
             return F.concat(piece(F.lit(template.text)), piece(template.escape(text), message.role.isin(*loss_roles)))
 
-        header = piece(F.concat(F.lit(template.opening), template.escape(message.role)))
-        return F.concat(header, F.flatten(F.transform(message.texts, of_text)), piece(F.lit(template.closing)))
+        opening = F.concat(F.lit(template.opening), template.escape(message.role))
+        header = F.when(continues & (at == 0), "").otherwise(opening)
+        footer = F.when(stays_open & (at == F.size(messages) - 1), "").otherwise(template.closing)
+        return F.concat(piece(header), F.flatten(F.transform(message.texts, of_text)), piece(footer))
 
     return F.flatten(F.transform(messages, of_message))
 

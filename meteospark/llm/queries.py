@@ -135,7 +135,8 @@ def formatting_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    parts = format_conversations(turns, template).withColumn("turns", template.parse(formatted))
+    read_back = template.parse(formatted, F.col("continued_role"))
+    parts = format_conversations(turns, template).withColumn("turns", read_back)
     parts = parts.select(
         "conv_id",
         "part",

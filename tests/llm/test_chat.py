@@ -4,12 +4,15 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meteospark.llm.chat import ChatTemplate, format_conversations
 from meteospark.llm.queries import formatting_digests
+from meteospark.llm.statements import FORMATTING_DIGESTS_SQL
 from tests.builders import table
+from tests.compare import assert_same, run_sql
 from tests.llm.corpus import ODD_TEXTS, plan_of, prose, tuples
 
 
@@ -73,13 +76,36 @@ def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
     long = [(None, number, "user", str(number)) for number in (None, 0, 1, 2, 3, 4)]
     formatted = format_conversations(conversations(spark, short + long), part_turns=4).orderBy("conv_id", "part")
     assert [(row.is_cut, row.formatted) for row in formatted.collect()] == [
-        (True, "<turn>user<text>0<text>1<text>2<text>3</turn>"),
-        (True, "<turn>user<text>4</turn>"),
-        (True, "<turn>user<text>None</turn>"),
+        (True, "<turn>user<text>0<text>1<text>2<text>3"),
+        (True, "<text>4"),
+        (True, "<text>None</turn>"),
         (False, "<turn>user<text>a<text>b<text>c<text>d</turn>"),
     ]
 
 
+def test_long_conversations_match_the_sql_however_their_turns_are_numbered(spark, tmp_path):
+    pick = random.Random(8)
+    rows = [(1, n, "assistant", f"text {n}") for n in range(1500)]
+    numberings = {2: range(-1100, 1100), 3: range(0, 1100 * 5000, 5000), None: [0] * 1100 + [None] * 1100}
+    for conv_id, numbers in numberings.items():
+        rows += [(conv_id, n, pick.choice(["assistant", "user", None]), f"</turn> {n}") for n in numbers]
+    turns = pa.table(dict(zip(("conv_id", "turn", "role", "text"), zip(*rows))))
+    expected = run_sql(str(tmp_path), FORMATTING_DIGESTS_SQL, conversations=turns)
+    assert_same(formatting_digests(conversations(spark, rows)), expected)
+
+
+def test_parts_concatenate_to_the_text_and_mask_of_the_whole(spark):
+    pick = random.Random(9)
+    rows = [(1, pick.randrange(-30, 30), pick.choice(["assistant", "<turn>"]), f"<text>{n}") for n in range(90)]
+    turns = conversations(spark, rows)
+    (whole,) = format_conversations(turns).collect()
+    text, spans, messages = "", [], 0
+    for part in format_conversations(turns, part_turns=3).orderBy("part").collect():
+        spans += [(len(text) + start, len(text) + end) for start, end in part.loss_spans]
+        text, messages = text + part.formatted, messages + part.n_messages
+    assert (text, spans, messages) == (whole.formatted, whole.loss_spans, whole.n_messages)
+
+
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="reversibly"):
         ChatTemplate("### ", "#:", "#end")
