@@ -15,7 +15,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 
-from meteospark.llm.texts import ranges, slices
+from meteospark.llm.texts import owners, ranges, slices
 
 # The usual saturation of term frequency, and the usual weight of an entry's length.
 K1, B = 1.2, 0.75
@@ -31,11 +31,7 @@ class BlockMaxIndex:
     """Postings whose impacts are shares of the entry's own score, so that a query with all its terms scores 1."""
 
     def __init__(self, entries: list[np.ndarray], idf: pd.Series, mean_length: float, common_share: float = 0.0):
-        """``entries`` are the words of each entry. The statistics may be those of a larger collection.
-
-        An entry's commonest terms, up to ``common_share`` of its score, are granted to its block. That changes no
-        result, and is fastest at about half the threshold that will be searched for.
-        """
+        """``entries`` are the terms of each entry. The statistics may be those of a larger collection."""
         lengths = np.array([len(words) for words in entries])
         vocabulary, terms = np.unique(np.concatenate(entries), return_inverse=True)
         postings, counts = np.unique(terms * len(entries) + np.arange(len(entries)).repeat(lengths), return_counts=True)
@@ -46,27 +42,47 @@ class BlockMaxIndex:
         self._vocabulary = pd.Index(vocabulary)
         self._term_postings = np.searchsorted(terms, np.arange(len(vocabulary) + 1))
         self._term_max = np.maximum.reduceat(self._impacts, self._term_postings[:-1])
-
+        self._counts, self._entry_count = counts, len(entries)
         self._block_count = (len(entries) - 1) // BLOCK_ENTRIES + 1
-        is_rare = self._shares_from_commonest(terms) > common_share
-        granted = np.bincount(self._entries, self._impacts * ~is_rare, len(entries))
-        self._block_granted = np.maximum.reduceat(granted, np.arange(0, len(entries), BLOCK_ENTRIES))
+        self.grant_common_terms(common_share)
+
+    def grant_common_terms(self, share: float | np.ndarray) -> None:
+        """Grant each entry's commonest terms, up to that share of its score, to its block.
+
+        That changes no result, and is fastest at about half the threshold that will be searched for.
+        """
+        terms = owners(self._term_postings)
+        is_rare = self._shares_from_commonest(terms) > np.broadcast_to(share, self._entry_count)[self._entries]
+        granted = np.bincount(self._entries, self._impacts * ~is_rare, self._entry_count)
+        self._block_granted = np.maximum.reduceat(granted, np.arange(0, self._entry_count, BLOCK_ENTRIES))
         terms, blocks = terms[is_rare], self._entries[is_rare] // BLOCK_ENTRIES
         firsts = np.flatnonzero(np.diff(terms * self._block_count + blocks, prepend=-1))
         self._blocks, self._block_max = blocks[firsts], np.maximum.reduceat(self._impacts[is_rare], firsts)
-        self._term_blocks = np.searchsorted(terms[firsts], np.arange(len(vocabulary) + 1))
+        self._term_blocks = np.searchsorted(terms[firsts], np.arange(len(self._vocabulary) + 1))
         # The last place is that of the term -1, which words outside the vocabulary have.
         self._term_widths = np.append(np.diff(self._term_blocks), 0)
 
+    def least_scores(self, shared: np.ndarray) -> np.ndarray:
+        """For each entry, a score that every query reaches which has ``shared`` of its terms, counting repeats."""
+        entries, impacts = self._entries.repeat(self._counts), (self._impacts / self._counts).repeat(self._counts)
+        order = np.lexsort((impacts, entries))
+        entries, impacts = entries[order], impacts[order]
+        ranks = np.arange(len(entries)) - np.searchsorted(entries, entries)
+        return np.bincount(entries, impacts * (ranks < shared[entries]))
+
     def search(
-        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, threshold: float
+        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, threshold: float | np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
-        """(query, entry, score) for all scores from ``threshold`` on. A query is the set ``words[start:end]``."""
-        threshold -= _ROUNDING
+        """(query, entry, score) for all scores from ``threshold`` on. A query is the set ``words[start:end]``.
+
+        There is one threshold for all entries, or one for each.
+        """
+        thresholds = np.broadcast_to(threshold, self._entry_count) - _ROUNDING
+        lowest = np.minimum.reduceat(thresholds, np.arange(0, self._entry_count, BLOCK_ENTRIES))
         word_terms = self._vocabulary.get_indexer(words)
         queries, terms = self._rare_terms(word_terms, starts, ends)
         bounds = np.searchsorted(queries, np.arange(len(starts) + 1))
-        widths, needed = self._term_widths[terms], threshold - self._block_granted
+        widths, needed = self._term_widths[terms], lowest - self._block_granted
         work = self._block_count + np.bincount(queries, widths, len(starts)).astype(np.int64)
         for batch in slices(work, _BOUNDS_AT_ONCE, len(starts)):
             pairs = slice(bounds[batch.start], bounds[batch.stop])
@@ -77,7 +93,8 @@ class BlockMaxIndex:
             for row in np.flatnonzero(alive.any(axis=1)):
                 query = batch.start + row
                 own, live_blocks = np.unique(word_terms[starts[query] : ends[query]]), np.flatnonzero(alive[row])
-                yield from ((query, *hit) for hit in self._wand(own[own >= 0], live_blocks.tolist(), threshold))
+                hits = self._wand(own[own >= 0], live_blocks.tolist(), float(lowest[live_blocks].min()))
+                yield from ((query, entry, score) for entry, score in hits if score >= thresholds[entry])
 
     def _shares_from_commonest(self, terms: np.ndarray) -> np.ndarray:
         """Each posting's impact together with those of its entry's commoner terms."""

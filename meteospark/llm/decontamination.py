@@ -1,8 +1,12 @@
 """Finding benchmark items in training documents: retrieval by BM25, then a check of question and answer.
 
-Documents are cut into passages that overlap by half, and items into entries of at most half a passage, so a
-quoted entry lies wholly in some passage. Every passage is a query against the index of entries. Wherever one
-scores high enough, the item's question and answer are looked for, word sequence by word sequence.
+Documents are cut into passages that overlap by half, and questions into entries of at most half a passage, so a
+quoted entry lies wholly in some passage. The answer stands in for a question that proves nothing by itself. Every
+passage is a query against the index of entries. Wherever one scores high enough, the item's question and answer
+are looked for, word sequence by word sequence.
+
+The terms of the index are those same word sequences, and each entry's threshold follows from the least overlap
+that the check accepts. Retrieval so finds every leak that checking every item at every passage would.
 
 Words are runs of letters and digits, in any case. The documents are scanned where they lie, never shuffled.
 """
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from meteospark.llm.bm25 import BlockMaxIndex
 from meteospark.llm.expressions import text_or_empty
 from meteospark.llm.sharing import share
-from meteospark.llm.texts import Characters, map_texts, ranges
+from meteospark.llm.texts import Characters, Words, map_texts, ranges, scramble
 from meteospark.operators.joins import lookup
 from meteospark.schema import quoted
 from meteospark.workspace import materialize, materialize_measured
@@ -28,31 +32,35 @@ from meteospark.workspace import materialize, materialize_measured
 INDEX_WORDS = 2_000_000
 
 _LEAKS = "array<struct<item_key BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE>>"
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a document counts as holding an item.
 
-    A passage must reach ``min_score``, as a share of the BM25 score that the entry gives itself. The overlap of a
-    question or answer is the share of its words that recur near that passage in runs of ``run_words``. Both must
-    reach ``min_overlap``, or the question alone ``min_question_overlap``. Items of under ``min_item_words``
-    words occur by chance in any text, and prove no leak.
+    The overlap of a question or answer is the share of its words that recur, in runs of ``run_words``, within the
+    item's length of one passage. Both must reach ``min_overlap``, or the question alone ``min_question_overlap``.
+    Items of under ``min_item_words`` words occur by chance in any text, and prove no leak. Nor does so short a
+    question by itself, if its answer is longer.
     """
 
     entry_words: int = 64
-    min_score: float = 0.6
     run_words: int = 3
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     min_item_words: int = 5
 
     def __post_init__(self):
-        if min(self.entry_words, self.run_words, self.min_item_words) < 1 or not 0 < self.min_score <= 1:
-            raise ValueError("Word counts must be positive, and min_score above 0 and at most 1")
+        if min(self.entry_words, self.run_words, self.min_item_words) < 1 or not 0 < self.least_overlap <= 1:
+            raise ValueError("Word counts must be positive, and the lesser overlap above 0 and at most 1")
+
+    @property
+    def least_overlap(self) -> float:
+        return min(self.min_overlap, self.min_question_overlap)
 
-    def holds(self, question: float, answer: float) -> bool:
-        return min(question, answer) >= self.min_overlap or question >= self.min_question_overlap
+    def holds(self, question: float, answer: float, needs_answer: bool = False) -> bool:
+        return min(question, answer) >= self.min_overlap or (question >= self.min_question_overlap and not needs_answer)
 
 
 def as_completion_items(benchmark: DataFrame, text_column: str = "text") -> DataFrame:
@@ -70,23 +78,32 @@ def find_leaks(
     Returns the document's id, ``item_id``, the ``score``, ``question_overlap`` and ``answer_overlap`` at the best
     place, and ``document_key``. Null texts are empty and hold nothing. An item that lacks one part is judged by
     the other. Null ids are carried along, a repeated document is reported each time and a repeated item once.
-    Other columns are ignored, and an empty table on either side gives no rows.
+    Other columns are ignored, and an empty table on either side gives no rows. The score is a share of the BM25
+    score that the retrieved entry gives itself.
     """
     parts = [_word_hashes(part).alias(part) for part in ("question", "answer")]
-    keyed = items.select("item_id", *parts).withColumn("words", F.concat("question", "answer"))
-    keyed, words, entries = materialize_measured(
+    parts += [_word_hashes(part, rule.run_words).alias(f"{part}_runs") for part in ("question", "answer")]
+    needs_answer = f"size(question) < least({rule.min_item_words}, size(answer))"
+    keyed = items.select("item_id", *parts).selectExpr(
+        "item_id",
+        "question",
+        "answer",
+        "concat(question, answer) AS words",
+        f"{needs_answer} AS needs_answer",
+        f"if({needs_answer}, answer_runs, question_runs) AS runs",
+    )
+    keyed, words, runs, entries = materialize_measured(
         keyed.where(F.size("words") >= rule.min_item_words)
         .distinct()
         .withColumns({"item_key": F.xxhash64("item_id", "words", F.size("answer")), "entries": _entries(rule)}),
-        F.coalesce(F.sum(F.size("words")), F.lit(0)),
-        F.coalesce(F.sum(F.size("entries")), F.lit(0)),
+        *(F.coalesce(F.sum(F.size(name)), F.lit(0)) for name in ("words", "runs", "entries")),
     )
     holders = keyed.selectExpr("explode(entries) AS entry").selectExpr("explode(array_distinct(entry)) AS term")
     idf = holders.groupBy("term").agg(F.expr(f"log1p(({entries} - count(*) + 0.5D) / (count(*) + 0.5D)) AS idf"))
 
     def scan(shard: DataFrame) -> DataFrame:
-        own_idf = idf.join(shard.selectExpr("explode(words) AS term").distinct(), "term", "left_semi")
-        finder = share(docs.sparkSession, _Finder(shard, own_idf, words / max(entries, 1), rule))
+        own_idf = idf.join(shard.selectExpr("explode(runs) AS term").distinct(), "term", "left_semi")
+        finder = share(docs.sparkSession, _Finder(shard, own_idf, runs / max(entries, 1), rule))
         leaks = F.inline_outer(map_texts(lambda texts: finder.value.find(texts), text_column, _LEAKS))
         scanned = docs.select(F.col(quoted(id_column)).alias("id"), document_key(id_column, text_column), leaks)
         found = materialize(scanned.where("score IS NOT NULL"))
@@ -114,22 +131,31 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.xxhash64(quoted(id_column), quoted(text_column)).alias("document_key")
 
 
-def _word_hashes(column: str) -> Column:
+def _word_hashes(column: str, run_words: int = 1) -> Column:
+    """A hash for each run of so many words. A shorter text is one run."""
+
     def of_texts(texts: list[str]) -> list[np.ndarray]:
         words = Characters(texts, lower=True).words()
-        return np.split(words.hashes.view(np.int64), words.bounds[1:-1])
+        return [_runs(own, min(run_words, len(own))) for own in np.split(words.hashes, words.bounds[1:-1])]
 
     return map_texts(of_texts, column, "array<bigint>")
 
 
+def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    runs = hashes
+    for offset in range(1, length):
+        runs = scramble(runs[:-1]) + hashes[offset:]
+    return runs.view(np.int64)
+
+
 def _entries(rule: LeakRule) -> Column:
-    """The ``words`` of an item in as few pieces as fit an entry, all of about the same length."""
-    size = F.size("words").cast("bigint")
+    """The ``runs`` of an item in as few pieces as fit an entry, all of about the same length."""
+    size = F.size("runs").cast("bigint")
     count = F.ceil(size / rule.entry_words)
 
     def entry(number: Column) -> Column:
         start, end = (F.floor(size * edge / count).cast("int") for edge in (number, number + 1))
-        return F.slice("words", start + 1, end - start)
+        return F.slice("runs", start + 1, end - start)
 
     return F.transform(F.sequence(F.lit(0), count - 1), entry)
 
@@ -138,15 +164,32 @@ class _Finder:
     """One shard of the benchmark with its index."""
 
     def __init__(self, shard: DataFrame, idf: DataFrame, mean_length: float, rule: LeakRule):
-        columns = shard.select("item_key", "words", F.size("question").alias("question_words"), "entries")
+        columns = shard.selectExpr("item_key", "words", "size(question) AS question_words", "entries", "needs_answer")
         items = columns.toArrow().sort_by("item_key")
         entries = items["entries"].combine_chunks()
         weights = idf.toArrow().to_pandas().set_index("term")["idf"]
-        entry_words = list(entries.flatten().to_numpy(zero_copy_only=False))
+        entry_runs = list(entries.flatten().to_numpy(zero_copy_only=False))
         self._rule = rule
         self._keys, self._words, self._question_words = (column.to_numpy() for column in items.columns[:3])
         self._entry_items = entries.value_parent_indices().to_numpy()
-        self._index = BlockMaxIndex(entry_words, weights, mean_length, rule.min_score / 2) if entry_words else None
+        self._index = BlockMaxIndex(entry_runs, weights, mean_length) if entry_runs else None
+        if not self._index:
+            return
+
+        item_words = np.array([len(words) for words in self._words])
+        answer_words = item_words - self._question_words
+        self._needs_answer = items["needs_answer"].to_numpy()
+        indexed_words = np.where(self._needs_answer, answer_words, self._question_words)
+        run_words = np.minimum(indexed_words, rule.run_words)
+        self._run_lengths = np.unique(run_words).tolist()
+        self._reach = np.ceil(item_words / rule.entry_words).astype(np.int64)
+        # A leak shares the fewest runs if none of them overlap. They lie within ``reach`` steps of a passage, which
+        # ``reach + 1`` passages cover, so one of those has at least its even share of them in some entry.
+        fewest = np.ceil(rule.least_overlap * indexed_words / run_words - _ROUNDING)
+        shares = fewest / (indexed_words - run_words + 1) / (self._reach + 1)
+        shared = np.ceil(shares[self._entry_items] * [len(runs) for runs in entry_runs] - _ROUNDING)
+        self._thresholds = self._index.least_scores(shared)
+        self._index.grant_common_terms(self._thresholds / 2)
 
     def find(self, texts: list[str]) -> list[list[tuple]]:
         best = [{} for _ in texts]
@@ -161,16 +204,29 @@ class _Finder:
         owner = np.arange(len(texts)).repeat(passages)
         starts = bounds[owner] + step * ranges(np.zeros_like(passages), passages)
         ends = np.minimum(starts + 2 * step, bounds[owner + 1])
-        for passage, entry, score in self._index.search(hashes, starts, ends, self._rule.min_score):
-            text, item = owner[passage], self._entry_items[entry]
+        for (passage, item), score in self._candidates(words, owner, starts, ends).items():
+            text = owner[passage]
             sought, split = self._words[item].tolist(), self._question_words[item]
             first, last = starts[passage] - len(sought), ends[passage] + len(sought)
             nearby = hashes[max(first, bounds[text]) : min(last, bounds[text + 1])].tolist()
             parts = (sought[:split] or sought, sought[split:] or sought)
             overlaps = [_overlap(part, nearby, self._rule.run_words) for part in parts]
-            if self._rule.holds(*overlaps):
+            if self._rule.holds(*overlaps, needs_answer=split > 0 and self._needs_answer[item]):
                 yield text, int(self._keys[item]), score, *overlaps
 
+    def _candidates(self, words: Words, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+        """The pairs of a passage and an item that was retrieved within reach of it, each with the best score."""
+        scores = {}
+        for length in self._run_lengths:
+            run_ends = np.clip(words.bounds[owner + 1] - length + 1, starts, ends)
+            hits = self._index.search(_runs(words.hashes, length), starts, run_ends, self._thresholds)
+            for hit, entry, score in hits:
+                item = self._entry_items[entry]
+                for passage in range(max(hit - self._reach[item], 0), min(hit + self._reach[item] + 1, len(owner))):
+                    if owner[passage] == owner[hit]:
+                        scores[passage, item] = max(score, scores.get((passage, item), 0))
+        return scores
+
 
 def _overlap(sought: list[int], nearby: list[int], run_words: int) -> float:
     """The share of the sought words that lie in a run which also occurs among the nearby ones."""

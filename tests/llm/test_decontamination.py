@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from meteospark.llm import decontamination
 from meteospark.llm.bm25 import BlockMaxIndex
-from meteospark.llm.decontamination import as_completion_items, drop_contaminated, find_leaks
+from meteospark.llm.decontamination import LeakRule, as_completion_items, drop_contaminated, find_leaks
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
 
@@ -66,6 +67,57 @@ def test_planted_items_are_found_anywhere_and_clean_texts_are_left(spark, monkey
     assert [overlaps[item] for item in (1, 2, 3, 20)] == [(1, 1), (0.96, 0.9), (1, 0), (1, 1)]
 
 
+def plainly_holds(text, question, answer, rule):
+    def overlap(part, nearby):
+        length = min(rule.run_words, len(part))
+        found = [at for at in range(len(part) - length + 1) if f" {' '.join(part[at : at + length])} " in nearby]
+        return len({at + step for at in found for step in range(length)}) / len(part)
+
+    step, margin = rule.entry_words, len(question + answer)
+    for start in range(0, max(1, len(text) - step), step):
+        nearby = f" {' '.join(text[max(0, start - margin) : start + 2 * step + margin])} "
+        if rule.holds(overlap(question, nearby), overlap(answer, nearby)):
+            return True
+    return False
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(entry_words=8), LeakRule(run_words=1), LeakRule(run_words=7)])
+def test_partial_quotes_are_found_as_if_every_item_were_checked_everywhere(spark, rule):
+    pick = random.Random(3)
+    sizes = [(5, 3), (6, 6), (10, 60), (24, 12), (25, 10), (40, 20), (150, 30)]
+    items = [(prose(n, asked).split(), prose(n + 50, told).split()) for n, (asked, told) in enumerate(sizes)]
+    items += [(prose(70, 12).split() + prose(n, 12).split(), prose(n + 50, 6).split()) for n in range(10, 16)]
+    items.append((prose(80, 3).split() * 4 + prose(81, 12).split(), prose(82, 6).split()))
+
+    def filler(most):
+        return prose(pick.randrange(100, 10**9), pick.randint(0, most)).split()
+
+    def scattered(part, gap):
+        return [word for at in range(0, len(part), 6) for word in part[at : at + 3] + filler(gap)]
+
+    texts = []
+    for question, answer in items:
+        quotes = [question, question[: math.ceil(0.8 * len(question))], question[: len(question) // 2], answer]
+        quotes.append(question[len(question) // 2 :] + answer[: math.ceil(len(answer) / 2)])
+        quotes += [scattered(question, gap) + scattered(answer, gap) for gap in (0, 5, 10, 20, 40, 60, 80, 120)]
+        texts += [filler(150) + quote + filler(150) for quote in quotes] + quotes[:5]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, ITEMS, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if plainly_holds(text, *item, rule)
+    }
+    assert expected and set(tuples(find_leaks(docs, benchmark, rule), "doc_id", "item_id")) == expected
+
+
+def test_a_question_of_a_few_words_needs_its_answer(spark):
+    items = table(spark, ITEMS, [(1, "Why?", prose(1, 30))])
+    docs = documents(spark, enumerate([f"Why {prose(2)}", f"Why {prose(1, 15)}", prose(1, 30)]))
+    assert tuples(find_leaks(docs, items), "doc_id", "question_overlap", "answer_overlap") == [(1, 1, 0.5)]
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     benchmark = table(spark, "item_id BIGINT, text STRING", [(1, prose(1, 30)), (2, None)])
     items = as_completion_items(benchmark)
