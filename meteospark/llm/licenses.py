@@ -24,6 +24,8 @@ from meteospark.llm.texts import Characters, map_texts, owners
 
 # A notice may be so many times as long as its template, for the names and dates that are filled in.
 MAX_STRETCH = 1.5
+# However short the template, a notice has room for so many more words, such as a clause that names the publisher.
+MIN_SPARE_WORDS = 20
 
 _MATCHES = "array<struct<license STRING, coverage DOUBLE, start BIGINT, end BIGINT>>"
 
@@ -107,23 +109,39 @@ class _Template:
         self.words = words.hashes.view(np.int64).tolist()
         self.required = set(np.flatnonzero(owners(words.bounds) % 2).tolist())
         self.needed = math.ceil(min_coverage * len(self.words) - 1e-9)
+        self._phrases = [(first, end - 1) for first, end in zip(words.bounds[1::2], words.bounds[2::2]) if end > first]
+        self._narrow = math.ceil(MAX_STRETCH * len(self.words))
+        self._wide = max(self._narrow, len(self.words) + MIN_SPARE_WORDS)
 
     def matches(self, text: np.ndarray) -> Iterator[_Match]:
         """Align every stretch that begins as a notice could and has enough of the template's words."""
         hits = np.flatnonzero(np.isin(text, self.words))
-        ends = hits + math.ceil(MAX_STRETCH * len(self.words))
+        ends = hits + self._wide
         is_dense = np.searchsorted(hits, ends) - np.arange(len(hits)) >= self.needed
         openings, explained = set(self.words[: len(self.words) - self.needed + 1]), 0
         for start, end in zip(hits[is_dense].tolist(), ends[is_dense].tolist()):
             if start < explained or text[start] not in openings:
                 continue
-            pairs = patience_align(self.words, self._one_copy(text[start:end].tolist()))
-            if len(pairs) >= self.needed and self.required <= {own for own, _ in pairs}:
+            if pairs := self._align(text[start:end].tolist()):
                 first, last = start + pairs[0][1], start + pairs[-1][1]
                 left_over = len(self.words) + (last - first + 1) - 2 * len(pairs)
                 yield _Match(len(pairs) - left_over, self.name, len(pairs) / len(self.words), first, last)
                 explained = explained if left_over else last + 1
 
+    def _align(self, stretch: list[int]) -> list[Pair]:
+        """The pairs of a notice in the stretch, if there is one.
+
+        The narrow window comes first, because words that follow a notice can make its anchors ambiguous. A phrase
+        in braces is a name, which gets no spare words: scattered over a sentence, its words mean something else.
+        """
+        for width in sorted({self._narrow, self._wide}):
+            pairs = patience_align(self.words, self._one_copy(stretch[:width]))
+            places = dict(pairs)
+            is_complete = len(pairs) >= self.needed and self.required <= places.keys()
+            if is_complete and all(places[last] - places[first] < self._narrow for first, last in self._phrases):
+                return pairs
+        return []
+
     def _one_copy(self, stretch: list[int]) -> list[int]:
         """The stretch up to the last word that the template still has use for; nothing if those are too few."""
         unused, useful = Counter(self.words), []

@@ -55,6 +55,21 @@ def test_notices_are_located_whatever_surrounds_or_alters_them(spark):
     ]
 
 
+def test_a_short_notice_has_room_for_a_clause(spark):
+    gnu = "Licensed under the GNU %sGeneral Public License as published by the Free Software Foundation, version 3"
+    mit = f"Released under {prose(3, 20)} the MIT License"
+    notices = {"GPL-3.0": gnu % "", "LGPL-3.0": gnu % "Lesser ", "MIT": mit}
+    texts = [f"{prose(1)} {notice}. {prose(2)}" for notice in notices.values()]
+    assert scan(spark, texts) == [[(name, 1, notice)] for name, notice in notices.items()]
+
+
+def test_words_further_on_neither_make_nor_spoil_a_notice(spark):
+    scattered = "All passengers have rights, but a few seats are reserved"
+    followed = "Given under the MIT license, which is just that same old MIT license under which the rest was released"
+    notices = scan(spark, [scattered, followed])
+    assert notices == [[], [("MIT", 0.8, "under the MIT license")]]
+
+
 def test_other_templates_repeated_rows_and_null_ids_need_no_shuffle(spark, capsys):
     docs = documents(spark, [(None, "for house use only")] * 2)
     found = with_licenses(docs, [("House", "For {house} use and nothing else")], min_coverage=0.5)
