@@ -41,17 +41,21 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is contaminated, by how many benchmark items, and the evidence for the clearest.
+    """Whether each document is contaminated, by which benchmark items, and the evidence for the clearest.
 
+    ``item_ids`` is sorted, and ``question_overlaps``, ``answer_overlaps`` and ``scores`` follow its order.
     Every row is judged by its own text, also where ids are null or repeated.
     """
     docs = read_text_table(spark, data_dir, "documents")
     evidence = ("question_overlap", "answer_overlap", "score", "item_id")
     clearest = (F.max(F.struct(*evidence))[name].alias(name) for name in evidence)
     leaks = find_leaks(docs, benchmark_items(spark, data_dir)).distinct()
-    verdicts = leaks.groupBy("document_key").agg(F.count("*").alias("n_items"), *clearest)
+    by_item = F.sort_array(F.collect_list(F.struct("item_id", *evidence[:-1])))
+    listed = (by_item[name].alias(f"{name}s") for name in evidence)
+    verdicts = leaks.groupBy("document_key").agg(F.count("*").alias("n_items"), *clearest, *listed)
+    lists = (f"coalesce({name}s, array()) AS {name}s" for name in evidence)
     return lookup(docs.select("doc_id", document_key("doc_id", "text")), verdicts, ["document_key"]).selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *evidence
+        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *evidence, *lists
     )
 
 

@@ -110,6 +110,17 @@ def test_each_row_is_judged_by_its_own_text_where_ids_are_null_or_repeated(spark
     assert verdicts == [(1, False, 0), (1, True, 1), (2, True, 1), (2, True, 1), (None, False, 0), (None, True, 1)]
 
 
+def test_every_item_in_a_document_is_listed_with_its_evidence(spark, tmp_path):
+    items = {9: prose(1, 30), 4: prose(2, 30), None: prose(3, 30)}
+    docs = {"doc_id": [1, 2], "text": [f"{items[9]} {items[None]} {prose(2, 21)}", "clean"]}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": list(items), "text": list(items.values())}), tmp_path / "benchmark.parquet")
+    quoting, clean = queries.benchmark_leaks(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert (quoting.n_items, quoting.item_ids, quoting.question_overlaps) == (3, [None, 4, 9], [1, 1, 1])
+    assert quoting.answer_overlaps == [1, 0, 1] and quoting.scores == pytest.approx([1, 1, 1])
+    assert clean.item_ids == clean.question_overlaps == clean.answer_overlaps == clean.scores == []
+
+
 def test_license_lines_are_found(per_document):
     docs = per_document(queries.document_licenses)
     assert (docs.license.notna() == docs.text.str.contains("licensed|released|rights", case=False)).all()
