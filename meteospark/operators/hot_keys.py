@@ -2,9 +2,11 @@
 
 A key is safe to shuffle if it has fewer than ``MIN_ROWS`` rows, or fills less than a quarter of an
 average shuffle partition. There can be at most four other keys per partition, whatever the size of the
-table. That is the bound on everything that is collected or broadcast about hot keys.
+table. A ``Split`` also sets apart the keys of over ``TASK_ROWS`` rows, of which there is at most one per task.
+That is the bound on everything that is collected or broadcast about hot keys.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +19,7 @@ from meteospark.workspace import materialize_measured
 GROUP_ROWS = "_group_rows"
 
 MIN_ROWS = 20_000
+TASK_ROWS = 500_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -25,6 +28,16 @@ def max_hot_keys(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share so many rows: one for each ``TASK_ROWS``, or more to keep the cores busy.
+
+    Left to itself, Spark sizes tasks by shuffled bytes. Readings compress so well that a task then gets millions
+    of them, which each of its sorts and aggregations holds unpacked.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS)
+    return max(math.ceil(row_count / TASK_ROWS), busy_cores, 1)
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {GROUP_ROWS}"))
 
@@ -47,11 +60,13 @@ class Split:
 
     The ``ordinary`` rows may be partitioned by key, after which any windows and aggregations within a key
     share that one shuffle. The ``hot`` rows must not be, but their keys are few enough to broadcast.
+    ``ordinary_rows`` is how many of the former there were when the table was split.
     """
 
     keys: tuple[str, ...]
     ordinary: DataFrame | None
     hot: DataFrame | None
+    ordinary_rows: int
 
     def map(self, step: Step, hot_step: Step | None = None) -> "Split":
         """Apply a step that works within keys to both parts, or ``hot_step`` to the hot one."""
@@ -59,11 +74,16 @@ class Split:
             self.keys,
             None if self.ordinary is None else step(self.ordinary),
             None if self.hot is None else (hot_step or step)(self.hot),
+            self.ordinary_rows,
         )
 
     def partitioned(self) -> "Split":
-        """Bring the rows of each ordinary key together. The hot rows stay where they are."""
-        return self.map(lambda rows: rows.repartition(*self.keys), lambda rows: rows)
+        """Bring the rows of each ordinary key together, in tasks of bounded size. The hot rows stay where they are."""
+
+        def by_key(rows: DataFrame) -> DataFrame:
+            return rows.repartition(task_count(rows.sparkSession, self.ordinary_rows), *self.keys)
+
+        return self.map(by_key, lambda rows: rows)
 
     def union(self) -> DataFrame:
         return reduce(DataFrame.unionByName, (part for part in (self.ordinary, self.hot) if part is not None))
@@ -72,19 +92,22 @@ class Split:
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Split:
     """Divide the rows by the weight of their key. Without keys, the whole table is one hot group.
 
-    Weighing reads the key columns once, or not at all if their ``group_sizes`` are given. The parts are plain
+    Weighing reads only the key columns, or nothing if their ``group_sizes`` are given. The parts are plain
     filters, which reach the Parquet scan.
     """
     if not keys:
-        return Split((), None, rows)
+        return Split((), None, rows, 0)
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
     weighed = rows.withColumn(GROUP_ROWS, F.lit(1)) if sizes is None else sizes
     # The rollup adds the total, under a null key.
     sums = weighed.select(key.alias("key"), GROUP_ROWS).dropna().rollup("key").agg(F.sum(GROUP_ROWS).alias("rows"))
     most_keys = max_hot_keys(rows.sparkSession)
-    heaviest = dict(sums.where(F.col("rows") >= MIN_ROWS).orderBy(F.desc("rows")).take(most_keys + 1))
+    heaviest = dict(sums.where(f"rows >= {MIN_ROWS} OR key IS NULL").orderBy(F.desc("rows")).take(most_keys + 1))
+    if len(heaviest) > most_keys and min(heaviest.values()) > TASK_ROWS:
+        heaviest = dict(sums.where(F.col("rows") > TASK_ROWS).collect())
     total = heaviest.pop(None, 0)
-    hot = [value for value, count in heaviest.items() if count * most_keys >= total]
+    hot = [value for value, count in heaviest.items() if count * most_keys >= total or count > TASK_ROWS]
     if not hot:
-        return Split(tuple(keys), rows, None)
-    return Split(tuple(keys), rows.where(key.isNull() | ~key.isin(hot)), rows.where(key.isin(hot)))
+        return Split(tuple(keys), rows, None, total)
+    ordinary_rows = total - sum(heaviest[value] for value in hot)
+    return Split(tuple(keys), rows.where(key.isNull() | ~key.isin(hot)), rows.where(key.isin(hot)), ordinary_rows)
