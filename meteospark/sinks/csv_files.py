@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# A file that may have line breaks inside quotes is read whole by one task, so no file holds more rows than this.
+FILE_ROWS = 250_000
+
 
 def write_csv(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Replace the folder ``path`` with CSV files that have a header and empty fields for nulls.
@@ -11,7 +14,7 @@ def write_csv(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     Text is written exactly, white space included. With an ``order``, the rows are in that order when
     the files are taken by name.
     """
-    (df.orderBy(*order) if order else df).write.csv(
+    (df.orderBy(*order) if order else df).write.option("maxRecordsPerFile", FILE_ROWS).csv(
         path,
         mode="overwrite",
         header=True,

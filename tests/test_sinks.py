@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from meteospark import files, workspace
-from meteospark.sinks import sqlite
+from meteospark.sinks import csv_files, sqlite
 from meteospark.sinks.batch_log import BatchLog
 from meteospark.sinks.csv_files import write_csv
 from meteospark.sinks.mutable_table import MutableTable, read_current
@@ -47,6 +47,15 @@ def test_csv_is_ordered_has_a_header_and_replaces_earlier_output(spark, tmp_path
     assert [path.read_text() for path in (tmp_path / "out").glob("*.csv")] == ["k,v\n1,a\n2,\n"]
 
 
+def test_csv_is_cut_into_ordered_files_of_whole_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 4, raising=False)
+    rows = list(enumerate(HARD_TEXTS))
+    write_csv(table(spark, SCHEMA, rows), str(tmp_path / "out"), ["k"])
+    parts = [read_summary(spark, str(path), SCHEMA).collect() for path in sorted((tmp_path / "out").glob("*.csv"))]
+    assert [len(part) for part in parts] == [4, 4, 3]
+    assert [tuple(row) for part in parts for row in part] == rows
+
+
 @pytest.fixture
 def folder_store(spark, tmp_path):
     return FolderStore(spark, str(tmp_path))
