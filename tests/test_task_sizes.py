@@ -15,6 +15,7 @@ TASK_ROWS = 200
 WITHIN_STATIONS = [
     "time_weighted_utc_daily",
     "fill_by_interpolation",
+    "reporting_gaps",
 ]
 
 
