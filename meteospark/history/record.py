@@ -2,15 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteospark.history.incremental import station_months_around
 from meteospark.operators.dedup import latest_by
+from meteospark.operators.hot_keys import group_sizes, split_hot_keys, task_count
+from meteospark.operators.joins import lookup
 from meteospark.operators.readings import dated, undated
-from meteospark.plans.summaries import station_days, with_month
+from meteospark.plans.summaries import station_days
 from meteospark.quality.quarantine import broken_rules
-from meteospark.schema import MEASURES, READING_COLUMNS, READING_KEY, READING_SCHEMA, STATION_DAY, doubles
+from meteospark.schema import MEASURES, READING_COLUMNS, READING_KEY, READING_SCHEMA, STATION, STATION_DAY, doubles
 from meteospark.sinks.mutable_table import MutableTable
 from meteospark.sinks.partitioned import BY_MONTH_OF_YEAR, GrowingTable, by_utc_month
 from meteospark.sources.downloads import REJECTED_SCHEMA, unpack
@@ -24,6 +26,7 @@ _SOURCE_ORDER = {
     "corrections": ("issued_at", "correction_id", "''", "0"),
 }
 _PROVENANCE = {"source_time": "TIMESTAMP", "source_id": "BIGINT", "member": "STRING", "record_no": "BIGINT"}
+_RANK = ("trust", *_PROVENANCE)
 _ROW = (
     f"source STRING, trust INT, {', '.join(map(' '.join, _PROVENANCE.items()))}, "
     f"withdrawn BOOLEAN, station_id BIGINT, {READING_SCHEMA}, reasons STRING"
@@ -73,7 +76,7 @@ class StationRecord:
         rows = reduce(DataFrame.union, parts).withColumn("reasons", broken_rules())
         self.undated.insert_absent(undated(rows), ["source", "source_id", "member", "record_no"])
         arrived = dated(rows, "instant", "formatted_date")
-        self._keep_winners(arrived)
+        self._keep_winners(rows, arrived)
         self._summarise(arrived)
 
     def _usable_records(self, downloads: DataFrame) -> DataFrame:
@@ -81,13 +84,30 @@ class StationRecord:
         self.rejected_downloads.insert_absent(unpacked.rejected(), ["download_id"])
         return unpacked.accepted_records()
 
-    def _keep_winners(self, arrived: DataFrame) -> None:
+    def _keep_winners(self, rows: DataFrame, arrived: DataFrame) -> None:
+        """Store the best of the stored and the ``arrived`` rows, which are the dated ones among ``rows``.
+
+        One shuffle into ranges of month, station and time both brings rivals together and leaves each task with
+        few months to write. Only a very busy station can repeat an instant too often for one task, so its rows
+        are reduced first.
+        """
+        content = [name for name in arrived.columns if name not in READING_KEY]
+        stations = split_hot_keys(arrived, STATION, group_sizes(rows, STATION))
+        rivals = stations.map(lambda part: part, lambda part: latest_by(part, READING_KEY, _RANK, content)).union()
+        month = self._winners.partitioning
+        key = (month.name, *READING_KEY)
+
         def winners(stored: DataFrame) -> DataFrame:
-            content = [name for name in stored.columns if name not in READING_KEY]
-            return latest_by(stored.unionByName(arrived), READING_KEY, ["trust", *_PROVENANCE], content)
+            return (
+                stored.unionByName(rivals)
+                .withColumn(month.name, month.derive())
+                .repartitionByRange(task_count(stored.sparkSession, stored.count() + rows.count()), *key)
+                .withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, _RANK))))
+                .where("place = 1")
+            )
 
         months = self._winners.partitions_of(arrived)
-        self._winners.update(months, winners)
+        self._winners.update(months, winners, is_clustered=True)
         self.rejected.overwrite(self._winners.read(months).where("NOT withdrawn AND reasons != ''"), months)
 
     def _summarise(self, arrived: DataFrame) -> None:
@@ -96,11 +116,15 @@ class StationRecord:
         # A local month reaches into the UTC months before and after it.
         near = {(month + step) % 12 for month in self.daily.partitions_of(touched.table) for step in (-1, 0, 1)}
         stored = self._winners.read([month for month in self._winners.partitions() if month % 100 % 12 in near])
-        readings = touched.join(with_month(stored.where("NOT withdrawn")), "left_semi")
+        # With its months as bits a station takes one entry, so even a large network's readings need no shuffle here.
+        scope = touched.table.groupBy(*STATION).agg(F.expr("bit_or(shiftleft(1, month)) AS months"))
+        standing = lookup(stored.where("NOT withdrawn"), scope, STATION, "inner")
+        readings = standing.where("bit_get(months, month(formatted_date)) = 1")
         counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items())
         means = station_days(readings.where("reasons = ''").select("station_id", *READING_COLUMNS))
         days = readings.groupBy(*STATION_DAY).agg(*counts).join(means, list(STATION_DAY), "left")
-        self.daily.replace(touched.table, days)
+        # There are only twelve months of year, so each task can write its days where they are.
+        self.daily.replace(touched.table, days, is_clustered=True)
 
 
 def _with_provenance(rows: DataFrame, source: str) -> DataFrame:

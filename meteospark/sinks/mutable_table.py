@@ -51,17 +51,17 @@ class MutableTable(PartitionedTable):
         """Insert the rows, in place of stored ones with the same keys."""
         self.replace(rows.select(*keys), rows)
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame, is_clustered: bool = False) -> None:
         """Delete the stored rows that match a row of ``scope`` in all its columns, and add ``rows``.
 
-        The new rows must lie within the scope.
+        The new rows must lie within the scope. ``is_clustered`` is as in ``update``.
         """
 
         def exchange(stored: DataFrame) -> DataFrame:
             kept = self._with_folder(stored).join(scope, scope.columns, "left_anti")
             return kept.select(self.columns).union(self._as_declared(rows))
 
-        self.update(self.partitions_of(scope) if self.partitions() else None, exchange)
+        self.update(self.partitions_of(scope) if self.partitions() else None, exchange, is_clustered)
 
     def update(
         self,

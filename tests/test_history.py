@@ -8,10 +8,12 @@ import pytest
 from meteospark.history.archive import Archive
 from meteospark.history.corrections import History
 from meteospark.history.incremental import CorrectedDays
+from meteospark.history.queries import consolidated_station_record
 from meteospark.history.record import StationRecord
 from meteospark.operators import joins
 from meteospark.plans.summaries import station_days
 from meteospark.quality.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, split_bad_readings
+from meteospark.sinks.mutable_table import MutableTable
 from meteospark.sinks.stores import FolderStore
 from meteospark.sources.tables import read_table
 from tests import brute_force
@@ -129,6 +131,30 @@ def test_the_record_is_the_same_however_its_sources_are_split_and_repeated(spark
     assert_same(record.rejected_downloads.read().select("download_id", "reason"), rejected)
 
 
+def test_the_record_shuffles_readings_once_to_choose_and_store_them(spark, tmp_path, monkeypatch, capsys):
+    plans, as_stored = {}, MutableTable._as_stored
+
+    def explained(stored, *arguments):
+        rows = as_stored(stored, *arguments)
+        rows.explain()
+        plans[stored.path] = capsys.readouterr().out
+        return rows
+
+    monkeypatch.setattr(MutableTable, "_as_stored", explained)
+    record = StationRecord(spark, str(tmp_path))
+    record.add(frame(spark, "observations", [*OBSERVED, reading("2024-06-10", temperature_c=20.0)]))
+    assert plans[f"{tmp_path}/readings"].count("Exchange") == 1
+    assert "REBALANCE" not in plans[record.daily.path]
+    days = record.daily.read().selectExpr("day(formatted_date)", "from_history", "avg_temperature_c")
+    assert_same(days, [(10, 1, 20), (11, 1, 10), (12, 1, 10)])
+
+
+class TestRecordAsIfLarge:
+    def test_busy_stations_get_the_same_record(self, spark, awkward_dir, as_if_large):
+        expected = brute_force.expected_rows("consolidated_station_record", awkward_dir)
+        assert_same(consolidated_station_record(spark, awkward_dir), expected)
+
+
 def test_every_observation_is_either_accepted_or_quarantined_unchanged(spark, awkward_dir, tmp_path):
     observations = read_table(spark, awkward_dir, "observations")
     store = FolderStore(spark, str(tmp_path))
