@@ -16,6 +16,7 @@ WITHIN_STATIONS = [
     "time_weighted_utc_daily",
     "fill_by_interpolation",
     "reporting_gaps",
+    "duplicate_report",
 ]
 
 
