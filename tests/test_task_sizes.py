@@ -17,6 +17,7 @@ WITHIN_STATIONS = [
     "fill_by_interpolation",
     "reporting_gaps",
     "duplicate_report",
+    "check_min",
 ]
 
 
