@@ -18,6 +18,7 @@ WITHIN_STATIONS = [
     "reporting_gaps",
     "duplicate_report",
     "check_min",
+    "check_not_null",
 ]
 
 
