@@ -19,6 +19,7 @@ WITHIN_STATIONS = [
     "duplicate_report",
     "check_min",
     "check_not_null",
+    "check_range",
 ]
 
 
