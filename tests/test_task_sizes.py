@@ -20,6 +20,7 @@ WITHIN_STATIONS = [
     "check_min",
     "check_not_null",
     "check_range",
+    "load_with_ids",
 ]
 
 
