@@ -22,6 +22,7 @@ WITHIN_STATIONS = [
     "check_range",
     "load_with_ids",
     "refresh_per_station",
+    "extreme_days",
 ]
 
 
