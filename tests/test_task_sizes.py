@@ -25,6 +25,7 @@ WITHIN_STATIONS = [
     "extreme_days",
     "station_completeness",
     "temperature_spikes",
+    "csv_sink",
 ]
 
 
