@@ -26,6 +26,7 @@ WITHIN_STATIONS = [
     "station_completeness",
     "temperature_spikes",
     "csv_sink",
+    "filter_rows",
 ]
 
 
