@@ -28,6 +28,7 @@ WITHIN_STATIONS = [
     "csv_sink",
     "filter_rows",
     "incremental_daily_refresh",
+    "outlier_csv_sink",
 ]
 
 
