@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteospark.schema import quoted
 from meteospark.workspace import materialize_measured
 
 GROUP_ROWS = "_group_rows"
@@ -60,13 +61,14 @@ class Split:
 
     The ``ordinary`` rows may be partitioned by key, after which any windows and aggregations within a key
     share that one shuffle. The ``hot`` rows must not be, but their keys are few enough to broadcast.
-    ``ordinary_rows`` is how many of the former there were when the table was split.
+    ``ordinary_rows`` and ``hot_rows`` are how many of each were counted when the table was split.
     """
 
     keys: tuple[str, ...]
     ordinary: DataFrame | None
     hot: DataFrame | None
     ordinary_rows: int
+    hot_rows: int = 0
 
     def map(self, step: Step, hot_step: Step | None = None) -> "Split":
         """Apply a step that works within keys to both parts, or ``hot_step`` to the hot one."""
@@ -75,6 +77,7 @@ class Split:
             None if self.ordinary is None else step(self.ordinary),
             None if self.hot is None else (hot_step or step)(self.hot),
             self.ordinary_rows,
+            self.hot_rows,
         )
 
     def partitioned(self) -> "Split":
@@ -85,12 +88,29 @@ class Split:
 
         return self.map(by_key, lambda rows: rows)
 
+    def spread(self, *columns: str | Column) -> "Split":
+        """Share the hot rows among tasks of bounded size by these columns, unless they all fit one task."""
+        if self.hot_rows <= TASK_ROWS:
+            return self
+        tasks = task_count(self.hot.sparkSession, self.hot_rows)
+        return self.map(lambda rows: rows, lambda rows: rows.repartition(tasks, *columns))
+
+    def scattered(self, *columns: str) -> "Split":
+        """Like ``spread``, before a step that merges the rows that are equal in these columns, by default in all.
+
+        Merging them where they are read would hold every distinct row of a file split, millions if a key is stored
+        in one place. Equal rows meet only if the same task read them, so a flood of copies does not gather in one.
+        """
+        if self.hot is None:
+            return self
+        return self.spread(F.spark_partition_id(), *map(quoted, columns or self.hot.columns))
+
     def union(self) -> DataFrame:
         return reduce(DataFrame.unionByName, (part for part in (self.ordinary, self.hot) if part is not None))
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Split:
-    """Divide the rows by the weight of their key. Without keys, the whole table is one hot group.
+    """Divide the rows by the weight of their key. Without keys, the whole table is one hot group, not counted.
 
     Weighing reads only the key columns, or nothing if their ``group_sizes`` are given. The parts are plain
     filters, which reach the Parquet scan.
@@ -109,5 +129,6 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None
     hot = [value for value, count in heaviest.items() if count * most_keys >= total or count > TASK_ROWS]
     if not hot:
         return Split(tuple(keys), rows, None, total)
-    ordinary_rows = total - sum(heaviest[value] for value in hot)
-    return Split(tuple(keys), rows.where(key.isNull() | ~key.isin(hot)), rows.where(key.isin(hot)), ordinary_rows)
+    hot_rows = sum(heaviest[value] for value in hot)
+    ordinary = rows.where(key.isNull() | ~key.isin(hot))
+    return Split(tuple(keys), ordinary, rows.where(key.isin(hot)), total - hot_rows, hot_rows)

@@ -32,8 +32,11 @@ def time_blocks(series: Split, timestamp: str) -> Split:
 
     The timestamps of a series must be distinct, which bounds an hour.
     """
-    whole, hour = F.lit(0).cast("bigint"), period_index(timestamp, MILLIS_PER_HOUR)
-    return series.map(lambda rows: rows.withColumn(BLOCK, whole), lambda rows: rows.withColumn(BLOCK, hour))
+    whole = F.lit(0).cast("bigint")
+    # A block that cannot be null gets no filter from a join on it, so both sides share one pass over the series.
+    hour = F.coalesce(period_index(timestamp, MILLIS_PER_HOUR), whole)
+    blocks = series.map(lambda rows: rows.withColumn(BLOCK, whole), lambda rows: rows.withColumn(BLOCK, hour))
+    return blocks.spread(*series.keys, BLOCK)
 
 
 def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:

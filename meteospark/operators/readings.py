@@ -60,7 +60,7 @@ def dated_by_station(rows: DataFrame, *time_columns: str) -> Split:
 def station_readings(observations: DataFrame, columns: Sequence[str]) -> Split:
     """Like ``latest_readings``, ready for work within stations."""
     rows = dated_by_station(observations, "instant", *(name for name in columns if name in _TIME_COLUMNS))
-    return rows.map(lambda part: latest_by(part, READING_KEY, ["row_seq"], columns))
+    return rows.scattered(*READING_KEY).map(lambda part: latest_by(part, READING_KEY, ["row_seq"], columns))
 
 
 def with_parsed_time(rows: DataFrame, strict: bool = False) -> DataFrame:

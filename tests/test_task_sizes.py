@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from meteospark.catalog import all_queries
 from meteospark.operators import hot_keys
+from meteospark.operators.ordered import BLOCK, time_blocks
+from meteospark.operators.readings import station_readings
+from meteospark.sources.tables import read_table
 from tests import brute_force
 from tests.builders import reading, table, utc, write_tables
 from tests.compare import assert_same
@@ -30,6 +33,10 @@ WITHIN_STATIONS = [
     "incremental_daily_refresh",
     "outlier_csv_sink",
 ]
+BUSY_ROWS = 6 * TASK_ROWS
+MERGING_REPEATS = [
+    "fill_by_interpolation",
+]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +55,24 @@ def network_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("network"), observations=observations, corrections=corrections)
 
 
+@pytest.fixture
+def mast_dir(tmp_path, monkeypatch):
+    """A busy station whose rows lie in one file, with repeats, missing values and spikes, and a quiet station."""
+    monkeypatch.setattr(hot_keys, "MIN_ROWS", TASK_ROWS)
+    degrees, resent = [1.0, None, 2.0, 300.0, 3.0], 100
+    mast = [
+        reading(utc("2024-01-01") + timedelta(minutes=10 * n), temperature_c=degrees[n % 5], visibility_km=n / 8)
+        for n in range(BUSY_ROWS - resent)
+    ]
+    observations = [*mast, *mast[:resent], reading("2024-01-01", station_id=2)]
+    corrections = [reading("2024-01-02", issued_at=utc("2025-01-01"), withdrawn=False)]
+    return write_tables(tmp_path, observations=observations, corrections=corrections)
+
+
+def rows_per_task(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     monkeypatch.setattr(hot_keys, "TASK_ROWS", TASK_ROWS, raising=False)
@@ -74,3 +99,34 @@ def test_every_key_that_overfills_a_task_is_set_apart(spark, monkeypatch):
     split = hot_keys.split_hot_keys(rows, ["k"])
     assert {row.k for row in split.ordinary.collect()} == {-1, None}
     assert_same(split.union(), rows)
+
+
+@pytest.mark.parametrize("name", MERGING_REPEATS)
+def test_a_busy_stations_repeats_are_merged_in_small_tasks(spark, mast_dir, monkeypatch, name):
+    task_sizes, mapped = [], hot_keys.Split.map
+
+    def measured(split, *steps):
+        result = mapped(split, *steps)
+        if not task_sizes and result.hot.count() < BUSY_ROWS:
+            task_sizes.extend(rows_per_task(split.hot))
+        return result
+
+    monkeypatch.setattr(hot_keys.Split, "map", measured)
+    assert_same(all_queries()[name](spark, mast_dir), brute_force.expected_rows(name, mast_dir))
+    assert sum(task_sizes) == BUSY_ROWS
+    assert max(task_sizes) <= 2 * TASK_ROWS
+
+
+def test_a_busy_stations_hours_lie_whole_in_small_tasks(spark, mast_dir):
+    readings = station_readings(read_table(spark, mast_dir, "observations"), ["temperature_c"])
+    hours = time_blocks(readings, "instant").hot
+    assert max(rows_per_task(hours)) <= 2 * TASK_ROWS
+    assert hours.select(BLOCK, F.spark_partition_id()).distinct().count() == hours.select(BLOCK).distinct().count()
+
+
+def test_a_flood_of_copies_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MIN_ROWS", TASK_ROWS)
+    copies = spark.range(BUSY_ROWS, numPartitions=60).selectExpr("1 AS k", "'same' AS `odd.name`")
+    scattered = hot_keys.split_hot_keys(copies, ["k"]).scattered()
+    assert max(rows_per_task(scattered.hot)) <= 2 * TASK_ROWS
+    assert_same(scattered.union(), copies)
