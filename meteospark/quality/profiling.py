@@ -24,7 +24,8 @@ def missing_value_profile(observations: DataFrame) -> DataFrame:
 
 def duplicate_report(observations: DataFrame) -> DataFrame:
     """Per station: resent rows, equal rows at other hours of a day, and instants with rival contents."""
-    return dated_by_station(observations, "formatted_date", "instant").map(_count_repeats).union()
+    rows = dated_by_station(observations, "formatted_date", "instant")
+    return rows.scattered(*STATION_DAY, *CONTENT).map(_count_repeats).union()
 
 
 def _count_repeats(rows: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ WITHIN_STATIONS = [
 BUSY_ROWS = 6 * TASK_ROWS
 MERGING_REPEATS = [
     "fill_by_interpolation",
+    "duplicate_report",
 ]
 
 
