@@ -5,7 +5,8 @@ are pooled; with ``STATION``, no station affects another.
 
 Either way the readings are shuffled once. An ordinary station's rows meet in one partition and are filled,
 deduplicated and summarised there. Those of a very busy station, or of the pooled network, are filled where
-they lie, and the shuffle that removes their repeats spreads them by their whole content.
+they lie, and the shuffle that removes their repeats spreads them by their whole content. Only busy stations
+with more rows than one task should hold are shuffled once more before that.
 """
 
 from collections.abc import Sequence
@@ -49,7 +50,8 @@ def clean(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] =
 
 def clean_keeping_last(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> DataFrame:
     """Like ``clean``, with the ``row_seq`` and ``filled_values`` of the last of each set of repeats."""
-    return _filled(readings, profile, by).map(lambda rows: drop_repeats(rows, "row_seq", ["filled_values"])).union()
+    filled = _filled(readings, profile, by).scattered()
+    return filled.map(lambda rows: drop_repeats(rows, "row_seq", ["filled_values"])).union()
 
 
 def daily_summary(readings: DataFrame, profile: Profile = STANDARD, by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +109,8 @@ def _filled(readings: DataFrame, profile: Profile, by: Sequence[str], sizes: Dat
 
 def _cleaned(readings: DataFrame, profile: Profile, by: Sequence[str], sizes: DataFrame | None = None) -> Split:
     filled = _filled(readings, profile, by, sizes)
-    return filled.map(lambda rows: rows.drop("row_seq", "filled_values", "month").distinct())
+    compared = filled.map(lambda rows: rows.drop("row_seq", "filled_values", "month"))
+    return compared.scattered().map(lambda rows: rows.distinct())
 
 
 def _by_date(readings: DataFrame) -> DataFrame:

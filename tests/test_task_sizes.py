@@ -37,6 +37,8 @@ BUSY_ROWS = 6 * TASK_ROWS
 MERGING_REPEATS = [
     "fill_by_interpolation",
     "duplicate_report",
+    "check_min",
+    "clean_observations",
 ]
 
 
