@@ -39,6 +39,7 @@ MERGING_REPEATS = [
     "duplicate_report",
     "check_min",
     "clean_observations",
+    "check_not_null",
 ]
 
 
