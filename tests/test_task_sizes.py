@@ -40,6 +40,7 @@ MERGING_REPEATS = [
     "check_min",
     "clean_observations",
     "check_not_null",
+    "check_range",
 ]
 
 
