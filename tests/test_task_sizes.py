@@ -41,6 +41,7 @@ MERGING_REPEATS = [
     "clean_observations",
     "check_not_null",
     "check_range",
+    "load_with_ids",
 ]
 
 
