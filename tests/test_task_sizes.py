@@ -43,6 +43,7 @@ MERGING_REPEATS = [
     "check_range",
     "load_with_ids",
     "refresh_per_station",
+    "extreme_days",
 ]
 
 
