@@ -46,6 +46,7 @@ MERGING_REPEATS = [
     "extreme_days",
     "station_completeness",
     "temperature_spikes",
+    "csv_sink",
 ]
 
 
