@@ -47,6 +47,7 @@ MERGING_REPEATS = [
     "station_completeness",
     "temperature_spikes",
     "csv_sink",
+    "filter_rows",
 ]
 
 
