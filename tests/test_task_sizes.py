@@ -49,6 +49,7 @@ MERGING_REPEATS = [
     "csv_sink",
     "filter_rows",
     "incremental_daily_refresh",
+    "outlier_csv_sink",
 ]
 
 
